@@ -1,0 +1,15 @@
+"""Helpers for nested expressions."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``body`` uses it.
+
+    Spark repeats an expression for every conditional branch and every lambda that mentions it, which is costly when
+    the expression parses or splits a text.
+    """
+    return F.transform(F.array(value), body)[0]
