@@ -1,6 +1,6 @@
 """Reports on what the scrapers deliver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions import strict_json
@@ -61,10 +61,9 @@ def quality_by_file(offers: DataFrame) -> DataFrame:
 
 def schema_drift(offers: DataFrame) -> DataFrame:
     """For each field found in rescued data: how many offers and stores have it, and from when to when."""
-    rescued = strict_json.fields(strict_json.parse(F.col("_rescued_data")))
     return (
         offers.where(F.col("_rescued_data").isNotNull())
-        .select(F.explode(F.map_keys(rescued)).alias("field_name"), "store", "scraped_at")
+        .select(F.explode(F.map_keys(_rescued_fields(offers))).alias("field_name"), "store", "scraped_at")
         .groupBy("field_name")
         .agg(
             F.count("*").alias("offers"),
@@ -77,10 +76,13 @@ def schema_drift(offers: DataFrame) -> DataFrame:
 
 def rescued_prices(offers: DataFrame) -> DataFrame:
     """The offers whose price was scraped as text, with that text and the amount it states, if it states just one."""
-    rescued = strict_json.fields(strict_json.parse(F.col("_rescued_data")))
-    price_texts = F.array_compact(F.transform(F.array(rescued["price"]), strict_json.string))
+    price_texts = F.array_compact(F.transform(F.array(_rescued_fields(offers)["price"]), strict_json.string))
     return (
         offers.where(F.col("price").isNull() & F.col("_rescued_data").isNotNull())
         .select("product", "store", "scraped_at", F.explode(price_texts).alias("price_text"))
         .withColumn("recovered_price", price_from_text("price_text"))
     )
+
+
+def _rescued_fields(offers: DataFrame) -> Column:
+    return strict_json.fields(strict_json.parse(offers.sparkSession, F.col("_rescued_data")))

@@ -36,12 +36,12 @@ def split_records(files: DataFrame) -> DataFrame:
     ``record_no`` counts from 1 within the file. ``fields`` is null unless the record is a JSON object, and then
     ``reason`` and ``raw_text`` tell what it was instead.
     """
-    body = F.col("body")
-    elements = F.when(body.rlike(r"^\s*+\["), strict_json.elements(strict_json.parse(body)))
+    spark, body = files.sparkSession, F.col("body")
+    elements = F.when(body.rlike(r"^\s*+\["), strict_json.elements(strict_json.parse(spark, body)))
     lines = F.filter(F.split(body, r"\r?\n"), lambda line: line.rlike(r"[^ \t]"))
     records = F.coalesce(
         F.transform(elements, lambda value: F.struct(F.lit(None).cast("string").alias("line"), value.alias("value"))),
-        F.transform(lines, lambda line: F.struct(line.alias("line"), strict_json.parse(line).alias("value"))),
+        F.transform(lines, lambda line: F.struct(line.alias("line"), strict_json.parse(spark, line).alias("value"))),
     )
     is_corrupt = F.col("fields").isNull()
     return (

@@ -30,8 +30,8 @@ def parsed_records(calls: DataFrame) -> DataFrame:
 
     Numbers and booleans are given as written; nulls, arrays and objects give null.
     """
-    response = F.col("response")
-    records = F.when(strict_json.parse(response).isNotNull(), _records(strict_json.quote_numbers(response)))
+    is_json = strict_json.parse(calls.sparkSession, F.col("response")).isNotNull()
+    records = F.when(is_json, _records(calls, strict_json.quote_numbers(F.col("response"))))
 
     def text(value: Column) -> Column:
         return F.when(strict_json.kind(value).isin("string", "boolean"), value.cast("string"))
@@ -48,7 +48,7 @@ def checked_records(calls: DataFrame) -> DataFrame:
 
     The verdict is the first that applies of not_object, missing_field, not_string, bad_categoria, bad_comestivel, ok.
     """
-    records = F.transform(_records(F.col("response")), _checked)
+    records = F.transform(_records(calls, F.col("response")), _checked)
     return calls.select("call_id", "products", F.posexplode(records).alias("position", "record")).select(
         "call_id",
         (F.col("position") + 1).alias("record_no"),
@@ -90,7 +90,7 @@ def call_results(calls: DataFrame) -> DataFrame:
         .otherwise("not_echoed")
     )
     return (
-        calls.withColumn("items", let(F.transform(_records(F.col("response")), _checked), results))
+        calls.withColumn("items", let(F.transform(_records(calls, F.col("response")), _checked), results))
         .withColumn("product", F.explode(asked_products()))
         .select("call_id", "product", reason.alias("reason"), "response")
     )
@@ -101,14 +101,14 @@ def rejected_products(calls: DataFrame) -> DataFrame:
     return call_results(calls).where(F.col("reason").isNotNull())
 
 
-def _records(response: Column) -> Column:
+def _records(calls: DataFrame, response: Column) -> Column:
     """The fields of each record, null for a record that is no object. Null altogether for an unreadable response."""
 
     def records(value: Column) -> Column:
         lone = let(strict_json.fields(value), lambda fields: F.when(fields.isNotNull(), F.array(fields)))
         return F.coalesce(F.transform(strict_json.elements(value), strict_json.fields), lone)
 
-    return let(strict_json.parse(response), records)
+    return let(strict_json.parse(calls.sparkSession, response), records)
 
 
 def _checked(fields: Column) -> Column:

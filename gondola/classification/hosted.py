@@ -87,7 +87,8 @@ def _completion(body: bytes) -> Completion:
     reply = json.loads(body)
     choice, usage = reply["choices"][0], reply.get("usage") or {}
     return Completion(
-        response=choice["message"]["content"],
+        # A reply that was cut off can end in half a character, which no table could store.
+        response=str.encode(choice["message"]["content"], errors="replace").decode(),
         finish_reason=choice.get("finish_reason") or "stop",
         prompt_tokens=usage.get("prompt_tokens"),
         completion_tokens=usage.get("completion_tokens"),

@@ -29,22 +29,28 @@ def find_records(text: str) -> Iterator[str]:
 
 
 def salvaged_calls(calls: DataFrame) -> DataFrame:
-    """The calls whose response is not a JSON array, with the response rebuilt as an array of the records found in it."""
+    """The calls whose response is not a JSON array, each with an array of the records found in it instead."""
+    return calls.where(_is_broken(calls)).withColumn("response", _rebuilt(F.col("response")))
 
-    @F.pandas_udf("string")
-    def rebuilt(responses: pd.Series) -> pd.Series:
-        return responses.map(lambda text: f"[{','.join(find_records(text))}]")
 
-    return calls.where(_is_broken(F.col("response"))).withColumn("response", rebuilt("response"))
+def with_salvage(calls: DataFrame) -> DataFrame:
+    """All the calls, those with something to salvage rebuilt. Only broken responses leave the JVM."""
+    return calls.withColumn("response", F.coalesce(_rebuilt(F.when(_is_broken(calls), F.col("response"))), "response"))
 
 
-def with_salvage(calls: DataFrame) -> DataFrame:
-    """All the calls, the broken responses among them rebuilt."""
-    return calls.where(~_is_broken(F.col("response"))).unionByName(salvaged_calls(calls))
+def _is_broken(calls: DataFrame) -> Column:
+    return strict_json.elements(strict_json.parse(calls.sparkSession, F.col("response"))).isNull()
 
 
-def _is_broken(response: Column) -> Column:
-    return response.isNotNull() & strict_json.elements(strict_json.parse(response)).isNull()
+def _rebuilt(response: Column) -> Column:
+    """The records found in the response as a JSON array; null if there are none."""
+
+    @F.pandas_udf("string")
+    def rebuild(responses: pd.Series) -> pd.Series:
+        records = responses.map(lambda text: ",".join(find_records(text or "")))
+        return ("[" + records + "]").where(records != "", None)
+
+    return rebuild(response)
 
 
 def _refuse_constant(name: str) -> None:

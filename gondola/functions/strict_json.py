@@ -13,9 +13,13 @@ from gondola.functions.arrays import let
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
-def parse(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value. Of repeated field names the last counts."""
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def parse(spark: SparkSession, text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value.
+
+    Of repeated field names the last counts. Spark has only a session setting for that, which is switched on here; pass
+    the session that will run the expression, which inside a stream is that of the batch.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The variant reader stops after the first value. A seal behind the text shows that nothing else stood in between.
     seal = F.xxhash64(text).cast("string")
     sealed = elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))

@@ -45,13 +45,16 @@ def keep_distinct_offers(
     """Append each offer once, forgetting it when the stream has moved ``allowed_lateness`` past its ``scraped_at``.
 
     State stays bounded on an endless stream. The price is that an offer which arrives later still cannot be told from
-    a repeat and is dropped; the number of those is logged and returned. Offers without a time are never late, but are
-    remembered only within their batch.
+    a repeat and is dropped; the number of those is logged and returned. Offers without a believable time are never
+    late and cannot make others late, but are remembered only briefly.
     """
+    is_believable = F.expr("unix_seconds(scraped_at) > 0 AND scraped_at < current_timestamp() + INTERVAL 1 DAY")
     distinct = (
         thin_out_repeats(without_control_columns(offers), keys)
-        .withWatermark("scraped_at", allowed_lateness)
+        .withColumn("event_time", F.when(is_believable, F.col("scraped_at")))
+        .withWatermark("event_time", allowed_lateness)
         .dropDuplicatesWithinWatermark(list(keys))
+        .drop("event_time")
     )
     query = drain_with_state(distinct, table, "distinct_offers", checkpoint)
     too_late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

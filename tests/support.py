@@ -3,9 +3,10 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -108,6 +109,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def crashing(function: Callable, call_no: int) -> Callable:
+    """The function, except that its ``call_no``th call fails before doing anything."""
+    calls = count(1)
+
+    def call(*arguments, **options):
+        if next(calls) == call_no:
+            raise RuntimeError("staged crash")
+        return function(*arguments, **options)
+
+    return call
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
