@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from gondola.functions import strict_json
 from gondola.functions.prices import is_usable_price, price_from_text
-from gondola.functions.times import time_in_file_name
 from gondola.operators.joins import lookup_join
 from gondola.operators.ordering import number_rows
 from gondola.session import materialize
 
 
-def landing_delays(files: DataFrame) -> DataFrame:
-    """For each file, the scrape time in its name and how many seconds later it landed."""
-    return files.withColumn("processed_time", time_in_file_name(F.col("file_name"))).select(
+def landing_delays(ledger: DataFrame) -> DataFrame:
+    """For each ingested file, the scrape time that its offers are stamped with and how much later it landed."""
+    return ledger.select(
         F.col("file_name").alias("datasource"),
         "processed_time",
         (F.unix_seconds("modified_at") - F.unix_seconds("processed_time")).alias("delay_seconds"),

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gondola.bronze.records import OFFER_SCHEMA, apply_schema, corrupt_records, split_records
+from gondola.bronze.records import OFFER_SCHEMA, corrupt_records, read_records
 from gondola.bronze.schema_store import schema_from_profile, stored_profile, stored_schema
 from gondola.operators.ordering import number_rows, running_totals, waves
-from gondola.session import spread
 from gondola.sources import files as storage
 from gondola.sources import tables
 from gondola.sources.landing import Landing
@@ -25,7 +24,10 @@ LOAD_ID = "load_id"
 QUARANTINE_COLUMNS = "file_name string, record_no bigint, reason string, raw_text string"
 
 _PROVENANCE_COLUMNS = "datasource string, processed_time timestamp, _rescued_data string"
-_LEDGER_COLUMNS = "file_name string, modified_at timestamp, load_no bigint, offers bigint, offers_so_far bigint"
+_LEDGER_COLUMNS = (
+    "file_name string, modified_at timestamp, processed_time timestamp, load_no bigint, offers bigint,"
+    " offers_so_far bigint"
+)
 _LANDING_ORDER = ("modified_at", "file_name")
 
 
@@ -94,7 +96,7 @@ def ingest_backlog(
             if (load_id := _load_id(batch_id, part)) not in finished:
                 with target.parsed(files) as records:
                     target.add(records, load_id)
-                    tables.add_partition(_ledger_rows(files, records, ledger), ledger, LOAD_ID, load_id)
+                    tables.add_partition(_ledger_rows(records, ledger), ledger, LOAD_ID, load_id)
 
     drain(landing.stream(spark), load_batch, "ingest_backlog", checkpoint)
 
@@ -129,7 +131,7 @@ class _Bronze:
     @contextmanager
     def parsed(self, files: DataFrame) -> Iterator[DataFrame]:
         """The records of the files, parsed once for all the tables that they go to."""
-        records = apply_schema(split_records(spread(files)), self.schema)
+        records = read_records(files, self.schema)
         records = records.withColumn("_rescued_data", F.to_json("unmatched")).drop("unmatched").persist()
         try:
             yield records
@@ -137,7 +139,7 @@ class _Bronze:
             records.unpersist()
 
     def add(self, records: DataFrame, load_id: str) -> None:
-        offers = records.where(F.col("reason").isNull()).select(
+        offers = records.where(F.col("offer").isNotNull()).select(
             "offer.*", F.col("file_name").alias("datasource"), "processed_time", "_rescued_data"
         )
         tables.add_partition(corrupt_records(records).hint("rebalance"), quarantine_of(self.table), LOAD_ID, load_id)
@@ -155,11 +157,10 @@ def _oldest_first(files: DataFrame, size: int) -> Iterable[DataFrame]:
     return waves(files.join(places, "file_name"), "place", size)
 
 
-def _ledger_rows(files: DataFrame, records: DataFrame, ledger: str) -> DataFrame:
+def _ledger_rows(records: DataFrame, ledger: str) -> DataFrame:
     """One row per file of a load, continuing the numbers and totals that the ledger has reached."""
-    files_before, offers_before = tables.read(files.sparkSession, ledger).agg(F.count("*"), F.sum("offers")).first()
-    counts = records.groupBy("file_name").agg(F.count_if(F.col("reason").isNull()).alias("offers"))
-    counted = files.select(*_LANDING_ORDER).join(counts, "file_name", "left").fillna(0, "offers")
+    files_before, offers_before = tables.read(records.sparkSession, ledger).agg(F.count("*"), F.sum("offers")).first()
+    counted = records.groupBy(*_LANDING_ORDER, "processed_time").agg(F.count("offer").alias("offers"))
     return running_totals(counted, _LANDING_ORDER, {"load_no": F.lit(1), "offers_so_far": F.col("offers")}).withColumns(
         {"load_no": F.col("load_no") + files_before, "offers_so_far": F.col("offers_so_far") + (offers_before or 0)}
     )

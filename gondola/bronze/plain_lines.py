@@ -1,0 +1,47 @@
+"""A shortcut for the lines that hold nothing unusual, which are nearly all of them.
+
+Telling every kind of JSON value from every other costs several times as much as Spark's typed JSON reader, which is
+too forgiving to be trusted with arbitrary text. So one pattern picks out the lines on which the two cannot disagree.
+"""
+
+import json
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+_LONGEST_LINE_BYTES = 1 << 20
+
+_SPACE = r"[ \t\r]*+"
+_WHOLE_NUMBER = r"-?+(?:0|[1-9]\d{0,17}+)"
+# Days that every year has, so a leap day is not plain.
+_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_TIME_WITH_ZONE = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6}+)?+(?:Z|[+-](?:0\d|1[0-4]):[0-5]\d)"
+
+# The JSON values that are certain to fit a column of each type.
+_PLAIN_VALUES = {
+    "string": r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    "double": _WHOLE_NUMBER + r"(?:\.\d{1,18}+)?+",
+    "long": _WHOLE_NUMBER,
+    "boolean": "true|false",
+    "timestamp": rf'"20\d\d-{_DAY}T{_TIME_WITH_ZONE}"',
+}
+
+
+def plain_offer(line: Column, schema: StructType) -> Column:
+    """The line as a struct of the schema if it is one flat object whose fields all fit their columns; else null."""
+    instants_as_text = StructType(
+        [StructField(column.name, StringType()) if column.dataType == TimestampType() else column for column in schema]
+    )
+    is_plain = (F.octet_length(line) <= _LONGEST_LINE_BYTES) & line.rlike(_plain_object(schema))
+    return F.when(is_plain, F.from_json(line, instants_as_text).cast(schema.toNullable()))
+
+
+def _plain_object(schema: StructType) -> str:
+    values = {column.name: _PLAIN_VALUES.get(column.dataType.typeName(), "null") for column in schema}
+    field = "|".join(
+        f"{re.escape(json.dumps(name))}{_SPACE}:{_SPACE}(?:{value}|null)" for name, value in values.items()
+    )
+    comma_or_end = rf'{_SPACE}(?:,{_SPACE}(?=")|(?=\}}))'
+    return rf"\A{_SPACE}\{{{_SPACE}(?:(?:{field}){comma_or_end})*+\}}{_SPACE}\z"

@@ -1,30 +1,26 @@
 """The bronze jobs and reports, run on a snapshot folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.bronze import audit, ingest, records, schema_store
-from gondola.session import scratch_folder, spread
+from gondola.session import scratch_folder
 from gondola.sources import snapshot, tables
 from gondola.sources.lakehouse import BRONZE, Lakehouse
 
 
 def ingest_offers_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed files into a new bronze table and return its offers."""
-    lakehouse = Lakehouse.scratch(spark)
-    bronze = lakehouse.table(BRONZE)
-    ingest.ingest_offers(spark, snapshot.landing(sf_dir), bronze, lakehouse.schema_store, lakehouse.checkpoint(BRONZE))
-    return tables.read(spark, bronze).select(
+    return tables.read(spark, _new_bronze(spark, sf_dir, ingest.ingest_offers)).select(
         "datasource", *records.OFFER_SCHEMA.names, F.col("_rescued_data").isNotNull().alias("has_rescued")
     )
 
 
 def ingest_with_inferred_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed files under a schema inferred from them, and tell how many offers fill each column."""
-    lakehouse = Lakehouse.scratch(spark)
-    bronze, checkpoint = lakehouse.table(BRONZE), lakehouse.checkpoint(BRONZE)
-    ingest.ingest_offers(spark, snapshot.landing(sf_dir), bronze, lakehouse.schema_store, checkpoint, schema=None)
-    offers = tables.read(spark, bronze)
+    offers = tables.read(spark, _new_bronze(spark, sf_dir, ingest.ingest_offers, schema=None))
     columns = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -38,10 +34,8 @@ def ingest_with_inferred_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_files_in_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Work off the landed files oldest first and return the ledger of what each added."""
-    lakehouse = Lakehouse.scratch(spark)
-    bronze = lakehouse.table(BRONZE)
-    ingest.ingest_backlog(spark, snapshot.landing(sf_dir), bronze, lakehouse.schema_store, lakehouse.checkpoint(BRONZE))
-    return tables.read(spark, ingest.ledger_of(bronze)).select("file_name", "load_no", "offers", "offers_so_far")
+    ledger = ingest.ledger_of(_new_bronze(spark, sf_dir, ingest.ingest_backlog))
+    return tables.read(spark, ledger).select("file_name", "load_no", "offers", "offers_so_far")
 
 
 def infer_offer_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,8 +58,9 @@ def quarantine_corrupt_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def file_provenance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The scrape time with which each file's offers are stamped, and how late the file landed."""
-    return audit.landing_delays(snapshot.landing(sf_dir).read(spark))
+    """Load the landed files, and tell for each the scrape time stamped on its offers and how late it landed."""
+    ledger = ingest.ledger_of(_new_bronze(spark, sf_dir, ingest.ingest_backlog))
+    return audit.landing_delays(tables.read(spark, ledger))
 
 
 def redelivered_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,5 +83,13 @@ def recover_rescued_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.rescued_prices(snapshot.read(spark, sf_dir, BRONZE))
 
 
+def _new_bronze(spark: SparkSession, sf_dir: str, job: Callable[..., None], **options) -> str:
+    """Run an ingestion job on the snapshot's landing folder, and name the table that it filled."""
+    lakehouse = Lakehouse.scratch(spark)
+    bronze = lakehouse.table(BRONZE)
+    job(spark, snapshot.landing(sf_dir), bronze, lakehouse.schema_store, lakehouse.checkpoint(BRONZE), **options)
+    return bronze
+
+
 def _landed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return records.split_records(spread(snapshot.landing(sf_dir).read(spark)))
+    return records.read_records(snapshot.landing(sf_dir).read(spark))

@@ -1,11 +1,16 @@
 """From the text of landed files to typed offers, rescued fields and corrupt records."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
+from gondola.bronze.plain_lines import plain_offer
 from gondola.functions import strict_json
+from gondola.functions.arrays import let
 from gondola.functions.times import iso_instant, time_in_file_name
+from gondola.session import spread
 
 OFFER_SCHEMA = StructType(
     [
@@ -29,49 +34,58 @@ _KINDS_BY_TYPE = {
     "array": ("array",),
 }
 
+_Reader = Callable[[Column], Column]
+
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per record: each element if the body is one JSON array, otherwise each line that is not blank.
+def read_records(files: DataFrame, schema: StructType = OFFER_SCHEMA) -> DataFrame:
+    """One row per record of the files, with its ``record_no`` from 1 and the columns that describe its file.
 
-    ``record_no`` counts from 1 within the file. ``fields`` is null unless the record is a JSON object, and then
-    ``reason`` and ``raw_text`` tell what it was instead.
+    A JSON object gives an ``offer``, a struct of the schema, and ``unmatched``, a map of whatever that cannot hold.
+    Any other record gives a ``reason`` and its ``raw_text``. A file without records keeps one row with none of these.
     """
-    spark, body = files.sparkSession, F.col("body")
-    elements = F.when(body.rlike(r"^\s*+\["), strict_json.elements(strict_json.parse(spark, body)))
-    lines = F.filter(F.split(body, r"\r?\n"), lambda line: line.rlike(r"[^ \t]"))
-    records = F.coalesce(
-        F.transform(elements, lambda value: F.struct(F.lit(None).cast("string").alias("line"), value.alias("value"))),
-        F.transform(lines, lambda line: F.struct(line.alias("line"), strict_json.parse(spark, line).alias("value"))),
-    )
-    is_corrupt = F.col("fields").isNull()
+    spark = files.sparkSession
+
+    def record(line: Column, plain: Column, value: Column) -> Column:
+        return F.struct(line.alias("line"), plain.alias("plain"), value.alias("value"))
+
+    def from_element(element: Column) -> Column:
+        return record(F.lit(None).cast("string"), F.lit(None).cast(schema.toNullable()), element)
+
+    def from_line(line: Column) -> Column:
+        parsed = strict_json.parse(spark, line)
+        return let(plain_offer(line, schema), lambda plain: record(line, plain, F.when(plain.isNull(), parsed)))
+
+    fields = F.col("fields")
+    typed = F.struct(*(_typed(fields[column.name], column).alias(column.name) for column in schema))
+    is_held = {name: F.col("offer")[name].isNotNull() | F.is_variant_null(fields[name]) for name in schema.names}
+    held = F.array_compact(F.array(*(F.when(condition, name) for name, condition in is_held.items())))
+    unmatched = F.map_filter(fields, lambda name, _: ~F.array_contains("held", name))
+    is_corrupt = F.col("record").isNotNull() & F.col("record.plain").isNull() & fields.isNull()
+    file_columns = ("file_name", "modified_at", "processed_time")
     return (
-        files.withColumn("processed_time", time_in_file_name(F.col("file_name")))
-        .select("file_name", "processed_time", F.posexplode(records).alias("position", "record"))
+        spread(files)
+        .withColumn("processed_time", time_in_file_name(F.col("file_name")))
+        .select(*file_columns, F.posexplode_outer(_records(spark, from_element, from_line)).alias("place", "record"))
         .withColumn("fields", strict_json.fields(F.col("record.value")))
+        .withColumn("offer", F.when(fields.isNotNull(), typed).otherwise(F.col("record.plain")))
+        .withColumn("held", F.when(fields.isNotNull(), held))
         .select(
-            "file_name",
-            "processed_time",
-            (F.col("position").cast("long") + 1).alias("record_no"),
-            "fields",
-            F.when(F.col("record.value").isNull(), "not_json").when(is_corrupt, "not_object").alias("reason"),
+            *file_columns,
+            (F.col("place").cast("long") + 1).alias("record_no"),
+            "offer",
+            F.when(F.size("held") < F.size(fields), unmatched).alias("unmatched"),
+            F.when(is_corrupt, F.nvl2("record.value", F.lit("not_object"), F.lit("not_json"))).alias("reason"),
             F.when(is_corrupt, F.coalesce("record.line", F.to_json("record.value"))).alias("raw_text"),
         )
     )
 
 
-def apply_schema(records: DataFrame, schema: StructType) -> DataFrame:
-    """Divide ``fields`` into ``offer``, a struct of the schema, and ``unmatched``, a map of all it cannot hold."""
-    fields = F.col("fields")
-    offer = F.struct(*(_typed(fields[column.name], column).alias(column.name) for column in schema))
-    held = F.array(
-        *(F.when(F.col("offer")[name].isNotNull() | F.is_variant_null(fields[name]), name) for name in schema.names)
-    )
-    return (
-        records.withColumn("offer", offer)
-        .withColumn("held", F.array_compact(held))
-        .withColumn("unmatched", F.when(F.size("held") < F.size(fields), _without(fields, F.col("held"))))
-        .drop("fields", "held")
-    )
+def offer_fields(files: DataFrame) -> DataFrame:
+    """One row per top-level ``field_name`` of every offer in the files, with its ``value`` as a variant."""
+    spark = files.sparkSession
+    objects = _records(spark, strict_json.fields, lambda line: strict_json.fields(strict_json.parse(spark, line)))
+    offers = spread(files).select(F.explode(objects).alias("fields"))
+    return offers.select(F.explode("fields").alias("field_name", "value"))
 
 
 def corrupt_records(records: DataFrame) -> DataFrame:
@@ -79,24 +93,29 @@ def corrupt_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select("file_name", "record_no", "reason", "raw_text")
 
 
-def unmatched_fields(records: DataFrame, schema: StructType = OFFER_SCHEMA) -> DataFrame:
+def unmatched_fields(records: DataFrame) -> DataFrame:
     """One row per field of an offer that the schema has no column for, or whose value is not of the column's type."""
+    has_column = F.col("field_name").isin(records.schema["offer"].dataType.names)
+    # A plain explode would make Spark test the map for emptiness first, and so compute it twice.
     return (
-        apply_schema(records, schema)
-        .select("file_name", "record_no", F.explode_outer("unmatched").alias("field_name", "value"))
+        records.select("file_name", "record_no", F.explode_outer("unmatched").alias("field_name", "value"))
         .where(F.col("field_name").isNotNull())
         .select(
             "file_name",
             "record_no",
             "field_name",
-            F.when(F.col("field_name").isin(schema.names), "type_mismatch").otherwise("unknown_field").alias("reason"),
+            F.when(has_column, "type_mismatch").otherwise("unknown_field").alias("reason"),
             F.to_json("value").alias("value_json"),
         )
     )
 
 
-def _without(fields: Column, names: Column) -> Column:
-    return F.map_filter(fields, lambda name, _: ~F.array_contains(names, name))
+def _records(spark: SparkSession, from_element: _Reader, from_line: _Reader) -> Column:
+    """A file's records: each element if its ``body`` is one JSON array, otherwise each line that is not blank."""
+    body = F.col("body")
+    elements = F.when(body.rlike(r"\A\s*+\["), strict_json.elements(strict_json.parse(spark, body)))
+    lines = F.filter(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), lambda line: line.rlike(r"[^ \t]"))
+    return F.coalesce(F.transform(elements, from_element), F.transform(lines, from_line))
 
 
 def _typed(value: Column, column: StructField) -> Column:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, MapType, StringType, StructType
 
-from gondola.bronze.records import MIXED, split_records
+from gondola.bronze.records import MIXED, offer_fields
 from gondola.functions import strict_json
-from gondola.session import spread
 from gondola.sources import files as storage
 
 MAX_INFERRED_COLUMNS = 200
@@ -32,12 +31,12 @@ def profile_fields(files: DataFrame) -> DataFrame:
     Longs mixed with doubles make a double. Any other mix makes a string, and so does a field that is always null;
     ``is_mixed`` marks both.
     """
-    values = split_records(files).select(F.explode_outer("fields").alias("field_name", "value")).dropna()
     is_null = F.col("kind") == "null"
     kinds = F.col("kinds")
     single_type = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["double", "long"]), "double")
     return (
-        values.groupBy("field_name", strict_json.kind(F.col("value")).alias("kind"))
+        offer_fields(files)
+        .groupBy("field_name", strict_json.kind(F.col("value")).alias("kind"))
         .count()
         .groupBy("field_name")
         .agg(
@@ -60,7 +59,7 @@ def stored_profile(files: DataFrame, schema_store: str) -> DataFrame:
 
     def infer() -> str:
         name = f"profile-{uuid.uuid4().hex}"
-        profile_fields(spread(files)).write.parquet(f"{schema_store}/{name}")
+        profile_fields(files).write.parquet(f"{schema_store}/{name}")
         return name
 
     spark = files.sparkSession

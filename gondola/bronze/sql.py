@@ -82,7 +82,8 @@ FROM landed_records WHERE kind IS DISTINCT FROM 'OBJECT'
 
 LANDING_DELAYS = r"""
 WITH named AS (
-    SELECT file_name, modified_at, string_split(file_name[:-6], '-') AS pieces, (pieces[-2] || pieces[-1])[:14] AS digits
+    SELECT file_name, modified_at, string_split(file_name[:-6], '-') AS pieces,
+           (pieces[-2] || pieces[-1])[:14] AS digits
     FROM offer_files WHERE ends_with(file_name, '.json'))
 SELECT file_name AS datasource,
        CASE WHEN regexp_full_match(digits, '\d{14}') THEN try_strptime(digits, '%Y%m%d%H%M%S') AT TIME ZONE 'UTC'

@@ -1,7 +1,7 @@
 """Reading stored model responses: their records, the faults of each, and which products they settle.
 
 A response that is a JSON array has a record per element, a lone object is one record, and anything else has none.
-Functions that take ``calls`` expect each call once; see ``distinct_calls``.
+A call may be stored twice. Functions with a row per record pass such copies on; see ``distinct_calls``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -97,8 +97,8 @@ def call_results(calls: DataFrame) -> DataFrame:
 
 
 def rejected_products(calls: DataFrame) -> DataFrame:
-    """The rows of ``call_results`` that failed."""
-    return call_results(calls).where(F.col("reason").isNotNull())
+    """The rows of ``call_results`` that failed, each once. Only these are shuffled, not every response."""
+    return call_results(calls).where(F.col("reason").isNotNull()).distinct()
 
 
 def _records(calls: DataFrame, response: Column) -> Column:
@@ -121,10 +121,13 @@ def _checked(fields: Column) -> Column:
     def judge(texts: Column) -> Column:
         missing = F.get(F.array_except(names, F.map_keys(fields)), 0)
         no_string = F.get(F.filter(names, lambda _, at: texts[at].isNull()), 0)
-        first_fault = (
+        shape_fault = (
             F.when(fields.isNull(), fault("not_object"))
             .when(missing.isNotNull(), fault("missing_field", missing))
-            .when(no_string.isNotNull(), fault("not_string", no_string))
+            .otherwise(fault("not_string", no_string))
+        )
+        first_fault = (
+            F.when(F.exists(texts, F.isnull), shape_fault)
             .when(~texts[ANSWER_FIELDS.index("categoria")].isin(*CATEGORIES), fault("bad_categoria", "categoria"))
             .when(~texts[ANSWER_FIELDS.index("comestivel")].isin(*EDIBILITY), fault("bad_comestivel", "comestivel"))
             .otherwise(fault(OK))

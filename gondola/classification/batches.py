@@ -12,12 +12,17 @@ MAX_TOKENS = 1100
 TOKENS_PER_ANSWER = 60
 
 INSTRUCTION = (
-    "A pergunta abaixo traz descrições de mercadorias tiradas de sites de supermercados. Devolva somente um array JSON"
-    " flat, em uma única linha e sem comentários, com um objeto por descrição. Todos os valores são textos, e cada"
-    ' objeto tem estas chaves: "item" (a descrição copiada caractere por caractere, sem corrigir nada), "nome" (como a'
-    ' mercadoria se chama), "marca" (quem a assina), "tamanho" (peso, volume ou quantidade, com a unidade),'
-    ' "produto_base" (o tipo de mercadoria, em até duas palavras), "categoria" (exatamente "Alimento", "Bebida" ou'
-    ' "Não Alimento") e "comestivel" (exatamente "SIM" ou "NÃO"). Use "N/A" quando faltar a marca ou o tamanho.'
+    "A pergunta abaixo traz descrições de mercadorias tiradas de sites de supermercados."
+    " Devolva somente um array JSON flat, em uma única linha e sem comentários, com um objeto por descrição."
+    " Todos os valores são textos, e cada objeto tem estas chaves:"
+    ' "item" (a descrição copiada caractere por caractere, sem corrigir nada),'
+    ' "nome" (como a mercadoria se chama),'
+    ' "marca" (quem a assina),'
+    ' "tamanho" (peso, volume ou quantidade, com a unidade),'
+    ' "produto_base" (o tipo de mercadoria, em até duas palavras),'
+    ' "categoria" (exatamente "Alimento", "Bebida" ou "Não Alimento") e'
+    ' "comestivel" (exatamente "SIM" ou "NÃO").'
+    ' Use "N/A" quando faltar a marca ou o tamanho.'
 )
 
 

@@ -30,8 +30,8 @@ class Completion:
 
 FAILED_CALL = Completion(response=None, finish_reason="error")
 
-# A classifier is pickled and called inside tasks. It returns FAILED_CALL for a failure that concerns just one call,
-# and raises only if going on is pointless, which fails the job.
+# A classifier is pickled and called inside tasks, possibly from several threads. It returns FAILED_CALL for a failure
+# that concerns just one call, and raises only if going on is pointless, which fails the job.
 Classifier = Callable[[Request], Completion]
 
 # Unaccented words that mark a product as non-food or as a drink. Everything else is taken for food.

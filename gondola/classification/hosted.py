@@ -62,7 +62,7 @@ class HostedModel:
                 return _completion(self.send(self._post(request), self.timeout_seconds))
             except HTTPError as error:
                 if error.code in _MISCONFIGURED:
-                    raise RuntimeError(f"The model endpoint answered {error.code}; check its address and token.") from None
+                    raise RuntimeError(f"The model endpoint answered {error.code}; check URL and token.") from None
                 _log.warning("The model endpoint answered %s.", error.code)
                 if error.code < HTTPStatus.INTERNAL_SERVER_ERROR and error.code not in _WORTH_REPEATING:
                     break

@@ -5,91 +5,30 @@ A run that was stopped is finished from those stored responses. If an executor i
 are made again, but each product still gets only one row.
 """
 
+import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gondola.classification import answers, batches
+from gondola.classification.answer_book import AnswerBook
 from gondola.classification.classifiers import Classifier, Request
-from gondola.classification.pending import unclassified
-from gondola.classification.retries import GAVE_UP, ask_until_settled
-from gondola.classification.salvage import with_salvage
-from gondola.operators.merge import insert_unseen
+from gondola.classification.pending import distinct_products
+from gondola.classification.retries import ask_until_settled
+from gondola.operators.joins import unseen_in
 from gondola.operators.ordering import waves
-from gondola.session import materialize
 from gondola.sources import tables
-from gondola.sources.lakehouse import ABANDONED, CLASSIFIED, MODEL_CALLS, REJECTS, SILVER, Lakehouse
-from gondola.sources.schemas import CLASSIFIED_COLUMNS, MODEL_CALL_COLUMNS
+from gondola.sources.lakehouse import ABANDONED, CLASSIFIED, MODEL_CALLS, SILVER, Lakehouse
+from gondola.sources.schemas import MODEL_CALL_COLUMNS
 from gondola.streaming.runner import DEFAULT_BYTES_PER_BATCH, drain, stream_table
 
-# The highest call whose answers and rejects have been written. Later runs need not parse it, or any before it, again.
-_FILED_UP_TO = "gondola.filedUpToCall"
-
-
-@dataclass(frozen=True)
-class AnswerBook:
-    """The stored calls of a lakehouse, and the tables into which their answers and rejects are filed.
-
-    With ``salvage``, the complete records of broken responses count as answers too.
-    """
-
-    spark: SparkSession
-    lakehouse: Lakehouse
-    salvage: bool = False
-
-    def create_tables(self) -> None:
-        """Create whichever of the tables is missing."""
-        for name, columns, comment in (
-            (CLASSIFIED, CLASSIFIED_COLUMNS, "The accepted answer for each product"),
-            (MODEL_CALLS, MODEL_CALL_COLUMNS, "Raw model responses"),
-            (REJECTS, "call_id bigint, product string, reason string, response string", "Failed answers"),
-            (ABANDONED, "product string, attempts int", "Products that are no longer sent to the model"),
-        ):
-            tables.create(self.spark, self.lakehouse.table(name), columns, comment=comment)
-
-    def read(self, name: str) -> DataFrame:
-        """One of the tables as it is now."""
-        return tables.read(self.spark, self.lakehouse.table(name))
-
-    def last_call_id(self) -> int | None:
-        """The highest stored call."""
-        return self.read(MODEL_CALLS).agg(F.max("call_id")).first()[0]
-
-    def calls_after(self, call_id: int | None) -> DataFrame:
-        """Each stored call above ``call_id`` once."""
-        calls = answers.distinct_calls(self.read(MODEL_CALLS).where(_is_after(call_id)))
-        return with_salvage(calls) if self.salvage else calls
-
-    def file_stored_calls(self) -> int | None:
-        """Append the answers of calls not filed yet, for items the table lacks, and their rejects. Gives the last call."""
-        calls_table, last = self.lakehouse.table(MODEL_CALLS), self.last_call_id()
-        mark = tables.properties(self.spark, calls_table).get(_FILED_UP_TO)
-        filed = None if mark is None else int(mark)
-        if last is not None and last != filed:
-            known = self.read(CLASSIFIED).select("item").distinct()
-            unseen = answers.accepted_answers(self.calls_after(filed)).join(known, "item", "anti")
-            tables.append(unseen.drop("call_id"), self.lakehouse.table(CLASSIFIED))
-            self.file_rejects(filed)
-            tables.set_properties(self.spark, calls_table, {_FILED_UP_TO: str(last)})
-        return last
-
-    def file_rejects(self, after: int | None = None) -> None:
-        """Note the products that the calls above ``after`` failed to classify, unless that was done already."""
-        noted = self.read(REJECTS).where(_is_after(after)).select("call_id")
-        calls = self.calls_after(after).join(noted, "call_id", "anti")
-        tables.append(answers.rejected_products(calls), self.lakehouse.table(REJECTS))
-
-    def abandon(self, outcomes: DataFrame) -> None:
-        """Note the products that were given up on, so that later runs do not pay for them again."""
-        given_up = outcomes.where(F.col("outcome") == GAVE_UP).select("product", "attempts")
-        insert_unseen(given_up, self.lakehouse.table(ABANDONED), ["product"])
-
 
 @dataclass(frozen=True)
 class ClassificationJob:
@@ -97,8 +36,9 @@ class ClassificationJob:
 
     ``split_to_fit`` halves batches whose answer would overrun ``max_tokens``. With ``max_attempts``, failed products
     are asked about again within the run and then abandoned; without, they stay pending for the next run.
-    ``calls_in_flight`` bounds the load on the model and defaults to one call per core. Responses are committed every
-    ``calls_per_commit`` batches, which is the most that the death of the application can waste.
+    ``calls_in_flight`` bounds the load on the model. It defaults to one call per core; if there are more, each task
+    waits for several at once. Responses are committed every ``calls_per_commit`` batches, which is the most that the
+    death of the application can waste.
     """
 
     lakehouse: Lakehouse
@@ -124,14 +64,17 @@ class ClassificationJob:
     def follow_silver(self, spark: SparkSession, max_bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH) -> None:
         """Classify the products that have arrived in silver since the last such run, then stop."""
         arrivals = stream_table(spark, self.lakehouse.table(SILVER), max_bytes_per_batch).select("product")
-        drain(arrivals, lambda batch, _: self.classify(batch), "classify_arrivals", self.lakehouse.checkpoint(CLASSIFIED))
+        checkpoint = self.lakehouse.checkpoint(CLASSIFIED)
+        drain(arrivals, lambda batch, _: self.classify(batch), "classify_arrivals", checkpoint)
 
     def classify(self, products: DataFrame) -> None:
         """Classify those of the products that neither the table nor a stored response answers."""
         book = AnswerBook(products.sparkSession, self.lakehouse, self.salvage)
         book.create_tables()
         last_call_id = book.file_stored_calls()
-        pending = unclassified(products, book.read(CLASSIFIED)).join(book.read(ABANDONED), "product", "anti")
+        answered = book.read(CLASSIFIED).select(F.col("item").alias("product"))
+        settled = answered.union(book.read(ABANDONED).select("product"))
+        pending = unseen_in(settled, distinct_products(products), ["product"])
 
         def ask(unsettled: DataFrame, _: int) -> DataFrame:
             before = book.last_call_id()
@@ -146,7 +89,9 @@ class ClassificationJob:
         book.file_stored_calls()
 
     def _store_calls(self, products: DataFrame, last_call_id: int | None) -> None:
-        in_flight = self.calls_in_flight or products.sparkSession.sparkContext.defaultParallelism
+        cores = products.sparkSession.sparkContext.defaultParallelism
+        in_flight = self.calls_in_flight or cores
+        calls_per_task = math.ceil(in_flight / cores)
         assigned = batches.assign_batches(products, self.batch_size)
         for wave in waves(assigned, "row_no", self.calls_per_commit * self.batch_size):
             pieces = batches.gather_batches(wave).withColumn("piece_no", F.lit(1))
@@ -156,14 +101,15 @@ class ClassificationJob:
             call_id = F.col("batch_no") * self.batch_size + F.col("piece_no") + (last_call_id or 0)
             requests = (
                 pieces.select(call_id.alias("call_id"), "products")
-                .repartition(in_flight, "call_id")
+                .repartition(in_flight // calls_per_task, "call_id")
                 .withColumn("prompt", batches.prompt(batches.json_payload("products"), self.instruction))
             )
-            tables.append(make_calls(requests, self.classifier, self.max_tokens), self.lakehouse.table(MODEL_CALLS))
+            calls = make_calls(requests, self.classifier, self.max_tokens, calls_per_task)
+            tables.append(calls, self.lakehouse.table(MODEL_CALLS))
 
 
-def make_calls(requests: DataFrame, classifier: Classifier, max_tokens: int) -> DataFrame:
-    """Call the classifier once per row of ``call_id``, ``products`` and ``prompt``, one call at a time in each task.
+def make_calls(requests: DataFrame, classifier: Classifier, max_tokens: int, calls_per_task: int = 1) -> DataFrame:
+    """Call the classifier once per row of ``call_id``, ``products`` and ``prompt``, ``calls_per_task`` at a time.
 
     Every action on the result makes the calls anew: write it once, and read what was written.
     """
@@ -176,11 +122,8 @@ def make_calls(requests: DataFrame, classifier: Classifier, max_tokens: int) ->
         return {**request, "called_at": called_at, **vars(completion)}
 
     def call_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield pa.RecordBatch.from_pylist([call(request) for request in chunk.to_pylist()], arrow_columns)
+        with ThreadPoolExecutor(calls_per_task) as pool:
+            for chunk in chunks:
+                yield pa.RecordBatch.from_pylist(list(pool.map(call, chunk.to_pylist())), arrow_columns)
 
     return requests.mapInArrow(call_all, columns)
-
-
-def _is_after(call_id: int | None) -> Column:
-    return F.lit(True) if call_id is None else F.col("call_id") > call_id

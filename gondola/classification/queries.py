@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.classification import answers, batches, pending, retries
+from gondola.classification.answer_book import AnswerBook
 from gondola.classification.classifiers import keyword_classifier
-from gondola.classification.job import AnswerBook, ClassificationJob
+from gondola.classification.job import ClassificationJob
 from gondola.classification.salvage import salvaged_calls
 from gondola.operators.joins import lookup_join
 from gondola.sources import snapshot, tables
@@ -106,12 +107,12 @@ def stream_classify_new_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def classify_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Finish the run that left the stored calls, and tell for each pending product which of them, if any, was reused."""
+    """Finish the run that left the stored calls, and tell for each pending product which of them was reused."""
     lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(SILVER,), writable=(CLASSIFIED, MODEL_CALLS))
     book = AnswerBook(spark, lakehouse)
     is_reused = F.col("call_id") <= F.lit(book.last_call_id())
     ClassificationJob(lakehouse, keyword_classifier).run(spark)
-    answering_calls = answers.accepted_answers(book.read(MODEL_CALLS)).select("item", "call_id")
+    answering_calls = answers.accepted_answers(book.calls_after(None)).select("item", "call_id")
     return (
         book.read(CLASSIFIED)
         .join(pending_products(spark, sf_dir), F.col("item") == F.col("product"), "semi")
@@ -126,7 +127,7 @@ def classify_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def classify_with_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Replay the stored calls under a limit of three attempts, note the products given up on and return all outcomes."""
+    """Replay the stored calls with three attempts per product, note those given up on and return all outcomes."""
     book = AnswerBook(spark, Lakehouse.scratch(spark))
     book.create_tables()
     outcomes = retries.ask_until_settled(pending_products(spark, sf_dir), retries.replay(_calls(spark, sf_dir)))

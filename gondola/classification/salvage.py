@@ -14,7 +14,7 @@ _OBJECT_START = re.compile(r'\{[ \t\r\n]*"')
 
 
 def find_records(text: str) -> Iterator[str]:
-    """The stretches of the text that are strict JSON objects with a string ``item``, from the left, never overlapping."""
+    """The strict JSON objects with a string ``item`` that stand in the text, from the left and never overlapping."""
     decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
     position = 0
     while start := _OBJECT_START.search(text, position):

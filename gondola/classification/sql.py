@@ -9,7 +9,8 @@ pending AS (SELECT product FROM products_silver WHERE product IS NOT NULL EXCEPT
 
 _BATCHES = f"""
 {PENDING},
-assigned AS (SELECT product, row_number() OVER (ORDER BY product) AS row_no, (row_no - 1) // 10 AS batch_no FROM pending),
+assigned AS (
+    SELECT product, row_number() OVER (ORDER BY product) AS row_no, (row_no - 1) // 10 AS batch_no FROM pending),
 batches AS (
     SELECT batch_no, min(row_no) AS first_no, max(row_no) AS last_no,
            '[' || string_agg(product, ', ' ORDER BY row_no) || ']' AS payload,
@@ -35,7 +36,8 @@ calls AS (
 records AS (
     SELECT *, {_STRING_FIELDS},
            list_filter({list(ANSWER_FIELDS)}, lambda name: NOT json_exists(record, '$.' || name))[1] AS missing,
-           list_filter({list(ANSWER_FIELDS)}, lambda name: json_type(record, '$.' || name) != 'VARCHAR')[1] AS no_string,
+           list_filter({list(ANSWER_FIELDS)},
+                       lambda name: json_type(record, '$.' || name) != 'VARCHAR')[1] AS no_string,
            CASE WHEN json_type(record) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
                 WHEN missing IS NOT NULL THEN 'missing_field'
                 WHEN no_string IS NOT NULL THEN 'not_string'
@@ -129,7 +131,8 @@ FROM pending LEFT JOIN accepted ON accepted.item = product
 
 RETRY_OUTCOMES = f"""
 WITH {PENDING}, {_RESULTS},
-attempts AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY call_id) AS turn FROM results QUALIFY turn <= 3),
+attempts AS (
+    SELECT *, row_number() OVER (PARTITION BY product ORDER BY call_id) AS turn FROM results QUALIFY turn <= 3),
 tallies AS (
     SELECT product, count(turn) AS turns, min(turn) FILTER (reason IS NULL) AS good_turn,
            min(call_id) FILTER (reason IS NULL) AS call_id

@@ -50,7 +50,7 @@ def variant_groups(classified: DataFrame) -> DataFrame:
 
 
 def nearest_items(pending: DataFrame, classified: DataFrame, min_similarity: float = 0.7) -> DataFrame:
-    """For each pending product, the classified item that shares the largest part of its folded words, if large enough."""
+    """For each pending product, the classified item with the most similar folded words, if similar enough."""
     queries, candidates = (
         products.select(F.col("product").alias("text"), words("product").alias("words"))
         for products in (pending, classified_products(classified))

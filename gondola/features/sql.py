@@ -18,7 +18,8 @@ SELECT * FROM source UNION ALL SELECT id, {_FIELDS} FROM product_features ANTI J
 
 KEY_VIOLATIONS = """
 SELECT id,
-       CASE WHEN id IS NULL THEN 'null_id' WHEN count(DISTINCT answer) > 1 THEN 'conflict' ELSE 'repeat' END AS violation,
+       CASE WHEN id IS NULL THEN 'null_id' WHEN count(DISTINCT answer) > 1 THEN 'conflict' ELSE 'repeat'
+       END AS violation,
        count(*) AS row_count, count(DISTINCT answer) AS versions
 FROM products_classified answer GROUP BY id HAVING id IS NULL OR count(*) > 1
 """

@@ -43,7 +43,8 @@ def fields(value: Column) -> Column:
 
 def string(value: Column) -> Column:
     """The decoded text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    # Every value can be cast to a string, but only a string can be cast to bytes.
+    return value.try_cast("binary").cast("string")
 
 
 def kind(value: Column) -> Column:

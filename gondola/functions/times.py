@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400
 # ISO 8601 date-times with a zone: the usual spelling, which Spark can cast, and the basic and shortened ones.
 _USUAL_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-_ANY_INSTANT = r"^(?!0000)(\d{4})(-?)(\d\d)\2(\d\d)T(\d\d)(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+_ANY_INSTANT = (
+    r"^(?!0000)(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"T(\d\d)(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 
 def iso_instant(text: Column) -> Column:
     """The instant of an ISO 8601 date-time with ``Z`` or an offset; null for other text and for impossible dates."""
-    respelled = F.replace(F.regexp_replace(text, _ANY_INSTANT, "$1-$3-$4T$5:$7:$8.$9\\0$10"), F.lit(":."), F.lit(":00."))
+    with_separators = F.regexp_replace(text, _ANY_INSTANT, "$1-$3-$4T$5:$7:$8.$9\\0$10")
+    respelled = F.replace(with_separators, F.lit(":."), F.lit(":00."))
     return F.when(text.rlike(_USUAL_INSTANT), text).when(text.rlike(_ANY_INSTANT), respelled).try_cast("timestamp")
 
 

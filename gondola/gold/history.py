@@ -28,7 +28,7 @@ def price_intervals(offers: DataFrame, slice_seconds: int = 3600) -> DataFrame:
 
 
 def _join_equal_neighbours(pieces: DataFrame) -> DataFrame:
-    """Within each slice, let every open-ended piece end where the next begins, or absorb it if the price is the same."""
+    """Within each slice, end every open piece where the next begins, or let it absorb that if the price is equal."""
     in_order = Window.partitionBy(*_KEY, "slice").orderBy("valid_from")
     continues = F.lag("price").over(in_order).eqNullSafe(F.col("price")) & F.lag("valid_to").over(in_order).isNull()
     valid_to = F.coalesce("valid_to", F.lead("valid_from").over(in_order))

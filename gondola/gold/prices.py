@@ -1,5 +1,7 @@
 """Prices compared across stores, weeks and base products. Offers are reduced before features are joined to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,29 +15,36 @@ from gondola.sources import tables
 
 WEEKLY_PRICES = "weekly_prices"
 
+# A price this many times above or below the usual one is more likely a scraping error than an offer.
+OUTLIER_FACTOR = 4.0
+
 
 def price_sightings(offers: DataFrame) -> DataFrame:
     """The offers that tell what a known store asked for a known product at a known time."""
     return offers.select("store", "product", "scraped_at", "price").dropna().where(is_usable_price("price"))
 
 
-def latest_prices(offers: DataFrame) -> DataFrame:
-    """The last sighting of each product in each store; of two at the same time, the cheaper."""
-    latest = price_sightings(offers).groupBy("store", "product").agg(
-        F.max(F.struct("scraped_at", (-F.col("price")).alias("negated_price"))).alias("latest")
+def latest_prices(sightings: DataFrame, keys: Sequence[str] = ("store", "product")) -> DataFrame:
+    """The last of the price sightings of each key; of two at the same time, the cheaper."""
+    recency = F.struct("scraped_at", (-F.col("price")).alias("negated_price"))
+    return (
+        sightings.groupBy(*keys)
+        .agg(F.max(recency).alias("latest"))
+        .select(*keys, "latest.scraped_at", (-F.col("latest.negated_price")).alias("price"))
     )
-    return latest.select("store", "product", "latest.scraped_at", (-F.col("latest.negated_price")).alias("price"))
 
 
 def cheapest_per_unit(offers: DataFrame, features: DataFrame, top: int = 3) -> DataFrame:
-    """In each store, the ``top`` cheapest products per kilogram, litre or unit of every base product, at latest prices."""
+    """Per store and base product, the ``top`` cheapest products per kilogram, litre or unit, at their latest prices."""
     sized = features.select("id", "produto_base", F.inline(F.array(package_size("tamanho")))).dropna()
-    priced = attach_features(latest_prices(offers), sized, ["produto_base", "quantity", "base_unit"], "inner")
+    latest = latest_prices(price_sightings(offers))
+    shelf = ("store", "produto_base", "base_unit")
     # Spark applies a limit on the row number before the shuffle, so no shelf is ever sorted whole in one task.
-    shelf = Window.partitionBy("store", "produto_base", "base_unit").orderBy("unit_price", "product")
+    rank = F.row_number().over(Window.partitionBy(*shelf).orderBy("unit_price", "product"))
     return (
-        priced.withColumn("unit_price", F.round(F.col("price") / F.col("quantity"), 6))
-        .select("store", "produto_base", "base_unit", F.row_number().over(shelf).alias("price_rank"), "product", "unit_price")
+        attach_features(latest, sized, ["produto_base", "quantity", "base_unit"], "inner")
+        .withColumn("unit_price", F.round(F.col("price") / F.col("quantity"), 6))
+        .select(*shelf, rank.alias("price_rank"), "product", "unit_price")
         .where(F.col("price_rank") <= top)
     )
 
@@ -78,15 +87,16 @@ def price_quantiles(offers: DataFrame, features: DataFrame, accuracy: int = 1000
     """The 10th, 50th and 90th percentile of each base product's prices, off by at most ``1 / accuracy`` in rank."""
     priced = offers.where(is_usable_price("price")).select("product", "price")
     based = features.where(F.col("produto_base").isNotNull())
+    shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    quantiles = F.percentile_approx("price", list(shares.values()), accuracy)
     return (
         attach_features(priced, based, ["produto_base"], "inner", rescan=True)
         .groupBy("produto_base")
-        .agg(F.count("*").alias("offers"), F.percentile_approx("price", [0.1, 0.5, 0.9], accuracy).alias("quantiles"))
-        .select("produto_base", "offers", *(F.col("quantiles")[at].alias(n) for at, n in enumerate(("p10", "p50", "p90"))))
+        .agg(F.count("*").alias("offers"), *(quantiles[at].alias(name) for at, name in enumerate(shares)))
     )
 
 
-def outlying_prices(offers: DataFrame, factor: float = 4.0, min_offers: int = 5) -> DataFrame:
+def outlying_prices(offers: DataFrame, factor: float = OUTLIER_FACTOR, min_offers: int = 5) -> DataFrame:
     """The offers priced over ``factor`` times above or below the exact median of a product with enough offers."""
     priced = offers.where(F.col("product").isNotNull() & is_usable_price("price"))
     priced = priced.select("product", "store", "scraped_at", "price")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gondola.functions.prices import package_size
-from gondola.gold import history, prices
+from gondola.gold import history, indexes, prices
 from gondola.sources import snapshot, tables
 from gondola.sources.lakehouse import BRONZE, FEATURES, Lakehouse
 
@@ -40,3 +40,13 @@ def price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def price_history_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The price history of every product in every store."""
     return history.price_intervals(snapshot.read(spark, sf_dir, BRONZE))
+
+
+def store_price_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How dear each store is from week to week, compared with the others on the same products."""
+    return indexes.store_price_levels(snapshot.read(spark, sf_dir, BRONZE))
+
+
+def category_price_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the prices of each category move from week to week."""
+    return indexes.category_price_trends(snapshot.read(spark, sf_dir, BRONZE), snapshot.read(spark, sf_dir, FEATURES))

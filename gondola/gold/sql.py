@@ -69,3 +69,35 @@ SELECT store, product, min(scraped_at) AS valid_from,
        price, count(*) AS sightings
 FROM runs GROUP BY store, product, price, run
 """
+
+_CLOSING_PRICES = f"""
+{_PRICED},
+closing AS (
+    SELECT date_trunc('week', scraped_at AT TIME ZONE 'UTC')::DATE AS week_start, store, product,
+           arg_max(price, scraped_at) AS price
+    FROM sightings GROUP BY ALL)
+"""
+
+STORE_PRICE_LEVELS = f"""
+WITH {_CLOSING_PRICES},
+compared AS (
+    SELECT *, avg(ln(price)) OVER other_stores AS others
+    FROM closing
+    WINDOW other_stores AS (
+        PARTITION BY week_start, product ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
+SELECT week_start, store, count(*) AS products, 100 * exp(avg(ln(price) - others)) AS price_index
+FROM compared WHERE others IS NOT NULL GROUP BY ALL
+"""
+
+CATEGORY_PRICE_TRENDS = f"""
+WITH {_CLOSING_PRICES},
+changes AS (
+    SELECT categoria, this.week_start, count(*) AS prices, geomean(this.price / previous.price) AS weekly_change
+    FROM closing this
+    JOIN closing previous
+      ON previous.store = this.store AND previous.product = this.product AND previous.week_start = this.week_start - 7
+    LEFT JOIN product_features ON id = md5(this.product)
+    WHERE this.price / previous.price BETWEEN 0.25 AND 4
+    GROUP BY ALL)
+SELECT *, 100 * product(weekly_change) OVER (PARTITION BY categoria ORDER BY week_start) AS price_index FROM changes
+"""

@@ -30,7 +30,7 @@ def brand_examples(classified: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BrandTagger:
-    """The model: rows of a ``cue``, which is a word, an ending or the fallback, and its ``points`` for being a brand."""
+    """The model: rows of a ``cue`` (a word, an ending or the fallback) and its ``points`` for being a brand."""
 
     cues: DataFrame
 
@@ -94,7 +94,12 @@ def _best_stretches(scored: DataFrame) -> DataFrame:
     return (
         scored.withColumn("running", F.sum("points").over(so_far))
         .withColumn("start", F.min(F.struct(before.alias("before"), "place")).over(so_far))
-        .select("text_id", (F.col("start.before") - F.col("running")).alias("loss"), F.col("start.place").alias("first"), F.col("place").alias("last"))
+        .select(
+            "text_id",
+            (F.col("start.before") - F.col("running")).alias("loss"),
+            F.col("start.place").alias("first"),
+            F.col("place").alias("last"),
+        )
         .where(F.col("loss") < 0)
         .groupBy("text_id")
         .agg(F.min(F.struct("loss", "first", "last")).alias("best"))
@@ -112,4 +117,5 @@ def _word(piece: str) -> Column:
 
 def _cues(word: Column) -> tuple[Column, Column, Column]:
     """What is looked up about a word, from the most telling cue to the least."""
-    return F.concat(F.lit("word "), word), F.concat(F.lit("ending "), F.right(word, F.lit(_ENDING_LENGTH))), F.lit(_ANY_WORD)
+    ending = F.right(word, F.lit(_ENDING_LENGTH))
+    return F.concat(F.lit("word "), word), F.concat(F.lit("ending "), ending), F.lit(_ANY_WORD)

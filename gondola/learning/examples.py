@@ -48,7 +48,7 @@ def terms(text: Column | str) -> Column:
 
     def features(folded: Column) -> Column:
         stems = F.transform(folded, lambda word: F.concat(word.substr(1, STEM_LENGTH), F.lit(".")))
-        pairs = F.transform(folded, lambda word, at: F.concat(F.coalesce(F.get(folded, at - 1), F.lit("^")), F.lit(" "), word))
+        pairs = F.transform(folded, lambda word, at: F.concat_ws(" ", F.nvl(F.get(folded, at - 1), F.lit("^")), word))
         return F.array_distinct(F.concat(folded, stems, pairs))
 
     return let(words(text), features)

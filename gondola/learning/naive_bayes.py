@@ -115,7 +115,7 @@ def _with_margin(bayes: NaiveBayesModel, texts: DataFrame) -> DataFrame:
 
 
 def _fit_logistic(histogram: np.ndarray, steps: int = 50) -> list[float]:
-    """Slope and intercept for rows of margin, edible examples and all examples, by Newton's method with a mild prior."""
+    """Slope and intercept for rows of margin, edible and all examples, by Newton's method with a mild prior."""
     margins, edible, examples = histogram.T
     design = np.column_stack([margins, np.ones_like(margins)])
     weights = np.zeros(2)

@@ -10,14 +10,14 @@ descriptions alone:
 3. A kind is divided by a following word that hardly occurs elsewhere, as in "agua mineral" and "agua sanitaria".
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.classification.pending import distinct_products
 from gondola.functions.text import fold
 from gondola.learning.examples import STEM_LENGTH
 from gondola.operators.joins import lookup_join
-from gondola.session import materialize, spread
+from gondola.session import materialize
 
 # Prepositions, which tie the next word to the one before: "molho de tomate" names no tomato.
 _LINKING_WORD = r"\b(de|da|do|em|para|com) "
@@ -31,16 +31,11 @@ def cluster_substitutes(silver: DataFrame, min_products: int = 3) -> DataFrame:
 
     A product that names no kind known from ``min_products`` descriptions has a null cluster of size one.
     """
-    linked = F.regexp_replace(fold("product"), _LINKING_WORD, f"$1{_LINK}")
-    texts = materialize(
-        spread(distinct_products(silver)).select(
-            "product", F.array_remove(F.split(linked, " "), "").alias("words"), F.monotonically_increasing_id().alias("text_id")
-        )
-    )
-    mentions = texts.select("text_id", "words", F.posexplode("words").alias("place", "word")).select(
-        "text_id", "place", "word", F.col("words")[0].alias("opener"), F.get("words", F.col("place") + 1).alias("next_word")
+    texts = materialize(_worded(distinct_products(silver)))
+    mentions = _mentions(texts)
+    vocabulary = materialize(
+        mentions.groupBy("word").agg(F.count("*").alias("uses"), F.count_if(F.col("place") == 0).alias("opens"))
     )
-    vocabulary = materialize(mentions.groupBy("word").agg(F.count("*").alias("uses"), F.count_if(F.col("place") == 0).alias("opens")))
     spellings = materialize(_spellings(_kinds(mentions, vocabulary, min_products)))
     named = materialize(
         lookup_join(mentions, spellings, "word", "inner", rescan=True)
@@ -49,13 +44,33 @@ def cluster_substitutes(silver: DataFrame, min_products: int = 3) -> DataFrame:
         .select("text_id", "first.kind", "first.next_word")
     )
     divided = lookup_join(named, _subkinds(named, vocabulary, min_products), ["kind", "next_word"], rescan=True)
-    members = materialize(divided.select("text_id", F.translate(F.concat_ws(" ", "kind", "subkind"), _LINK, " ").alias("cluster")))
+    cluster = F.translate(F.concat_ws(" ", "kind", "subkind"), _LINK, " ")
+    members = materialize(divided.select("text_id", cluster.alias("cluster")))
     sizes = members.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     sized = lookup_join(members, sizes, "cluster", rescan=True)
     return texts.join(sized, "text_id", "left").select("product", "cluster", "cluster_size").fillna(1, "cluster_size")
 
 
+def _worded(products: DataFrame) -> DataFrame:
+    """Each product with a ``text_id`` and its folded ``words``, a preposition being one word with the next."""
+    linked = F.regexp_replace(fold("product"), _LINKING_WORD, f"$1{_LINK}")
+    words = F.array_remove(F.split(linked, " "), "")
+    return products.select("product", words.alias("words"), F.monotonically_increasing_id().alias("text_id"))
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """One row per ``word`` of a text, with its ``place``, the ``opener`` of the text and the ``next_word``."""
+    return texts.select("text_id", "words", F.posexplode("words").alias("place", "word")).select(
+        "text_id",
+        "place",
+        "word",
+        F.col("words")[0].alias("opener"),
+        F.get("words", F.col("place") + 1).alias("next_word"),
+    )
+
+
 def _kinds(mentions: DataFrame, vocabulary: DataFrame, min_products: int) -> DataFrame:
+    """The words that name a ``kind`` of goods, with the number of descriptions that each ``opens``."""
     openers = vocabulary.where((F.col("opens") >= min_products) & F.col("word").rlike("^[a-z]{2,}$"))
     likely = openers.where(F.col("opens") * 2 > F.col("uses")).select("word")
     followed = (
@@ -81,6 +96,7 @@ def _spellings(kinds: DataFrame) -> DataFrame:
 
 
 def _subkinds(named: DataFrame, vocabulary: DataFrame, min_products: int) -> DataFrame:
+    """The words that divide a kind when they follow it."""
     pairs = named.groupBy("kind", "next_word").count().where(F.col("count") >= min_products)
     is_bound = F.col("next_word").contains(_LINK) | (F.col("count") * 2 > F.col("uses"))
     return (

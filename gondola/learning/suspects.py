@@ -16,22 +16,29 @@ def suspect_labels(classified: DataFrame, min_suspicion: float = 0.5) -> DataFra
     """The category, edibility and base product labels worth asking about again, ranked from the most suspect.
 
     Each label is put to the term votes of all other products. ``suspicion``, from 0 to 1, is the lead of the
-    ``suggested`` label over the given one as a share of all votes. Labels are compared after their spelling is repaired,
+    ``suggested`` label over the given one as a share of all votes. Labels are compared with their spelling repaired,
     and base products folded; a product is never supported by its own label.
     """
+    claims = materialize(_claims(spread(classified)).withColumn("claim_id", F.monotonically_increasing_id()))
+    suspects = claims.join(_verdicts(claims).where(F.col("suspicion") >= min_suspicion), "claim_id")
+    most_suspect_first = ["credit", "item", "field_name", "label"]
+    ranked = number_rows(suspects.withColumn("credit", -F.col("suspicion")), most_suspect_first, "suspect_no")
+    return ranked.select("suspect_no", "item", "field_name", "label", "suggested", "suspicion")
+
+
+def _claims(classified: DataFrame) -> DataFrame:
+    """Each distinct ``label`` that an ``item`` was given under some ``field_name``."""
     repaired = {
         "categoria": repaired_category(),
         "comestivel": repaired_edibility(),
         "produto_base": F.nullif(fold("produto_base"), F.lit("")),
     }
-    claims = materialize(
-        spread(classified)
-        .select("item", F.explode(F.map_from_arrays(F.lit(list(repaired)), F.array(*repaired.values()))))
-        .toDF("item", "field_name", "label")
-        .dropna()
-        .distinct()
-        .withColumn("claim_id", F.monotonically_increasing_id())
-    )
+    labels = F.map_from_arrays(F.lit(list(repaired)), F.array(*repaired.values()))
+    return classified.select("item", F.explode(labels).alias("field_name", "label")).dropna().distinct()
+
+
+def _verdicts(claims: DataFrame) -> DataFrame:
+    """For each claim the label ``suggested`` by the terms of its item, and the ``suspicion`` that this casts on it."""
     mentions = materialize(
         spread(claims)
         .withColumn("term", F.explode(terms("item")))
@@ -39,7 +46,7 @@ def suspect_labels(classified: DataFrame, min_suspicion: float = 0.5) -> DataFra
     )
     witnesses = materialize(term_counts(mentions).where(F.col("total") > 1).withColumnRenamed("label", "suggested"))
     is_own = F.col("suggested") == F.col("label")
-    verdicts = (
+    return (
         lookup_join(mentions, witnesses, "term", "inner", rescan=True)
         .groupBy("claim_id", "suggested", is_own.alias("is_own"))
         .agg(F.sum(vote_weight(F.col("count") - is_own.cast("int"), F.col("total") - 1)).alias("votes"))
@@ -52,6 +59,3 @@ def suspect_labels(classified: DataFrame, min_suspicion: float = 0.5) -> DataFra
         # One more full vote stands for doubt, so that a few weak votes cannot make a label suspect.
         .select("claim_id", "suggested", (F.col("lead") / (F.col("votes") + FULL_VOTE)).alias("suspicion"))
     )
-    suspects = claims.join(verdicts.where(F.col("suspicion") >= min_suspicion), "claim_id")
-    ranked = number_rows(suspects.withColumn("doubt", -F.col("suspicion")), ["doubt", "item", "field_name", "label"], "suspect_no")
-    return ranked.select("suspect_no", "item", "field_name", "label", "suggested", "suspicion")

@@ -22,7 +22,7 @@ _ANY_TEXT = ""
 
 
 def term_counts(mentions: DataFrame) -> DataFrame:
-    """For each ``term`` its leading labels, with the ``count`` of its mentions under that ``label`` and in ``total``."""
+    """For each ``term`` its leading labels, with its mentions under that ``label`` (``count``) and in ``total``."""
     counts = materialize(mentions.groupBy("term", "label").count())
     place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("count"), "label"))
     leading = counts.withColumn("place", place).where(F.col("place") <= _LABELS_PER_TERM).drop("place")

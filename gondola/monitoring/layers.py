@@ -55,7 +55,7 @@ def coverage(offers: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def catalogue_growth(offers: DataFrame) -> DataFrame:
-    """Per UTC day: the products seen, those seen for the first time, all known by then, and the calls the new ones take."""
+    """Per UTC day: the products seen, the new ones, all known by then, and the model calls that the new ones take."""
     # Both the set of days per product and the window over days are bounded by the calendar, not by the offers.
     days_seen = (
         offers.where(F.col("product").isNotNull() & F.col("scraped_at").isNotNull())

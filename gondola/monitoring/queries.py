@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gondola.monitoring import layers, model
+from gondola.monitoring import layers, model, scrapers
 from gondola.sources import snapshot
 from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES, MODEL_CALLS, SILVER
 
@@ -30,3 +30,8 @@ def model_usage_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 def label_agreement_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often new answers keep or change the published category."""
     return model.category_agreement(snapshot.read(spark, sf_dir, MODEL_CALLS), snapshot.read(spark, sf_dir, FEATURES))
+
+
+def scrape_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The periods in which a store delivered nothing."""
+    return scrapers.silent_periods(snapshot.read(spark, sf_dir, BRONZE))

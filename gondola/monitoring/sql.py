@@ -56,3 +56,19 @@ FROM records r JOIN product_features f ON f.id = md5(r.item)
 WHERE f.categoria IS NOT NULL AND r.categoria IS NOT NULL
 GROUP BY f.categoria, r.categoria
 """
+
+SILENT_PERIODS = """
+WITH days AS (
+    SELECT DISTINCT store, (scraped_at AT TIME ZONE 'UTC')::DATE AS offer_day
+    FROM offers_bronze WHERE store IS NOT NULL AND scraped_at IS NOT NULL),
+latest AS (SELECT max(offer_day) AS latest_day FROM days),
+calendar AS (
+    SELECT store, unnest(generate_series(min(offer_day), min(latest_day), INTERVAL 1 DAY))::DATE AS offer_day
+    FROM days, latest GROUP BY store),
+silent AS (
+    SELECT *, offer_day - row_number() OVER (PARTITION BY store ORDER BY offer_day)::INT AS stretch
+    FROM (FROM calendar EXCEPT FROM days))
+SELECT store, min(offer_day) AS first_day, max(offer_day) AS last_day,
+       max(offer_day) = min(latest_day) AS is_ongoing, count(*)::INT AS days
+FROM silent, latest GROUP BY store, stretch HAVING count(*) >= 3
+"""

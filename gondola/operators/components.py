@@ -26,9 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         names = materialize(edges.groupBy("node").agg(lowest.alias("component")))
         renamings.append(names)
         # Edges come in both directions, so renaming the first end and swapping the ends, twice, renames both.
-        half_renamed = lookup_join(edges, names, "node", "inner", rescan=True).select("neighbour", "component")
-        renamed = lookup_join(half_renamed.toDF(*edges.columns), names, "node", "inner").select("neighbour", "component")
-        edges = _simplified(renamed.toDF(*edges.columns))
+        half_renamed = _swapped(lookup_join(edges, names, "node", "inner", rescan=True))
+        edges = _simplified(_swapped(lookup_join(half_renamed, names, "node", "inner")))
 
     components = renamings.pop() if renamings else edges.toDF("node", "component")
     for names in reversed(renamings):
@@ -45,5 +44,9 @@ def _ranked(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("name"))
 
 
+def _swapped(named_edges: DataFrame) -> DataFrame:
+    return named_edges.select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())

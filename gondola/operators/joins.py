@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from gondola.session import materialize
+from gondola.session import is_small_scan, materialize
 
 BROADCAST_BYTES_SETTING = "spark.gondola.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -60,8 +60,26 @@ def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. Null is a key value like any other."""
-    taken = others.select([F.col(key).alias(f"taken_{key}") for key in keys])
-    return rows.join(taken, reduce(and_, (F.col(key).eqNullSafe(F.col(f"taken_{key}")) for key in keys)), "anti")
+    return _join_on_equal_keys(rows, others, keys, "anti")
+
+
+def unseen_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows``, one per key, whose key a scan of ``stored`` rows does not hold. Null is a key like any other.
+
+    An incremental run checks few rows against a huge table. If their keys are measured to be small they are broadcast,
+    and the table is merely filtered instead of being shuffled.
+    """
+    taken = stored.select(*keys)
+    if not is_small_scan(taken):
+        rows = materialize(rows)
+        if fits_broadcast(rows.select(*keys)):
+            taken = _join_on_equal_keys(taken, F.broadcast(rows.select(*keys)), keys, "semi")
+    return without_keys_of(rows, taken.distinct(), keys)
+
+
+def _join_on_equal_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = others.select([F.col(key).alias(f"other_{key}") for key in keys])
+    return rows.join(renamed, reduce(and_, (F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys)), how)
 
 
 def _stored_bytes(column: StructField) -> Column:

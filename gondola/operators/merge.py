@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.operators.joins import without_keys_of
+from gondola.operators.joins import unseen_in, without_keys_of
 from gondola.session import materialize
 from gondola.sources import tables
 
@@ -19,7 +19,7 @@ def insert_unseen(rows: DataFrame, table: str, keys: Sequence[str], *, partition
     fall into are then searched.
     """
     rows, stored = _with_stored_rows(rows, table, partition_by)
-    unseen = rows if stored is None else without_keys_of(rows, stored.select(*keys).distinct(), keys)
+    unseen = rows if stored is None else unseen_in(stored, rows, keys)
     tables.append(unseen.hint("rebalance", partition_by) if partition_by else unseen, table, evolve=True)
 
 

@@ -8,6 +8,8 @@ can score higher on it. The work is linear however many sets resemble each other
 
 Beyond that the subsets would be too many, and pairs come from prefix filtering (Xiao, Wang, Lin and Yu, "Efficient
 Similarity Joins for Near Duplicate Detection", 2008): sets can only match if they share one of their rarest words.
+Candidates that agree in all words from that one on are represented by the smallest, so that a crowd of near copies
+costs no more than a single one.
 """
 
 import math
@@ -30,7 +32,7 @@ _ROUNDING_SLACK = 1e-9
 def most_similar(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """The best ``match`` and its ``similarity`` for each query ``text`` that has one of at least ``threshold``.
 
-    Both inputs have a unique ``text`` and its ``words``.
+    Both inputs have a unique ``text`` and its ``words``, which hold no spaces.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -40,6 +42,8 @@ def most_similar(queries: DataFrame, candidates: DataFrame, threshold: float) ->
         queries.union(candidates.select("text", words, F.lit(False)))
         .groupBy("words", "is_query")
         .agg(F.min("text").alias("text"))
+        # Ids rise with the text, so the lower id also wins a tie between texts.
+        .sort("text")
         .withColumns({"set_id": F.monotonically_increasing_id(), "size": F.size("words")})
     )
     limit = _largest_listed_overlap(threshold)
@@ -47,7 +51,10 @@ def most_similar(queries: DataFrame, candidates: DataFrame, threshold: float) ->
     best = (
         matches.where(F.col("similarity") >= threshold)
         .groupBy("set_id")
-        .agg(F.min_by("match", F.struct(-F.col("similarity"), "match")).alias("match"), F.max("similarity").alias("similarity"))
+        .agg(
+            F.min_by("match", F.struct(-F.col("similarity"), "match")).alias("match"),
+            F.max("similarity").alias("similarity"),
+        )
         .join(sets.select("set_id", _spelled("words")), "set_id")
         .drop("set_id")
     )
@@ -89,19 +96,20 @@ def _matches_by_subsets(sets: DataFrame, threshold: float, max_overlap: int) ->
 def _matches_by_prefixes(sets: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
     large = sets.where(F.col("size") >= min_overlap)
     prefixes = materialize(_prefixes(large, threshold, min_overlap))
-
-    # A crowded bucket is cut into shards of candidates, and its queries visit each, so that no task gets all its work.
     bucket = ["overlap_class", "word"]
-    shards = (
+    representatives = materialize(
         prefixes.where(~F.col("is_query"))
-        .groupBy(*bucket)
-        .agg(F.ceil(F.count("*") / _CANDIDATES_PER_SHARD).alias("shards"))
+        .groupBy(*bucket, "words_left", "words_left_hash")
+        .agg(F.min(F.struct("size", "set_id")).alias("smallest"))
+        .select(*bucket, "words_left", "smallest.size", "smallest.set_id")
     )
-    sharded = lookup_join(prefixes, shards, bucket, "inner", rescan=True)
-    asked = sharded.where("is_query").select(
+
+    # A crowded bucket is cut into shards of candidates, and its queries visit each, so that no task gets all its work.
+    shards = representatives.groupBy(*bucket).agg(F.ceil(F.count("*") / _CANDIDATES_PER_SHARD).alias("shards"))
+    asked = lookup_join(prefixes.where("is_query"), shards, bucket, "inner", rescan=True).select(
         *bucket, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "set_id", "size", "words_left"
     )
-    offered = sharded.where(~F.col("is_query")).select(
+    offered = lookup_join(representatives, shards, bucket, "inner", rescan=True).select(
         *bucket,
         F.pmod(F.xxhash64("set_id"), "shards").alias("shard"),
         *(F.col(name).alias(f"match_{name}") for name in ("set_id", "size", "words_left")),
@@ -113,12 +121,10 @@ def _matches_by_prefixes(sets: DataFrame, threshold: float, min_overlap: int) ->
         .distinct()
     )
     own = large.where("is_query").select("set_id", "size", "words")
-    other = large.where(~F.col("is_query")).select("set_id", "size", "words", "text")
-    return (
-        pairs.join(own, "set_id")
-        .join(other.toDF("match_set_id", "match_size", "match_words", "match"), "match_set_id")
-        .select("set_id", "match", _similarity(F.size(F.array_intersect("words", "match_words"))))
-    )
+    other = large.where(~F.col("is_query")).select("set_id", "size", _spelled("words"), "text")
+    met = lookup_join(pairs, other.toDF("match_set_id", "match_size", "match_words", "match"), "match_set_id", "inner")
+    shared = F.size(F.array_intersect("words", F.split("match_words", " ")))
+    return met.join(own, "set_id").select("set_id", "match", _similarity(shared))
 
 
 def _prefixes(sets: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
@@ -133,6 +139,7 @@ def _prefixes(sets: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
     return (
         lookup_join(mentions, frequencies, "word", "inner", rescan=True)
         .withColumn("words_left", F.row_number().over(commonest_first))
+        .withColumn("words_left_hash", F.bit_xor(F.xxhash64("word")).over(commonest_first))
         .where(F.col("words_left") >= least)
         .withColumn("overlap_class", F.explode(F.sequence(_overlap_class(least), _overlap_class(F.col("words_left")))))
         .drop("count")

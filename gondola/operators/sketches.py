@@ -67,7 +67,8 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
     values = rows.select(column).dropna()
     summary = values.coalesce(_MAX_SUMMARIES).stat.freqItems([column], share)
     candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
-    counts = values.join(F.broadcast(candidates), F.col(column) == F.col("candidate"), "left").groupBy("candidate").count()
+    marked = values.join(F.broadcast(candidates), F.col(column) == F.col("candidate"), "left")
+    counts = marked.groupBy("candidate").count()
     tally = counts.agg(F.sum("count").alias("total"), F.collect_list(F.struct("candidate", "count")).alias("counts"))
     return (
         tally.select("total", F.inline("counts"))
@@ -83,4 +84,5 @@ def _word_no(column: str, word_count: int) -> Column:
 def _bits(column: str) -> Column:
     choices = F.xxhash64(F.lit("bits"), column)
     places = (F.shiftright(choices, 6 * turn).bitwiseAND(63).cast("int") for turn in range(_BITS_SET_PER_VALUE))
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda bits, bit: bits.bitwiseOR(bit), single_bits)

@@ -63,7 +63,8 @@ def run_jobs(
 def raise_failures(reports: list[JobReport]) -> None:
     """Raise the errors of all failed jobs together, if there are any."""
     if failed := [report for report in reports if report.error]:
-        raise ExceptionGroup(f"Failed: {', '.join(report.job for report in failed)}", [report.error for report in failed])
+        names = ", ".join(report.job for report in failed)
+        raise ExceptionGroup(f"Failed: {names}", [report.error for report in failed])
 
 
 def _report(name: str, job: Callable[[], None]) -> JobReport:

@@ -5,17 +5,27 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LOCAL_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    # Successive streams share their Python workers and compiled code instead of each starting afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without its native library, Hadoop starts several processes for each checkpoint file on a local disk.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for development on one machine. On a cluster, take the session that spark-submit configures."""
-    defaults = {
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("gondola")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("gondola").config(map=_LOCAL_SETTINGS)
+    return builder.config("spark.sql.shuffle.partitions", cores).config(map=settings or {}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +55,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def is_small_scan(scan: DataFrame) -> bool:
+    """Whether all of a scan fits into one file split per core. Nothing is read to find that out."""
+    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is small on disk but costly per row. Large scans are left as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    """Give every core an equal share of a scan that is small on disk but costly per row.
+
+    A small input may sit in a single row group, which one task would read alone. Large scans are left as they are.
+    """
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_small_scan(scan) else scan

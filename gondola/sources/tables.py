@@ -1,13 +1,14 @@
 """Parquet tables in the catalog, and the ways in which jobs write them.
 
 Rows are replaced by writing a new folder and then pointing the catalog at it. A job that dies half way therefore
-leaves the old rows in place, and a running reader keeps the files it started with. Superseded folders are never
-removed here. Each table is meant to have one writer at a time.
+leaves the old rows in place, and a running reader keeps the files it started with. Nothing is removed here:
+``superseded_folders`` tells what a retention job may delete. Each table is meant to have one writer at a time.
 """
 
 import re
 import uuid
 from collections.abc import Mapping
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def add_partition(rows: DataFrame, table: str, partition_by: str, value: str) ->
     of a failed attempt at this same write.
     """
     spark = rows.sparkSession
-    partition = f"PARTITION ({quoted(partition_by)} = {literal(value)})"
+    partition = _partition(partition_by, value)
     if not spark.sql(f"SHOW PARTITIONS {table} {partition}").collect():
         rows = conform(rows, spark.table(table).drop(partition_by).schema)
         spark.sql(f"INSERT OVERWRITE {table} {partition} SELECT * FROM {{rows}}", rows=rows)
@@ -128,12 +129,13 @@ def replace_partitions(rows: DataFrame, table: str, partition_by: str) -> None:
     """
     spark = rows.sparkSession
     folder = _new_version(spark, table)
-    conform(rows, spark.table(table).schema).hint("rebalance", partition_by).write.parquet(folder, partitionBy=partition_by)
+    rows = conform(rows, spark.table(table).schema).hint("rebalance", partition_by)
+    rows.write.parquet(folder, partitionBy=partition_by)
     known = set(partitions(spark, table))
     additions = []
     for name in files.subfolders(spark, folder):
         value = name.partition("=")[2]
-        partition, location = f"PARTITION ({quoted(partition_by)} = {literal(value)})", literal(f"{folder}/{name}")
+        partition, location = _partition(partition_by, value), literal(f"{folder}/{name}")
         if value in known:
             spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {location}")
         else:
@@ -142,6 +144,31 @@ def replace_partitions(rows: DataFrame, table: str, partition_by: str) -> None:
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(additions)}")
 
 
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders of replaced rows and of failed rewrites. They may be deleted while no job uses the table."""
+    home = properties(spark, table).get(_HOME)
+    if home is None:
+        return []
+    versions = [f"{home}.versions/{name}" for name in files.subfolders(spark, f"{home}.versions")]
+    partition_by = next((column.name for column in spark.catalog.listColumns(table) if column.isPartition), None)
+    if partition_by is None:
+        return sorted({home, *versions} - {_location(spark, table)})
+    written = {f"{version}/{name}" for version in versions for name in files.subfolders(spark, version)}
+    used = {_location(spark, f"{table} {_partition(partition_by, value)}") for value in partitions(spark, table)}
+    return sorted(written - used)
+
+
+def _partition(partition_by: str, value: str) -> str:
+    return f"PARTITION ({quoted(partition_by)} = {literal(value)})"
+
+
+def _location(spark: SparkSession, table_or_partition: str) -> str:
+    """Its folder. A column may be called Location too, so only the details below the columns are searched."""
+    described = spark.sql(f"DESCRIBE EXTENDED {table_or_partition}").collect()
+    details = dropwhile(lambda row: not row.col_name.startswith("# Detailed"), described)
+    return next(row.data_type for row in details if row.col_name == "Location")
+
+
 def _columns_outside(columns: StructType, others: StructType) -> StructType:
     names = {name.lower() for name in others.names}
     return StructType([column for column in columns if column.name.lower() not in names])
@@ -151,7 +178,6 @@ def _new_version(spark: SparkSession, table: str) -> str:
     """An unused folder beside the one in which the table was created."""
     home = properties(spark, table).get(_HOME)
     if home is None:
-        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
-        home = details["Location"]
+        home = _location(spark, table)
         set_properties(spark, table, {_HOME: home})
     return f"{home}.versions/{uuid.uuid4().hex}"

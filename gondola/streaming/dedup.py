@@ -28,7 +28,8 @@ def keep_first_daily_offers(offers: DataFrame, table: str, checkpoint: str) -> N
 
     def append_unseen(batch: DataFrame, _: int) -> None:
         firsts = batch.groupBy(*keys).agg(F.first("price").alias("price"))
-        insert_unseen(firsts.withColumn("offer_week", F.trunc("offer_day", "week")), table, keys, partition_by="offer_week")
+        firsts = firsts.withColumn("offer_week", F.trunc("offer_day", "week"))
+        insert_unseen(firsts, table, keys, partition_by="offer_week")
 
     days = offers.select("store", "product", utc_day("scraped_at").alias("offer_day"), "price")
     drain(days, append_unseen, "first_daily_offers", checkpoint)

@@ -89,7 +89,8 @@ def keep_pending_queue(
         add_up = _add_once(["product"], {"offers": F.sum, "first_seen_at": F.min, "last_seen_at": F.max}, batch_id)
         upsert(arrivals, table, ["product"], partition_by=PART, combine=add_up)
 
-    drain(offers.where(F.col("product").isNotNull()).select("product", "scraped_at"), merge, "pending_queue", checkpoint)
+    sightings = offers.where(F.col("product").isNotNull()).select("product", "scraped_at")
+    drain(sightings, merge, "pending_queue", checkpoint)
 
 
 def _add_once(keys: Sequence[str], totals: Mapping[str, Callable[[str], Column]], batch_id: int) -> Combine:

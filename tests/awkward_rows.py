@@ -147,7 +147,8 @@ def _calls(dice: random.Random) -> list[dict]:
         asked = dice.choices([None, *PRODUCTS[:22]], k=dice.randrange(6))
         records = [answer(product) | dice.choice(faults) for product in asked + asked[:1]]
         whole = json.dumps([*records, *dice.choice([[], [None, "x", [1]], [{"item": PRODUCTS[1]}]])])
-        response = dice.choice([None, "", "7", whole[:-9], f"```{whole}```", json.dumps((records or [{}])[0]), *[whole] * 9])
+        lone = json.dumps((records or [{}])[0])
+        response = dice.choice([None, "", "7", whole[:-9], f"```{whole}```", lone, *[whole] * 9])
         calls.append(
             {
                 "call_id": call_id,

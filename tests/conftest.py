@@ -12,7 +12,7 @@ def spark():
     session = local_session(
         4,
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         },

@@ -32,7 +32,8 @@ def at(text: str) -> datetime:
 def arrow_table(rows: Iterable[dict | tuple], columns: str) -> pa.Table:
     """Rows under a SQL column list. A dict may leave columns out, and a tuple the last ones."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, rows: Iterable[dict | tuple], columns: str) -> DataFrame:
@@ -95,7 +96,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 def assert_matches_sql(result: DataFrame, sf_dir: str, statement: str) -> None:
     """The result has the columns, types and rows of the statement. Columns named ``*_json`` compare by meaning."""
     actual, expected = result.toArrow(), run_sql(sf_dir, statement)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(_respell_json(actual)), rows_of(_respell_json(expected)))
 
 

@@ -5,9 +5,11 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gondola.bronze import ingest, queries, records, schema_store
+from gondola.bronze.plain_lines import plain_offer
 from gondola.sources import tables
 from gondola.sources.landing import Landing
 from gondola.streaming.runner import LostProgressError
@@ -87,6 +89,10 @@ def plain_records(sf_dir):
                 yield file["file_name"], number, record
 
 
+def typed_fields(offer):
+    return [plain.typed_field(name, offer.get(name)) for name in records.OFFER_SCHEMA.names]
+
+
 def misfits(offer):
     return {
         name: value
@@ -97,7 +103,7 @@ def misfits(offer):
 
 def test_offers_are_read_strictly(spark, tricky):
     expected = [
-        (name, *(plain.typed_field(field, offer.get(field)) for field in records.OFFER_SCHEMA.names), bool(misfits(offer)))
+        (name, *typed_fields(offer), bool(misfits(offer)))
         for name, _, offer in plain_records(tricky)
         if isinstance(offer, dict)
     ]
@@ -124,6 +130,29 @@ def test_everything_that_is_no_offer_is_quarantined(spark, tricky):
     assert rows_of(queries.quarantine_corrupt_records(spark, tricky).drop("raw_text")) == ordered(expected)
 
 
+def test_the_shortcut_takes_only_lines_that_it_reads_as_a_strict_reader_would(spark):
+    # Made-up lines: ordinary offers with a character inserted, changed or removed here and there.
+    dice = random.Random(11)
+    seeds = [
+        '{"product": "\\u00e3 \\"1\\"", "price": -10.25, "store": null, "scraped_at": "2024-03-31T23:09:00-03:00"}',
+        ' {"scraped_at":"2023-02-28T00:00:59.5Z","department":"","price":0,"price":7}\t',
+        "{ }",
+    ]
+    lines = set()
+    while len(lines) < 6000:
+        line = dice.choice(seeds)
+        for _ in range(dice.randrange(3)):
+            place = dice.randrange(len(line) + 1)
+            line = line[:place] + dice.choice(["", *'{},:"\\ \t0123469.eZ-+']) + line[place + dice.randrange(2) :]
+        lines.add(line)
+    read = frame(spark, zip(lines), "line string").withColumn("offer", plain_offer(F.col("line"), records.OFFER_SCHEMA))
+    taken = rows_of(read.where(F.col("offer").isNotNull()).select("line", "offer.*"))
+    assert set(seeds) < {line for line, *_ in taken}
+    for line, *values in taken:
+        offer = plain.strict_json(line)
+        assert isinstance(offer, dict) and not misfits(offer) and values == typed_fields(offer), line
+
+
 def test_loose_files_are_loaded_once_and_stamped(site):
     site.run()
     site.land("loja 1+é%20-20240501-093000.json", {"product": "a", "extra": 1}, "made-up junk")

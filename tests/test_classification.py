@@ -1,13 +1,19 @@
 """All model responses here are made up for the tests."""
 
+import itertools
 import json
+import time
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gondola.classification import answers, batches, queries
+from gondola.classification.answer_book import AnswerBook
 from gondola.classification.classifiers import FAILED_CALL, Completion, Request, keyword_classifier
-from gondola.classification.job import AnswerBook, ClassificationJob
+from gondola.classification.job import ClassificationJob
+from gondola.classification.pending import distinct_products
 from gondola.classification.salvage import find_records
 from gondola.sources import tables
 from gondola.sources.lakehouse import ABANDONED, CLASSIFIED, MODEL_CALLS, REJECTS, SILVER
@@ -29,7 +35,8 @@ def add_to_silver(spark, lakehouse):
 
 
 def times_asked(book):
-    return Counter(product for (products,) in rows_of(book.read(MODEL_CALLS).select("products")) for product in products)
+    calls = rows_of(book.read(MODEL_CALLS).select("products"))
+    return Counter(product for (products,) in calls for product in products)
 
 
 def classified_items(book):
@@ -59,15 +66,40 @@ def test_calls_are_full_batches_and_a_second_run_makes_none(spark, lakehouse, bo
 
 
 def test_the_classifier_gets_the_filled_prompt_and_the_limit(spark, lakehouse, book, add_to_silver):
+    def echo(request):
+        return Completion(request.prompt, "stop", request.max_tokens)
+
     add_to_silver(['a, "b" {c} 5%', "d"])
-    job = ClassificationJob(
-        lakehouse, lambda request: Completion(request.prompt, "stop", request.max_tokens), max_tokens=77, instruction="Diga"
-    )
-    job.run(spark)
+    ClassificationJob(lakehouse, echo, max_tokens=77, instruction="Diga").run(spark)
     sent = rows_of(book.read(MODEL_CALLS).select("response", "prompt_tokens"))
     assert sent == [('Diga\nUser Question: "["a, \\"b\\" {c} 5%","d"]"\n', 77)]
 
 
+@pytest.mark.parametrize("calls_in_flight, fewest_at_once", [(2, 1), (12, 5)], ids=["below the cores", "above them"])
+def test_calls_overlap_up_to_the_limit(spark, lakehouse, book, add_to_silver, calls_in_flight, fewest_at_once):
+    def slow(_):
+        started = time.time()
+        time.sleep(0.3)
+        return Completion(json.dumps([started, time.time()]))
+
+    add_to_silver(PRODUCTS[: 4 * calls_in_flight])
+    ClassificationJob(lakehouse, slow, batch_size=1, calls_in_flight=calls_in_flight).run(spark)
+    spans = [json.loads(response) for (response,) in rows_of(book.read(MODEL_CALLS).select("response"))]
+    most_at_once = max(sum(start <= moment < end for start, end in spans) for moment, _ in spans)
+    assert len(spans) == 4 * calls_in_flight
+    assert fewest_at_once <= most_at_once <= calls_in_flight
+
+
+@given(st.lists(st.text(), max_size=35))
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+def test_any_products_are_cut_into_full_batches_whose_payload_parses_back(spark, products):
+    pending = distinct_products(frame(spark, zip([*products, None]), SILVER))
+    gathered = batches.gather_batches(batches.assign_batches(pending))
+    payloads = rows_of(gathered.select("batch_no", batches.json_payload("products")))
+    expected = enumerate(map(list, itertools.batched(sorted(set(products)), batches.BATCH_SIZE)))
+    assert [(batch_no, json.loads(payload)) for batch_no, payload in payloads] == list(expected)
+
+
 def test_the_instruction_names_every_field_and_label():
     assert all(f'"{word}"' in batches.INSTRUCTION for word in (*ANSWER_FIELDS, *CATEGORIES, *EDIBILITY))
 
@@ -92,7 +124,9 @@ def test_bad_records_are_rejected_without_losing_the_good_ones(spark, lakehouse,
 
 
 @pytest.mark.parametrize("crash_at_write", [2, 4, 5], ids=["between waves", "before the answers", "before the rejects"])
-def test_a_stopped_run_is_finished_without_paying_twice(spark, lakehouse, book, add_to_silver, monkeypatch, crash_at_write):
+def test_a_stopped_run_is_finished_without_paying_twice(
+    spark, lakehouse, book, add_to_silver, monkeypatch, crash_at_write
+):
     add_to_silver("abcde")
     job = ClassificationJob(lakehouse, keyword_classifier, batch_size=2, calls_per_commit=1)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
@@ -166,7 +200,9 @@ def test_a_job_refuses_sizes_below_one(lakehouse):
 
 
 def test_parsed_numbers_keep_their_spelling_and_malformed_ones_spoil_the_response(spark):
-    scalars = '{"item": "x", "item": "1 \\"y\\"", "nome": 1.50, "marca": 1E3, "tamanho": -0, "categoria": false, "Nome": 2}'
+    scalars = (
+        '{"item": "x", "item": "1 \\"y\\"", "nome": 1.50, "marca": 1E3, "tamanho": -0, "categoria": false, "Nome": 2}'
+    )
     calls = [{"call_id": 1, "response": scalars}, {"call_id": 2, "response": '[{"item": 01}]'}]
     assert rows_of(answers.parsed_records(frame(spark, calls, MODEL_CALLS))) == [
         (1, 1, '1 "y"', "1.50", "1E3", "-0", None, "false", None),
@@ -189,12 +225,12 @@ def test_salvage_finds_what_trying_every_stretch_finds(text):
 
 
 def test_salvaged_records_of_stored_calls(spark, sf_dir):
-    def text(value):
-        return value if isinstance(value, str) else None
+    def texts(find):
+        return (value if isinstance(value, str) else None for value in map(find.get, ("item", "marca", "categoria")))
 
     calls = {call["call_id"]: call for call in stored_rows(sf_dir, MODEL_CALLS) if call["response"]}
     expected = [
-        (call_id, number, find["item"], text(find.get("marca")), text(find.get("categoria")), find["item"] in call["products"])
+        (call_id, number, *texts(find), find["item"] in call["products"])
         for call_id, call in calls.items()
         if not isinstance(plain.strict_json(call["response"]), list)
         for number, find in enumerate(plain.finds(call["response"]), 1)

@@ -28,11 +28,13 @@ def test_variant_groups_follow_chains_of_both_kinds_of_link(spark):
 
 
 def test_known_terms_match_whole_words_anywhere_in_a_long_text(spark):
-    named = [{"marca": brand, "produto_base": base} for brand, base in (("Sol", "Leite de Coco"), ("Lua", "LEITE"), ("Vale Sol", "Coco"))]
+    bases = {"Sol": "Leite de Coco", "Lua": "LEITE", "Vale Sol": "Coco"}
+    named = [{"marca": brand, "produto_base": base} for brand, base in bases.items()]
     expected = [
         ("Leite de Coco Lua ou Sol", "lua", "leite"),
         ("Solar Leiteira", None, None),
         ("coco " + "x " * 5000 + "Lua vale-SÓL leite", "vale sol", "coco"),
     ]
     terms = known_terms.known_terms(frame(spark, named, CLASSIFIED))
-    assert rows_of(known_terms.match_known_terms(frame(spark, [row[:1] for row in expected], SILVER), terms)) == expected
+    products = frame(spark, [row[:1] for row in expected], SILVER)
+    assert rows_of(known_terms.match_known_terms(products, terms)) == expected

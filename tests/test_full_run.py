@@ -30,7 +30,8 @@ def test_the_chain_publishes_old_and_new_products(spark, sf_dir):
         if isinstance(record, dict) and isinstance(record.get("product"), str)
     ]
     pending = plain.pending([*landed, *stored_rows(sf_dir, BRONZE), *stored_rows(sf_dir, SILVER)], classified)
-    keyed = [(row["item"], row["id"]) for row in classified if row["id"]] + [(text, plain.md5(text)) for text in pending]
+    keyed = [(row["item"], row["id"]) for row in classified if row["id"]]
+    keyed += [(text, plain.md5(text)) for text in pending]
     items = {key: item for item, key in sorted(keyed, reverse=True)}
     old_ids = {row["id"] for row in classified}
 
@@ -60,13 +61,16 @@ def test_a_failed_job_is_reported_and_the_next_run_catches_up(spark, lakehouse,
 
 
 def test_the_command_line_runs_the_chain(spark, lakehouse, landing, capsys):
-    assert cli.main(["--schema", lakehouse.schema, "--root", lakehouse.root, "--landing", landing.folder, "--offline"]) == 0
+    places = ["--schema", lakehouse.schema, "--root", lakehouse.root, "--landing", landing.folder]
+    assert cli.main([*places, "--offline"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
     published = tables.read(spark, lakehouse.table(FEATURES)).select("item", "categoria")
     assert rows_of(published) == [("Sabão 1kg", "Não Alimento"), ("Suco 1L", "Bebida")]
 
 
-@pytest.mark.parametrize("arguments", [["--schema", "shop"], ["--schema", "", "--offline"]], ids=["no model", "no schema"])
+@pytest.mark.parametrize(
+    "arguments", [["--schema", "shop"], ["--schema", "", "--offline"]], ids=["no model", "no schema"]
+)
 def test_the_command_line_refuses_an_incomplete_setup(spark, tmp_path, arguments):
     with pytest.raises(SystemExit):
         cli.main([*arguments, "--root", str(tmp_path), "--landing", str(tmp_path)])

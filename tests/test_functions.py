@@ -28,7 +28,8 @@ def evaluate(spark):
 
 
 def test_fold_agrees_with_unicode_decomposition_for_every_character(evaluate):
-    signs = [sign for sign in map(chr, range(0x10000)) if unicodedata.ucd_3_2_0.category(sign) not in ("Cn", "Cs", "Co")]
+    unassigned = ("Cn", "Cs", "Co")
+    signs = [sign for sign in map(chr, range(0x10000)) if unicodedata.ucd_3_2_0.category(sign) not in unassigned]
     texts = ["x".join(signs[start : start + 50]) for start in range(0, len(signs), 50)]
     assert evaluate(fold, texts) == {text: plain.fold(text) for text in texts}
 

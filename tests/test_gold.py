@@ -6,17 +6,17 @@ from datetime import date, timedelta
 
 import pytest
 
-from gondola.gold import history, prices, queries, sql
+from gondola.gold import history, indexes, prices, queries, sql
 from gondola.sources import snapshot, tables
 from gondola.sources.lakehouse import BRONZE, FEATURES
 from tests import plain
-from tests.support import assert_matches_sql, at, frame, rows_of, stored_rows, write_snapshot
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, stored_rows, write_snapshot
 
 
 def test_a_rerun_replaces_its_weeks_and_keeps_the_others(spark, lakehouse):
     table = lakehouse.table(prices.WEEKLY_PRICES)
     for prices_by_day in ({5: 1.0, 6: 2.0}, {7: 3.0, 13: 4.0}):
-        offers = [{"product": "a", "price": price, "scraped_at": at(f"2024-05-{day:02}")} for day, price in prices_by_day.items()]
+        offers = [("a", price, None, None, at(f"2024-05-{day:02}")) for day, price in prices_by_day.items()]
         prices.write_weekly_prices(frame(spark, offers, BRONZE), frame(spark, [], FEATURES), table)
     assert rows_of(tables.read(spark, table).select("week_start", "offers", "mean_price")) == [
         (date(2024, 4, 29), 1, 1.0),
@@ -30,7 +30,7 @@ def test_price_intervals_do_not_depend_on_the_slices(spark, tmp_path, slice_seco
     dice = random.Random(9)
     start = at("2024-05-01")
     offers = [
-        {"store": "s", "product": product, "price": dice.choice(choices), "scraped_at": start + timedelta(minutes=minute)}
+        (product, dice.choice(choices), "store", None, start + timedelta(minutes=minute))
         for product, choices in (("steady", [1.0]), ("calm", [1.0] * 9 + [2.0]), ("wild", [1.0, 2.0, 3.0]))
         for minute in dice.choices(range(400), k=300)
     ]
@@ -52,3 +52,23 @@ def test_quantiles_are_prices_of_nearly_the_right_rank(spark, sf_dir):
         for share, price in zip((0.1, 0.5, 0.9), quantiles):
             ranks = range(bisect.bisect_left(groups[base], price) + 1, bisect.bisect_right(groups[base], price) + 1)
             assert min(abs(rank - share * offers) for rank in ranks) <= 1 + offers / 100
+
+
+def test_a_store_is_compared_only_on_products_that_others_offer(spark):
+    monday = at("2024-05-06")
+    shelves = {"cheap": {"rice": 4.0, "milk": 1.0, "caviar": 900.0}, "dear": {"rice": 8.0, "milk": 2.0}}
+    offers = [(product, price, store, None, monday) for store in shelves for product, price in shelves[store].items()]
+    levels = indexes.store_price_levels(frame(spark, offers * 2, BRONZE))
+    assert_same_rows(rows_of(levels), [(monday.date(), "cheap", 2, 50.0), (monday.date(), "dear", 2, 200.0)])
+
+
+def test_a_price_trend_chains_neighbouring_weeks_and_ignores_scraping_errors(spark):
+    prices_by_week = {"rice": [10.0, 11.0, 22.0], "typo": [5.0, 500.0, 5.0], "rare": [1.0, None, 3.0]}
+    offers = [
+        (product, price, "store", None, at("2024-05-06") + timedelta(weeks=week))
+        for product, series in prices_by_week.items()
+        for week, price in enumerate(series)
+    ]
+    trend = indexes.category_price_trends(frame(spark, offers, BRONZE), frame(spark, [], FEATURES))
+    expected = [(None, date(2024, 5, 13), 1, 1.1, 110.0), (None, date(2024, 5, 20), 1, 2.0, 220.0)]
+    assert_same_rows(rows_of(trend), expected)

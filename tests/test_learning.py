@@ -29,8 +29,9 @@ LEARNED = {
 def plain_examples(sf_dir, column, allowed=None):
     labels = defaultdict(set)
     for row in stored_rows(sf_dir, CLASSIFIED):
-        if row[column] is not None and row[column] in (allowed or [row[column]]) and (column, row[column]) != ("marca", ""):
-            labels[row["item"]].add(row[column])
+        label = row[column]
+        if label is not None and label in (allowed or [label]) and (column, label) != ("marca", ""):
+            labels[row["item"]].add(label)
     examples = {item: values.pop() for item, values in labels.items() if len(values) == 1}
     return {item: label for item, label in examples.items() if column != "marca" or label in item}
 
@@ -80,7 +81,8 @@ def test_edible_scores_rank_well_and_mean_what_they_say(spark, sample):
     [(CategoryModel, "categoria"), (EdibilityModel, "comestivel"), (TermVotes, "produto_base"), (BrandTagger, "marca")],
 )
 def test_a_saved_model_predicts_as_one_trained_on_other_partitions(spark, sample, tmp_path, model, column):
-    classified = snapshot.read(spark, sample, CLASSIFIED).where(F.col("categoria").isin(*CATEGORIES) & F.col("comestivel").isin(*EDIBILITY))
+    is_allowed = F.col("categoria").isin(*CATEGORIES) & F.col("comestivel").isin(*EDIBILITY)
+    classified = snapshot.read(spark, sample, CLASSIFIED).where(is_allowed)
     examples = brand_examples(classified) if model is BrandTagger else undisputed(classified, F.col(column))
     texts = snapshot.read(spark, sample, SILVER).toDF("item").dropna()
     model.train(examples.repartition(3), str(tmp_path / "saved"))
@@ -135,7 +137,10 @@ def test_clusters_cut_across_brands_and_flavours(spark):
     brands = ["Sol", "Lua", "Mar", "Rio", "Ceu", "Luz"]
     kinds = {"Suco": "suco", "Iogurte": "iogurte", "Água Mineral": "agua mineral", "Água Sanitária": "agua sanitaria"}
     expected = {
-        f"{name} {brand} {flavour}": cluster for name, cluster in kinds.items() for brand in brands for flavour in ("Uva", "Coco")
+        f"{name} {brand} {flavour}": cluster
+        for name, cluster in kinds.items()
+        for brand in brands
+        for flavour in ("Uva", "Coco")
     }
     expected |= {f"Sol {name} 1L": cluster for name, cluster in kinds.items()}
     expected |= {"Iogu. Lua Uva": "iogurte", "Iogrte Mar": "iogurte", "Vassoura": None, "": None}

@@ -1,4 +1,5 @@
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -51,6 +52,15 @@ def test_hot_keys_of_a_large_lookup_join_do_not_meet_in_one_task(spark, skewed):
         assert largest_task_share(joins.lookup_join(skewed, lookup, "key", rescan=True)) < 1 / 6
 
 
+def test_few_rows_are_checked_against_a_large_table_without_shuffling_it(spark, skewed):
+    rows = frame(spark, [(7, "hot"), (None, "null"), (-1, "new")], "key long, tag string")
+    unseen = joins.unseen_in(skewed, rows, ["key"])
+    assert rows_of(unseen) == [(-1, "new")]
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(unseen))
+    with settings(spark, NO_BROADCAST):
+        assert rows_of(joins.unseen_in(skewed, rows, ["key"])) == [(-1, "new")]
+
+
 def test_broadcast_is_decided_by_bytes_not_rows(spark):
     wide = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("text"))
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: "5000"}):
@@ -109,8 +119,9 @@ def test_exact_medians(spark):
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, either_join):
     chain = random.Random(4).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1400)), (500, 501), (501, 502), (502, 500)]
+    links += [*links[:5], (9999, 9999)]
     members = defaultdict(set)
-    for node, component in rows_of(connected_components(frame(spark, [*links, *links[:5], (9999, 9999)], "a int, b int"))):
+    for node, component in rows_of(connected_components(frame(spark, links, "a int, b int"))):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(chain), {500, 501, 502}, set(range(1000, 1400))]
     assert all(component in nodes for component, nodes in members.items())
@@ -128,7 +139,8 @@ def test_most_similar_equals_comparing_everything(spark, either_join, threshold)
 
     def variants(prefix):
         edited = (
-            dice.sample(words, len(words) - dice.randrange(len(words) // 4 + 1)) + dice.sample(vocabulary, dice.randrange(4))
+            dice.sample(words, len(words) - dice.randrange(len(words) // 4 + 1))
+            + dice.sample(vocabulary, dice.randrange(4))
             for words in originals * 2
         )
         return {f"{prefix}{number}": words for number, words in enumerate(edited)}
@@ -144,6 +156,17 @@ def test_most_similar_equals_comparing_everything(spark, either_join, threshold)
     assert rows_of(most_similar(*inputs, threshold)) == ordered(expected)
 
 
+def test_a_crowd_of_long_near_copies_is_not_compared_pair_by_pair(spark):
+    def crowd(prefix, numbers):
+        words = F.array_append(F.lit([f"w{number}" for number in range(20)]), F.concat(F.lit("n"), "id"))
+        return numbers.select(F.format_string(f"{prefix}%05d", "id").alias("text"), words.alias("words"))
+
+    # All pairs would be several hundred million.
+    matches = most_similar(crowd("q", spark.range(30_000)), crowd("c", spark.range(0, 30_000, 2)), 0.7)
+    expected = [(f"q{n:05}", *((f"c{n:05}", 1.0) if n % 2 == 0 else ("c00000", 20 / 22))) for n in range(30_000)]
+    assert rows_of(matches) == expected
+
+
 def test_a_saved_bloom_filter_rules_out_nearly_all_absent_values_and_no_present_one(spark, either_join, tmp_path):
     def texts(count):
         return spark.range(count).select(F.nullif(F.col("id"), F.lit(0)).cast("string").alias("text"))

@@ -69,11 +69,14 @@ STATEMENTS = {
     gold.gold_weekly_prices: gold_sql.WEEKLY_PRICES,
     gold.price_outliers: gold_sql.OUTLYING_PRICES,
     gold.price_history_intervals: gold_sql.PRICE_INTERVALS,
+    gold.store_price_index: gold_sql.STORE_PRICE_LEVELS,
+    gold.category_price_trend: gold_sql.CATEGORY_PRICE_TRENDS,
     monitoring.layer_reconciliation: monitoring_sql.LAYER_COMBINATIONS,
     monitoring.classification_coverage: monitoring_sql.COVERAGE,
     monitoring.new_products_per_day: monitoring_sql.CATALOGUE_GROWTH,
     monitoring.model_usage_by_day: monitoring_sql.USAGE_BY_DAY,
     monitoring.label_agreement_matrix: monitoring_sql.CATEGORY_AGREEMENT,
+    monitoring.scrape_gaps: monitoring_sql.SILENT_PERIODS,
     curation.consensus_labels: curation_sql.MAJORITY_LABELS,
     curation.normalize_label_domains: curation_sql.REPAIRED_LABELS,
     curation.relink_altered_items: curation_sql.ALTERED_ITEMS,

@@ -28,7 +28,8 @@ class Feed:
         pq.write_table(arrow_table(offers, snapshot.COLUMNS[BRONZE]), self.folder / f"{number}.parquet")
 
     def stream(self):
-        return self.spark.readStream.schema(snapshot.COLUMNS[BRONZE]).option("maxFilesPerTrigger", 1).parquet(str(self.folder))
+        reader = self.spark.readStream.schema(snapshot.COLUMNS[BRONZE]).option("maxFilesPerTrigger", 1)
+        return reader.parquet(str(self.folder))
 
 
 @pytest.fixture
@@ -81,7 +82,8 @@ def test_pending_queue(rough_ride, awkward):
 
 
 def test_first_daily_offers(rough_ride, awkward):
-    assert_matches_sql(rough_ride(dedup.keep_first_daily_offers).select("store", "product", "offer_day"), awkward, DAILY_KEYS)
+    kept = rough_ride(dedup.keep_first_daily_offers)
+    assert_matches_sql(kept.select("store", "product", "offer_day"), awkward, DAILY_KEYS)
 
 
 def test_each_daily_offer_has_a_price_of_its_own_key(spark, sf_dir):
@@ -101,7 +103,7 @@ def test_counts_refuse_a_lost_checkpoint(spark, feed, target, awkward):
 
 def test_the_number_of_buckets_stays_as_first_chosen(spark, feed, target):
     for day, buckets in ((1, 2), (2, 7)):
-        feed.add({"store": store, "product": "a", "price": day, "scraped_at": at(f"2024-05-0{day}")} for store in "wxyz")
+        feed.add(("a", day, store, None, at(f"2024-05-0{day}")) for store in "wxyz")
         live_tables.keep_current_prices(feed.stream(), *target, buckets=buckets)
     assert rows_of(tables.read(spark, target[0]).select("store", "price")) == [(store, 2.0) for store in "wxyz"]
 
@@ -125,4 +127,5 @@ def test_bounded_dedup_remembers_within_the_lateness_and_counts_what_comes_later
         return dedup.keep_distinct_offers(feed.stream(), *target, allowed_lateness="5 days")
 
     assert [run(1, 1, 4), run(1, 2, 20), run(20, 17, 3)] == [0, 0, 1]
-    assert [instant.day for (instant,) in rows_of(tables.read(spark, target[0]).select("scraped_at"))] == [1, 2, 4, 17, 20]
+    kept = rows_of(tables.read(spark, target[0]).select("scraped_at"))
+    assert [instant.day for (instant,) in kept] == [1, 2, 4, 17, 20]

@@ -1,4 +1,5 @@
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,10 +86,22 @@ def test_upsert_does_not_rewrite_untouched_partitions(spark, table):
     assert file_of_c() == before
 
 
+@pytest.mark.parametrize("partition_by, superseded", [(None, 2), ("part", 1)])
+def test_superseded_folders_are_those_that_the_table_no_longer_reads(spark, table, partition_by, superseded):
+    tables.create(spark, table, "key string, Location string, part int", partition_by=partition_by)
+    assert tables.superseded_folders(spark, table) == []
+    for rows in ([("a", "x", 0), ("b", "x", 1), ("c", "x", None)], [("a", "y", 0)]):
+        upsert(frame(spark, rows, "key string, Location string, part int"), table, ["key"], partition_by=partition_by)
+    folders = tables.superseded_folders(spark, table)
+    in_use = [urlparse(file).path for file in tables.read(spark, table).inputFiles()]
+    assert len(folders) == superseded
+    assert not any(file.startswith(f"{urlparse(folder).path}/") for file in in_use for folder in folders)
+
+
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, table):
     tables.create(spark, table, "id bigint")
     tables.append(spark.range(3), table)
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).withColumn("id", F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):
         tables.replace(failing, table)
     assert rows_of(tables.read(spark, table)) == [(0,), (1,), (2,)]
