@@ -115,6 +115,7 @@ class _Bronze:
 
     table: str
     schema: StructType
+    from_loose_files: bool
 
     @classmethod
     def prepare(
@@ -126,7 +127,7 @@ class _Bronze:
         tables.create(spark, table, f"{frozen.toDDL()}, {_PROVENANCE_COLUMNS}, {LOAD_ID} string", partition_by=LOAD_ID)
         tables.create(spark, quarantine_of(table), f"{QUARANTINE_COLUMNS}, {LOAD_ID} string", partition_by=LOAD_ID)
         require_progress(spark, table, checkpoint)
-        return cls(table, frozen)
+        return cls(table, frozen, not landing.bundled)
 
     @contextmanager
     def parsed(self, files: DataFrame) -> Iterator[DataFrame]:
@@ -142,6 +143,9 @@ class _Bronze:
         offers = records.where(F.col("offer").isNotNull()).select(
             "offer.*", F.col("file_name").alias("datasource"), "processed_time", "_rescued_data"
         )
+        if self.from_loose_files:
+            # A task reads only a few dozen small files, and would write their offers to a Parquet file as small.
+            offers = offers.hint("rebalance")
         tables.add_partition(corrupt_records(records).hint("rebalance"), quarantine_of(self.table), LOAD_ID, load_id)
         tables.add_partition(offers, self.table, LOAD_ID, load_id)
 

@@ -1,14 +1,28 @@
-"""From the text of landed files to typed offers, rescued fields and corrupt records."""
+"""From the text of landed files to typed offers, rescued fields and corrupt records.
 
-from collections.abc import Callable
+A file whose body is one JSON array has a record per element, any other file a record per line that is not blank. The
+records that are JSON objects are offers.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import add, or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-from gondola.bronze.plain_lines import plain_offer
 from gondola.functions import strict_json
-from gondola.functions.arrays import let
+from gondola.functions.evaluation import once
 from gondola.functions.times import iso_instant, time_in_file_name
 from gondola.session import spread
 
@@ -25,16 +39,8 @@ OFFER_SCHEMA = StructType(
 # Marks a string column whose field holds values of several kinds, all of which are kept as text.
 MIXED = "mixed"
 
-# The kinds of JSON value that a column of each other type can hold.
-_KINDS_BY_TYPE = {
-    "double": ("double", "long"),
-    "long": ("long",),
-    "boolean": ("boolean",),
-    "map": ("struct",),
-    "array": ("array",),
-}
-
-_Reader = Callable[[Column], Column]
+_FILE_COLUMNS = ("file_name", "modified_at", "processed_time")
+_FILLED_LINE = r"(?dm)^[ \t]*+[^\n]++"
 
 
 def read_records(files: DataFrame, schema: StructType = OFFER_SCHEMA) -> DataFrame:
@@ -43,49 +49,29 @@ def read_records(files: DataFrame, schema: StructType = OFFER_SCHEMA) -> DataFra
     A JSON object gives an ``offer``, a struct of the schema, and ``unmatched``, a map of whatever that cannot hold.
     Any other record gives a ``reason`` and its ``raw_text``. A file without records keeps one row with none of these.
     """
-    spark = files.sparkSession
-
-    def record(line: Column, plain: Column, value: Column) -> Column:
-        return F.struct(line.alias("line"), plain.alias("plain"), value.alias("value"))
-
-    def from_element(element: Column) -> Column:
-        return record(F.lit(None).cast("string"), F.lit(None).cast(schema.toNullable()), element)
-
-    def from_line(line: Column) -> Column:
-        parsed = strict_json.parse(spark, line)
-        return let(plain_offer(line, schema), lambda plain: record(line, plain, F.when(plain.isNull(), parsed)))
-
-    fields = F.col("fields")
-    typed = F.struct(*(_typed(fields[column.name], column).alias(column.name) for column in schema))
-    is_held = {name: F.col("offer")[name].isNotNull() | F.is_variant_null(fields[name]) for name in schema.names}
-    held = F.array_compact(F.array(*(F.when(condition, name) for name, condition in is_held.items())))
-    unmatched = F.map_filter(fields, lambda name, _: ~F.array_contains("held", name))
-    is_corrupt = F.col("record").isNotNull() & F.col("record.plain").isNull() & fields.isNull()
-    file_columns = ("file_name", "modified_at", "processed_time")
+    value, strings, offer = F.col("value"), F.col("strings"), F.col("offer")
+    typed = F.struct(*(_typed(value, strings[column.name], column).alias(column.name) for column in schema))
+    filled_columns = reduce(add, (offer[name].isNotNull().cast("int") for name in schema.names))
+    is_corrupt = F.col("record_no").isNotNull() & offer.isNull()
     return (
-        spread(files)
-        .withColumn("processed_time", time_in_file_name(F.col("file_name")))
-        .select(*file_columns, F.posexplode_outer(_records(spark, from_element, from_line)).alias("place", "record"))
-        .withColumn("fields", strict_json.fields(F.col("record.value")))
-        .withColumn("offer", F.when(fields.isNotNull(), typed).otherwise(F.col("record.plain")))
-        .withColumn("held", F.when(fields.isNotNull(), held))
+        _parsed_records(files)
+        .withColumn("strings", strict_json.string_fields(value))
+        .withColumn("offer", F.when(strings.isNotNull(), typed))
+        .withColumn("unmatched", F.when(F.size(strings) > filled_columns, _unmatched(value, offer, schema)))
         .select(
-            *file_columns,
-            (F.col("place").cast("long") + 1).alias("record_no"),
+            *_FILE_COLUMNS,
+            "record_no",
             "offer",
-            F.when(F.size("held") < F.size(fields), unmatched).alias("unmatched"),
-            F.when(is_corrupt, F.nvl2("record.value", F.lit("not_object"), F.lit("not_json"))).alias("reason"),
-            F.when(is_corrupt, F.coalesce("record.line", F.to_json("record.value"))).alias("raw_text"),
+            F.when(F.size("unmatched") > 0, F.col("unmatched")).alias("unmatched"),
+            F.when(is_corrupt, F.nvl2(value, F.lit("not_object"), F.lit("not_json"))).alias("reason"),
+            F.when(is_corrupt, F.coalesce("line", F.to_json(value))).alias("raw_text"),
         )
     )
 
 
 def offer_fields(files: DataFrame) -> DataFrame:
     """One row per top-level ``field_name`` of every offer in the files, with its ``value`` as a variant."""
-    spark = files.sparkSession
-    objects = _records(spark, strict_json.fields, lambda line: strict_json.fields(strict_json.parse(spark, line)))
-    offers = spread(files).select(F.explode(objects).alias("fields"))
-    return offers.select(F.explode("fields").alias("field_name", "value"))
+    return _parsed_records(files).select(F.explode(strict_json.fields(F.col("value"))).alias("field_name", "value"))
 
 
 def corrupt_records(records: DataFrame) -> DataFrame:
@@ -110,21 +96,47 @@ def unmatched_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def _records(spark: SparkSession, from_element: _Reader, from_line: _Reader) -> Column:
-    """A file's records: each element if its ``body`` is one JSON array, otherwise each line that is not blank."""
-    body = F.col("body")
-    elements = F.when(body.rlike(r"\A\s*+\["), strict_json.elements(strict_json.parse(spark, body)))
-    lines = F.filter(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), lambda line: line.rlike(r"[^ \t]"))
-    return F.coalesce(F.transform(elements, from_element), F.transform(lines, from_line))
-
-
-def _typed(value: Column, column: StructField) -> Column:
-    """The JSON value as the column's type; null if it is of another kind."""
-    if isinstance(column.dataType, StringType):
-        return value.cast("string") if column.metadata.get(MIXED) else strict_json.string(value)
-    if isinstance(column.dataType, TimestampType):
-        return iso_instant(strict_json.string(value))
-    kinds = _KINDS_BY_TYPE.get(column.dataType.typeName())
-    if kinds is None:
-        raise ValueError(f"Column {column.name} has type {column.dataType.simpleString()}, which JSON cannot fill.")
-    return F.when(strict_json.kind(value).isin(*kinds), value.try_cast(column.dataType))
+def _parsed_records(files: DataFrame) -> DataFrame:
+    """One row per record, with the ``line`` that it stands on, if any, and its ``value``, if it is JSON."""
+    spark, body, elements = files.sparkSession, F.col("body"), F.col("elements")
+    lines = F.regexp_extract_all(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit(_FILLED_LINE), 0)
+    # One of the two lists is empty, so each record has either a line or an element.
+    records = F.arrays_zip(
+        F.when(elements.isNull(), lines).otherwise(F.array()).alias("line"),
+        F.coalesce(elements, F.array()).alias("element"),
+    )
+    return (
+        spread(files)
+        .withColumn("processed_time", time_in_file_name(F.col("file_name")))
+        .withColumn("elements", strict_json.elements(strict_json.parse_array(spark, body)))
+        .select(*_FILE_COLUMNS, F.posexplode_outer(records).alias("place", "record"))
+        .select(*_FILE_COLUMNS, (F.col("place").cast("long") + 1).alias("record_no"), "record.*")
+        .withColumn("value", once(F.coalesce("element", strict_json.parse(spark, F.col("line")))))
+    )
+
+
+def _typed(record: Column, string: Column, column: StructField) -> Column:
+    """The record's field as the column's type; null if it is of another kind. ``string`` is the field if it is one."""
+    spelled = strict_json.field_as(record, column.name, StringType())
+    match column.dataType:
+        case StringType():
+            return spelled if column.metadata.get(MIXED) else string
+        case TimestampType():
+            return iso_instant(string)
+        case DoubleType() | LongType():
+            return F.when(string.isNull(), spelled.try_cast(column.dataType))
+        case BooleanType():
+            return F.when(string.isNull() & spelled.isin("true", "false"), spelled == "true")
+        case MapType() | ArrayType():
+            return strict_json.field_as(record, column.name, column.dataType)
+    raise ValueError(f"Column {column.name} has type {column.dataType.simpleString()}, which JSON cannot fill.")
+
+
+def _unmatched(record: Column, offer: Column, schema: StructType) -> Column:
+    """The record's fields that the offer does not hold. A column holds a JSON null as well as a value of its type."""
+
+    def is_unmatched(name: Column, value: Column) -> Column:
+        is_filled = reduce(or_, ((name == column) & offer[column].isNotNull() for column in schema.names))
+        return ~(is_filled | (name.isin(schema.names) & F.is_variant_null(value)))
+
+    return F.map_filter(strict_json.fields(record), is_unmatched)

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.classification import answers
+from gondola.classification.pending import distinct_products
 from gondola.classification.retries import GAVE_UP
 from gondola.classification.salvage import with_salvage
+from gondola.operators.joins import unseen_in
 from gondola.operators.merge import insert_unseen
 from gondola.session import spread
 from gondola.sources import tables
@@ -41,7 +43,12 @@ class AnswerBook:
 
     def read(self, name: str) -> DataFrame:
         """One of the tables as it is now."""
-        return tables.read(self.spark, self.lakehouse.table(name))
+        return self.lakehouse.read(self.spark, name)
+
+    def unsettled(self, products: DataFrame) -> DataFrame:
+        """Each of the products once, unless it is null, classified or abandoned."""
+        settled = self.read(ABANDONED).select("product").union(self.read(CLASSIFIED).select("item"))
+        return unseen_in(settled, distinct_products(products), ["product"])
 
     def last_call_id(self) -> int | None:
         """The highest stored call."""

@@ -4,16 +4,22 @@ A response that is a JSON array has a record per element, a lone object is one r
 A call may be stored twice. Functions with a row per record pass such copies on; see ``distinct_calls``.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions import strict_json
-from gondola.functions.arrays import let
+from gondola.functions.evaluation import once
 from gondola.functions.keys import content_key
 from gondola.sources.schemas import ANSWER_FIELDS, ATTRIBUTES, CATEGORIES, EDIBILITY
 
 OK = "ok"
 
+_ALLOWED_LABELS = {"categoria": CATEGORIES, "comestivel": EDIBILITY}
+
 
 def distinct_calls(calls: DataFrame) -> DataFrame:
     """Each call once. A call can be stored twice, and its rows are then equal."""
@@ -25,21 +31,28 @@ def asked_products(products: Column | str = "products") -> Column:
     return F.array_distinct(F.array_compact(products))
 
 
+def is_valid(record: Column) -> Column:
+    """Whether a map or struct of strings has all seven fields, and only allowed labels."""
+    has_strings = (record[name].isNotNull() for name in ANSWER_FIELDS)
+    has_labels = (record[name].isin(*labels) for name, labels in _ALLOWED_LABELS.items())
+    return reduce(and_, (*has_strings, *has_labels))
+
+
 def parsed_records(calls: DataFrame) -> DataFrame:
     """One row per record with its seven fields as text, unchecked. A call without records keeps one row, numbered 0.
 
     Numbers and booleans are given as written; nulls, arrays and objects give null.
     """
     is_json = strict_json.parse(calls.sparkSession, F.col("response")).isNotNull()
-    records = F.when(is_json, _records(calls, strict_json.quote_numbers(F.col("response"))))
-
-    def text(value: Column) -> Column:
-        return F.when(strict_json.kind(value).isin("string", "boolean"), value.cast("string"))
-
-    return calls.select("call_id", F.posexplode_outer(records).alias("position", "fields")).select(
-        "call_id",
-        F.coalesce(F.col("position") + 1, F.lit(0)).alias("record_no"),
-        *(text(F.col("fields")[name]).alias(name) for name in ANSWER_FIELDS),
+    as_written = F.when(is_json, F.try_parse_json(strict_json.quote_scalars(F.col("response"))))
+    return (
+        calls.withColumn("parsed", as_written)
+        .select("call_id", F.posexplode_outer(_records(F.col("parsed"))).alias("position", "record"))
+        .select(
+            "call_id",
+            F.coalesce(F.col("position") + 1, F.lit(0)).alias("record_no"),
+            *(F.col("record")[name].alias(name) for name in ANSWER_FIELDS),
+        )
     )
 
 
@@ -48,14 +61,26 @@ def checked_records(calls: DataFrame) -> DataFrame:
 
     The verdict is the first that applies of not_object, missing_field, not_string, bad_categoria, bad_comestivel, ok.
     """
-    records = F.transform(_records(calls, F.col("response")), _checked)
-    return calls.select("call_id", "products", F.posexplode(records).alias("position", "record")).select(
-        "call_id",
-        (F.col("position") + 1).alias("record_no"),
-        *(F.col("record.texts")[at].alias(name) for at, name in enumerate(ANSWER_FIELDS)),
-        "record.fault.verdict",
-        "record.fault.field_name",
-        F.array_contains("products", _item(F.col("record"))).eqNullSafe(True).alias("was_asked"),
+    record = F.col("record")
+    faults = [
+        (record.isNull(), "not_object", None),
+        *((~F.map_contains_key(record, name), "missing_field", name) for name in ANSWER_FIELDS),
+        *((record[name].isNull(), "not_string", name) for name in ANSWER_FIELDS),
+        *((~record[name].isin(*labels), f"bad_{name}", name) for name, labels in _ALLOWED_LABELS.items()),
+    ]
+    verdict = F.coalesce(*(F.when(applies, verdict) for applies, verdict, _ in faults))
+    field_name = F.coalesce(*(F.when(applies, name) for applies, _, name in faults if name))
+    return (
+        _numbered_records(calls)
+        .withColumn("is_valid", is_valid(record))
+        .select(
+            "call_id",
+            "record_no",
+            *(record[name].alias(name) for name in ANSWER_FIELDS),
+            F.when(F.col("is_valid"), OK).otherwise(verdict).alias("verdict"),
+            F.when(~F.col("is_valid") & record.isNotNull(), field_name).alias("field_name"),
+            "was_asked",
+        )
     )
 
 
@@ -65,11 +90,12 @@ def accepted_answers(calls: DataFrame) -> DataFrame:
     The latest call wins, and within it the first record. An answer counts only if it repeats the product exactly, so
     a short, reordered or inventive response cannot attach attributes to the wrong product.
     """
-    answer = F.struct("call_id", -F.col("record_no"), *ATTRIBUTES)
+    record = F.col("record")
+    answer = F.struct("call_id", -F.col("record_no"), *(record[name].alias(name) for name in ATTRIBUTES))
     return (
-        checked_records(calls)
-        .where((F.col("verdict") == OK) & F.col("was_asked"))
-        .groupBy("item")
+        _numbered_records(calls)
+        .where(is_valid(record) & F.col("was_asked"))
+        .groupBy(record["item"].alias("item"))
         .agg(F.max(answer).alias("answer"))
         .select("item", *(f"answer.{name}" for name in ATTRIBUTES), content_key("item").alias("id"), "answer.call_id")
     )
@@ -77,65 +103,59 @@ def accepted_answers(calls: DataFrame) -> DataFrame:
 
 def call_results(calls: DataFrame) -> DataFrame:
     """One row per call and product asked, with the raw ``response`` and the ``reason`` why it failed, if it did."""
-
-    def results(records: Column) -> Column:
-        valid = F.filter(records, lambda record: record["fault"]["verdict"] == OK)
-        return F.struct(F.transform(records, _item).alias("echoed"), F.transform(valid, _item).alias("answered"))
-
-    reason = (
-        F.when(F.col("response").isNull(), "no_response")
-        .when(F.col("items.echoed").isNull(), "unreadable")
-        .when(F.array_contains("items.answered", F.col("product")), F.lit(None))
-        .when(F.array_contains("items.echoed", F.col("product")), "invalid")
-        .otherwise("not_echoed")
-    )
-    return (
-        calls.withColumn("items", let(F.transform(_records(calls, F.col("response")), _checked), results))
-        .withColumn("product", F.explode(asked_products()))
-        .select("call_id", "product", reason.alias("reason"), "response")
-    )
+    return _per_product(_with_echoes(calls), asked_products())
 
 
 def rejected_products(calls: DataFrame) -> DataFrame:
-    """The rows of ``call_results`` that failed, each once. Only these are shuffled, not every response."""
-    return call_results(calls).where(F.col("reason").isNotNull()).distinct()
+    """The rows of ``call_results`` that failed, each once. Only the calls with a failure are shuffled."""
+    unanswered = F.array_except(asked_products(), F.coalesce("answered", F.array()))
+    return _per_product(distinct_calls(_with_echoes(calls).where(F.size(unanswered) > 0)), unanswered)
 
 
-def _records(calls: DataFrame, response: Column) -> Column:
-    """The fields of each record, null for a record that is no object. Null altogether for an unreadable response."""
+def _parsed(calls: DataFrame) -> DataFrame:
+    return calls.withColumn("parsed", strict_json.parse(calls.sparkSession, F.col("response")))
 
-    def records(value: Column) -> Column:
-        lone = let(strict_json.fields(value), lambda fields: F.when(fields.isNotNull(), F.array(fields)))
-        return F.coalesce(F.transform(strict_json.elements(value), strict_json.fields), lone)
 
-    return let(strict_json.parse(calls.sparkSession, response), records)
+def _records(parsed: Column) -> Column:
+    """The string fields of each record, null for one that is no object. Null altogether for an unreadable response."""
+    lone = strict_json.string_fields(parsed)
+    return F.coalesce(strict_json.string_fields_of_elements(parsed), F.when(lone.isNotNull(), F.array(lone)))
 
 
-def _checked(fields: Column) -> Column:
-    """The ``texts`` of the answer fields in order, null where they are no strings, and the record's first ``fault``."""
-    names = F.lit(list(ANSWER_FIELDS))
+def _numbered_records(calls: DataFrame) -> DataFrame:
+    """One row per ``record``, with its ``record_no`` from 1 and whether its item ``was_asked``."""
+    records = F.posexplode(_records(F.col("parsed"))).alias("position", "record")
+    return (
+        _parsed(calls)
+        .select("call_id", "products", records)
+        .select(
+            "call_id",
+            (F.col("position") + 1).alias("record_no"),
+            "record",
+            F.array_contains("products", F.col("record.item")).eqNullSafe(True).alias("was_asked"),
+        )
+    )
 
-    def fault(verdict: str, field_name: Column | str | None = None) -> Column:
-        return F.struct(F.lit(verdict).alias("verdict"), F.lit(field_name).cast("string").alias("field_name"))
 
-    def judge(texts: Column) -> Column:
-        missing = F.get(F.array_except(names, F.map_keys(fields)), 0)
-        no_string = F.get(F.filter(names, lambda _, at: texts[at].isNull()), 0)
-        shape_fault = (
-            F.when(fields.isNull(), fault("not_object"))
-            .when(missing.isNotNull(), fault("missing_field", missing))
-            .otherwise(fault("not_string", no_string))
-        )
-        first_fault = (
-            F.when(F.exists(texts, F.isnull), shape_fault)
-            .when(~texts[ANSWER_FIELDS.index("categoria")].isin(*CATEGORIES), fault("bad_categoria", "categoria"))
-            .when(~texts[ANSWER_FIELDS.index("comestivel")].isin(*EDIBILITY), fault("bad_comestivel", "comestivel"))
-            .otherwise(fault(OK))
-        )
-        return F.struct(texts.alias("texts"), first_fault.alias("fault"))
+def _with_echoes(calls: DataFrame) -> DataFrame:
+    """Add the items that a response ``echoed`` in any record and ``answered`` in a valid one; null if unreadable."""
+
+    def items(is_counted: Callable[[Column], Column]) -> Column:
+        return F.transform("records", lambda record: F.when(is_counted(record), record["item"]))
 
-    return let(F.transform(names, lambda name: strict_json.string(fields[name])), judge)
+    echoes = F.struct(items(F.isnotnull).alias("echoed"), items(is_valid).alias("answered"))
+    with_records = _parsed(calls).withColumn("records", _records(F.col("parsed")))
+    return with_records.withColumn("echoes", once(echoes)).select("call_id", "products", "response", "echoes.*")
 
 
-def _item(record: Column) -> Column:
-    return record["texts"][ANSWER_FIELDS.index("item")]
+def _per_product(calls: DataFrame, products: Column) -> DataFrame:
+    reason = (
+        F.when(F.col("response").isNull(), "no_response")
+        .when(F.col("echoed").isNull(), "unreadable")
+        .when(F.array_contains("answered", F.col("product")), F.lit(None))
+        .when(F.array_contains("echoed", F.col("product")), "invalid")
+        .otherwise("not_echoed")
+    )
+    return calls.withColumn("product", F.explode(products)).select(
+        "call_id", "product", reason.alias("reason"), "response"
+    )

@@ -20,12 +20,11 @@ from pyspark.sql.types import StructType
 from gondola.classification import answers, batches
 from gondola.classification.answer_book import AnswerBook
 from gondola.classification.classifiers import Classifier, Request
-from gondola.classification.pending import distinct_products
 from gondola.classification.retries import ask_until_settled
-from gondola.operators.joins import unseen_in
+from gondola.classification.reuse import answers_of_other_spellings
 from gondola.operators.ordering import waves
 from gondola.sources import tables
-from gondola.sources.lakehouse import ABANDONED, CLASSIFIED, MODEL_CALLS, SILVER, Lakehouse
+from gondola.sources.lakehouse import CLASSIFIED, MODEL_CALLS, SILVER, Lakehouse
 from gondola.sources.schemas import MODEL_CALL_COLUMNS
 from gondola.streaming.runner import DEFAULT_BYTES_PER_BATCH, drain, stream_table
 
@@ -34,11 +33,14 @@ from gondola.streaming.runner import DEFAULT_BYTES_PER_BATCH, drain, stream_tabl
 class ClassificationJob:
     """How products of a lakehouse are classified.
 
-    ``split_to_fit`` halves batches whose answer would overrun ``max_tokens``. With ``max_attempts``, failed products
-    are asked about again within the run and then abandoned; without, they stay pending for the next run.
-    ``calls_in_flight`` bounds the load on the model. It defaults to one call per core; if there are more, each task
-    waits for several at once. Responses are committed every ``calls_per_commit`` batches, which is the most that the
-    death of the application can waste.
+    Attributes:
+        split_to_fit: Halve the batches whose answer would overrun ``max_tokens``.
+        salvage: Accept the complete records of responses that are broken as a whole.
+        reuse_spellings: Give a product the answer of an item that is the same but for case, accents or punctuation.
+        max_attempts: Ask about failed products again within the run, and abandon them after this many answers.
+            Without it they stay pending for the next run.
+        calls_in_flight: The most calls at a time, by default one per core. With more, a task waits for several at once.
+        calls_per_commit: The batches between two commits, and so the most that the death of the application can waste.
     """
 
     lakehouse: Lakehouse
@@ -48,6 +50,7 @@ class ClassificationJob:
     instruction: str = batches.INSTRUCTION
     split_to_fit: bool = False
     salvage: bool = False
+    reuse_spellings: bool = False
     max_attempts: int | None = None
     calls_in_flight: int | None = None
     calls_per_commit: int = 1_000_000
@@ -59,7 +62,7 @@ class ClassificationJob:
 
     def run(self, spark: SparkSession) -> None:
         """Classify every pending silver product."""
-        self.classify(tables.read(spark, self.lakehouse.table(SILVER)))
+        self.classify(self.lakehouse.read(spark, SILVER))
 
     def follow_silver(self, spark: SparkSession, max_bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH) -> None:
         """Classify the products that have arrived in silver since the last such run, then stop."""
@@ -72,9 +75,10 @@ class ClassificationJob:
         book = AnswerBook(products.sparkSession, self.lakehouse, self.salvage)
         book.create_tables()
         last_call_id = book.file_stored_calls()
-        answered = book.read(CLASSIFIED).select(F.col("item").alias("product"))
-        settled = answered.union(book.read(ABANDONED).select("product"))
-        pending = unseen_in(settled, distinct_products(products), ["product"])
+        if self.reuse_spellings:
+            reused = answers_of_other_spellings(book.unsettled(products), book.read(CLASSIFIED))
+            tables.append(reused, self.lakehouse.table(CLASSIFIED))
+        pending = book.unsettled(products)
 
         def ask(unsettled: DataFrame, _: int) -> DataFrame:
             before = book.last_call_id()
@@ -94,16 +98,14 @@ class ClassificationJob:
         calls_per_task = math.ceil(in_flight / cores)
         assigned = batches.assign_batches(products, self.batch_size)
         for wave in waves(assigned, "row_no", self.calls_per_commit * self.batch_size):
-            pieces = batches.gather_batches(wave).withColumn("piece_no", F.lit(1))
+            shared_out = wave.repartition(in_flight // calls_per_task, "batch_no")
+            pieces = batches.gather_batches(shared_out).withColumn("piece_no", F.lit(1))
             if self.split_to_fit:
                 pieces = batches.split_to_fit(pieces, self.max_tokens)
             # Each batch owns as many ids as it could have pieces.
             call_id = F.col("batch_no") * self.batch_size + F.col("piece_no") + (last_call_id or 0)
-            requests = (
-                pieces.select(call_id.alias("call_id"), "products")
-                .repartition(in_flight // calls_per_task, "call_id")
-                .withColumn("prompt", batches.prompt(batches.json_payload("products"), self.instruction))
-            )
+            prompt = batches.prompt(batches.json_payload("products"), self.instruction)
+            requests = pieces.select(call_id.alias("call_id"), "products", prompt.alias("prompt"))
             calls = make_calls(requests, self.classifier, self.max_tokens, calls_per_task)
             tables.append(calls, self.lakehouse.table(MODEL_CALLS))
 

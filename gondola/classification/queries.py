@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.classification import answers, batches, pending, retries
+from gondola.classification import answers, batches, pending, retries, reuse
 from gondola.classification.answer_book import AnswerBook
 from gondola.classification.classifiers import keyword_classifier
 from gondola.classification.job import ClassificationJob
 from gondola.classification.salvage import salvaged_calls
 from gondola.operators.joins import lookup_join
-from gondola.sources import snapshot, tables
+from gondola.sources import snapshot
 from gondola.sources.lakehouse import CLASSIFIED, MODEL_CALLS, REJECTS, SILVER, Lakehouse
 
 
@@ -92,6 +92,11 @@ def append_classified_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return appended_since_snapshot(spark, sf_dir, lakehouse)
 
 
+def reuse_answers_across_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The answers that pending products can take over from other spellings of themselves."""
+    return reuse.answers_of_other_spellings(pending_products(spark, sf_dir), snapshot.read(spark, sf_dir, CLASSIFIED))
+
+
 def classify_pending_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Classify all pending products and return the rows that this appended."""
     lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(SILVER,), writable=(CLASSIFIED,))
@@ -138,7 +143,7 @@ def classify_with_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
 def appended_since_snapshot(spark: SparkSession, sf_dir: str, lakehouse: Lakehouse) -> DataFrame:
     """The rows of a lakehouse's classified table whose item the snapshot does not have."""
     before = snapshot.read(spark, sf_dir, CLASSIFIED).select("item").distinct()
-    return lookup_join(tables.read(spark, lakehouse.table(CLASSIFIED)), before, "item", "anti", rescan=True)
+    return lookup_join(lakehouse.read(spark, CLASSIFIED), before, "item", "anti", rescan=True)
 
 
 def _calls(spark: SparkSession, sf_dir: str) -> DataFrame:

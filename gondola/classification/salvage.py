@@ -39,7 +39,7 @@ def with_salvage(calls: DataFrame) -> DataFrame:
 
 
 def _is_broken(calls: DataFrame) -> Column:
-    return strict_json.elements(strict_json.parse(calls.sparkSession, F.col("response"))).isNull()
+    return strict_json.parse_array(calls.sparkSession, F.col("response")).isNull()
 
 
 def _rebuilt(response: Column) -> Column:

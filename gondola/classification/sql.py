@@ -1,7 +1,13 @@
 """What the classification queries return, stated in DuckDB SQL over the snapshot tables. The tests compare the two."""
 
 from gondola.classification.batches import INSTRUCTION
-from gondola.sources.schemas import ANSWER_FIELDS
+from gondola.sources.schemas import ANSWER_FIELDS, ATTRIBUTES
+
+
+def folded(column: str) -> str:
+    """The folded text of a column, null if that is empty."""
+    return f"nullif(trim(regexp_replace(strip_accents(lower({column})), '[^a-z0-9]+', ' ', 'g')), '')"
+
 
 PENDING = """
 pending AS (SELECT product FROM products_silver WHERE product IS NOT NULL EXCEPT SELECT item FROM products_classified)
@@ -142,3 +148,16 @@ SELECT product,
        coalesce(good_turn, turns)::INT AS attempts, call_id
 FROM tallies
 """
+
+ANSWERS_OF_OTHER_SPELLINGS = f"""
+WITH {PENDING},
+votes AS (
+    SELECT {folded("item")} AS spelling, {", ".join(ATTRIBUTES)}, count(*) AS answers
+    FROM products_classified
+    WHERE categoria IN ('Alimento', 'Bebida', 'Não Alimento') AND comestivel IN ('SIM', 'NÃO')
+      AND {" AND ".join(f"{name} IS NOT NULL" for name in ATTRIBUTES)}
+    GROUP BY ALL)
+SELECT product AS item, {", ".join(ATTRIBUTES)}, md5(product) AS id
+FROM pending JOIN votes ON spelling = {folded("product")}
+QUALIFY row_number() OVER (PARTITION BY product ORDER BY answers DESC, {", ".join(ATTRIBUTES)}) = 1
+"""

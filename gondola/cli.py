@@ -1,4 +1,4 @@
-"""Run the chain from landed files to the feature table, or some of its jobs, under spark-submit."""
+"""Run the chain from landed files to the feature table, or any choice of jobs, under spark-submit."""
 
 import argparse
 import logging
@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 from gondola.classification import batches
 from gondola.classification.classifiers import keyword_classifier
 from gondola.classification.hosted import NAME_SETTING, URL_SETTING, HostedModel
-from gondola.plans.full_run import JOBS, run_jobs
+from gondola.plans.full_run import FURTHER_JOBS, JOBS, run_jobs
 from gondola.sources.lakehouse import Lakehouse
 from gondola.sources.landing import Landing
 
+_log = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the jobs and print one line for each. The exit status is 1 if any of them failed."""
@@ -20,6 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName("gondola").getOrCreate()
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and options.catalog == "spark_catalog":
+        _log.warning("This session's catalog is kept in memory, so the next run will not find the tables of this one.")
     classifier = keyword_classifier if options.offline else HostedModel.from_session(spark)
     if classifier is None and "classify" in options.jobs:
         parser.error(f"set {URL_SETTING} and {NAME_SETTING}, or pass --offline")
@@ -27,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         reports = run_jobs(
             spark,
             Lakehouse(options.catalog, options.schema, options.root),
-            Landing(options.landing, options.bundled),
+            Landing(options.landing, options.bundled) if options.landing else None,
             classifier,
             only=options.jobs,
             reset_silver=options.reset_silver,
@@ -35,6 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             max_tokens=options.max_tokens,
             max_attempts=options.max_attempts,
             calls_in_flight=options.calls_in_flight,
+            reuse_spellings=options.reuse_spellings,
             split_to_fit=True,
             salvage=True,
         )
@@ -45,15 +50,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gondola", description=__doc__)
+    jobs = f"The chain is {', '.join(JOBS)}. Further jobs: {', '.join(FURTHER_JOBS)}."
+    parser = argparse.ArgumentParser(prog="gondola", description=__doc__, epilog=jobs)
     parser.add_argument("--catalog", default="spark_catalog")
     parser.add_argument("--schema", required=True)
     parser.add_argument("--root", required=True, help="shared folder for tables, checkpoints and the schema store")
-    parser.add_argument("--landing", required=True, help="folder in which the JSON files land")
+    parser.add_argument("--landing", help="folder in which the JSON files land")
     parser.add_argument("--bundled", action="store_true", help="the landing folder holds Parquet bundles of files")
-    parser.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS)
+    parser.add_argument("--jobs", nargs="+", default=JOBS, metavar="JOB", help="default: the chain")
     parser.add_argument("--reset-silver", action="store_true", help="rebuild silver from all of bronze")
     parser.add_argument("--offline", action="store_true", help="classify by keywords instead of a hosted model")
+    parser.add_argument("--reuse-spellings", action="store_true", help="do not ask about other spellings of an item")
     parser.add_argument("--batch-size", type=int, default=batches.BATCH_SIZE, help="products per model call")
     parser.add_argument("--max-tokens", type=int, default=batches.MAX_TOKENS, help="output limit of a model call")
     parser.add_argument("--max-attempts", type=int, help="give up on a product after this many failed answers")

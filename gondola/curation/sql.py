@@ -1,13 +1,8 @@
 """What the curation queries return, stated in DuckDB SQL over the snapshot tables. The tests compare the two."""
 
-from gondola.classification.sql import PENDING
+from gondola.classification.sql import PENDING, folded
 from gondola.sources.schemas import ATTRIBUTES
 
-
-def _fold(column: str) -> str:
-    return f"nullif(trim(regexp_replace(strip_accents(lower({column})), '[^a-z0-9]+', ' ', 'g')), '')"
-
-
 _MAJORITIES = ", ".join(
     f"(SELECT {name} FROM products_classified votes WHERE votes.item = answer.item AND {name} IS NOT NULL"
     f" GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1) AS {name}"
@@ -24,11 +19,11 @@ FROM (SELECT item, count(*) AS answers,
 REPAIRED_LABELS = f"""
 WITH repaired AS (
     SELECT item, categoria, comestivel,
-           CASE regexp_replace({_fold("categoria")}, 's$', '')
+           CASE regexp_replace({folded("categoria")}, 's$', '')
                 WHEN 'alimento' THEN 'Alimento' WHEN 'bebida' THEN 'Bebida' WHEN 'nao alimento' THEN 'Não Alimento'
            END AS category,
-           CASE WHEN {_fold("comestivel")} IN ('sim', 'true') THEN 'SIM'
-                WHEN {_fold("comestivel")} IN ('nao', 'false') THEN 'NÃO' END AS edibility
+           CASE WHEN {folded("comestivel")} IN ('sim', 'true') THEN 'SIM'
+                WHEN {folded("comestivel")} IN ('nao', 'false') THEN 'NÃO' END AS edibility
     FROM products_classified)
 SELECT item, category AS categoria, edibility AS comestivel,
        category IS DISTINCT FROM repaired.categoria OR edibility IS DISTINCT FROM repaired.comestivel AS is_changed,
@@ -41,15 +36,15 @@ WITH {PENDING},
 orphans AS (
     SELECT item, count(*) AS answers FROM products_classified ANTI JOIN products_silver ON item = product GROUP BY item)
 SELECT item, answers, count(product) AS candidates, min(product) AS product
-FROM orphans LEFT JOIN pending ON {_fold("item")} = {_fold("product")}
+FROM orphans LEFT JOIN pending ON {folded("item")} = {folded("product")}
 GROUP BY item, answers
 """
 
 VARIANT_GROUPS = f"""
 WITH RECURSIVE traits AS (
-    SELECT item, {_fold("item")} AS trait FROM products_classified
+    SELECT item, {folded("item")} AS trait FROM products_classified
     UNION
-    SELECT item, {_fold("nome")} || '|' || {_fold("marca")} || '|' || {_fold("tamanho")} FROM products_classified),
+    SELECT item, {folded("nome")} || '|' || {folded("marca")} || '|' || {folded("tamanho")} FROM products_classified),
 links AS (SELECT DISTINCT a.item, b.item AS other FROM traits a JOIN traits b USING (trait)),
 reached(item, other) AS (
     SELECT item, item FROM traits
@@ -60,9 +55,9 @@ SELECT item, min(other) AS canonical_item, count(DISTINCT other) AS group_size F
 
 KNOWN_TERM_MATCHES = f"""
 WITH {PENDING},
-texts AS (SELECT product, ' ' || {_fold("product")} || ' ' AS padded FROM pending),
-brands AS (SELECT DISTINCT ' ' || {_fold("marca")} || ' ' AS term FROM products_classified),
-bases AS (SELECT DISTINCT ' ' || {_fold("produto_base")} || ' ' AS term FROM products_classified)
+texts AS (SELECT product, ' ' || {folded("product")} || ' ' AS padded FROM pending),
+brands AS (SELECT DISTINCT ' ' || {folded("marca")} || ' ' AS term FROM products_classified),
+bases AS (SELECT DISTINCT ' ' || {folded("produto_base")} || ' ' AS term FROM products_classified)
 SELECT product,
        (SELECT trim(term) FROM brands WHERE contains(padded, term)
         ORDER BY length(term) DESC, strpos(padded, term) LIMIT 1) AS marca,

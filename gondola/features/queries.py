@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.features import table
-from gondola.sources import snapshot, tables
+from gondola.sources import snapshot
 from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES
 
 _LOOKED_UP = ("has_features", "marca", "tamanho", "produto_base", "categoria", "comestivel")
@@ -14,14 +14,14 @@ def register_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Register a new feature table from the classified table and return it."""
     lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(CLASSIFIED,))
     table.register_features(spark, lakehouse)
-    return tables.read(spark, lakehouse.table(FEATURES))
+    return lakehouse.read(spark, FEATURES)
 
 
 def publish_features_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the classified table into the published features and return the result."""
     lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(CLASSIFIED,), writable=(FEATURES,))
     table.publish_features(spark, lakehouse)
-    return tables.read(spark, lakehouse.table(FEATURES))
+    return lakehouse.read(spark, FEATURES)
 
 
 def feature_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:

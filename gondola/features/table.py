@@ -59,7 +59,7 @@ def register_features(
 ) -> None:
     """Create or replace the feature table from the classified table, recording its key, description and tags."""
     table = lakehouse.table(FEATURES)
-    rows = with_checked_key(feature_rows(tables.read(spark, lakehouse.table(CLASSIFIED))))
+    rows = with_checked_key(feature_rows(lakehouse.read(spark, CLASSIFIED)))
     tables.create(spark, table, FEATURE_COLUMNS)
     tables.replace(rows, table)
     tagged = {f"tag.{name}": value for name, value in tags.items()}
@@ -68,7 +68,8 @@ def register_features(
 
 def publish_features(spark: SparkSession, lakehouse: Lakehouse) -> None:
     """Merge the classified table into the feature table: known ids are updated, new ones inserted, the rest kept."""
-    rows = with_checked_key(feature_rows(tables.read(spark, lakehouse.table(CLASSIFIED))))
+    rows = with_checked_key(feature_rows(lakehouse.read(spark, CLASSIFIED)))
+    tables.create(spark, lakehouse.table(FEATURES), FEATURE_COLUMNS, comment=DESCRIPTION)
     upsert(rows, lakehouse.table(FEATURES), [PRIMARY_KEY])
 
 

@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gondola.functions.evaluation import let
+
 _PRICE_IN_REAIS = r"^(?:R\$)?((?:\d+|\d{1,3}(?:\.\d{3})++)(?:,\d{1,2})?)\z"
 
 # Spellings of units by the base unit they convert to, and those that are a thousandth of it.
@@ -22,7 +24,7 @@ def is_usable_price(price: Column | str) -> Column:
 def price_from_text(text: Column | str) -> Column:
     """The amount in a text such as ``R$ 1.234,50``; null if the text is anything but one such price."""
     amount = F.regexp_extract(F.translate(text, " \N{NO-BREAK SPACE}", ""), _PRICE_IN_REAIS, 1)
-    return F.translate(amount, ",.", ".").try_cast("double")
+    return _number(F.translate(amount, ",.", "."))
 
 
 def package_size(text: Column | str) -> Column:
@@ -31,8 +33,17 @@ def package_size(text: Column | str) -> Column:
     Null if the text is not wholly such a size, or if the quantity is zero.
     """
     compact = F.translate(text, string.ascii_uppercase + "\N{KELVIN SIGN} ", string.ascii_lowercase + "k")
-    packs, number, unit = (F.regexp_extract(compact, _PACKAGE_SIZE, group) for group in (1, 2, 3))
-    amount = F.coalesce(packs.try_cast("double"), F.lit(1.0)) * F.translate(number, ",", ".").try_cast("double")
+    return let(F.array(*(F.regexp_extract(compact, _PACKAGE_SIZE, group) for group in (1, 2, 3))), _in_base_unit)
+
+
+def _in_base_unit(parts: Column) -> Column:
+    packs, number, unit = parts[0], parts[1], parts[2]
+    amount = F.coalesce(_number(packs), F.lit(1.0)) * _number(F.translate(number, ",", "."))
     quantity = amount / F.when(unit.isin(*_THOUSANDTHS), 1000.0).otherwise(1.0)
     base_unit = F.coalesce(*(F.when(unit.isin(*spellings), base) for base, spellings in _UNITS.items()))
     return F.when(F.nanvl(quantity, F.lit(0.0)) > 0, F.struct(quantity.alias("quantity"), base_unit.alias("base_unit")))
+
+
+def _number(digits: Column) -> Column:
+    """Null for the empty text that a failed match leaves. ``try_cast`` would pay for an exception to find that out."""
+    return F.nullif(digits, F.lit("")).cast("double")

@@ -2,15 +2,19 @@
 
 ``from_json`` forgives single quotes and trailing text, and turns numbers into strings when asked for a string. Scraped
 files and model responses need the opposite: broken text must be noticed and every value must keep its own kind.
+
+Every variant can be cast to a string, but only a JSON string can be cast to bytes. The functions that want strings and
+nothing else therefore cast to ``binary`` first.
 """
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from gondola.functions.arrays import let
-
-# Everything up to the next number outside a string, and that number.
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# An object or array whose first closing bracket ends the text, so that nothing can follow the value.
+_ENDS_AT_FIRST_BRACKET = r"\A[ \t\r\n]*+(?:\{[^}]*+\}|\[[^\]]*+\])[ \t\r\n]*+\z"
+# Everything up to the next number or boolean outside a string, and that value.
+_NEXT_SCALAR = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)(-?\d[\d.eE+-]*+|true|false)'
 
 
 def parse(spark: SparkSession, text: Column) -> Column:
@@ -21,14 +25,20 @@ def parse(spark: SparkSession, text: Column) -> Column:
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The variant reader stops after the first value. A seal behind the text shows that nothing else stood in between.
-    seal = F.xxhash64(text).cast("string")
-    sealed = elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
-    return let(sealed, lambda pair: F.when(F.get(pair, 1).cast("string") == seal, F.get(pair, 0)))
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_whole = text.rlike(_ENDS_AT_FIRST_BRACKET) | (F.try_variant_get(sealed, "$[1]", "long") == seal)
+    return F.when(is_whole, F.try_parse_json(text))
+
 
+def parse_array(spark: SparkSession, text: Column) -> Column:
+    """Like ``parse``, but null for any value other than an array."""
+    return F.when(text.rlike(r"\A\s*+\["), parse(spark, text))
 
-def quote_numbers(text: Column) -> Column:
-    """Valid JSON text with each number turned into a string, which keeps spellings such as ``1.50`` and ``1e3``."""
-    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+
+def quote_scalars(text: Column) -> Column:
+    """Valid JSON text with its numbers and booleans turned into strings, which keeps spellings such as ``1.50``."""
+    return F.regexp_replace(text, _NEXT_SCALAR, '$1"$2"')
 
 
 def elements(value: Column) -> Column:
@@ -43,13 +53,29 @@ def fields(value: Column) -> Column:
 
 def string(value: Column) -> Column:
     """The decoded text of a JSON string; null for any other value."""
-    # Every value can be cast to a string, but only a string can be cast to bytes.
     return value.try_cast("binary").cast("string")
 
 
+def string_fields(value: Column) -> Column:
+    """Like ``fields``, with the decoded text of each string and null for the other values. Several times cheaper."""
+    return value.try_cast("map<string,binary>").cast("map<string,string>")
+
+
+def string_fields_of_elements(value: Column) -> Column:
+    """The ``string_fields`` of each element of a JSON array; null for any other value."""
+    return value.try_cast("array<map<string,binary>>").cast("array<map<string,string>>")
+
+
+def field_as(value: Column, name: str, data_type: DataType) -> Column:
+    """One field of a JSON object, cast as leniently as Spark casts; as a string, other values give their JSON text."""
+    return value.try_cast(StructType().add(name, data_type))[name]
+
+
 def kind(value: Column) -> Column:
     """One of null, string, boolean, long, double, struct and array. A long has no fraction and fits 64 bits."""
-    return F.expr(
-        "map('VOID', 'null', 'STRI', 'string', 'BOOL', 'boolean', 'BIGI', 'long',"
-        " 'DECI', 'double', 'DOUB', 'double', 'OBJE', 'struct', 'ARRA', 'array')"
-    )[F.substring(F.schema_of_variant(value), 1, 4)]
+    by_type_name = F.expr(
+        "map('VOID', 'null', 'BOOL', 'boolean', 'BIGI', 'long', 'DECI', 'double', 'DOUB', 'double',"
+        " 'OBJE', 'struct', 'ARRA', 'array')"
+    )
+    other_kind = by_type_name[F.substring(F.schema_of_variant(value), 1, 4)]
+    return F.when(string(value).isNotNull(), "string").otherwise(other_kind)

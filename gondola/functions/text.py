@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # No character after this one folds to an ASCII letter.
 _LAST_FOLDING_LETTER = "\N{ANGSTROM SIGN}"
+# Whatever stands between two words, unless it is a single space already.
+_SEPARATOR = "[^a-z0-9]{2,}+|[^a-z0-9 ]"
 
 
 def _unmarked(letter: str) -> str:
@@ -25,7 +27,7 @@ _PLAIN_LETTERS = {
 def fold(text: Column | str) -> Column:
     """Lower-case the text, drop accents and turn every run of characters outside a-z and 0-9 into one inner space."""
     plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{M}+", ""), "[^a-z0-9]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{M}+", ""), _SEPARATOR, " "))
 
 
 def words(text: Column | str) -> Column:

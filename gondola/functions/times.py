@@ -1,5 +1,8 @@
 """Instants and UTC calendar days. Nothing here depends on the time zone of the session."""
 
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +41,12 @@ def utc_week(instant: Column | str) -> Column:
     return F.trunc(utc_day(instant), "week")
 
 
+def is_in_utc_weeks(instant: Column, mondays: Collection[date]) -> Column:
+    """Whether an instant lies in one of these weeks, put so that a scan can skip the files outside their range."""
+    start, last = (datetime.combine(monday, time(), UTC) for monday in (min(mondays), max(mondays)))
+    return (instant >= start) & (instant < F.lit(last) + timedelta(days=8)) & utc_week(instant).isin(*mondays)
+
+
 def utc_month(instant: Column | str) -> Column:
     """The first day of the UTC month of an instant."""
     return F.trunc(utc_day(instant), "month")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.arrays import let
+from gondola.functions.evaluation import let
 from gondola.functions.keys import content_key
 from gondola.functions.text import words
 from gondola.session import materialize, spread
@@ -41,14 +41,16 @@ def hold_out(examples: DataFrame, pending: DataFrame, by: Column | str = "item")
 
 
 def terms(text: Column | str) -> Column:
-    """The distinct features of a text: its words, their stems, pairs of neighbours and the opening word.
+    """The distinct features of a text, as 64-bit hashes: its words, their stems and each word with the one before.
 
-    Pairs tell "leite condensado" from "leite hidratante"; the opening word tells the fruit "uva" from the flavour.
+    Pairs tell "leite condensado" from "leite hidratante", and the opening word "uva", the fruit, from the flavour.
     """
 
     def features(folded: Column) -> Column:
-        stems = F.transform(folded, lambda word: F.concat(word.substr(1, STEM_LENGTH), F.lit(".")))
-        pairs = F.transform(folded, lambda word, at: F.concat_ws(" ", F.nvl(F.get(folded, at - 1), F.lit("^")), word))
-        return F.array_distinct(F.concat(folded, stems, pairs))
+        def of_word(word: Column, at: Column) -> Column:
+            stem, before = word.substr(1, STEM_LENGTH), F.get(folded, at - 1)
+            return F.array(F.xxhash64(word), F.xxhash64(F.lit("stem"), stem), F.xxhash64(F.lit("pair"), before, word))
+
+        return F.array_distinct(F.flatten(F.transform(folded, of_word)))
 
     return let(words(text), features)

@@ -19,8 +19,12 @@ def suspect_labels(classified: DataFrame, min_suspicion: float = 0.5) -> DataFra
     ``suggested`` label over the given one as a share of all votes. Labels are compared with their spelling repaired,
     and base products folded; a product is never supported by its own label.
     """
-    claims = materialize(_claims(spread(classified)).withColumn("claim_id", F.monotonically_increasing_id()))
-    suspects = claims.join(_verdicts(claims).where(F.col("suspicion") >= min_suspicion), "claim_id")
+    claims = materialize(
+        _claims(spread(classified))
+        .withColumn("terms", terms("item"))
+        .withColumn("claim_id", F.monotonically_increasing_id())
+    )
+    suspects = materialize(claims.drop("terms").join(_verdicts(claims, min_suspicion), "claim_id"))
     most_suspect_first = ["credit", "item", "field_name", "label"]
     ranked = number_rows(suspects.withColumn("credit", -F.col("suspicion")), most_suspect_first, "suspect_no")
     return ranked.select("suspect_no", "item", "field_name", "label", "suggested", "suspicion")
@@ -37,13 +41,10 @@ def _claims(classified: DataFrame) -> DataFrame:
     return classified.select("item", F.explode(labels).alias("field_name", "label")).dropna().distinct()
 
 
-def _verdicts(claims: DataFrame) -> DataFrame:
-    """For each claim the label ``suggested`` by the terms of its item, and the ``suspicion`` that this casts on it."""
-    mentions = materialize(
-        spread(claims)
-        .withColumn("term", F.explode(terms("item")))
-        .select("claim_id", "label", F.xxhash64("field_name", "term").alias("term"))
-    )
+def _verdicts(claims: DataFrame, min_suspicion: float) -> DataFrame:
+    """For each suspect claim, the label ``suggested`` by its terms and the ``suspicion`` that this casts on it."""
+    mentions = claims.select("claim_id", "label", "field_name", F.explode("terms").alias("term"))
+    mentions = mentions.select("claim_id", "label", F.xxhash64("field_name", "term").alias("term"))
     witnesses = materialize(term_counts(mentions).where(F.col("total") > 1).withColumnRenamed("label", "suggested"))
     is_own = F.col("suggested") == F.col("label")
     return (
@@ -58,4 +59,5 @@ def _verdicts(claims: DataFrame) -> DataFrame:
         )
         # One more full vote stands for doubt, so that a few weak votes cannot make a label suspect.
         .select("claim_id", "suggested", (F.col("lead") / (F.col("votes") + FULL_VOTE)).alias("suspicion"))
+        .where(F.col("suspicion") >= min_suspicion)
     )

@@ -18,7 +18,7 @@ FULL_VOTE = 1_000_000
 
 _LABELS_PER_TERM = 3
 # Every text has this term, so that one without any known term gets the most common label.
-_ANY_TEXT = ""
+_ANY_TEXT = 0
 
 
 def term_counts(mentions: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ class TermVotes:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TermVotes":
         """The model saved in a folder."""
-        return cls(spark.read.schema("term string, label string, weight long").parquet(folder))
+        return cls(spark.read.schema("term long, label string, weight long").parquet(folder))
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add to rows with an ``item`` the ``predicted`` label."""
@@ -67,4 +67,4 @@ class TermVotes:
 
 
 def _mentions(texts: DataFrame, carried: str) -> DataFrame:
-    return texts.select(carried, F.explode(F.array_append(terms("item"), _ANY_TEXT)).alias("term"))
+    return texts.select(carried, F.explode(F.array_append(terms("item"), F.lit(_ANY_TEXT).cast("long"))).alias("term"))

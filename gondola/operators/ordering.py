@@ -42,20 +42,22 @@ def running_totals(
     earlier = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     shifts = {name: F.sum(name).over(earlier) for name in amounts}
     shifts |= {name: F.sum(total).over(group) - F.col(total) for name, total in group_totals.items()}
-    piece_key = F.struct(_RANGE, *group_by)
+    piece_key = [_RANGE, *group_by]
     # Only the first and the last group of a range can reach into another: at most two rows per range are broadcast.
     cut_pieces = (
-        local.groupBy(_RANGE, *group_by)
+        local.groupBy(*piece_key)
         .agg(*(F.max(name).alias(name) for name in amounts))
         .select(
-            piece_key.alias("_piece"),
+            *(F.col(name).alias(f"_cut_{name}") for name in piece_key),
             F.struct(*(shift.alias(name) for name, shift in shifts.items())).alias("_shift"),
             F.count("*").over(group).alias("_pieces"),
         )
         .where(F.col("_pieces") > 1)
     )
-    return local.join(F.broadcast(cut_pieces), piece_key == F.col("_piece"), "left").select(
-        *rows.columns, *((F.col(name) + F.coalesce(f"_shift.{name}", F.lit(0))).alias(name) for name in shifts)
+    same_piece = [F.col(_RANGE) == F.col(f"_cut_{_RANGE}")]
+    same_piece += [F.col(name).eqNullSafe(F.col(f"_cut_{name}")) for name in group_by]
+    return local.join(F.broadcast(cut_pieces), same_piece, "left").select(
+        *rows.columns, *((F.col(name) + F.zeroifnull(f"_shift.{name}")).alias(name) for name in shifts)
     )
 
 
@@ -79,7 +81,7 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 def waves(numbered: DataFrame, number: str, size: int) -> Iterator[DataFrame]:
     """Cut rows numbered from 1 into consecutive stretches of ``size`` numbers, for work that commits step by step."""
-    last = numbered.agg(F.max(number)).first()[0] or 0
+    last = numbered.count()
     if last > size:
         # In sorted Parquet files each stretch reads only its own row groups.
         folder = scratch_folder(numbered.sparkSession, "waves")

@@ -13,11 +13,13 @@ costs no more than a single one.
 """
 
 import math
+from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gondola.operators.dedup import first_per_key
 from gondola.operators.joins import lookup_join
 from gondola.session import materialize, spread
 
@@ -27,6 +29,8 @@ _MAX_WORDS_FOR_SUBSETS = 16
 _OVERLAP_CLASS_RATIO = 1.05
 _CANDIDATES_PER_SHARD = 1000
 _ROUNDING_SLACK = 1e-9
+# Enough for the row ids of 33 million partitions.
+_ID_BITS = 58
 
 
 def most_similar(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
@@ -36,29 +40,27 @@ def most_similar(queries: DataFrame, candidates: DataFrame, threshold: float) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    words = F.sort_array(F.array_distinct("words")).alias("words")
-    queries = queries.select("text", words, F.lit(True).alias("is_query"))
+    spelled = F.array_join(F.sort_array(F.array_distinct("words")), " ").alias("spelled")
+    both = queries.withColumn("is_query", F.lit(True)).unionByName(candidates.withColumn("is_query", F.lit(False)))
+    texts = materialize(both.select("text", "is_query", spelled))
     sets = materialize(
-        queries.union(candidates.select("text", words, F.lit(False)))
-        .groupBy("words", "is_query")
+        texts.where(F.col("spelled") != "")
+        .groupBy("spelled", "is_query")
         .agg(F.min("text").alias("text"))
         # Ids rise with the text, so the lower id also wins a tie between texts.
         .sort("text")
-        .withColumns({"set_id": F.monotonically_increasing_id(), "size": F.size("words")})
+        .withColumns({"set_id": F.monotonically_increasing_id(), "size": F.size(_words("spelled"))})
     )
     limit = _largest_listed_overlap(threshold)
     matches = _matches_by_subsets(sets, threshold, limit).unionByName(_matches_by_prefixes(sets, threshold, limit + 1))
-    best = (
-        matches.where(F.col("similarity") >= threshold)
-        .groupBy("set_id")
-        .agg(
-            F.min_by("match", F.struct(-F.col("similarity"), "match")).alias("match"),
-            F.max("similarity").alias("similarity"),
-        )
-        .join(sets.select("set_id", _spelled("words")), "set_id")
-        .drop("set_id")
+    best = materialize(
+        first_per_key(matches.where(F.col("similarity") >= threshold), ["set_id"], [-F.col("similarity")])
+        .join(sets.where("is_query"), "set_id")
+        .select("spelled", "match_id", "similarity")
     )
-    return lookup_join(queries.select("text", _spelled("words")), materialize(best), "spelled", "inner").drop("spelled")
+    matched = lookup_join(texts.where("is_query"), best, "spelled", "inner", rescan=True)
+    match_texts = sets.where(~F.col("is_query")).select("set_id", "text").toDF("match_id", "match")
+    return lookup_join(matched, match_texts, "match_id", "inner").select("text", "match", "similarity")
 
 
 def _largest_listed_overlap(threshold: float) -> int:
@@ -80,17 +82,30 @@ def _matches_by_subsets(sets: DataFrame, threshold: float, max_overlap: int) ->
         .withColumn("overlap", F.bit_count("mask"))
         .where(F.col("overlap").between(_least_overlap(threshold), max_overlap))
     )
-    chosen = F.filter("words", lambda _, at: F.getbit("mask", at) == 1)
-    subsets = spread(sets).join(F.broadcast(choices), "size").select("*", _spelled(chosen))
-    smallest = (
-        subsets.where(~F.col("is_query"))
-        .groupBy("spelled")
-        .agg(F.min(F.struct("size", "text")).alias("smallest"))
-        .select("spelled", F.col("smallest.size").alias("match_size"), F.col("smallest.text").alias("match"))
+    # A subset is known by 128 bits: two hashes of each of its words, combined in a way that ignores their order.
+    halves = {"high": 1, "low": 2}
+    hashed = spread(sets.drop("text")).withColumns({half: _word_hashes(seed) for half, seed in halves.items()})
+    subsets = hashed.join(F.broadcast(choices), "size").withColumns(
+        {half: _combined_hash(half, max_size) for half in halves}
     )
-    asked = subsets.where("is_query").select("set_id", "size", "overlap", "spelled")
-    met = lookup_join(asked, materialize(smallest), "spelled", "inner")
-    return met.select("set_id", "match", _similarity(F.col("overlap")))
+    # Size and id are packed into one number, of which Spark can keep a minimum without sorting.
+    packed = F.shiftleft(F.col("size").cast("long"), _ID_BITS) + F.col("set_id")
+    smallest = materialize(subsets.where(~F.col("is_query")).groupBy(*halves).agg(F.min(packed).alias("smallest")))
+    asked = subsets.where("is_query").select("set_id", "size", "overlap", *halves)
+    return (
+        lookup_join(asked, smallest, halves, "inner", rescan=True)
+        .withColumn("match_size", F.shiftright("smallest", _ID_BITS))
+        .select("set_id", (F.col("smallest") % (1 << _ID_BITS)).alias("match_id"), _similarity(F.col("overlap")))
+    )
+
+
+def _word_hashes(seed: int) -> Column:
+    return F.transform(_words("spelled"), lambda word: F.xxhash64(F.lit(seed), word))
+
+
+def _combined_hash(hashes: str, max_size: int) -> Column:
+    chosen = (F.when(F.getbit("mask", F.lit(at)) == 1, F.col(hashes)[at]).otherwise(0) for at in range(max_size))
+    return reduce(lambda combined, one: combined.bitwiseXOR(one), chosen)
 
 
 def _matches_by_prefixes(sets: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
@@ -120,11 +135,14 @@ def _matches_by_prefixes(sets: DataFrame, threshold: float, min_overlap: int) ->
         .select("set_id", "match_set_id")
         .distinct()
     )
-    own = large.where("is_query").select("set_id", "size", "words")
-    other = large.where(~F.col("is_query")).select("set_id", "size", _spelled("words"), "text")
-    met = lookup_join(pairs, other.toDF("match_set_id", "match_size", "match_words", "match"), "match_set_id", "inner")
-    shared = F.size(F.array_intersect("words", F.split("match_words", " ")))
-    return met.join(own, "set_id").select("set_id", "match", _similarity(shared))
+    own = large.where("is_query").select("set_id", "size", "spelled")
+    other = large.where(~F.col("is_query")).select(*(F.col(name).alias(f"match_{name}") for name in own.columns))
+    shared = F.size(F.array_intersect(_words("spelled"), _words("match_spelled")))
+    return (
+        lookup_join(pairs, other, "match_set_id", "inner")
+        .join(own, "set_id")
+        .select("set_id", F.col("match_set_id").alias("match_id"), _similarity(shared))
+    )
 
 
 def _prefixes(sets: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
@@ -132,7 +150,7 @@ def _prefixes(sets: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
 
     ``words_left`` counts such a word and all commoner ones, which is the most that the two can then share.
     """
-    mentions = sets.select("set_id", "is_query", "size", F.explode("words").alias("word"))
+    mentions = sets.select("set_id", "is_query", "size", F.explode(_words("spelled")).alias("word"))
     frequencies = mentions.groupBy("word").count()
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "word")
     least = F.greatest(_least_overlap(threshold), F.lit(min_overlap))
@@ -158,5 +176,5 @@ def _similarity(overlap: Column) -> Column:
     return (overlap / (F.col("size") + F.col("match_size") - overlap)).alias("similarity")
 
 
-def _spelled(words: Column | str) -> Column:
-    return F.array_join(words, " ").alias("spelled")
+def _words(spelled: str) -> Column:
+    return F.split(spelled, " ")

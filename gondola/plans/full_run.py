@@ -1,21 +1,25 @@
-"""The whole chain from landed files to the feature table."""
+"""The whole chain from landed files to the feature table, and the further jobs that may follow it."""
 
 import logging
 import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from gondola.bronze.ingest import ingest_offers
 from gondola.classification.classifiers import Classifier
 from gondola.classification.job import ClassificationJob
-from gondola.features.table import register_features
+from gondola.features.table import publish_features, register_features
+from gondola.plans.derived_tables import DERIVED_TABLES
 from gondola.silver.merge import merge_into_silver
 from gondola.sources.lakehouse import BRONZE, Lakehouse
 from gondola.sources.landing import Landing
 
 JOBS = ("ingest", "silver", "classify", "features")
+# These run only on request. Publishing merges into the feature table, where the job "features" replaces it.
+FURTHER_JOBS = ("publish", *DERIVED_TABLES)
 
 _log = logging.getLogger(__name__)
 
@@ -36,8 +40,8 @@ class JobReport:
 def run_jobs(
     spark: SparkSession,
     lakehouse: Lakehouse,
-    landing: Landing,
-    classifier: Classifier,
+    landing: Landing | None,
+    classifier: Classifier | None,
     *,
     only: Collection[str] = JOBS,
     reset_silver: bool = False,
@@ -48,6 +52,12 @@ def run_jobs(
     A failed job does not hold up the later ones: each works on whatever the one before has committed, now or earlier,
     and the next run catches up. When nothing has landed, a run changes no rows.
     """
+    if unknown := set(only) - {*JOBS, *FURTHER_JOBS}:
+        raise ValueError(f"There is no job called {', '.join(sorted(unknown))}.")
+    if landing is None and "ingest" in only:
+        raise ValueError("The ingest job needs a landing folder.")
+    if classifier is None and "classify" in only:
+        raise ValueError("The classify job needs a classifier.")
     lakehouse.create(spark)
     bronze, checkpoint = lakehouse.table(BRONZE), lakehouse.checkpoint(BRONZE)
     classification = ClassificationJob(lakehouse, classifier, **classification_options)
@@ -56,6 +66,8 @@ def run_jobs(
         "silver": lambda: merge_into_silver(spark, lakehouse, reset=reset_silver),
         "classify": lambda: classification.run(spark),
         "features": lambda: register_features(spark, lakehouse),
+        "publish": lambda: publish_features(spark, lakehouse),
+        **{name: partial(refresh, spark, lakehouse, name) for name, refresh in DERIVED_TABLES.items()},
     }
     return [_report(name, job) for name, job in jobs.items() if name in only]
 

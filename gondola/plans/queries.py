@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gondola.bronze.ingest import import_history
 from gondola.classification.classifiers import keyword_classifier
 from gondola.plans.full_run import raise_failures, run_jobs
-from gondola.sources import snapshot, tables
+from gondola.sources import snapshot
 from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES, SILVER
 
 
@@ -16,5 +16,5 @@ def offers_to_features_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame
     import_history(snapshot.read(spark, sf_dir, BRONZE), lakehouse.table(BRONZE))
     raise_failures(run_jobs(spark, lakehouse, snapshot.landing(sf_dir), keyword_classifier))
     known = snapshot.read(spark, sf_dir, CLASSIFIED).select("id", F.lit(False).alias("is_new")).distinct()
-    features = tables.read(spark, lakehouse.table(FEATURES))
+    features = lakehouse.read(spark, FEATURES)
     return features.join(known, "id", "left").select("id", "item", "is_new", "categoria").fillna(True, "is_new")

@@ -16,7 +16,7 @@ def merge_bronze_into_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring silver up to date from bronze and return it, marking the rows that this run inserted."""
     lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(BRONZE,), writable=(SILVER,))
     merge_into_silver(spark, lakehouse, stamp={"inserted_at": F.current_timestamp()})
-    silver = tables.read(spark, lakehouse.table(SILVER))
+    silver = lakehouse.read(spark, SILVER)
     return silver.select("product", F.col("inserted_at").isNotNull().alias("inserted"))
 
 
@@ -25,7 +25,7 @@ def silver_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(BRONZE,), writable=(SILVER,))
     merge_into_silver(spark, lakehouse)
     merge_into_silver(spark, lakehouse, reset=True)
-    return tables.read(spark, lakehouse.table(SILVER))
+    return lakehouse.read(spark, SILVER)
 
 
 def append_evolving_schema(spark: SparkSession, sf_dir: str) -> DataFrame:

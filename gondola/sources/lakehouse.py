@@ -3,9 +3,10 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gondola.session import scratch_folder
+from gondola.sources import tables
 from gondola.sources.tables import literal, quoted
 
 BRONZE = "offers_bronze"
@@ -46,6 +47,10 @@ class Lakehouse:
         """The three-part name of a table."""
         return f"{self._namespace}.{quoted(name)}"
 
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A table as it is now."""
+        return tables.read(spark, self.table(name))
+
     def folder(self, *names: str) -> str:
         """A path under ``root``."""
         return "/".join((self.root.rstrip("/"), *names))

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from gondola.classification.pending import classified_products
 from gondola.features.table import attach_features
 from gondola.functions.keys import hash_bucket
-from gondola.functions.times import utc_day
-from gondola.gold.prices import latest_prices, price_sightings
+from gondola.functions.times import is_in_utc_weeks, utc_day, utc_week
+from gondola.gold.prices import latest_prices, price_sightings, write_weekly_prices
 from gondola.operators.joins import without_keys_of
 from gondola.operators.merge import Combine, upsert
 from gondola.sources import tables
 from gondola.sources.schemas import EDIBLE
-from gondola.streaming.runner import drain, require_progress
+from gondola.streaming.runner import drain, require_progress, stream_table
 
 # Bookkeeping columns of the live tables: the partition of a row, and the last batch that was added to it.
 PART, BATCH_ID = "part", "batch_id"
@@ -67,7 +67,10 @@ def keep_daily_category_counts(offers: DataFrame, features: DataFrame, table: st
 def keep_pending_queue(
     offers: DataFrame, classified: DataFrame, table: str, checkpoint: str, *, buckets: int = 8
 ) -> None:
-    """Keep each unclassified product's number of offers and its first and last sighting."""
+    """Keep each unclassified product's number of offers and its first and last sighting.
+
+    A product that was classified since an earlier run leaves the queue when its partition is next rewritten.
+    """
     spark = offers.sparkSession
     columns = "product string, offers bigint, first_seen_at timestamp, last_seen_at timestamp"
     tables.create(spark, table, f"{columns}, {BATCH_ID} bigint, {PART} int", partition_by=PART)
@@ -87,12 +90,31 @@ def keep_pending_queue(
             .withColumns({BATCH_ID: F.lit(batch_id).cast("long"), PART: part})
         )
         add_up = _add_once(["product"], {"offers": F.sum, "first_seen_at": F.min, "last_seen_at": F.max}, batch_id)
-        upsert(arrivals, table, ["product"], partition_by=PART, combine=add_up)
+
+        def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+            return add_up(stored.join(known, "product", "anti"), rows)
+
+        upsert(arrivals, table, ["product"], partition_by=PART, combine=combine)
 
     sightings = offers.where(F.col("product").isNotNull()).select("product", "scraped_at")
     drain(sightings, merge, "pending_queue", checkpoint)
 
 
+def keep_weekly_prices(bronze: str, features: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep the gold table of weekly prices, recomputing just the weeks in which table ``bronze`` has gained offers.
+
+    Distinct counts cannot be added up from batches, so the stream only tells which weeks are out of date.
+    """
+
+    def recompute(batch: DataFrame, _: int) -> None:
+        if weeks := [week for (week,) in batch.dropna().distinct().collect()]:
+            whole_weeks = tables.read(batch.sparkSession, bronze).where(is_in_utc_weeks(F.col("scraped_at"), weeks))
+            write_weekly_prices(whole_weeks, features, table)
+
+    offers = stream_table(features.sparkSession, bronze)
+    drain(offers.select(utc_week("scraped_at").alias("week_start")), recompute, "weekly_prices", checkpoint)
+
+
 def _add_once(keys: Sequence[str], totals: Mapping[str, Callable[[str], Column]], batch_id: int) -> Combine:
     """Add a batch to the stored totals, except to those rows which show that it was added before a crash."""
 

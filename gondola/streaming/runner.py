@@ -7,13 +7,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gondola.session import default_settings
 from gondola.sources import files, tables
 
 DEFAULT_BYTES_PER_BATCH = 1 << 40
 
 _FED_BY = "gondola.stream"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Settings that streams run with unless the session has values of its own.
+_STREAM_DEFAULTS = {
+    # State is kept off the heap, and a commit uploads only what the batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark's default for timestamps has no statistics in Parquet, so readers could not skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Successive streams share compiled code and Python workers instead of each starting afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# A file stream looks up the files of a batch in a job that would otherwise start one task per file.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class LostProgressError(RuntimeError):
@@ -27,21 +43,14 @@ def stream_table(spark: SparkSession, table: str, max_bytes_per_batch: int = DEF
 
 def drain(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], name: str, checkpoint: str) -> None:
     """Hand everything that is new since the checkpoint to ``write_batch``, which may be shown a batch twice."""
-    _run(stream.writeStream.foreachBatch(write_batch), name, checkpoint)
+    _run(stream, lambda writer: writer.foreachBatch(write_batch).start(), name, checkpoint)
 
 
 def drain_with_state(stream: DataFrame, table: str, name: str, checkpoint: str) -> StreamingQuery:
-    """Append a stateful stream to a table exactly once. Unless the session chooses otherwise, state stays off-heap."""
-    spark = stream.sparkSession
-    tables.create(spark, table, stream.schema)
-    require_progress(spark, table, checkpoint)
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
-        return _run(stream.writeStream.format("parquet"), name, checkpoint, table)
-    finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+    """Append everything that a stateful stream emits to a table, exactly once."""
+    tables.create(stream.sparkSession, table, stream.schema)
+    require_progress(stream.sparkSession, table, checkpoint)
+    return _run(stream, lambda writer: writer.toTable(table, format="parquet"), name, checkpoint)
 
 
 def require_progress(spark: SparkSession, table: str, checkpoint: str) -> None:
@@ -51,10 +60,14 @@ def require_progress(spark: SparkSession, table: str, checkpoint: str) -> None:
         raise LostProgressError(f"{checkpoint} is not the checkpoint that fed {table}; restore it or use a new table.")
 
 
-def _run(writer: DataStreamWriter, name: str, checkpoint: str, table: str | None = None) -> StreamingQuery:
+def _run(
+    stream: DataFrame, start: Callable[[DataStreamWriter], StreamingQuery], name: str, checkpoint: str
+) -> StreamingQuery:
+    spark = stream.sparkSession
     # Names must differ between the running queries of a session, so each carries a mark of its checkpoint.
     mark = hashlib.sha256(checkpoint.encode()).hexdigest()[:8]
-    writer = writer.queryName(f"{name}_{mark}").option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = writer.toTable(table) if table else writer.start()
-    query.awaitTermination()
+    writer = stream.writeStream.queryName(f"{name}_{mark}").option("checkpointLocation", checkpoint)
+    with default_settings(spark, {**_STREAM_DEFAULTS, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        query = start(writer.trigger(availableNow=True))
+        query.awaitTermination()
     return query

@@ -7,6 +7,12 @@ import unicodedata
 from datetime import datetime
 
 NOT_JSON = object()
+# Python reads more spellings than ISO 8601 has, and offsets that no place on earth has.
+ISO_INSTANT = re.compile(
+    r"(\d{4}-\d\d-\d\d|\d{8})"
+    r"T(\d\d:\d\d(:\d\d([.,]\d+)?)?|\d{4}(\d\d([.,]\d+)?)?)"
+    r"(Z|[+-]((0\d|1[0-7])(:?[0-5]\d)?|18(:?00)?))"
+)
 
 
 def md5(text: str) -> str:
@@ -46,10 +52,9 @@ def typed_field(name: str, value: object) -> object:
         return None
     if name == "scraped_at":
         try:
-            instant = datetime.fromisoformat(value)
+            return datetime.fromisoformat(value) if ISO_INSTANT.fullmatch(value) else None
         except ValueError:
             return None
-        return instant if instant.tzinfo and "T" in value else None
     return value if name in ("product", "store", "department") else None
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gondola.bronze import ingest, queries, records, schema_store
-from gondola.bronze.plain_lines import plain_offer
 from gondola.sources import tables
 from gondola.sources.landing import Landing
 from gondola.streaming.runner import LostProgressError
@@ -130,7 +129,7 @@ def test_everything_that_is_no_offer_is_quarantined(spark, tricky):
     assert rows_of(queries.quarantine_corrupt_records(spark, tricky).drop("raw_text")) == ordered(expected)
 
 
-def test_the_shortcut_takes_only_lines_that_it_reads_as_a_strict_reader_would(spark):
+def test_damaged_lines_are_read_as_a_strict_reader_would(spark):
     # Made-up lines: ordinary offers with a character inserted, changed or removed here and there.
     dice = random.Random(11)
     seeds = [
@@ -145,12 +144,15 @@ def test_the_shortcut_takes_only_lines_that_it_reads_as_a_strict_reader_would(sp
             place = dice.randrange(len(line) + 1)
             line = line[:place] + dice.choice(["", *'{},:"\\ \t0123469.eZ-+']) + line[place + dice.randrange(2) :]
         lines.add(line)
-    read = frame(spark, zip(lines), "line string").withColumn("offer", plain_offer(F.col("line"), records.OFFER_SCHEMA))
-    taken = rows_of(read.where(F.col("offer").isNotNull()).select("line", "offer.*"))
-    assert set(seeds) < {line for line, *_ in taken}
-    for line, *values in taken:
+    lines = sorted(filter(str.strip, lines))
+    read = records.read_records(frame(spark, [("a.json", None, "\n".join(lines))], "offer_files"))
+    rows = rows_of(read.select("record_no", "reason", F.map_keys("unmatched"), "offer.*"))
+    for line, (_, reason, unmatched, *values) in zip(lines, rows, strict=True):
         offer = plain.strict_json(line)
-        assert isinstance(offer, dict) and not misfits(offer) and values == typed_fields(offer), line
+        if isinstance(offer, dict):
+            assert (reason, set(unmatched or []), values) == (None, set(misfits(offer)), typed_fields(offer)), line
+        else:
+            assert reason == ("not_json" if offer is plain.NOT_JSON else "not_object"), line
 
 
 def test_loose_files_are_loaded_once_and_stamped(site):

@@ -183,6 +183,16 @@ def test_remedies_for_cut_off_responses(spark, lakehouse, book, add_to_silver, o
     assert classified_items(book) == list(expected)
 
 
+def test_other_spellings_of_a_classified_item_cost_no_call(spark, lakehouse, book, add_to_silver):
+    job = ClassificationJob(lakehouse, keyword_classifier, reuse_spellings=True)
+    for arrivals in (["Pão Doce 80g", "?"], ["PAO  DOCE 80G.", "Pão Doce 90g", "!"], []):
+        add_to_silver(arrivals)
+        job.run(spark)
+    assert times_asked(book) == Counter(["Pão Doce 80g", "?", "Pão Doce 90g", "!"])
+    reused = {**keyword_answer("Pão Doce 80g"), "item": "PAO  DOCE 80G.", "id": plain.md5("PAO  DOCE 80G.")}
+    assert rows_of(book.read(CLASSIFIED).where("item LIKE 'PAO%'")) == [tuple(reused.values())]
+
+
 def test_the_stream_asks_once_about_a_product_that_arrives_repeatedly(spark, lakehouse, book, add_to_silver):
     job = ClassificationJob(lakehouse, keyword_classifier)
     add_to_silver(["a", "b", None])

@@ -3,15 +3,19 @@ import json
 import pytest
 
 from gondola import cli
+from gondola.bronze.ingest import import_history
 from gondola.classification.classifiers import keyword_classifier
+from gondola.gold.sql import LATEST_PRICES
+from gondola.monitoring.sql import CATALOGUE_GROWTH
 from gondola.plans import queries
-from gondola.plans.full_run import JOBS, raise_failures, run_jobs
-from gondola.sources import tables
+from gondola.plans.derived_tables import DERIVED_TABLES
+from gondola.plans.full_run import FURTHER_JOBS, JOBS, raise_failures, run_jobs
+from gondola.sources import snapshot, tables
 from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES, MODEL_CALLS, SILVER
 from gondola.sources.landing import Landing
 from gondola.sources.schemas import CATEGORIES
 from tests import plain
-from tests.support import ordered, rows_of, stored_rows
+from tests.support import assert_matches_sql, ordered, rows_of, stored_rows
 
 
 @pytest.fixture
@@ -60,6 +64,17 @@ def test_a_failed_job_is_reported_and_the_next_run_catches_up(spark, lakehouse,
     assert tables.read(spark, lakehouse.table(FEATURES)).count() == 2
 
 
+def test_every_further_job_fills_its_table(spark, awkward):
+    lakehouse = snapshot.open_lakehouse(spark, awkward, read_only=(SILVER, CLASSIFIED, MODEL_CALLS))
+    import_history(snapshot.read(spark, awkward, BRONZE), lakehouse.table(BRONZE))
+    raise_failures(run_jobs(spark, lakehouse, None, None, only=FURTHER_JOBS))
+    assert all(spark.catalog.tableExists(lakehouse.table(name)) for name in DERIVED_TABLES)
+
+    raise_failures(run_jobs(spark, lakehouse, None, None, only=["current_prices", "catalogue_growth"]))
+    assert_matches_sql(lakehouse.read(spark, "current_prices").drop("part"), awkward, LATEST_PRICES)
+    assert_matches_sql(lakehouse.read(spark, "catalogue_growth"), awkward, CATALOGUE_GROWTH)
+
+
 def test_the_command_line_runs_the_chain(spark, lakehouse, landing, capsys):
     places = ["--schema", lakehouse.schema, "--root", lakehouse.root, "--landing", landing.folder]
     assert cli.main([*places, "--offline"]) == 0
@@ -69,8 +84,16 @@ def test_the_command_line_runs_the_chain(spark, lakehouse, landing, capsys):
 
 
 @pytest.mark.parametrize(
-    "arguments", [["--schema", "shop"], ["--schema", "", "--offline"]], ids=["no model", "no schema"]
+    "arguments, complaint",
+    [
+        ("--schema shop --landing in", "--offline"),
+        ("--schema= --landing in --offline", "must not be empty"),
+        ("--schema shop --offline", "needs a landing folder"),
+        ("--schema shop --jobs silver gold", "no job called gold"),
+    ],
+    ids=["no model", "no schema", "no landing folder", "unknown job"],
 )
-def test_the_command_line_refuses_an_incomplete_setup(spark, tmp_path, arguments):
+def test_the_command_line_refuses_an_incomplete_setup(spark, tmp_path, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        cli.main([*arguments, "--root", str(tmp_path), "--landing", str(tmp_path)])
+        cli.main([*arguments.split(), "--root", str(tmp_path)])
+    assert complaint in capsys.readouterr().err.splitlines()[-1]

@@ -76,10 +76,11 @@ def test_kinds_of_json_values(spark, evaluate):
     assert evaluate(lambda text: strict_json.kind(strict_json.parse(spark, text)), expected) == expected
 
 
-def test_quoting_numbers_leaves_strings_alone_however_long(evaluate):
-    texts = ['[1.50, -0, 1E+3, true, "a 1 \\" 2\\\\", {"3": 4}]', json.dumps(['"7\\' * 200_000, *range(20_000)])]
-    for text, quoted in evaluate(strict_json.quote_numbers, texts).items():
+def test_quoting_scalars_leaves_strings_alone_however_long(evaluate):
+    texts = ['[1.50, -0, 1E+3, null, "a 1 \\" true\\\\", {"3": 4}]', json.dumps(['"7\\' * 200_000, *range(20_000)])]
+    for text, quoted in evaluate(strict_json.quote_scalars, texts).items():
         assert json.loads(quoted) == json.loads(text, parse_int=str, parse_float=str)
+    assert evaluate(strict_json.quote_scalars, ["[true,null,false]"]) == {"[true,null,false]": '["true",null,"false"]'}
 
 
 def test_iso_instants(evaluate):

@@ -5,11 +5,15 @@ import re
 import pytest
 
 from gondola.bronze import queries as bronze
+from gondola.bronze import records
+from gondola.classification import answers
 from gondola.classification import queries as classification
 from gondola.features import queries as features
 from gondola.gold import queries as gold
 from gondola.monitoring import queries as monitoring
 from gondola.silver import queries as silver
+from gondola.sources import snapshot
+from gondola.sources.lakehouse import MODEL_CALLS
 from tests.support import plan_of, settings
 
 
@@ -64,5 +68,14 @@ def test_a_ranking_is_cut_before_its_shuffle(spark, sample):
     assert re.search("WindowGroupLimit.*Partial", plan_of(gold.cheapest_unit_prices(spark, sample)))
 
 
-def test_each_landed_line_is_parsed_once(spark, sample):
-    assert plan_of(bronze.rescue_unmatched_fields(spark, sample)).count("from_json(") == 1
+@pytest.mark.parametrize("use", [records.unmatched_fields, records.corrupt_records], ids=["rescue", "quarantine"])
+def test_each_landed_line_is_parsed_once(spark, sample, use):
+    plan = plan_of(use(records.read_records(snapshot.landing(sample).read(spark))))
+    assert len(re.findall(r"parseJson\((?:line|record)#", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "use", [answers.accepted_answers, answers.rejected_products, answers.checked_records], ids=lambda use: use.__name__
+)
+def test_each_response_is_parsed_once(spark, sample, use):
+    assert plan_of(use(snapshot.read(spark, sample, MODEL_CALLS))).count("parseJson(response#") == 1

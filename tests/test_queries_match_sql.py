@@ -50,6 +50,7 @@ STATEMENTS = {
     classification.validate_answer_records: classification_sql.RECORD_VERDICTS,
     classification.classification_rejects: classification_sql.REJECTED_PRODUCTS,
     classification.append_classified_answers: classification_sql.APPENDED_ANSWERS,
+    classification.reuse_answers_across_spellings: classification_sql.ANSWERS_OF_OTHER_SPELLINGS,
     classification.classify_resume_after_stop: classification_sql.REUSED_ANSWERS,
     classification.classify_with_retries: classification_sql.RETRY_OUTCOMES,
     features.register_feature_table: features_sql.FEATURE_ROWS,

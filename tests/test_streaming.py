@@ -11,7 +11,7 @@ from gondola.silver.sql import DISTINCT_PRODUCTS
 from gondola.sources import snapshot, tables
 from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES
 from gondola.streaming import dedup, live_tables, queries, runner, sql
-from tests.support import arrow_table, assert_matches_sql, at, rows_of, run_sql, stored_rows
+from tests.support import arrow_table, assert_matches_sql, at, frame, rows_of, run_sql, stored_rows
 
 DAILY_OFFERS = "SELECT store, product, (scraped_at AT TIME ZONE 'UTC')::DATE AS offer_day, price FROM offers_bronze"
 DAILY_KEYS = f"SELECT DISTINCT store, product, offer_day FROM ({DAILY_OFFERS})"
@@ -101,6 +101,28 @@ def test_counts_refuse_a_lost_checkpoint(spark, feed, target, awkward):
         live_tables.keep_pending_queue(feed.stream(), classified, table, f"{checkpoint}-anew")
 
 
+def test_a_product_leaves_the_queue_once_it_is_classified(spark, feed, target):
+    for classified in ([], [("a",)]):
+        feed.add([("a",), ("b",)])
+        live_tables.keep_pending_queue(feed.stream(), frame(spark, classified, CLASSIFIED), *target, buckets=1)
+    assert rows_of(tables.read(spark, target[0]).select("product", "offers")) == [("b", 2)]
+
+
+def test_weekly_prices_are_recomputed_for_just_the_weeks_with_new_offers(spark, lakehouse, target):
+    def run(*days_and_prices):
+        offers = [("a", price, None, None, day and at(f"2024-05-{day}")) for day, price in days_and_prices]
+        tables.append(frame(spark, offers, BRONZE), lakehouse.table(BRONZE))
+        live_tables.keep_weekly_prices(lakehouse.table(BRONZE), frame(spark, [], FEATURES), *target)
+        weeks = tables.read(spark, target[0])
+        return rows_of(weeks.select("week_start", "offers", "mean_price", "_metadata.file_path"))
+
+    tables.create(spark, lakehouse.table(BRONZE), snapshot.COLUMNS[BRONZE])
+    before = run(("06T00:00", 1.0), ("13T00:00", 2.0), ("26T23:59", 3.0), (None, 9.0))
+    after = run(("06T00:00", 1.0), ("12T23:59", 5.0), ("20T00:00", 7.0))
+    assert [row[1:3] for row in after] == [(2, 3.0), (1, 2.0), (2, 5.0)]
+    assert after[1] == before[1]
+
+
 def test_the_number_of_buckets_stays_as_first_chosen(spark, feed, target):
     for day, buckets in ((1, 2), (2, 7)):
         feed.add(("a", day, store, None, at(f"2024-05-0{day}")) for store in "wxyz")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gondola.operators.merge import insert_unseen, upsert
-from gondola.session import shared_folder
+from gondola.session import default_settings, shared_folder
 from gondola.sources import files, tables
 from gondola.sources.lakehouse import Lakehouse
 from tests.support import frame, rows_of
@@ -33,6 +33,13 @@ def test_a_cluster_must_name_its_shared_folder():
     assert [folder] == chosen == ["hdfs:///shared"]
 
 
+def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
+    chosen, left_open = "spark.sql.session.timeZone", "spark.sql.parquet.compression.codec"
+    with default_settings(spark, {chosen: "Asia/Tokyo", left_open: "zstd"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("America/Sao_Paulo", "zstd")
+    assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("America/Sao_Paulo", None)
+
+
 def test_a_remembered_value_is_computed_once_and_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "deep" / "value")
     assert files.remember(spark, path, lambda: "pão") == "pão"
