@@ -40,7 +40,7 @@ OFFER_SCHEMA = StructType(
 MIXED = "mixed"
 
 _FILE_COLUMNS = ("file_name", "modified_at", "processed_time")
-_FILLED_LINE = r"(?dm)^[ \t]*+[^\n]++"
+_FILLED_LINE = r"(?dm)^[ \t]*+.+"
 
 
 def read_records(files: DataFrame, schema: StructType = OFFER_SCHEMA) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.classification.batches import BATCH_SIZE, MAX_TOKENS, batches_for
+from gondola.operators.joins import without_keys_of
 
 
 def distinct_products(rows: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def classified_products(classified: DataFrame) -> DataFrame:
 
 def unclassified(silver: DataFrame, classified: DataFrame) -> DataFrame:
     """The distinct products that have no classified row."""
-    return distinct_products(silver).join(classified_products(classified), "product", "anti")
+    return without_keys_of(distinct_products(silver), classified_products(classified), ["product"], null_safe=False)
 
 
 def classification_status(silver: DataFrame, classified: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from gondola.classification.classifiers import keyword_classifier
 from gondola.classification.job import ClassificationJob
 from gondola.classification.salvage import salvaged_calls
 from gondola.operators.joins import lookup_join
+from gondola.session import spread
 from gondola.sources import snapshot
 from gondola.sources.lakehouse import CLASSIFIED, MODEL_CALLS, REJECTS, SILVER, Lakehouse
 
@@ -114,20 +115,14 @@ def stream_classify_new_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 def classify_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Finish the run that left the stored calls, and tell for each pending product which of them was reused."""
     lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(SILVER,), writable=(CLASSIFIED, MODEL_CALLS))
-    book = AnswerBook(spark, lakehouse)
-    is_reused = F.col("call_id") <= F.lit(book.last_call_id())
     ClassificationJob(lakehouse, keyword_classifier).run(spark)
-    answering_calls = answers.accepted_answers(book.calls_after(None)).select("item", "call_id")
+    stored = answers.accepted_answers(spread(snapshot.read(spark, sf_dir, MODEL_CALLS))).select("item", "call_id")
+    in_silver = pending.distinct_products(snapshot.read(spark, sf_dir, SILVER)).toDF("item")
     return (
-        book.read(CLASSIFIED)
-        .join(pending_products(spark, sf_dir), F.col("item") == F.col("product"), "semi")
-        .join(answering_calls, "item")
-        .select(
-            "item",
-            "id",
-            F.when(is_reused, F.col("call_id")).alias("call_id"),
-            F.when(is_reused, F.col("categoria")).alias("stored_categoria"),
-        )
+        appended_since_snapshot(spark, sf_dir, lakehouse)
+        .join(in_silver, "item", "semi")
+        .join(stored, "item", "left")
+        .select("item", "id", "call_id", F.when(F.isnotnull("call_id"), F.col("categoria")).alias("stored_categoria"))
     )
 
 

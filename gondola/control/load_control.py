@@ -58,8 +58,12 @@ class LoadControl:
 
         stored = self.entries()
         accepted = logs.where(F.col("reason").isNull()).drop("reason").join(stored, "entry_id", "anti")
-        unlogs = calls.where(F.col("call_type") == UNLOG).groupBy("tablename").agg(F.max("entry_id").alias("unlog_id"))
-        rows = lookup_join(stored.unionByName(accepted), unlogs, "tablename")
+        unlogs = calls.where(F.col("call_type") == UNLOG)
+        if unlogs.isEmpty():
+            tables.append(accepted, self.table)
+            return
+        last_unlogs = unlogs.groupBy("tablename").agg(F.max("entry_id").alias("unlog_id"))
+        rows = lookup_join(stored.unionByName(accepted), last_unlogs, "tablename")
         tables.replace(rows.where("unlog_id IS NULL OR entry_id > unlog_id").drop("unlog_id"), self.table)
 
     def log(self, tablename: str, message: str | None) -> None:
@@ -74,9 +78,8 @@ class LoadControl:
         self.create()
         taken = self.entries().select("entry_id").union(self.refusals().select("entry_id"))
         entry_id = (taken.agg(F.max("entry_id")).first()[0] or 0) + 1
-        request = {"call_type": call_type, "tablename": tablename, "message": message}
-        columns = (F.lit(value).cast("string").alias(name) for name, value in request.items())
-        self.apply(self.spark.range(entry_id, entry_id + 1, numPartitions=1).toDF("entry_id").select("*", *columns))
+        columns = "entry_id bigint, call_type string, tablename string, message string"
+        self.apply(self.spark.createDataFrame([(entry_id, call_type, tablename, message)], columns).coalesce(1))
 
     @property
     def _refused(self) -> str:

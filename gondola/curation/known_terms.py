@@ -1,12 +1,14 @@
 """Labelling products with the brands and base products that the model has named before."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.text import fold, words
 from gondola.operators.joins import lookup_join
 from gondola.session import materialize
 
+_SHORT_PHRASE_WORDS = 8
+
 
 def known_terms(classified: DataFrame) -> DataFrame:
     """Each folded ``term`` once, and whether it ``is_brand``, ``is_base`` or both."""
@@ -29,12 +31,10 @@ def match_known_terms(products: DataFrame, terms: DataFrame) -> DataFrame:
     texts = materialize(
         products.select("product", words("product").alias("words"), F.monotonically_increasing_id().alias("text_id"))
     )
-    phrases = (
-        texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(F.col("length") <= F.size("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)))
-        .select("text_id", "start", F.array_join(F.slice("words", "start", "length"), " ").alias("term"))
-    )
+    places = _places(texts, [length for length in lengths if length <= _SHORT_PHRASE_WORDS])
+    if long_lengths := [length for length in lengths if length > _SHORT_PHRASE_WORDS]:
+        places = places.unionByName(_places_of_long_terms(texts, terms, long_lengths))
+    phrases = places.select("text_id", "start", F.array_join(F.slice("words", "start", "length"), " ").alias("term"))
     brand = F.when(F.col("is_brand"), F.struct(-F.length("term"), "start", "term"))
     base = F.when(F.col("is_base"), F.struct("start", F.length("term"), "term"))
     found = (
@@ -43,3 +43,28 @@ def match_known_terms(products: DataFrame, terms: DataFrame) -> DataFrame:
         .agg(F.min(brand)["term"].alias("marca"), F.min(base)["term"].alias("produto_base"))
     )
     return texts.join(found, "text_id", "left").select("product", "marca", "produto_base")
+
+
+def _places(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each ``start``, from 1, at which a phrase of one of these numbers of words fits into a text."""
+    return (
+        texts.select("text_id", "words", F.explode(F.lit(lengths).cast("array<int>")).alias("length"))
+        .where(F.col("length") <= F.size("words"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)))
+    )
+
+
+def _places_of_long_terms(texts: DataFrame, terms: DataFrame, lengths: list[int]) -> DataFrame:
+    """Those ``_places`` whose phrase begins and ends like a term of its length.
+
+    Spelling out every long phrase of a long text would cost the product of the two lengths.
+    """
+
+    def outline(spelled: Column, start: Column, length: Column) -> Column:
+        return F.xxhash64(length, spelled[start - 1], spelled[start + length - 2]).alias("outline")
+
+    term = F.split("term", " ")
+    known = terms.where(F.size(term) >= min(lengths)).select(outline(term, F.lit(1), F.size(term))).distinct()
+    places = _places(texts, lengths).select("*", outline(F.col("words"), F.col("start"), F.col("length"))).drop("words")
+    likely = lookup_join(places, known, "outline", "semi", rescan=True)
+    return likely.join(texts, "text_id").select("text_id", "words", "length", "start")

@@ -6,25 +6,22 @@ from pyspark.sql import functions as F
 from gondola.classification.pending import classified_products, distinct_products, unclassified
 from gondola.functions.text import fold, words
 from gondola.operators.components import connected_components
-from gondola.operators.joins import lookup_join
+from gondola.operators.joins import lookup_join, without_keys_of
 from gondola.operators.similarity import most_similar
 from gondola.session import materialize, spread
 
 
 def altered_items(silver: DataFrame, classified: DataFrame) -> DataFrame:
     """The classified items that are no silver product, with the pending products that differ only in spelling."""
-    orphans = (
-        classified.groupBy("item")
-        .agg(F.count("*").alias("answers"))
-        .join(distinct_products(silver).toDF("item"), "item", "anti")
-        .withColumn("folded", fold("item"))
-    )
+    items = classified.groupBy("item").agg(F.count("*").alias("answers"))
+    orphans = without_keys_of(items, distinct_products(silver).toDF("item"), ["item"], null_safe=False)
     lookalikes = materialize(
         unclassified(silver, classified)
         .groupBy(F.nullif(fold("product"), F.lit("")).alias("folded"))
         .agg(F.count("*").alias("candidates"), F.min("product").alias("product"))
     )
-    return lookup_join(orphans, lookalikes, "folded").drop("folded").fillna(0, "candidates")
+    linked = lookup_join(orphans.withColumn("folded", fold("item")), lookalikes, "folded")
+    return linked.drop("folded").fillna(0, "candidates")
 
 
 def variant_groups(classified: DataFrame) -> DataFrame:

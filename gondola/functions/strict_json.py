@@ -11,8 +11,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-# An object or array whose first closing bracket ends the text, so that nothing can follow the value.
-_ENDS_AT_FIRST_BRACKET = r"\A[ \t\r\n]*+(?:\{[^}]*+\}|\[[^\]]*+\])[ \t\r\n]*+\z"
 # Everything up to the next number or boolean outside a string, and that value.
 _NEXT_SCALAR = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)(-?\d[\d.eE+-]*+|true|false)'
 
@@ -27,8 +25,8 @@ def parse(spark: SparkSession, text: Column) -> Column:
     # The variant reader stops after the first value. A seal behind the text shows that nothing else stood in between.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = text.rlike(_ENDS_AT_FIRST_BRACKET) | (F.try_variant_get(sealed, "$[1]", "long") == seal)
-    return F.when(is_whole, F.try_parse_json(text))
+    is_sealed = F.try_variant_get(sealed, "$[1]", "long") == seal
+    return F.when(_is_enclosed(text, "{", "}") | _is_enclosed(text, "[", "]") | is_sealed, F.try_parse_json(text))
 
 
 def parse_array(spark: SparkSession, text: Column) -> Column:
@@ -79,3 +77,9 @@ def kind(value: Column) -> Column:
     )
     other_kind = by_type_name[F.substring(F.schema_of_variant(value), 1, 4)]
     return F.when(string(value).isNotNull(), "string").otherwise(other_kind)
+
+
+def _is_enclosed(text: Column, opening: str, closing: str) -> Column:
+    """Whether the text opens a bracket that nothing before its last byte could close, leaving no room after a value."""
+    before_closing = F.substring_index(text, closing, 1)
+    return text.startswith(opening) & (F.octet_length(before_closing) == F.octet_length(text) - 1)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # No character after this one folds to an ASCII letter.
 _LAST_FOLDING_LETTER = "\N{ANGSTROM SIGN}"
-# Whatever stands between two words, unless it is a single space already.
-_SEPARATOR = "[^a-z0-9]{2,}+|[^a-z0-9 ]"
 
 
 def _unmarked(letter: str) -> str:
@@ -24,12 +22,12 @@ _PLAIN_LETTERS = {
 }
 
 
-def fold(text: Column | str) -> Column:
-    """Lower-case the text, drop accents and turn every run of characters outside a-z and 0-9 into one inner space."""
+def words(text: Column | str) -> Column:
+    """The runs of a-z and 0-9 in the text once it is lower-cased and without accents, in order, repeats included."""
     plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{M}+", ""), _SEPARATOR, " "))
+    return F.regexp_extract_all(F.regexp_replace(plain, r"\p{M}+", ""), F.lit("[a-z0-9]+"), 0)
 
 
-def words(text: Column | str) -> Column:
-    """The folded words of the text in order, repeats included."""
-    return F.array_remove(F.split(fold(text), " "), "")
+def fold(text: Column | str) -> Column:
+    """The ``words`` of the text with single spaces between them."""
+    return F.array_join(words(text), " ")

@@ -4,27 +4,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.gold.prices import price_sightings
+from gondola.operators.joins import has_hot_key
+from gondola.operators.ordering import cut_into_ranges
 
 _KEY = ("store", "product")
+_COLUMNS = (*_KEY, "valid_from", "valid_to", "price", "sightings")
 
 
-def price_intervals(offers: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+def price_intervals(offers: DataFrame) -> DataFrame:
     """One row per run of equal prices, valid from its first sighting to the start of the next run.
 
-    The history of a single product can be too long for one task. Runs are therefore found within slices of time first,
-    and only those at the ends of a slice are then compared with their neighbours.
+    Ordinary histories take one shuffle. Those of hot products would be too long for one task, and are cut into slices.
     """
-    sightings = (
-        price_sightings(offers)
-        .groupBy(*_KEY, F.col("scraped_at").alias("valid_from"))
+    sightings = price_sightings(offers)
+    is_hot = has_hot_key(sightings, _KEY)
+    ordinary = _moments(sightings.where(~is_hot).repartition(*_KEY)).withColumn("slice", F.lit(0))
+    return _join_equal_neighbours(ordinary).select(*_COLUMNS).union(intervals_by_slices(sightings.where(is_hot)))
+
+
+def intervals_by_slices(sightings: DataFrame) -> DataFrame:
+    """Find the runs within slices of equal size first, then compare only those at the ends with their neighbours."""
+    runs = _join_equal_neighbours(cut_into_ranges(_moments(sightings), [*_KEY, "valid_from"], "slice"))
+    is_inner = (F.col("run_no") > 1) & F.col("valid_to").isNotNull()
+    return _join_equal_neighbours(runs.withColumn("slice", F.when(is_inner, F.col("slice")))).select(*_COLUMNS)
+
+
+def _moments(sightings: DataFrame) -> DataFrame:
+    """One piece of history with an open end for each time at which a product was seen, at its lowest price then."""
+    return (
+        sightings.groupBy(*_KEY, F.col("scraped_at").alias("valid_from"))
         .agg(F.min("price").alias("price"))
-        .withColumns({"slice": F.floor(F.unix_seconds("valid_from") / slice_seconds), "sightings": F.lit(1)})
-        .withColumn("valid_to", F.lit(None).cast("timestamp"))
+        .withColumns({"sightings": F.lit(1), "valid_to": F.lit(None).cast("timestamp")})
     )
-    runs = _join_equal_neighbours(sightings)
-    is_inner = (F.col("run_no") > 1) & F.col("valid_to").isNotNull()
-    stitched = _join_equal_neighbours(runs.withColumn("slice", F.when(is_inner, F.col("slice"))))
-    return stitched.select(*_KEY, "valid_from", "valid_to", "price", "sightings")
 
 
 def _join_equal_neighbours(pieces: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +33,7 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
     if not rescan:
         facts = materialize(facts)
-    hashes = hot_key_hashes(facts, keys)
-    if not hashes:
-        return facts.join(lookup, keys, how)
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")
+    is_hot = has_hot_key(facts, keys)
     hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return facts.where(~is_hot).join(lookup, keys, how).unionByName(hot)
 
@@ -51,6 +48,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def has_hot_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for the keys that are hot among ``facts``. Without any it is constant, and Spark drops what it guards."""
+    hashes = ", ".join(f"{value}L" for value in hot_key_hashes(facts, keys))
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})") if hashes else F.lit(False)
+
+
 def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys. Each holds a fixed share of the rows, so there are at most 10,000."""
     counts = facts.sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
@@ -58,9 +61,17 @@ def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key_hash for row in counts.where(F.col("count") >= threshold).collect()]
 
 
-def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Null is a key value like any other."""
-    return _join_on_equal_keys(rows, others, keys, "anti")
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, null_safe: bool = True) -> DataFrame:
+    """The rows whose key does not occur in ``others``, which has one row per key.
+
+    If ``null_safe``, null is a key like any other. Without that, sides that are grouped by the key need no new shuffle.
+
+    This is an outer join on purpose. Spark moves an anti join below the aggregation that made ``rows`` if it expects to
+    broadcast ``others``; when those turn out too large, every copy of a hot key is then shuffled to one task.
+    """
+    marked = others.select(*keys, F.lit(True).alias("_is_taken"))
+    joined = _join_on_equal_keys(rows, marked, keys, "left") if null_safe else rows.join(marked, list(keys), "left")
+    return joined.where(F.col("_is_taken").isNull()).drop("_is_taken")
 
 
 def unseen_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,8 +89,9 @@ def unseen_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _join_on_equal_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = others.select([F.col(key).alias(f"other_{key}") for key in keys])
-    return rows.join(renamed, reduce(and_, (F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys)), how)
+    other_keys = {key: f"_other_{key}" for key in keys}
+    are_equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in other_keys.items()]
+    return rows.join(others.withColumnsRenamed(other_keys), are_equal, how).drop(*other_keys.values())
 
 
 def _stored_bytes(column: StructField) -> Column:

@@ -5,6 +5,7 @@ equal weight instead. Each range is added up on its own and then shifted by what
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,17 @@ from pyspark.sql import functions as F
 from gondola.session import materialize, scratch_folder
 
 _RANGE = "_range"
+# Row ids count up from a multiple of this number within each task.
+_ROW_IDS_PER_TASK = 1 << 33
+
+
+def cut_into_ranges(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Add column ``name``: a rising number for stretches of the ordering that hold about equally many rows.
+
+    Each range gets a task of its own, in which windows that are partitioned by it can run.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(*order_by).withColumn(name, F.spark_partition_id()).repartitionById(ranges, name)
 
 
 def running_totals(
@@ -32,38 +44,25 @@ def running_totals(
     so_far = piece.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Range bounds come from a sample, so they are fixed here before two parts of the plan depend on them.
     local = materialize(
-        rows.repartitionByRange(*group_by, *order_by)
-        .withColumn(_RANGE, F.spark_partition_id())
+        cut_into_ranges(rows, [*group_by, *order_by], _RANGE)
         .withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
         .withColumns({name: F.max(total).over(piece) for name, total in group_totals.items()})
     )
-
-    group = Window.partitionBy(*group_by)
-    earlier = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    shifts = {name: F.sum(name).over(earlier) for name in amounts}
-    shifts |= {name: F.sum(total).over(group) - F.col(total) for name, total in group_totals.items()}
-    piece_key = [_RANGE, *group_by]
-    # Only the first and the last group of a range can reach into another: at most two rows per range are broadcast.
-    cut_pieces = (
-        local.groupBy(*piece_key)
-        .agg(*(F.max(name).alias(name) for name in amounts))
-        .select(
-            *(F.col(name).alias(f"_cut_{name}") for name in piece_key),
-            F.struct(*(shift.alias(name) for name, shift in shifts.items())).alias("_shift"),
-            F.count("*").over(group).alias("_pieces"),
-        )
-        .where(F.col("_pieces") > 1)
-    )
-    same_piece = [F.col(_RANGE) == F.col(f"_cut_{_RANGE}")]
-    same_piece += [F.col(name).eqNullSafe(F.col(f"_cut_{name}")) for name in group_by]
-    return local.join(F.broadcast(cut_pieces), same_piece, "left").select(
-        *rows.columns, *((F.col(name) + F.zeroifnull(f"_shift.{name}")).alias(name) for name in shifts)
-    )
+    if group_by or group_totals:
+        shifted = _carried_over_by_group(local, list(amounts), group_by, group_totals)
+    else:
+        shifted = _carried_over(local, list(amounts))
+    return shifted.select(*rows.columns, *amounts, *group_totals)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, *, group_by: Sequence[str] = ()) -> DataFrame:
     """Add column ``name``: the place of the row in its group, from 1 without gaps."""
-    return running_totals(rows, order_by, {name: F.lit(1)}, group_by=group_by)
+    if group_by:
+        return running_totals(rows, order_by, {name: F.lit(1)}, group_by=group_by)
+    # Without groups no window is needed, and the sort is the only shuffle.
+    place_in_range = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK + 1
+    local = materialize(rows.sort(*order_by).withColumns({_RANGE: F.spark_partition_id(), name: place_in_range}))
+    return _carried_over(local, [name]).drop(_RANGE)
 
 
 def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -89,3 +88,41 @@ def waves(numbered: DataFrame, number: str, size: int) -> Iterator[DataFrame]:
         numbered = numbered.sparkSession.read.parquet(folder)
     for first in range(1, last + 1, size):
         yield numbered.where(F.col(number).between(first, first + size - 1))
+
+
+def _carried_over(local: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Raise totals that start anew in each range by what the earlier ranges reached. One row per range is collected."""
+    ends = {row[0]: row for row in local.groupBy(_RANGE).agg(*(F.max(name).alias(name) for name in totals)).collect()}
+
+    def reached_before(name: str) -> Column:
+        reached = (ends[at][name] if at in ends else 0 for at in range(max(ends, default=0)))
+        # As one text, because a list would be handed to the JVM number by number.
+        shifts = F.split(F.lit(",".join(map(str, accumulate(reached, initial=0)))), ",").cast("array<long>")
+        return shifts[F.col(_RANGE)]
+
+    return local.withColumns({name: F.col(name) + reached_before(name) for name in totals})
+
+
+def _carried_over_by_group(
+    local: DataFrame, totals: Sequence[str], group_by: Sequence[str], group_totals: Mapping[str, str]
+) -> DataFrame:
+    """Like ``_carried_over``, within each group. A piece is the part of a group that lies in one range."""
+    group = Window.partitionBy(*group_by)
+    earlier = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = {name: F.sum(name).over(earlier) for name in totals}
+    shifts |= {name: F.sum(total).over(group) - F.col(total) for name, total in group_totals.items()}
+    piece_key = F.struct(_RANGE, *group_by)
+    # Only the first and the last group of a range can reach into another: at most two rows per range are broadcast.
+    cut_pieces = (
+        local.groupBy(_RANGE, *group_by)
+        .agg(*(F.max(name).alias(name) for name in totals))
+        .select(
+            piece_key.alias("_piece"),
+            F.struct(*(shift.alias(name) for name, shift in shifts.items())).alias("_shift"),
+            F.count("*").over(group).alias("_pieces"),
+        )
+        .where(F.col("_pieces") > 1)
+    )
+    return local.join(F.broadcast(cut_pieces), piece_key == F.col("_piece"), "left").withColumns(
+        {name: F.col(name) + F.zeroifnull(f"_shift.{name}") for name in shifts}
+    )

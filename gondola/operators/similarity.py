@@ -104,7 +104,7 @@ def _word_hashes(seed: int) -> Column:
 
 
 def _combined_hash(hashes: str, max_size: int) -> Column:
-    chosen = (F.when(F.getbit("mask", F.lit(at)) == 1, F.col(hashes)[at]).otherwise(0) for at in range(max_size))
+    chosen = (F.zeroifnull(F.get(hashes, at)) * F.getbit("mask", F.lit(at)) for at in range(max_size))
     return reduce(lambda combined, one: combined.bitwiseXOR(one), chosen)
 
 

@@ -34,11 +34,6 @@ def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.schema(COLUMNS[name]).parquet(f"{sf_dir}/{name}.parquet")
 
 
-def stream(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """One table of the snapshot as a stream."""
-    return spark.readStream.schema(COLUMNS[name]).parquet(_streamable(sf_dir, name))
-
-
 def landing(sf_dir: str) -> Landing:
     """The landing folder of the snapshot, which is exported in bundles."""
     return Landing(_streamable(sf_dir, OFFER_FILES), bundled=True)

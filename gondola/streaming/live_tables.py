@@ -76,23 +76,21 @@ def keep_pending_queue(
     tables.create(spark, table, f"{columns}, {BATCH_ID} bigint, {PART} int", partition_by=PART)
     require_progress(spark, table, checkpoint)
     part = hash_bucket(int(tables.fixed_property(spark, table, _BUCKETS, str(buckets))), "product")
-    known = classified_products(classified)
+
+    def still_pending(products: DataFrame) -> DataFrame:
+        return without_keys_of(products, classified_products(classified), ["product"], null_safe=False)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrivals = (
-            batch.groupBy("product")
-            .agg(
-                F.count("*").alias("offers"),
-                F.min("scraped_at").alias("first_seen_at"),
-                F.max("scraped_at").alias("last_seen_at"),
-            )
-            .join(known, "product", "anti")
-            .withColumns({BATCH_ID: F.lit(batch_id).cast("long"), PART: part})
+        offered = batch.groupBy("product").agg(
+            F.count("*").alias("offers"),
+            F.min("scraped_at").alias("first_seen_at"),
+            F.max("scraped_at").alias("last_seen_at"),
         )
+        arrivals = still_pending(offered).withColumns({BATCH_ID: F.lit(batch_id).cast("long"), PART: part})
         add_up = _add_once(["product"], {"offers": F.sum, "first_seen_at": F.min, "last_seen_at": F.max}, batch_id)
 
         def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            return add_up(stored.join(known, "product", "anti"), rows)
+            return add_up(still_pending(stored), rows)
 
         upsert(arrivals, table, ["product"], partition_by=PART, combine=combine)
 

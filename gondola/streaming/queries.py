@@ -1,60 +1,50 @@
 """The streams on bronze, each run over a snapshot folder into a new table, which is returned."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gondola.sources import snapshot, tables
-from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES, Lakehouse
+from gondola.sources import snapshot
+from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES
 from gondola.streaming import dedup, live_tables
+from gondola.streaming.runner import stream_table
 
 
 def stream_dedup_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One offer per store, product and day."""
-    table, checkpoint = _new_target(spark, "daily_offers")
-    dedup.keep_first_daily_offers(snapshot.stream(spark, sf_dir, BRONZE), table, checkpoint)
-    return tables.read(spark, table).drop("offer_week")
+    return _follow_bronze(spark, sf_dir, "daily_offers", dedup.keep_first_daily_offers).drop("offer_week")
 
 
 def stream_dedup_within_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The offers without repeats, found with bounded state."""
-    table, checkpoint = _new_target(spark, "distinct_offers")
-    dedup.keep_distinct_offers(snapshot.stream(spark, sf_dir, BRONZE), table, checkpoint)
-    return tables.read(spark, table)
+    return _follow_bronze(spark, sf_dir, "distinct_offers", dedup.keep_distinct_offers)
 
 
 def stream_distinct_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product once, found with the state store instead of a merge."""
-    table, checkpoint = _new_target(spark, "distinct_products")
-    dedup.keep_distinct_keys(snapshot.stream(spark, sf_dir, BRONZE), table, checkpoint)
-    return tables.read(spark, table)
+    return _follow_bronze(spark, sf_dir, "distinct_products", dedup.keep_distinct_keys)
 
 
 def stream_latest_offer_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current price of every product in every store."""
-    table, checkpoint = _new_target(spark, "current_prices")
-    live_tables.keep_current_prices(snapshot.stream(spark, sf_dir, BRONZE), table, checkpoint)
-    return _without_bookkeeping(spark, table)
+    return _follow_bronze(spark, sf_dir, "current_prices", live_tables.keep_current_prices)
 
 
 def stream_daily_category_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Offers per day, store and category."""
-    table, checkpoint = _new_target(spark, "daily_category_offers")
-    features = snapshot.read(spark, sf_dir, FEATURES)
-    live_tables.keep_daily_category_counts(snapshot.stream(spark, sf_dir, BRONZE), features, table, checkpoint)
-    return _without_bookkeeping(spark, table)
+    return _follow_bronze(spark, sf_dir, "daily_category_offers", live_tables.keep_daily_category_counts, FEATURES)
 
 
 def stream_pending_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unclassified products with how often they are offered."""
-    table, checkpoint = _new_target(spark, "pending_queue")
-    classified = snapshot.read(spark, sf_dir, CLASSIFIED)
-    live_tables.keep_pending_queue(snapshot.stream(spark, sf_dir, BRONZE), classified, table, checkpoint)
-    return _without_bookkeeping(spark, table)
-
-
-def _new_target(spark: SparkSession, name: str) -> tuple[str, str]:
-    lakehouse = Lakehouse.scratch(spark)
-    return lakehouse.table(name), lakehouse.checkpoint(name)
+    return _follow_bronze(spark, sf_dir, "pending_queue", live_tables.keep_pending_queue, CLASSIFIED)
 
 
-def _without_bookkeeping(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read(spark, table).drop(live_tables.PART, live_tables.BATCH_ID)
+def _follow_bronze(
+    spark: SparkSession, sf_dir: str, name: str, keep: Callable[..., object], *lookups: str
+) -> DataFrame:
+    """Let ``keep`` fill a new table from the bronze stream, and return that without its bookkeeping columns."""
+    lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(BRONZE,))
+    fixed = (snapshot.read(spark, sf_dir, table) for table in lookups)
+    keep(stream_table(spark, lakehouse.table(BRONZE)), *fixed, lakehouse.table(name), lakehouse.checkpoint(name))
+    return lakehouse.read(spark, name).drop(live_tables.PART, live_tables.BATCH_ID)

@@ -30,6 +30,7 @@ _STREAM_DEFAULTS = {
 }
 # A file stream looks up the files of a batch in a job that would otherwise start one task per file.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FEWEST_LISTING_TASKS = 32
 
 
 class LostProgressError(RuntimeError):
@@ -67,7 +68,8 @@ def _run(
     # Names must differ between the running queries of a session, so each carries a mark of its checkpoint.
     mark = hashlib.sha256(checkpoint.encode()).hexdigest()[:8]
     writer = stream.writeStream.queryName(f"{name}_{mark}").option("checkpointLocation", checkpoint)
-    with default_settings(spark, {**_STREAM_DEFAULTS, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
+    with default_settings(spark, {**_STREAM_DEFAULTS, _LISTING_TASKS: str(listing_tasks)}):
         query = start(writer.trigger(availableNow=True))
         query.awaitTermination()
     return query

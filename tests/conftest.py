@@ -8,10 +8,11 @@ from tests.support import data_folder, write_snapshot
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, in which even a few rows are spread over several partitions."""
+    """A session far from UTC, in which even a few rows lie in several partitions and a failed task is tried again."""
     session = local_session(
         4,
         {
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "3g",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from gondola.classification import answers, batches, queries
 from gondola.classification.answer_book import AnswerBook
@@ -137,6 +138,22 @@ def test_a_stopped_run_is_finished_without_paying_twice(
     assert times_asked(book) == Counter("abcde")
 
 
+def test_tasks_that_are_lost_half_way_leave_one_call_and_one_row_per_product(spark, lakehouse, book, add_to_silver):
+    answered_in_task = []
+
+    def dying(request):
+        if answered_in_task and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("staged loss of a task")
+        answered_in_task.append(request)
+        return Completion(keyword_classifier(request).response, prompt_tokens=TaskContext.get().attemptNumber())
+
+    add_to_silver(PRODUCTS)
+    ClassificationJob(lakehouse, dying, batch_size=2).run(spark)
+    assert (1,) in rows_of(book.read(MODEL_CALLS).select("prompt_tokens"))
+    assert times_asked(book) == Counter(set(PRODUCTS))
+    assert classified_items(book) == sorted(set(PRODUCTS))
+
+
 def test_filing_the_same_calls_again_adds_nothing(spark, lakehouse, book, monkeypatch):
     book.create_tables()
     call = {"call_id": 1, "products": ["a", "b"], "response": json.dumps(answer("a"))}

@@ -38,3 +38,15 @@ def test_known_terms_match_whole_words_anywhere_in_a_long_text(spark):
     terms = known_terms.known_terms(frame(spark, named, CLASSIFIED))
     products = frame(spark, [row[:1] for row in expected], SILVER)
     assert rows_of(known_terms.match_known_terms(products, terms)) == expected
+
+
+def test_long_terms_are_found_in_long_texts_without_spelling_out_every_phrase(spark):
+    def phrase(first, last):
+        return " ".join(f"w{number}" for number in range(first, last))
+
+    # The phrases of all these lengths would run to a hundred gigabytes.
+    near_misses = [phrase(5, last).replace(" w20 ", " x ") for last in range(4000, 8000, 100)]
+    named = [{"marca": brand, "produto_base": phrase(9, 18)} for brand in [phrase(70, 3000), *near_misses]]
+    terms = known_terms.known_terms(frame(spark, named, CLASSIFIED))
+    matched = known_terms.match_known_terms(frame(spark, [(phrase(0, 80_000),)], SILVER), terms)
+    assert rows_of(matched.drop("product")) == [(phrase(70, 3000), phrase(9, 18))]

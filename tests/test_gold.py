@@ -10,7 +10,17 @@ from gondola.gold import history, indexes, prices, queries, sql
 from gondola.sources import snapshot, tables
 from gondola.sources.lakehouse import BRONZE, FEATURES
 from tests import plain
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, stored_rows, write_snapshot
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    stored_rows,
+    write_snapshot,
+)
 
 
 def test_a_rerun_replaces_its_weeks_and_keeps_the_others(spark, lakehouse):
@@ -25,8 +35,8 @@ def test_a_rerun_replaces_its_weeks_and_keeps_the_others(spark, lakehouse):
     ]
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 170, 600, 10**9])
-def test_price_intervals_do_not_depend_on_the_slices(spark, tmp_path, slice_seconds):
+@pytest.mark.parametrize("slices", [1, 4, 40, 150])
+def test_price_intervals_do_not_depend_on_the_slices(spark, tmp_path, slices):
     dice = random.Random(9)
     start = at("2024-05-01")
     offers = [
@@ -35,7 +45,21 @@ def test_price_intervals_do_not_depend_on_the_slices(spark, tmp_path, slice_seco
         for minute in dice.choices(range(400), k=300)
     ]
     sf_dir = write_snapshot(tmp_path, offers_bronze=offers)
-    intervals = history.price_intervals(snapshot.read(spark, sf_dir, BRONZE), slice_seconds)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):
+        intervals = history.intervals_by_slices(prices.price_sightings(snapshot.read(spark, sf_dir, BRONZE)))
+        assert_matches_sql(intervals, sf_dir, sql.PRICE_INTERVALS)
+
+
+def test_a_hot_history_and_ordinary_ones_come_out_together(spark, tmp_path):
+    dice = random.Random(12)
+    offers = [
+        (dice.choice(["hot", f"p{step % 500}"]), dice.choice([1.0, 1.0, 2.0]), "store", None, instant)
+        for step in range(40_000)
+        for instant in [at("2024-05-01") + timedelta(seconds=step)]
+    ]
+    sf_dir = write_snapshot(tmp_path, offers_bronze=offers)
+    intervals = queries.price_history_intervals(spark, sf_dir)
+    assert "Union" in plan_of(intervals)
     assert_matches_sql(intervals, sf_dir, sql.PRICE_INTERVALS)
 
 

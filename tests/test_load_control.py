@@ -22,6 +22,13 @@ def test_log_unlog_and_log_again(control):
     assert rows_of(control.refusals().select("message", "reason")) == [("too long", "name_too_long")]
 
 
+def test_logging_alone_does_not_rewrite_the_table(spark, control):
+    control.log("offers", "first")
+    control.log("offers", "second")
+    assert rows_of(control.entries()) == [(1, "offers", "first"), (2, "offers", "second")]
+    assert tables.superseded_folders(spark, control.table) == []
+
+
 def test_requests_may_come_in_lots_and_be_repeated(spark, control, awkward):
     calls = snapshot.read(spark, awkward, snapshot.LOAD_CONTROL_CALLS)
     for lot in ("entry_id < 200", "entry_id >= 200", "entry_id >= 200"):

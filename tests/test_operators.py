@@ -61,6 +61,13 @@ def test_few_rows_are_checked_against_a_large_table_without_shuffling_it(spark,
         assert rows_of(joins.unseen_in(skewed, rows, ["key"])) == [(-1, "new")]
 
 
+def test_a_hot_key_is_aggregated_before_it_is_compared_with_other_keys(spark, skewed):
+    kept = joins.without_keys_of(skewed.distinct(), spark.range(1, 5000).toDF("key"), ["key"])
+    plan = plan_of(kept)
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert rows_of(kept) == [(None,), (0,)]
+
+
 def test_broadcast_is_decided_by_bytes_not_rows(spark):
     wide = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("text"))
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: "5000"}):
