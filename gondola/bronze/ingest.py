@@ -132,7 +132,8 @@ class _Bronze:
     @contextmanager
     def parsed(self, files: DataFrame) -> Iterator[DataFrame]:
         """The records of the files, parsed once for all the tables that they go to."""
-        records = read_records(files, self.schema)
+        # A task that reads loose files may get one huge file, or a few dozen too small to fill a Parquet file.
+        records = read_records(files, self.schema, rebalance=self.from_loose_files)
         records = records.withColumn("_rescued_data", F.to_json("unmatched")).drop("unmatched").persist()
         try:
             yield records
@@ -143,9 +144,6 @@ class _Bronze:
         offers = records.where(F.col("offer").isNotNull()).select(
             "offer.*", F.col("file_name").alias("datasource"), "processed_time", "_rescued_data"
         )
-        if self.from_loose_files:
-            # A task reads only a few dozen small files, and would write their offers to a Parquet file as small.
-            offers = offers.hint("rebalance")
         tables.add_partition(corrupt_records(records).hint("rebalance"), quarantine_of(self.table), LOAD_ID, load_id)
         tables.add_partition(offers, self.table, LOAD_ID, load_id)
 

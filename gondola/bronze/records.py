@@ -7,7 +7,7 @@ records that are JSON objects are offers.
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from gondola.functions import strict_json
 from gondola.functions.evaluation import once
 from gondola.functions.times import iso_instant, time_in_file_name
-from gondola.session import spread
+from gondola.session import is_small_scan
 
 OFFER_SCHEMA = StructType(
     [
@@ -41,20 +41,24 @@ MIXED = "mixed"
 
 _FILE_COLUMNS = ("file_name", "modified_at", "processed_time")
 _FILLED_LINE = r"(?dm)^[ \t]*+.+"
+# Files above this size are cut into pieces, which different tasks can parse.
+_LARGE_FILE_BYTES = 1 << 20
+_RECORDS_PER_PIECE = 2000
 
 
-def read_records(files: DataFrame, schema: StructType = OFFER_SCHEMA) -> DataFrame:
+def read_records(files: DataFrame, schema: StructType = OFFER_SCHEMA, *, rebalance: bool = False) -> DataFrame:
     """One row per record of the files, with its ``record_no`` from 1 and the columns that describe its file.
 
     A JSON object gives an ``offer``, a struct of the schema, and ``unmatched``, a map of whatever that cannot hold.
     Any other record gives a ``reason`` and its ``raw_text``. A file without records keeps one row with none of these.
+    ``rebalance`` evens out the tasks of a large input too, at the price of shuffling its text.
     """
     value, strings, offer = F.col("value"), F.col("strings"), F.col("offer")
     typed = F.struct(*(_typed(value, strings[column.name], column).alias(column.name) for column in schema))
     filled_columns = reduce(add, (offer[name].isNotNull().cast("int") for name in schema.names))
     is_corrupt = F.col("record_no").isNotNull() & offer.isNull()
     return (
-        _parsed_records(files)
+        _parsed_records(files, rebalance)
         .withColumn("strings", strict_json.string_fields(value))
         .withColumn("offer", F.when(strings.isNotNull(), typed))
         .withColumn("unmatched", F.when(F.size(strings) > filled_columns, _unmatched(value, offer, schema)))
@@ -96,25 +100,46 @@ def unmatched_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_records(files: DataFrame) -> DataFrame:
+def _parsed_records(files: DataFrame, rebalance: bool = False) -> DataFrame:
     """One row per record, with the ``line`` that it stands on, if any, and its ``value``, if it is JSON."""
-    spark, body, elements = files.sparkSession, F.col("body"), F.col("elements")
-    lines = F.regexp_extract_all(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit(_FILLED_LINE), 0)
-    # One of the two lists is empty, so each record has either a line or an element.
-    records = F.arrays_zip(
-        F.when(elements.isNull(), lines).otherwise(F.array()).alias("line"),
-        F.coalesce(elements, F.array()).alias("element"),
-    )
+    spark, pieces = files.sparkSession, _pieces(files)
+    if is_small_scan(files):
+        pieces = pieces.repartition(spark.sparkContext.defaultParallelism)
+    elif rebalance:
+        pieces = pieces.hint("rebalance")
+    records = F.posexplode_outer(F.coalesce("records", _split(spark, F.col("body")))).alias("place", "record")
     return (
-        spread(files)
-        .withColumn("processed_time", time_in_file_name(F.col("file_name")))
-        .withColumn("elements", strict_json.elements(strict_json.parse_array(spark, body)))
-        .select(*_FILE_COLUMNS, F.posexplode_outer(records).alias("place", "record"))
-        .select(*_FILE_COLUMNS, (F.col("place").cast("long") + 1).alias("record_no"), "record.*")
+        pieces.withColumn("processed_time", time_in_file_name(F.col("file_name")))
+        .select(*_FILE_COLUMNS, "skipped", records)
+        .select(*_FILE_COLUMNS, (F.col("skipped") + F.col("place") + 1).cast("long").alias("record_no"), "record.*")
         .withColumn("value", once(F.coalesce("element", strict_json.parse(spark, F.col("line")))))
     )
 
 
+def _pieces(files: DataFrame) -> DataFrame:
+    """A small file keeps its ``body``. A large one gives rows of ``records``, each after ``skipped`` others."""
+    body = F.col("body")
+    is_large = F.octet_length(body) > _LARGE_FILE_BYTES
+    starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), F.lit(_RECORDS_PER_PIECE))
+    return (
+        files.withColumn("records", F.when(is_large, _split(files.sparkSession, body)))
+        .withColumn("body", F.when(~is_large, body))
+        .withColumn("skipped", F.explode(starts))
+        .withColumn("records", F.slice("records", F.col("skipped") + 1, _RECORDS_PER_PIECE))
+    )
+
+
+def _split(spark: SparkSession, body: Column) -> Column:
+    """The records of a file, each either a ``line`` of text or an ``element`` of the array."""
+
+    def zipped(lines: Column, elements: Column) -> Column:
+        return F.arrays_zip(lines, elements).cast("array<struct<line: string, element: variant>>")
+
+    elements = strict_json.elements(strict_json.parse_array(spark, body))
+    lines = F.regexp_extract_all(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit(_FILLED_LINE), 0)
+    return F.coalesce(zipped(F.array(), elements), zipped(lines, F.array()))
+
+
 def _typed(record: Column, string: Column, column: StructField) -> Column:
     """The record's field as the column's type; null if it is of another kind. ``string`` is the field if it is one."""
     spelled = strict_json.field_as(record, column.name, StringType())

@@ -55,9 +55,10 @@ class HostedModel:
         return cls(url, spark.conf.get(NAME_SETTING)) if url else None
 
     def __call__(self, request: Request) -> Completion:
+        asked_to_wait = 0.0
         for attempt in range(self.tries):
             if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1) * random.uniform(1, 1.5))
+                time.sleep(max(asked_to_wait, self.first_pause_seconds * 2 ** (attempt - 1)) * random.uniform(1, 1.5))
             try:
                 return _completion(self.send(self._post(request), self.timeout_seconds))
             except HTTPError as error:
@@ -66,6 +67,7 @@ class HostedModel:
                 _log.warning("The model endpoint answered %s.", error.code)
                 if error.code < HTTPStatus.INTERNAL_SERVER_ERROR and error.code not in _WORTH_REPEATING:
                     break
+                asked_to_wait = min(_retry_after(error), self.timeout_seconds)
             except (OSError, HTTPException, ValueError, LookupError, TypeError) as error:
                 _log.warning("No usable reply from the model endpoint: %r", error)
         return FAILED_CALL
@@ -83,6 +85,12 @@ class HostedModel:
         return post
 
 
+def _retry_after(error: HTTPError) -> float:
+    """The seconds that a busy endpoint asks its callers to wait; zero if it names none."""
+    seconds = error.headers.get("Retry-After", "")
+    return float(seconds) if seconds.isdecimal() else 0.0
+
+
 def _completion(body: bytes) -> Completion:
     reply = json.loads(body)
     choice, usage = reply["choices"][0], reply.get("usage") or {}

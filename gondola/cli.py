@@ -34,6 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             Landing(options.landing, options.bundled) if options.landing else None,
             classifier,
             only=options.jobs,
+            infer_schema=options.infer_schema,
+            oldest_first=options.oldest_first,
             reset_silver=options.reset_silver,
             batch_size=options.batch_size,
             max_tokens=options.max_tokens,
@@ -58,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--landing", help="folder in which the JSON files land")
     parser.add_argument("--bundled", action="store_true", help="the landing folder holds Parquet bundles of files")
     parser.add_argument("--jobs", nargs="+", default=JOBS, metavar="JOB", help="default: the chain")
+    parser.add_argument("--infer-schema", action="store_true", help="on the first run, infer the columns of bronze")
+    parser.add_argument("--oldest-first", action="store_true", help="load files in landing order and keep a ledger")
     parser.add_argument("--reset-silver", action="store_true", help="rebuild silver from all of bronze")
     parser.add_argument("--offline", action="store_true", help="classify by keywords instead of a hosted model")
     parser.add_argument("--reuse-spellings", action="store_true", help="do not ask about other spellings of an item")

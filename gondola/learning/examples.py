@@ -1,5 +1,6 @@
 """Turning the classified table into training examples, held-out examples and texts to predict."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,11 @@ class Split:
     targets: DataFrame
 
 
+def if_allowed(column: str, labels: Sequence[str]) -> Column:
+    """The value of the column if it is one of the labels, else null."""
+    return F.when(F.col(column).isin(*labels), F.col(column))
+
+
 def undisputed(classified: DataFrame, label: Column) -> DataFrame:
     """The items whose rows hold exactly one distinct non-null value of ``label``, with that value."""
     return (

@@ -1,13 +1,11 @@
 """The learned jobs, run on a snapshot folder. Each model is saved, and predicts held-out and pending products."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.classification.queries import pending_products
 from gondola.learning.brands import BrandTagger, brand_examples
-from gondola.learning.examples import Split, hold_out, undisputed
+from gondola.learning.examples import Split, hold_out, if_allowed, undisputed
 from gondola.learning.naive_bayes import CategoryModel, EdibilityModel
 from gondola.learning.substitutes import cluster_substitutes
 from gondola.learning.suspects import suspect_labels
@@ -20,13 +18,13 @@ from gondola.sources.schemas import CATEGORIES, EDIBILITY
 
 def learn_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predicted category."""
-    split = _split(spark, sf_dir, _if_allowed("categoria", CATEGORIES))
+    split = _split(spark, sf_dir, if_allowed("categoria", CATEGORIES))
     return CategoryModel.train(split.training, scratch_folder(spark, "category-model")).predict(split.targets)
 
 
 def learn_edible_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability of being edible."""
-    split = _split(spark, sf_dir, _if_allowed("comestivel", EDIBILITY))
+    split = _split(spark, sf_dir, if_allowed("comestivel", EDIBILITY))
     return EdibilityModel.train(split.training, scratch_folder(spark, "edibility-model")).predict(split.targets)
 
 
@@ -53,9 +51,5 @@ def cluster_substitute_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cluster_substitutes(snapshot.read(spark, sf_dir, SILVER))
 
 
-def _if_allowed(column: str, labels: Sequence[str]) -> Column:
-    return F.when(F.col(column).isin(*labels), F.col(column))
-
-
 def _split(spark: SparkSession, sf_dir: str, label: Column) -> Split:
     return hold_out(undisputed(snapshot.read(spark, sf_dir, CLASSIFIED), label), pending_products(spark, sf_dir))

@@ -24,6 +24,8 @@ _LINKING_WORD = r"\b(de|da|do|em|para|com) "
 _LINK = "_"
 # A word is read as a damaged form of a kind only if the kind opens this many times more descriptions.
 _DAMAGE_RATIO = 5
+# A longer run of letters is no word that anyone mistypes, and is recognised only as it is.
+_LONGEST_WORD = 50
 
 
 def cluster_substitutes(silver: DataFrame, min_products: int = 3) -> DataFrame:
@@ -86,7 +88,8 @@ def _spellings(kinds: DataFrame) -> DataFrame:
     """For each ``word`` that may stand for a kind, the likeliest ``kind``."""
     kind, length = F.col("kind"), F.length("kind")
     shortened = F.transform(F.sequence(F.lit(1), length), lambda at: F.overlay(kind, F.lit(""), at, F.lit(1)))
-    damaged = F.when(length > STEM_LENGTH, F.array_append(shortened, kind.substr(1, STEM_LENGTH))).otherwise(F.array())
+    gets_damaged = length.between(STEM_LENGTH + 1, _LONGEST_WORD)
+    damaged = F.when(gets_damaged, F.array_append(shortened, kind.substr(1, STEM_LENGTH))).otherwise(F.array())
     likelihood = F.col("opens") * F.when(F.col("word") == kind, _DAMAGE_RATIO).otherwise(1)
     return (
         kinds.withColumn("word", F.explode(F.array_append(damaged, kind)))

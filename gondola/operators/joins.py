@@ -74,15 +74,15 @@ def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], *,
     return joined.where(F.col("_is_taken").isNull()).drop("_is_taken")
 
 
-def unseen_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unseen_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str], *, rescan: bool = False) -> DataFrame:
     """The ``rows``, one per key, whose key a scan of ``stored`` rows does not hold. Null is a key like any other.
 
     An incremental run checks few rows against a huge table. If their keys are measured to be small they are broadcast,
-    and the table is merely filtered instead of being shuffled.
+    and the table is merely filtered instead of being shuffled. ``rescan`` says that the rows are cheap to read again.
     """
     taken = stored.select(*keys)
     if not is_small_scan(taken):
-        rows = materialize(rows)
+        rows = rows if rescan else materialize(rows)
         if fits_broadcast(rows.select(*keys)):
             taken = _join_on_equal_keys(taken, F.broadcast(rows.select(*keys)), keys, "semi")
     return without_keys_of(rows, taken.distinct(), keys)

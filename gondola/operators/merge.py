@@ -19,7 +19,7 @@ def insert_unseen(rows: DataFrame, table: str, keys: Sequence[str], *, partition
     fall into are then searched.
     """
     rows, stored = _with_stored_rows(rows, table, partition_by)
-    unseen = rows if stored is None else unseen_in(stored, rows, keys)
+    unseen = rows if stored is None else unseen_in(stored, rows, keys, rescan=partition_by is not None)
     tables.append(unseen.hint("rebalance", partition_by) if partition_by else unseen, table, evolve=True)
 
 

@@ -1,15 +1,16 @@
 """The tables that can be derived from the layers of a lakehouse. Each has a job of its own name that fills it."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gondola.bronze import audit
 from gondola.classification import pending
-from gondola.curation import labels, variants
+from gondola.curation import known_terms, labels, variants
 from gondola.features import table as features
 from gondola.gold import history, indexes, prices
-from gondola.learning import substitutes, suspects
+from gondola.learning import predictions, substitutes, suspects
 from gondola.monitoring import layers, model, scrapers
 from gondola.silver import products
 from gondola.sources import tables
@@ -25,9 +26,7 @@ def _report(compute: Callable[..., DataFrame], *inputs: str) -> Refresh:
     """A table that is computed anew from the whole of its inputs."""
 
     def refresh(spark: SparkSession, lakehouse: Lakehouse, name: str) -> None:
-        rows = compute(*(lakehouse.read(spark, table) for table in inputs))
-        tables.create(spark, lakehouse.table(name), rows.schema)
-        tables.replace(rows, lakehouse.table(name))
+        _store(compute(*(lakehouse.read(spark, table) for table in inputs)), lakehouse.table(name))
 
     return refresh
 
@@ -48,6 +47,27 @@ def _weekly_prices(spark: SparkSession, lakehouse: Lakehouse, name: str) -> None
     live_tables.keep_weekly_prices(bronze, published, lakehouse.table(name), lakehouse.checkpoint(name))
 
 
+def _predicted_labels(spark: SparkSession, lakehouse: Lakehouse, name: str) -> None:
+    """The table's property ``models`` names the folder of the models that it was predicted with."""
+    classified, folder = lakehouse.read(spark, CLASSIFIED), lakehouse.folder("models", uuid.uuid4().hex)
+    waiting = pending.unclassified(lakehouse.read(spark, SILVER), classified)
+    _store(predictions.predicted_labels(waiting, classified, folder), lakehouse.table(name))
+    tables.set_properties(spark, lakehouse.table(name), {"models": folder})
+
+
+def _nearest_items(silver: DataFrame, classified: DataFrame) -> DataFrame:
+    return variants.nearest_items(pending.unclassified(silver, classified), classified)
+
+
+def _known_term_matches(silver: DataFrame, classified: DataFrame) -> DataFrame:
+    return known_terms.match_known_terms(pending.unclassified(silver, classified), known_terms.known_terms(classified))
+
+
+def _store(rows: DataFrame, table: str) -> None:
+    tables.create(rows.sparkSession, table, rows.schema)
+    tables.replace(rows, table)
+
+
 DERIVED_TABLES: dict[str, Refresh] = {
     "daily_offers": _live(dedup.keep_first_daily_offers),
     "distinct_offers": _live(dedup.keep_distinct_offers),
@@ -79,6 +99,9 @@ DERIVED_TABLES: dict[str, Refresh] = {
     "repaired_labels": _report(labels.repair_labels, CLASSIFIED),
     "altered_items": _report(variants.altered_items, SILVER, CLASSIFIED),
     "variant_groups": _report(variants.variant_groups, CLASSIFIED),
+    "nearest_items": _report(_nearest_items, SILVER, CLASSIFIED),
+    "known_term_matches": _report(_known_term_matches, SILVER, CLASSIFIED),
+    "predicted_labels": _predicted_labels,
     "suspect_labels": _report(suspects.suspect_labels, CLASSIFIED),
     "substitutes": _report(substitutes.cluster_substitutes, SILVER),
 }

@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from gondola.bronze.ingest import ingest_offers
+from gondola.bronze.ingest import ingest_backlog, ingest_offers
+from gondola.bronze.records import OFFER_SCHEMA
 from gondola.classification.classifiers import Classifier
 from gondola.classification.job import ClassificationJob
 from gondola.features.table import publish_features, register_features
@@ -44,11 +45,16 @@ def run_jobs(
     classifier: Classifier | None,
     *,
     only: Collection[str] = JOBS,
+    infer_schema: bool = False,
+    oldest_first: bool = False,
     reset_silver: bool = False,
     **classification_options,
 ) -> list[JobReport]:
     """Run the jobs in order and report on each. ``classification_options`` are those of ``ClassificationJob``.
 
+    With ``infer_schema`` the first run takes the columns of bronze from the landed files. With ``oldest_first`` files
+    are committed in the order of their landing and noted in a ledger.
+
     A failed job does not hold up the later ones: each works on whatever the one before has committed, now or earlier,
     and the next run catches up. When nothing has landed, a run changes no rows.
     """
@@ -60,9 +66,10 @@ def run_jobs(
         raise ValueError("The classify job needs a classifier.")
     lakehouse.create(spark)
     bronze, checkpoint = lakehouse.table(BRONZE), lakehouse.checkpoint(BRONZE)
+    ingest = partial(ingest_backlog if oldest_first else ingest_offers, schema=None if infer_schema else OFFER_SCHEMA)
     classification = ClassificationJob(lakehouse, classifier, **classification_options)
     jobs = {
-        "ingest": lambda: ingest_offers(spark, landing, bronze, lakehouse.schema_store, checkpoint),
+        "ingest": lambda: ingest(spark, landing, bronze, lakehouse.schema_store, checkpoint),
         "silver": lambda: merge_into_silver(spark, lakehouse, reset=reset_silver),
         "classify": lambda: classification.run(spark),
         "features": lambda: register_features(spark, lakehouse),

@@ -155,6 +155,26 @@ def test_damaged_lines_are_read_as_a_strict_reader_would(spark):
             assert reason == ("not_json" if offer is plain.NOT_JSON else "not_object"), line
 
 
+@pytest.mark.parametrize("layout", ["{}\r\n\n", "[{}]"], ids=["lines", "array"])
+def test_a_large_file_is_parsed_by_several_tasks_and_keeps_its_record_numbers(spark, layout):
+    values = [{"product": "x" * 150, "price": number} if number % 1000 else None for number in range(1, 8002)]
+    body = layout.format(("," if layout == "[{}]" else "\n \n").join(map(json.dumps, values)))
+    read = records.read_records(frame(spark, [("a.json", None, body)], "offer_files"))
+    rows = rows_of(read.select("record_no", "offer.price", "reason", F.spark_partition_id()))
+    assert [row[:3] for row in rows] == [
+        (number, number, None) if value else (number, None, "not_object") for number, value in enumerate(values, 1)
+    ]
+    assert len({row[3] for row in rows}) == spark.sparkContext.defaultParallelism
+
+
+def test_many_tiny_files_do_not_become_as_many_tiny_table_files(site):
+    for number in range(400):
+        site.land(f"{number}.json", {"price": number})
+    site.run()
+    assert site.rows("price") == list(zip(range(400)))
+    assert len(tables.read(site.spark, site.bronze).inputFiles()) <= site.spark.sparkContext.defaultParallelism
+
+
 def test_loose_files_are_loaded_once_and_stamped(site):
     site.run()
     site.land("loja 1+é%20-20240501-093000.json", {"product": "a", "extra": 1}, "made-up junk")

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from gondola import cli
-from gondola.bronze.ingest import import_history
+from gondola.bronze.ingest import import_history, ledger_of
 from gondola.classification.classifiers import keyword_classifier
 from gondola.gold.sql import LATEST_PRICES
 from gondola.monitoring.sql import CATALOGUE_GROWTH
@@ -69,6 +69,10 @@ def test_every_further_job_fills_its_table(spark, awkward):
     import_history(snapshot.read(spark, awkward, BRONZE), lakehouse.table(BRONZE))
     raise_failures(run_jobs(spark, lakehouse, None, None, only=FURTHER_JOBS))
     assert all(spark.catalog.tableExists(lakehouse.table(name)) for name in DERIVED_TABLES)
+    predicted = lakehouse.read(spark, "predicted_labels")
+    assert predicted.columns == ["item", "marca", "produto_base", "categoria", "edible_score"]
+    pending = plain.pending(stored_rows(awkward, SILVER), stored_rows(awkward, CLASSIFIED))
+    assert rows_of(predicted.select("item")) == ordered(zip(pending))
 
     raise_failures(run_jobs(spark, lakehouse, None, None, only=["current_prices", "catalogue_growth"]))
     assert_matches_sql(lakehouse.read(spark, "current_prices").drop("part"), awkward, LATEST_PRICES)
@@ -83,6 +87,13 @@ def test_the_command_line_runs_the_chain(spark, lakehouse, landing, capsys):
     assert rows_of(published) == [("Sabão 1kg", "Não Alimento"), ("Suco 1L", "Bebida")]
 
 
+def test_the_command_line_can_infer_the_schema_and_keep_a_ledger(spark, lakehouse, landing):
+    places = ["--schema", lakehouse.schema, "--root", lakehouse.root, "--landing", landing.folder]
+    assert cli.main([*places, "--jobs", "ingest", "--infer-schema", "--oldest-first"]) == 0
+    assert lakehouse.read(spark, BRONZE).columns[:2] == ["product", "datasource"]
+    assert rows_of(tables.read(spark, ledger_of(lakehouse.table(BRONZE))).select("load_no", "offers")) == [(1, 2)]
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [

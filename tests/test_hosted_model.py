@@ -2,6 +2,7 @@
 
 import json
 import pickle
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
@@ -18,8 +19,8 @@ REPLY = {
 }
 
 
-def status(code):
-    return HTTPError(URL, code, "made up", {}, None)
+def status(code, headers=None):
+    return HTTPError(URL, code, "made up", headers or {}, None)
 
 
 def call_with(*replies):
@@ -55,6 +56,14 @@ def test_passing_troubles_are_waited_out():
     assert (completion.response, len(posts)) == ("[{", 3)
 
 
+@pytest.mark.parametrize("asked, least", [("30", 30), ("86400", 120), ("soon", 0)])
+def test_a_busy_endpoint_gets_the_pause_it_asks_for_within_reason(monkeypatch, asked, least):
+    pauses = []
+    monkeypatch.setattr("gondola.classification.hosted.time", SimpleNamespace(sleep=pauses.append))
+    call_with(status(429, {"Retry-After": asked}), REPLY)
+    assert len(pauses) == 1 and least <= pauses[0] <= 1.5 * least
+
+
 @pytest.mark.parametrize(
     "reply, tries",
     [(status(503), 3), ({"choices": []}, 3), ({"choices": [{"message": {"content": 7}}]}, 3), (status(400), 1)],
