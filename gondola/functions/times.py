@@ -1,7 +1,7 @@
 """Instants and UTC calendar days. Nothing here depends on the time zone of the session."""
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,8 +43,9 @@ def utc_week(instant: Column | str) -> Column:
 
 def is_in_utc_weeks(instant: Column, mondays: Collection[date]) -> Column:
     """Whether an instant lies in one of these weeks, put so that a scan can skip the files outside their range."""
-    start, last = (datetime.combine(monday, time(), UTC) for monday in (min(mondays), max(mondays)))
-    return (instant >= start) & (instant < F.lit(last) + timedelta(days=8)) & utc_week(instant).isin(*mondays)
+    days = [(monday - date(1970, 1, 1)).days for monday in mondays]
+    start, end = (F.timestamp_seconds(F.lit(day * _SECONDS_PER_DAY)) for day in (min(days), max(days) + 7))
+    return (instant >= start) & (instant < end) & utc_week(instant).isin(*mondays)
 
 
 def utc_month(instant: Column | str) -> Column:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 FILE_COLUMNS = "file_name string, modified_at timestamp, body string"
+# By default a file stream silently skips a new file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 def is_offer_file(file_name: Column) -> Column:
@@ -31,7 +33,7 @@ class Landing:
 
     def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The offer files as they land."""
-        reader = spark.readStream.option("maxFileAge", "36500d")
+        reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return self._load(reader)

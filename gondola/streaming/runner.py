@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gondola.session import default_settings
 from gondola.sources import files, tables
+from gondola.sources.landing import ANY_FILE_AGE
 
 DEFAULT_BYTES_PER_BATCH = 1 << 40
 
@@ -39,7 +40,8 @@ class LostProgressError(RuntimeError):
 
 def stream_table(spark: SparkSession, table: str, max_bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH) -> DataFrame:
     """The rows appended to a table, as a stream. Rows purged from the table are neither an error nor an event."""
-    return spark.readStream.options(ignoreMissingFiles=True, maxBytesPerTrigger=max_bytes_per_batch).table(table)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.option("ignoreMissingFiles", True).table(table)
 
 
 def drain(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], name: str, checkpoint: str) -> None:

@@ -1,4 +1,6 @@
+import os
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -46,6 +48,17 @@ def test_a_resumed_run_reads_only_new_offers_and_a_reset_reads_all(spark, lakeho
     assert silver_rows(spark, lakehouse) == [("new",), ("old",)]
 
 
+def test_bronze_files_restored_with_an_old_time_are_not_skipped(spark, lakehouse, deliver):
+    deliver(("recent",))
+    merge_into_silver(spark, lakehouse)
+    known = set(lakehouse.read(spark, BRONZE).inputFiles())
+    deliver(("restored",))
+    (restored,) = set(lakehouse.read(spark, BRONZE).inputFiles()) - known
+    os.utime(urlparse(restored).path, (1_000_000_000, 1_000_000_000))
+    merge_into_silver(spark, lakehouse)
+    assert silver_rows(spark, lakehouse) == [("recent",), ("restored",)]
+
+
 def test_a_recreated_silver_table_is_filled_from_the_start(spark, lakehouse, deliver):
     deliver(("a",))
     merge_into_silver(spark, lakehouse)
