@@ -1,17 +1,27 @@
 """Each corpus operator applied with its production settings to a whole table of a snapshot folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola.llm.bpe import Codec, round_trip
+from gondola.llm.cotraining import train_quality_model
 from gondola.llm.frames import text_key, whole_text, word_count
+from gondola.llm.jaccard_join import Similarity, near_duplicate_classes
 from gondola.llm.line_rules import apply_rules
+from gondola.llm.lm_scoring import score_texts
 from gondola.llm.mixing import cyclic_weights, plan_mix
 from gondola.llm.personal_data import DISCOVERED, SEED_KINDS, find_personal_data
+from gondola.llm.pivot_index import near_duplicate_vectors
+from gondola.llm.repeated_passages import remove_repeated_passages
 from gondola.llm.sharding import assign_shards
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
+FOLDS, HELD_OUT_FOLD = 5, 1
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -19,6 +29,29 @@ def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def corpus_codec(tokenizer_dir: str | None = None) -> Codec:
+    """The corpus's tokenizer, from ``tokenizer_dir`` or else from the folder that ``TOKENIZER_DIR`` names."""
+    return Codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document its class and links among the texts whose three-word shingles agree to 90 percent."""
+    classed = near_duplicate_classes(read(spark, sf_dir, "documents"), Similarity(width=3, percent=90))
+    return classed.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document how much of it lies in 400-byte strings that occur twice, and a digest of the rest."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeated_passages(read(spark, sf_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document the number of spans of each kind, a digest of the seed spans, and all spans as text."""
 
@@ -53,6 +86,19 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def partial_match_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document its probability under a byte model and a word baseline, both learned from four folds of five."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    return score_texts(read(spark, sf_dir, "documents"), ~fold.eqNullSafe(HELD_OUT_FOLD))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document how likely it is to be good and to be toxic, and whether it is kept."""
+    docs = read(spark, sf_dir, "documents")
+    model = train_quality_model(docs, read(spark, sf_dir, "labels"))
+    return model.score(docs).select("doc_id", "quality_score", "toxic_score", "kept")
+
+
 def line_frequency_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document its text statistics, whether it is kept, and what is left without its source's boilerplate."""
     return apply_rules(read(spark, sf_dir, "documents")).select(
@@ -61,6 +107,17 @@ def line_frequency_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document its number of tokens, and digests of their ids and of the text they decode to."""
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    return round_trip(docs, corpus_codec()).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector its links and class among those with a cosine of 0.95 or more, and whether it stands for the class."""
+    return near_duplicate_vectors(read(spark, sf_dir, "embeddings")).select("vec_id", "n_links", "component_id", "kept")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document the words that a mix of the corpus's own size takes from it, with sources weighing 5, 2, 1."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "source", word_count(whole_text()).alias("size"))
