@@ -14,6 +14,10 @@ def spark():
         {
             "spark.master": "local[4,2]",
             "spark.driver.memory": "3g",
+            # Tests are many short jobs, which gain nothing from a large young heap or the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Xmn256m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+            ),
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         },

@@ -21,6 +21,8 @@ from gondola.sources import snapshot
 
 def data_folder(scale: str) -> str:
     """The sample snapshot of one size."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -57,9 +59,8 @@ def run_sql(sf_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over a snapshot."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in snapshot.COLUMNS:
-            path = Path(f"{sf_dir}/{name}.parquet")
-            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(sf_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(statement).to_arrow_table()
 
 
