@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from gondola.llm.arrays import Lists, share, small_batches, utf8
 from gondola.llm.bpe_automaton import TokenAutomaton
+from gondola.llm.frames import spare_name
 
 _BATCH_BYTES = 1 << 20
 _DECODED_ROWS = 256
@@ -155,10 +156,11 @@ def _with_columns(
     """Add ``columns``. ``work`` yields parts of the input, each followed by its new columns."""
     shared, added = share(rows.sparkSession, codec), StructType.fromDDL(columns)
     kept = rows.drop(*added.names).schema
-    schema = StructType([*kept, *added])
+    schema, places = StructType([*kept, *added]), list(map(rows.columns.index, kept.names))
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, *results in work(shared.value, batches):
-            yield pa.record_batch([*part.select(kept.names).columns, *results], names=schema.names)
+            yield pa.record_batch([*part.select(places).columns, *results], names=schema.names)
 
-    return rows.mapInArrow(extended, schema)
+    # mapInArrow cannot read a column whose name needs quoting.
+    return rows.toDF(*(name if name.isidentifier() else spare_name() for name in rows.columns)).mapInArrow(extended, schema)
