@@ -61,15 +61,24 @@ def with_row_ids(rows: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     return save(rows.withColumn(name, F.monotonically_increasing_id()), purpose), name
 
 
+def split_join(many: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join in which adaptive execution can split the rows of a hot key on the ``many`` side between tasks.
+
+    It does so only if both sides are shuffled for the join, which an aggregate by the same key would not be. So the
+    ``few`` side's key is put through an expression that changes nothing but hides its partitioning.
+    """
+    keys = [on] if isinstance(on, str) else on
+    return many.join(few.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+
 def annotate(
     rows: DataFrame, key: Column, findings: DataFrame, results: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add to each row the columns that ``results`` makes of its finding, a struct that is null if there is none.
 
-    ``findings`` has one row per ``key``. Nothing after the join needs its partitioning, so adaptive execution is free
-    to split the partition of a hot key.
+    ``findings`` has one row per ``key``, which any number of rows may share.
     """
     key_name, finding = spare_name(), spare_name()
     packed = findings.select(F.col("key").alias(key_name), F.struct(*findings.drop("key").columns).alias(finding))
-    joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
+    joined = split_join(rows.withColumn(key_name, key), packed, key_name, "left")
     return joined.withColumns(dict(results(F.col(finding)))).drop(key_name, finding)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.llm.frames import annotate, bind, save, text_key
+from gondola.llm.frames import annotate, bind, save, split_join, text_key
 
 SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
@@ -178,7 +178,7 @@ def _discoveries(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     # What the seeds give a pattern never changes, so the iterations handle only the edges of the other instances.
     totals = graph.groupBy("pattern").agg(F.count("*").alias("instances"), F.count_if("is_seed").alias("seeds"))
     supportable = totals.where(F.col("instances") > bootstrap.min_support)
-    open_edges = save(graph.where(~F.col("is_seed")).join(supportable, "pattern"), "open-edges")
+    open_edges = save(split_join(graph.where(~F.col("is_seed")), supportable, "pattern"), "open-edges")
 
     found, n_found = open_edges.select("instance", F.lit(0.0).alias("confidence")).limit(0), 0
     for _ in range(bootstrap.iterations):
@@ -190,7 +190,7 @@ def _discoveries(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
             .where((F.col("support") >= bootstrap.min_support) & (F.col("trust") >= bootstrap.min_confidence))
         )
         any_is_right = 1 - F.exp(F.sum(F.log1p(-F.col("trust"))))
-        vouched = open_edges.join(trusted, "pattern").groupBy("instance")
+        vouched = split_join(open_edges, trusted, "pattern").groupBy("instance")
         found = save(vouched.agg((bootstrap.damping * any_is_right).alias("confidence")), "discoveries")
         n_before, n_found = n_found, found.count()
         if n_found == n_before:
