@@ -92,7 +92,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     weight = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // _BLOCK_TEXTS))
     reports = compare_in_tiles(members, weight, _BLOCK_SHINGLES, compare)
-    return link_classes(sets, reports).join(sets.select("key", "n_shingles"), "key")
+    return link_classes(sets.drop("prefix"), reports)
 
 
 def _shingle_sets(texts: pa.Array, width: int, order: np.ndarray | None = None) -> list[np.ndarray]:

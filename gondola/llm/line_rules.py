@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.frames import WORD, annotate, bind, save, spare_name, whole_text, words
+from gondola.llm.frames import WORD, annotate, bind, save, spare_name, split_join, whole_text, words
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = ("first", "second", "third")
@@ -120,14 +120,10 @@ def _boilerplate(lines: DataFrame, limits: Limits) -> DataFrame:
     is_widespread = (documents >= limits.line_evidence) & (
         100 * documents > limits.line_percent * F.col("host_documents")
     )
-    frequent = (
-        lines.groupBy("host", "line_hash")
-        .agg(F.count_distinct("key").alias("documents"))
-        .where(documents >= min(limits.line_evidence, limits.line_documents + 1))
-        .join(host_sizes, "host")
-        .where((documents > limits.line_documents) | is_widespread)
-    )
-    removed = lines.join(frequent, ["host", "line_hash"], "semi").select("key", "line_no", "n_words").distinct()
+    counted = lines.groupBy("host", "line_hash").agg(F.count_distinct("key").alias("documents"))
+    repeated = counted.where(documents >= min(limits.line_evidence, limits.line_documents + 1))
+    frequent = split_join(repeated, host_sizes, "host").where((documents > limits.line_documents) | is_widespread)
+    removed = split_join(lines, frequent, ["host", "line_hash"], "semi").select("key", "line_no", "n_words").distinct()
     return removed.groupBy("key").agg(F.collect_list("line_no").alias("line_nos"), F.sum("n_words").alias("n_words"))
 
 

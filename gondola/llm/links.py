@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.frames import save
+from gondola.llm.frames import save, split_join
 
 # Takes two blocks and a matrix of the pairs to consider, and gives the matrix of those that are linked.
 Comparison = Callable[[pa.Table, pa.Table, np.ndarray], np.ndarray]
@@ -24,7 +24,7 @@ def compare_in_tiles(members: DataFrame, weight: Column, capacity: int, compare:
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.ceil(F.sum(weight) / capacity).alias("blocks"))
     dealt = (
-        members.join(sizes.where(F.col("n") > 1).select("group", F.least("n", "blocks").alias("blocks")), "group")
+        split_join(members, sizes.where("n > 1").select("group", F.least("n", "blocks").alias("blocks")), "group")
         .withColumn("block", F.pmod(F.xxhash64("key", "group"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -49,18 +49,17 @@ def link_classes(items: DataFrame, reports: DataFrame) -> DataFrame:
     """For each item its ``n_links``, the least id in its class as ``component_id``, and whether it ``leads`` the class.
 
     An item is a ``key`` that stands for ``copies`` equal rows, the least id among which is ``first_id``. Copies are
-    linked with each other. Null ids rank last.
+    linked with each other. Null ids rank last. The items' further columns are kept.
     """
     links = reports.groupBy("key").agg(F.sum("links").alias("links"))
     classed = (
-        items.select("key", "copies", "first_id")
-        .join(links, "key", "left")
+        items.join(links, "key", "left")
         .join(_stars(reports.select("key", "root")), "key", "left")
         .withColumn("root", F.coalesce("root", "key"))
     )
     leaders = classed.groupBy("root").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "key")).alias("leader"))
-    return classed.join(leaders, "root").select(
-        "key",
+    return split_join(classed, leaders, "root").select(
+        *items.drop("copies", "first_id").columns,
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         F.col("leader.first_id").alias("component_id"),
         (F.col("key") == F.col("leader.key")).alias("leads"),
@@ -95,10 +94,10 @@ def _stars(edges: DataFrame) -> DataFrame:
 
     edges = edges.where(F.col("key") != F.col("root")).distinct()
     while not _are_stars(edges):
-        raised = edges.join(least_roots(edges, "root"), "root", "left")
+        raised = split_join(edges, least_roots(edges, "root"), "root", "left")
         raised = raised.select("key", F.coalesce("least", "root").alias("root"))
         lower_end = F.when(F.col("root") == F.col("least"), F.col("key")).otherwise(F.col("root"))
-        joined = raised.join(least_roots(raised, "key"), "key")
+        joined = split_join(raised, least_roots(raised, "key"), "key")
         edges = save(joined.select(lower_end.alias("key"), F.col("least").alias("root")).distinct(), "stars")
     return edges
 

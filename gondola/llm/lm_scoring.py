@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.llm.arrays import Lists, token_hashes, utf8
-from gondola.llm.frames import save
+from gondola.llm.frames import save, split_join
 from gondola.llm.keyed_sums import BROADCAST_KEYS, Valuation, count_keys, sum_values
 
 # The symbols are the bytes and a border, which ends a text and fills the context before its start.
@@ -120,7 +120,7 @@ def _log_probabilities(grams: DataFrame, order: int) -> DataFrame:
         .withColumn("node", _node(F.col("key"), F.col("depth")))
         .withColumn("context", _context(F.col("node")))
         .join(nodes, "node", "left")
-        .join(contexts, "context", "left")
+        .transform(split_join, contexts, "context", "left")
         .fillna(0, ["hits", "total", "symbols", "excluded"])
     )
 

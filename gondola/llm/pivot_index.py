@@ -71,7 +71,7 @@ def near_duplicate_vectors(
         return {"n_links": F.zeroifnull(found["n_links"]), "component_id": component, "kept": kept}
 
     reports = compare_in_tiles(_postings(items, index), F.lit(1), _BLOCK_VECTORS, compare)
-    return annotate(vectors, _vector_key(), link_classes(items, reports), described)
+    return annotate(vectors, _vector_key(), link_classes(items.drop("embedding"), reports), described)
 
 
 def _vector_key() -> Column:

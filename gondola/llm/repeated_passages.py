@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.llm.arrays import ODD_MULTIPLIER, counting_up, eight_bytes_at, opens_run, scramble, small_batches, utf8
-from gondola.llm.frames import annotate, save, text_key, whole_text
+from gondola.llm.frames import annotate, save, split_join, text_key, whole_text
 from gondola.llm.induced_sorting import MAX_COMMON, suffix_array
 from gondola.llm.spilling import Tape, Workspace
 
@@ -114,7 +114,7 @@ def _routes(pieces: DataFrame) -> DataFrame:
     found = F.sum(1 + F.col("recurs").cast("int"))
     route = F.when(found > _CROWD, F.col("anchor")).when(found > 1, F.min(F.xxhash64("key")))
     routes = pieces.groupBy("anchor").agg(route.alias("route")).where(F.col("route").isNotNull())
-    routed = pieces.join(routes, "anchor")
+    routed = split_join(pieces, routes, "anchor")
     stays_apart = F.when(F.col("route") == F.col("anchor"), F.col("start")).alias("apart")
     ranges = routed.select("key", "route", stays_apart, "start", "end").distinct()
     return _joined_up(ranges.repartition("key"), ["key", "route", "apart"])

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gondola.llm.frames import annotate, save, with_row_ids
+from gondola.llm.frames import annotate, save, split_join, with_row_ids
 from gondola.operators.ordering import number_rows
 
 # Quotas are worked out from one count per pair of shards, which this keeps to about a million.
@@ -54,7 +54,8 @@ def _memberships(nodes: DataFrame) -> DataFrame:
     """A row for each node in each group that has further members."""
     named = nodes.select("node", "draw", F.explode(F.array_distinct(F.array_compact("groups"))).alias("group"))
     members = named.withColumn("group", F.xxhash64("group"))
-    return save(members.join(members.groupBy("group").count().where(F.col("count") > 1), "group", "semi"), "members")
+    shared = members.groupBy("group").count().where(F.col("count") > 1)
+    return save(split_join(members, shared, "group", "semi"), "members")
 
 
 def _propagate(members: DataFrame, capacities: Sequence[int], max_iterations: int) -> DataFrame:
