@@ -46,6 +46,10 @@ def suffix_array(symbols: np.ndarray, cap: int, space: Workspace) -> Suffixes:
     return _induced(symbols, codes, sorted_valleys(), cap, space)
 
 
+def _position_type(text: np.ndarray) -> type:
+    return np.int32 if len(text) < np.iinfo(np.int32).max else np.int64
+
+
 def _before(items: np.ndarray, block: slice) -> np.ndarray:
     """The item before each of a block. The last of all comes before the first."""
     return np.append(items[block.start - 1], items[block.start : block.stop - 1])
@@ -64,7 +68,7 @@ def _codes(symbols: np.ndarray, space: Workspace) -> np.ndarray:
 
 
 def _valleys(codes: np.ndarray, space: Workspace) -> np.ndarray:
-    valleys = Tape(space, np.int64)
+    valleys = Tape(space.resident, _position_type(codes))
     for block in space.blocks(len(codes)):
         valleys.append(block.start + np.flatnonzero(codes[block] & ~_before(codes, block) & 1))
     return valleys.finish()
@@ -90,7 +94,7 @@ def _name_stretches(codes: np.ndarray, valleys: np.ndarray, space: Workspace) ->
         number_at[valleys[block]] = np.arange(block.start, block.stop) + 1
     unsorted = ((valleys[block], np.zeros_like(valleys[block])) for block in space.blocks(len(valleys)))
     rough, _ = _induced(codes, codes, unsorted, 0, space)
-    found = Tape(space, np.int64)
+    found = Tape(space.resident, valleys.dtype)
     for block in space.blocks(len(rough)):
         numbers = number_at[rough[block]]
         found.append(numbers[numbers > 0] - 1)
@@ -110,7 +114,7 @@ def _name_stretches(codes: np.ndarray, valleys: np.ndarray, space: Workspace) ->
 
 def _induced(symbols: np.ndarray, codes: np.ndarray, valleys: Iterable[Suffixes], cap: int, space: Workspace) -> Suffixes:
     """Induce the falling suffixes from the valleys, and then the rising ones from those."""
-    tapes = Tape(space, np.int64), Tape(space, np.uint16)
+    tapes = Tape(space.resident, _position_type(codes)), Tape(space.resident, np.uint16)
     for positions, common, was_induced in _sweep(symbols, codes, valleys, cap, space, downward=False):
         tapes[0].append(positions[was_induced])
         tapes[1].append(common[was_induced])
@@ -119,7 +123,7 @@ def _induced(symbols: np.ndarray, codes: np.ndarray, valleys: Iterable[Suffixes]
     seeds = ((falling[block], with_larger[block]) for block in space.blocks(len(falling)))
 
     stop = len(codes)
-    order, shared = space.zeros(stop, np.int64), space.zeros(stop + 1, np.uint16)
+    order, shared = space.zeros(stop, falling.dtype), space.zeros(stop + 1, np.uint16)
     for positions, common, _ in _sweep(symbols, codes, seeds, cap, space, downward=True):
         start = stop - len(positions)
         order[start:stop], shared[start + 1 : stop + 1] = positions[::-1], common[::-1]
@@ -147,7 +151,7 @@ def _sweep(
     queue, n_seeds = SpillQueue(space), 0
     for positions, common in seeds:
         keys = np.sort(buckets_of(positions) << time_bits | np.arange(len(positions)))
-        queue.push(keys + n_seeds, (positions << _COMMON_BITS | common)[keys & time_mask])
+        queue.push(keys + n_seeds, (positions.astype(np.int64) << _COMMON_BITS | common)[keys & time_mask])
         n_seeds += len(positions)
 
     lengths = _CommonLengths(symbols, top, cap, space)

@@ -29,7 +29,7 @@ _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 400, *, shard_bytes: int = 8 << 20, space: Workspace = Workspace()
+    docs: DataFrame, window: int = 400, *, shard_bytes: int = 4 << 20, space: Workspace = Workspace()
 ) -> DataFrame:
     """Add ``removed``, the maximal byte spans covered by repeated windows, and ``kept_bytes``, all the rest.
 
@@ -165,7 +165,7 @@ def _repeats_in_shard(batches: Iterator[pa.RecordBatch], window: int, space: Wor
 
 def _load_shard(batches: Iterator[pa.RecordBatch], space: Workspace) -> tuple[np.ndarray, np.ndarray]:
     """The stretches as one text of symbols, each followed by a separator, and a record of each."""
-    symbols, stretches = Tape(space, np.uint16), Tape(space, _STRETCH)
+    symbols, stretches = Tape(space.resident, np.uint16), Tape(space.block, _STRETCH)
     for batch in small_batches(batches, space.block):
         data, offsets = utf8(batch["text"])
         symbols.append(np.insert(np.frombuffer(data, np.uint8) + np.uint16(_FIRST_BYTE), offsets[1:], _SEPARATOR))

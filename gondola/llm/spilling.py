@@ -1,4 +1,4 @@
-"""Arrays and a priority queue that move to disk when they outgrow a block, for use inside one task.
+"""Arrays and a priority queue that move to disk when they grow long, for use inside one task.
 
 Like Spark's own sort spills, the files lie in the executor's scratch space and matter to no other task. They have no
 name, so they vanish with the task, and a task that is lost simply starts again from its shuffle input.
@@ -23,13 +23,14 @@ _MAX_RUNS = 32
 
 @dataclass(frozen=True)
 class Workspace:
-    """Keeps every array of more than ``block`` items in a file, and cuts work on such arrays into blocks."""
+    """Keeps every array of more than ``resident`` items in a file, and cuts all work into steps of ``block`` items."""
 
-    block: int = 1 << 18
+    block: int = 1 << 16
+    resident: int = 6 << 20
 
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
         """A new array."""
-        if length <= self.block:
+        if length <= self.resident:
             return np.zeros(length, dtype)
         with _spill_file() as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))
@@ -40,11 +41,11 @@ class Workspace:
 
 
 class Tape:
-    """An array that is written piece by piece before its length is known."""
+    """An array that is written piece by piece before its length is known, and spills beyond ``resident`` items."""
 
-    def __init__(self, space: Workspace, dtype: DTypeLike) -> None:
+    def __init__(self, resident: int, dtype: DTypeLike) -> None:
         self._dtype = np.dtype(dtype)
-        self._limit = space.block * self._dtype.itemsize
+        self._limit = resident * self._dtype.itemsize
         self._file = tempfile.SpooledTemporaryFile(self._limit, dir=_spill_folder())
 
     def append(self, items: np.ndarray) -> None:
@@ -103,7 +104,7 @@ class SpillQueue:
             self._arrivals, self._n_arrivals = [], 0
         if len(self._runs) > _MAX_RUNS:
             self._runs.sort(key=lambda run: len(run[0]))
-            keys, values = Tape(self._space, np.int64), Tape(self._space, np.int64)
+            keys, values = Tape(self._space.block, np.int64), Tape(self._space.block, np.int64)
             for least_keys, least_values in self._in_order(self._runs[: _MAX_RUNS // 2]):
                 keys.append(least_keys)
                 values.append(least_values)
