@@ -18,7 +18,7 @@ Comparison = Callable[[pa.Table, pa.Table, np.ndarray], np.ndarray]
 
 
 def compare_in_tiles(members: DataFrame, weight: Column, capacity: int, compare: Comparison) -> DataFrame:
-    """Run ``compare`` over each ``group`` of members, which also have a binary ``key`` and a number of ``copies``.
+    """Run ``compare`` over each numbered ``group`` of members, which have a binary ``key`` and ``copies``.
 
     However large a group is, a task holds two blocks of about ``capacity`` at a time, and its tiles go to all tasks.
     """
@@ -41,8 +41,9 @@ def compare_in_tiles(members: DataFrame, weight: Column, capacity: int, compare:
         rows, columns = np.nonzero(is_linked)
         return _summary(tile, left[rows], right[columns])
 
-    reports = dealt.groupBy("group", "low", "high").applyInArrow(report, "key binary, links long, root binary")
-    return save(reports, "links")
+    # Grouped by the group itself, its tiles would stay in the one task to which the join above sent it.
+    tiles = dealt.withColumn("lot", F.xxhash64("group")).groupBy("lot", "low", "high")
+    return save(tiles.applyInArrow(report, "key binary, links long, root binary"), "links")
 
 
 def link_classes(items: DataFrame, reports: DataFrame) -> DataFrame:
