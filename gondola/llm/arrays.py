@@ -32,6 +32,11 @@ class Lists(NamedTuple):
         """The lists of at least one row, put end to end."""
         return Lists(np.concatenate(rows), np.cumsum([0, *map(len, rows)]))
 
+    @staticmethod
+    def of_rows(matrix: np.ndarray) -> "Lists":
+        """The rows of a matrix."""
+        return Lists(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
     def sizes(self) -> np.ndarray:
         """The length of each list."""
         return np.diff(self.offsets)

@@ -27,6 +27,8 @@ VIEWS = ("content", "metadata")
 
 _BATCH_BYTES = 1 << 19
 _CALIBRATION_FOLDS = 5
+# How strongly each view's weights are drawn to zero. Terms have passed a test already, whereas metadata has not.
+_RIDGES = (0.2, 2.0)
 # The least log-likelihood ratio statistic of a term that is not taken for chance.
 _TERM_EVIDENCE = 12.0
 # Without evidence to the contrary a document is taken to be sound.
@@ -38,7 +40,7 @@ class Training:
     """The settings of co-training.
 
     At most ``max_labelled`` labelled documents are used, drawn by a hash of their id. In each of the ``exchanges`` a
-    view hands over about ``pseudo_labels`` per fault, drawn evenly from all documents it judges with ``confidence``.
+    view hands over about ``pseudo_labels`` more per fault, drawn evenly from all that it judges with ``confidence``.
     """
 
     max_labelled: int = 10_000
@@ -63,7 +65,7 @@ class FaultModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A trained classifier. ``pseudo_labels`` tells how many each view handed over in all."""
+    """A trained classifier. ``pseudo_labels`` tells how many each view handed over last."""
 
     categories: tuple[str, ...]
     vocabulary: pd.Index
@@ -113,10 +115,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
 
     handed_over = dict.fromkeys(VIEWS, 0)
     for exchange in range(training.exchanges):
-        weights = {fault: learner.weights for fault, learner in learners.items()}
-        for (fault, teacher), lessons in _confident_labels(pool, weights, training, exchange).items():
-            learners[fault].learn_from(teacher, lessons)
-            handed_over[VIEWS[teacher]] += len(lessons)
+        models = {fault: learner.uncalibrated() for fault, learner in learners.items()}
+        lessons = _confident_labels(pool, models, training.confidence, training.pseudo_labels * (exchange + 1))
+        for (fault, teacher), taught in lessons.items():
+            learners[fault].learn_from(teacher, taught)
+        handed_over = {name: sum(len(lessons[fault, view]) for fault in FAULTS) for view, name in enumerate(VIEWS)}
     models = {fault: learner.calibrated() for fault, learner in learners.items()}
     return QualityModel(training.categories, vocabulary, models, handed_over)
 
@@ -132,29 +135,32 @@ class _Learner:
         self._kept_aside = [view[calibrates] for view in described], targets[calibrates]
         self._rows = [(view[~calibrates], targets[~calibrates]) for view in described]
         self._base_log_odds = np.log((targets.sum() + 1) / ((1 - targets).sum() + np.exp(-_PRIOR_LOG_ODDS)))
-        self.weights = [self._fitted(view) for view in range(len(VIEWS))]
+        self.weights = [self._fitted(view, *rows) for view, rows in enumerate(self._rows)]
 
     def learn_from(self, teacher: int, lessons: pa.Table) -> None:
-        """Retrain the other view with the pseudo-labels of ``teacher``."""
+        """Retrain the other view with the pseudo-labels of ``teacher``, which replace its earlier ones."""
         pupil = 1 - teacher
         new = _bytes(lessons[VIEWS[pupil]], self._widths[pupil]), lessons["label"].to_numpy()
-        self._rows[pupil] = tuple(map(np.concatenate, zip(self._rows[pupil], new)))
-        self.weights[pupil] = self._fitted(pupil, self.weights[pupil])
+        rows = map(np.concatenate, zip(self._rows[pupil], new))
+        self.weights[pupil] = self._fitted(pupil, *rows, start=self.weights[pupil])
+
+    def uncalibrated(self) -> FaultModel:
+        """The views as they are, blended by the rule for independent evidence."""
+        return FaultModel(tuple(self.weights), np.array([1.0, 1.0, -self._base_log_odds]))
 
     def calibrated(self) -> FaultModel:
-        """Rescale each view on the rows kept aside. Blending starts from the rule for independent evidence."""
+        """The views rescaled, and their blend refitted, on the rows kept aside."""
         described, targets = self._kept_aside
         by_view = []
         for weights, opinions in zip(self.weights, _opinions(described, self.weights).T):
             slope, shift = _fit_logistic(opinions[:, None], targets, prior=np.array([1.0, 0.0]), ridge=5.0)
             by_view.append(np.append(slope * weights[:-1], slope * weights[-1] + shift))
-        independent = np.array([1.0, 1.0, -self._base_log_odds])
-        return FaultModel(tuple(by_view), _fit_logistic(_opinions(described, by_view), targets, independent, ridge=5.0))
+        blend = _fit_logistic(_opinions(described, by_view), targets, prior=self.uncalibrated().blend, ridge=5.0)
+        return FaultModel(tuple(by_view), blend)
 
-    def _fitted(self, view: int, start: np.ndarray | None = None) -> np.ndarray:
-        packed, targets = self._rows[view]
+    def _fitted(self, view: int, packed: np.ndarray, targets: np.ndarray, start: np.ndarray | None = None):
         prior = np.append(np.zeros(8 * self._widths[view]), _PRIOR_LOG_ODDS)
-        return _fit_logistic(np.unpackbits(packed, axis=1), targets, prior, ridge=1.0, start=start)
+        return _fit_logistic(np.unpackbits(packed, axis=1), targets, prior, _RIDGES[view], start)
 
 
 def _hashed(categories: Sequence[str]) -> Column:
@@ -211,25 +217,33 @@ def _described(pages: DataFrame, vocabulary: pd.Index) -> DataFrame:
 
 
 def _confident_labels(
-    pool: DataFrame, weights: dict[str, list[np.ndarray]], training: Training, exchange: int
+    pool: DataFrame, models: dict[str, FaultModel], confidence: float, wanted: int
 ) -> dict[tuple[str, int], pa.Table]:
-    """For each fault and view, an even draw from the documents that the view is sure of, with its ``label``."""
-    judges = [(fault, view) for fault in weights for view in range(len(VIEWS))]
+    """For each fault and view, about ``wanted`` of the documents that the view is sure of, with its ``label``.
+
+    It must still be sure with the other view's evidence added. Else a view that knows nothing of a fault, and is sure
+    only because the fault is rare, would talk the other out of what it has learned.
+    """
+    judges = [(fault, view) for fault in models for view in range(len(VIEWS))]
+    margin = np.log(confidence / (1 - confidence))
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            described = [_bytes(batch[name], len(batch[name][0].as_py())) for name in VIEWS]
-            chances = _sigmoid(np.hstack([_opinions(described, by_view) for by_view in weights.values()]))
-            yield batch.append_column("chances", Lists.of(list(chances)).to_arrow())
-
-    opinions = save(pool.mapInArrow(judged, f"{pool.schema.toDDL()}, chances array<double>"), "opinions")
-    sure = opinions.select("draw", *VIEWS, F.posexplode("chances").alias("judge", "chance"))
-    sure = sure.where(F.greatest("chance", 1 - F.col("chance")) >= training.confidence)
+            described, verdicts = [_bytes(batch[name], len(batch[name][0].as_py())) for name in VIEWS], []
+            for model in models.values():
+                opinions = _opinions(described, model.by_view)
+                joint = _log_odds(opinions, model.blend)[:, None]
+                is_faulty, is_sound = np.minimum(opinions, joint) >= margin, np.maximum(opinions, joint) <= -margin
+                verdicts.append(np.select([is_faulty, is_sound], [1, 0], -1))
+            yield batch.append_column("labels", Lists.of_rows(np.hstack(verdicts)).to_arrow())
+
+    opinions = save(pool.mapInArrow(judged, f"{pool.schema.toDDL()}, labels array<long>"), "opinions")
+    sure = opinions.select("draw", *VIEWS, F.posexplode("labels").alias("judge", "label")).where(F.col("label") >= 0)
     counts = dict(sure.groupBy("judge").count().collect())
-    rates = F.lit([training.pseudo_labels / counts.get(judge, 1) for judge in range(len(judges))])
-    is_drawn = F.xxhash64(F.lit(exchange), "judge", "draw", *VIEWS) / 2.0**64 + 0.5 < rates[F.col("judge")]
-    drawn = sure.where(is_drawn).withColumn("label", F.round("chance")).toArrow().sort_by("draw")
-    return {judge: drawn.filter(drawn["judge"].to_numpy() == number) for number, judge in enumerate(judges)}
+    rates = F.lit([wanted / counts.get(judge, 1) for judge in range(len(judges))])
+    drawn = sure.where(F.xxhash64("judge", "draw", *VIEWS) / 2.0**64 + 0.5 < rates[F.col("judge")])
+    lessons = drawn.toArrow().sort_by("draw")
+    return {judge: lessons.filter(lessons["judge"].to_numpy() == number) for number, judge in enumerate(judges)}
 
 
 def _bytes(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

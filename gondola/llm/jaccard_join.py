@@ -108,8 +108,8 @@ def _shingle_sets(texts: pa.Array, width: int, order: np.ndarray | None = None)
     words, offsets = token_hashes(texts)
     hashes = shingles(words, width)
     return [
-        distinct(hashes[start : stop - width + 1]) if stop - start >= width else shingles(words[start:stop], stop - start)
-        for start, stop in pairwise(offsets.tolist())
+        distinct(hashes[start : end - width + 1]) if end - start >= width else shingles(words[start:end], end - start)
+        for start, end in pairwise(offsets.tolist())
     ]
 
 
@@ -118,8 +118,7 @@ def _rarity_order(rows: DataFrame, width: int) -> np.ndarray:
 
     def striped(counts: np.ndarray) -> pa.RecordBatch:
         stripes = np.flatnonzero(counts.any(axis=1))
-        lists = Lists(counts[stripes].ravel(), counts.shape[1] * np.arange(len(stripes) + 1))
-        return pa.record_batch({"stripe": stripes, "counts": lists.to_arrow()})
+        return pa.record_batch({"stripe": stripes, "counts": Lists.of_rows(counts[stripes]).to_arrow()})
 
     def added(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros((_STRIPES, (1 << _BUCKET_BITS) // _STRIPES), np.int64)
@@ -202,7 +201,8 @@ def _seats(postings: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
     def seated(sets: DataFrame, place: str) -> DataFrame:
-        return sets.select("set", "matches", F.col(place)["shingle"].alias("group"), F.lit(place == "home").alias("lives"))
+        group, lives = F.col(place)["shingle"], F.lit(place == "home")
+        return sets.select("set", "matches", group.alias("group"), lives.alias("lives"))
 
     return seated(plans, "home").unionByName(seated(visits, "host"))
 
@@ -228,11 +228,13 @@ def _probe_plans(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return plans.where(~F.col("is_hopeless")).drop("is_hopeless")
 
 
-def _links(left: pa.Table, right: pa.Table, is_open: np.ndarray, similarity: Similarity, order: np.ndarray) -> np.ndarray:
+def _links(
+    left: pa.Table, right: pa.Table, is_open: np.ndarray, similarity: Similarity, order: np.ndarray
+) -> np.ndarray:
     """Match the chosen prefixes on the left with the longest on the right, and verify the pairs that pass."""
     probes, indexed = (_shingle_sets(side["text"].combine_chunks(), similarity.width, order) for side in (left, right))
-    matches = left["matches"].to_numpy()
-    prefixes = _cut(probes, matches.tolist(), similarity), _cut(indexed, [similarity.max_matches] * len(right), similarity)
+    matches, most_matches = left["matches"].to_numpy(), [similarity.max_matches] * len(right)
+    prefixes = _cut(probes, matches.tolist(), similarity), _cut(indexed, most_matches, similarity)
     is_linked = is_open & (left["lives"].to_numpy()[:, None] | right["lives"].to_numpy())
     is_linked &= overlaps(*prefixes) >= matches[:, None]
     rows, columns = np.flatnonzero(is_linked.any(axis=1)), np.flatnonzero(is_linked.any(axis=0))

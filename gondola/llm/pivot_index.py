@@ -137,7 +137,7 @@ def _postings(items: DataFrame, index: PivotIndex) -> DataFrame:
     def with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nearest = shared.value.describe(_matrix(batch["embedding"], shared.value.pivots.shape[1]))
-            yield batch.append_column("nearest", _as_lists(nearest).to_arrow())
+            yield batch.append_column("nearest", Lists.of_rows(nearest).to_arrow())
 
     rows = items.drop("first_id")
     described = save(rows.mapInArrow(with_pivots, f"{rows.schema.toDDL()}, nearest array<int>"), "permutations")
@@ -145,16 +145,12 @@ def _postings(items: DataFrame, index: PivotIndex) -> DataFrame:
     return listed.withColumn("group", F.size("embedding").cast("long") * len(index.pivots) + F.col("pivot"))
 
 
-def _as_lists(rows: np.ndarray) -> Lists:
-    return Lists(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1))
-
-
 def _are_candidates(left: pa.Table, right: pa.Table, posted: int, min_shared: int) -> np.ndarray:
     """The pairs that share enough pivots. One that meets on several lists is left to the lowest-numbered."""
     nearest = [side["nearest"].combine_chunks().flatten().to_numpy().reshape(len(side), -1) for side in (left, right)]
-    lists = [_as_lists(side[:, :posted]) for side in nearest]
+    lists = [Lists.of_rows(side[:, :posted]) for side in nearest]
     meet_earlier = overlaps(*(side.where(side.values < left["pivot"][0].as_py()) for side in lists)) > 0
-    return ~meet_earlier & (overlaps(*map(_as_lists, nearest)) >= min_shared)
+    return ~meet_earlier & (overlaps(*map(Lists.of_rows, nearest)) >= min_shared)
 
 
 def _verified(left: pa.Table, right: pa.Table, is_candidate: np.ndarray, min_cosine: float) -> np.ndarray:
