@@ -6,13 +6,16 @@ else cannot repeat and are not shipped. The others travel in *stretches* of cons
 and in the shard a window repeats if its suffix has a window's length in common with a neighbour.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gondola.llm.arrays import ODD_MULTIPLIER, counting_up, eight_bytes_at, opens_run, scramble, small_batches, utf8
 from gondola.llm.frames import annotate, save, split_join, text_key, whole_text
@@ -24,7 +27,8 @@ _SHORTEST_WINDOW = 8
 # An anchor found more often than this is sent to a shard by itself, which spreads a large family of copies out.
 _CROWD = 64
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
-_STRETCH = np.dtype([("digest", "V16"), ("length", np.int64), ("copies", np.int64)])
+_STRETCH = np.dtype([("digest", "V16"), ("length", np.int64), ("copies", np.int64), ("is_split", bool)])
+_FINDING = pa.schema({"digest": pa.binary(), "start": pa.int64(), "end": pa.int64(), "window": pa.binary()})
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
@@ -37,23 +41,13 @@ def remove_repeated_passages(
     text or another, overlapping or not; so all copies of a text lose all of it, as do repeated rows. A null text is
     empty. ``kept_bytes`` is binary, because a span may end inside a character.
 
-    Shards hold about ``shard_bytes``. The distinct variants around one anchor cannot be parted and may make a shard
-    much longer; its task then needs more time and disk, but only the memory that ``space`` allows.
+    Shards hold about ``shard_bytes``, which may be far more than the memory that ``space`` allows a task.
     """
     if not _SHORTEST_WINDOW <= window <= MAX_COMMON:
         raise ValueError(f"window must be between {_SHORTEST_WINDOW} and {MAX_COMMON}.")
     texts = docs.where(F.octet_length("text") >= window).select(text_key().alias("key"), "text")
     stretches = _stretches(texts, _routes(_pieces(texts, window)), window)
-    shipped = stretches.agg(F.sum("length")).first()[0] or 0
-    shards = max(math.ceil(shipped / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-
-    repeats = (
-        stretches.groupBy("route", "digest")
-        .agg(F.sum("copies").alias("copies"), F.first("text").alias("text"))
-        .repartition(shards, "route")
-        .mapInArrow(lambda batches: _repeats_in_shard(batches, window, space), "digest binary, start long, end long")
-    )
-    placed = repeats.join(stretches.select("digest", "key", "first"), "digest")
+    placed = _repeats(stretches, window, shard_bytes, space).join(stretches.select("digest", "key", "first"), "digest")
     covered = placed.select("key", *((F.col("first") + F.col(name)).alias(name) for name in ("start", "end")))
     spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     removals = save(_joined_up(covered, ["key"]).groupBy("key").agg(spans), "removals")
@@ -64,30 +58,34 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
     """The windows from ``start`` to before ``end`` that share an ``anchor``, and whether it ``recurs`` among them."""
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            data, offsets = utf8(batch["text"])
-            hashes, anchors = _anchors(data, window)
-            is_cut = np.append(opens_run(anchors), True)
-            is_cut[offsets[:-1]] = is_cut[offsets[1:] - window + 1] = True
-            # A periodic text has one anchor throughout. Cut to a fixed length, its pieces are equal and travel as one.
-            runs = np.flatnonzero(is_cut)
-            n_parts = -(-np.diff(runs) // window)
-            cuts = np.append(np.repeat(runs[:-1], n_parts) + window * counting_up(n_parts), runs[-1])
-
-            outlives_itself = np.flatnonzero((hashes[:-1] == anchors[:-1]) & ~is_cut[1:-1])
-            rows = offsets.searchsorted(cuts[:-1], "right") - 1
-            pieces = {
-                "key": batch["key"].take(rows),
-                "anchor": anchors[cuts[:-1]].view(np.int64),
-                "start": cuts[:-1] - offsets[rows],
-                "end": cuts[1:] - offsets[rows],
-                "recurs": np.diff(outlives_itself.searchsorted(cuts)) > 0,
-            }
-            yield pa.record_batch(pieces).filter(cuts[:-1] + window <= offsets[rows + 1])
+        for batch in batches:
+            yield pa.concat_batches([_pieces_of(part, window) for part in small_batches([batch], _BATCH_BYTES)])
 
     return save(texts.mapInArrow(anchored, "key binary, anchor long, start long, end long, recurs boolean"), "pieces")
 
 
+def _pieces_of(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    data, offsets = utf8(texts["text"])
+    hashes, anchors = _anchors(data, window)
+    is_cut = np.append(opens_run(anchors), True)
+    is_cut[offsets[:-1]] = is_cut[offsets[1:] - window + 1] = True
+    # A periodic text has one anchor throughout. Cut to a fixed length, its pieces are equal and travel as one.
+    runs = np.flatnonzero(is_cut)
+    n_parts = -(-np.diff(runs) // window)
+    cuts = np.append(np.repeat(runs[:-1], n_parts) + window * counting_up(n_parts), runs[-1])
+
+    outlives_itself = np.flatnonzero((hashes[:-1] == anchors[:-1]) & ~is_cut[1:-1])
+    rows = offsets.searchsorted(cuts[:-1], "right") - 1
+    pieces = {
+        "key": texts["key"].take(rows),
+        "anchor": anchors[cuts[:-1]].view(np.int64),
+        "start": cuts[:-1] - offsets[rows],
+        "end": cuts[1:] - offsets[rows],
+        "recurs": np.diff(outlives_itself.searchsorted(cuts)) > 0,
+    }
+    return pa.record_batch(pieces).filter(cuts[:-1] + window <= offsets[rows + 1])
+
+
 def _anchors(data: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window the hash of the short string that opens it, and the least such hash within it."""
     hashes, length = scramble(eight_bytes_at(data) + ODD_MULTIPLIER), _SHORTEST_WINDOW
@@ -142,25 +140,52 @@ def _stretches(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     return save(stretches.withColumns({"digest": digest, "length": F.length("text")}), "stretches")
 
 
-def _repeats_in_shard(batches: Iterator[pa.RecordBatch], window: int, space: Workspace) -> Iterator[pa.RecordBatch]:
-    """The bytes that each run of repeated windows covers, relative to its stretch."""
+def _repeats(stretches: DataFrame, window: int, shard_bytes: int, space: Workspace) -> DataFrame:
+    """The bytes that repeated windows cover in each distinct stretch.
+
+    A route with more variants than fill a shard is split. Each of its shards then also names its distinct windows,
+    and a window that two of them name repeats as well.
+    """
+    distinct = stretches.groupBy("route", "digest").agg(
+        F.sum("copies").alias("copies"), F.max("length").alias("length"), F.first("text").alias("text")
+    )
+    sizes = save(distinct.groupBy("route").agg(F.sum("length").alias("size")), "route-sizes")
+    shipped = sizes.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    shards = max(math.ceil(shipped / shard_bytes), stretches.sparkSession.sparkContext.defaultParallelism)
+    findings = save(
+        distinct.join(sizes.where(F.col("size") > shard_bytes), "route", "left")
+        .withColumn("part", F.pmod(F.xxhash64("digest"), F.ceil(F.col("size") / shard_bytes)))
+        .repartition(shards, "route", "part")
+        .select("digest", "copies", F.col("part").isNotNull().alias("is_split"), "text")
+        .mapInArrow(lambda batches: _findings_of_shard(batches, window, space), from_arrow_schema(_FINDING)),
+        "repeats",
+    )
+    named = findings.dropna().withColumn("namers", F.count("*").over(Window.partitionBy("window")))
+    return findings.where(F.col("window").isNull()).unionByName(named.where(F.col("namers") > 1).drop("namers"))
+
+
+def _findings_of_shard(batches: Iterator[pa.RecordBatch], window: int, space: Workspace) -> Iterator[pa.RecordBatch]:
+    """The runs of repeated windows in each stretch, and for split routes the digest of each distinct ``window``."""
     symbols, stretches = _load_shard(batches, space)
     order, common = suffix_array(symbols, window, space)
-    repeats = space.zeros(len(symbols), bool)
+    repeats, follows_equal = space.zeros(len(symbols), bool), space.zeros(len(symbols), bool)
     for block in space.blocks(len(symbols)):
         ranks = block.start + np.flatnonzero(common[block] == window)
-        repeats[order[ranks]] = repeats[order[ranks - 1]] = True
-
-    first = 0
-    for block in space.blocks(len(stretches)):
-        digests, edges = [], []
-        for digest, length, copies in stretches[block].tolist():
-            marks = np.concatenate(([False], repeats[first : first + length - window + 1] | (copies > 1), [False]))
-            edges.append(np.flatnonzero(marks[1:] != marks[:-1]))
-            digests += [digest] * (len(edges[-1]) // 2)
+        follows_equal[order[ranks]] = repeats[order[ranks]] = repeats[order[ranks - 1]] = True
+
+    def findings() -> Iterator[tuple]:
+        first = 0
+        for digest, length, copies, is_split in map(np.void.item, stretches):
+            starts = slice(first, first + length - window + 1)
+            edges = np.flatnonzero(np.diff(repeats[starts] | (copies > 1), prepend=False, append=False)).tolist()
+            for start, stop in batched(edges, 2):
+                yield digest, start, stop + window - 1, None
+            for start in np.flatnonzero(~follows_equal[starts]).tolist() if is_split else ():
+                name = hashlib.blake2b(symbols[first + start : first + start + window], digest_size=16).digest()
+                yield digest, start, start + window, name
             first += length + 1
-        starts, stops = np.concatenate(edges).reshape(-1, 2).T
-        yield pa.record_batch({"digest": pa.array(digests, pa.binary()), "start": starts, "end": stops + window - 1})
+
+    return (pa.record_batch(list(zip(*rows)), schema=_FINDING) for rows in batched(findings(), space.block))
 
 
 def _load_shard(batches: Iterator[pa.RecordBatch], space: Workspace) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +195,8 @@ def _load_shard(batches: Iterator[pa.RecordBatch], space: Workspace) -> tuple[np
         data, offsets = utf8(batch["text"])
         symbols.append(np.insert(np.frombuffer(data, np.uint8) + np.uint16(_FIRST_BYTE), offsets[1:], _SEPARATOR))
         digests = np.frombuffer(utf8(batch["digest"])[0], _STRETCH["digest"])
-        stretches.append(np.rec.fromarrays([digests, np.diff(offsets), batch["copies"].to_numpy()], _STRETCH))
+        records = digests, np.diff(offsets), np.asarray(batch["copies"]), np.asarray(batch["is_split"])
+        stretches.append(np.rec.fromarrays(records, _STRETCH))
     symbols.append(np.array([_END]))
     return symbols.finish(), stretches.finish()
 

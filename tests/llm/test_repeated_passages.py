@@ -74,8 +74,8 @@ def test_the_queue_agrees_with_a_heap_while_it_spills_and_merges():
         assert least.tolist() == (-values).tolist() == [heapq.heappop(heap) for _ in least]
 
 
-@pytest.mark.parametrize("window", [9, 50, 400])
-def test_exactly_the_bytes_in_repeated_windows_are_removed(spark, window):
+@pytest.mark.parametrize("window, shard_bytes", [(9, 1 << 20), (50, 1 << 20), (400, 9000)])
+def test_exactly_the_bytes_in_repeated_windows_are_removed(spark, window, shard_bytes):
     dice = random.Random(2)
     passage, long = prose(dice, 150), prose(dice, 20_000)
     exact, short = (dice.randbytes(window).hex()[:size] for size in (window, window - 1))
@@ -84,7 +84,8 @@ def test_exactly_the_bytes_in_repeated_windows_are_removed(spark, window):
     texts += [long, long[5000:5700], f"({exact})", f"[{exact}]", f"({short})", f"[{short}]", short, short]
     texts += ["q" * window, "r" * (window + 1), "s" * 30_000, "é" * window, prose(dice, 20) * 9, prose(dice, 90) * 2]
     rows = with_odd_rows(texts)
-    result = remove_repeated_passages(documents(spark, rows, "removed"), window, space=Workspace(5000, 5000))
+    docs = documents(spark, rows, "removed")
+    result = remove_repeated_passages(docs, window, shard_bytes=shard_bytes, space=Workspace(5000, 5000))
     spans = F.transform("removed", lambda span: F.array(span["start"], span["end"]))
     expected = [(row[0], *found, True) for row, found in zip(rows, removals([row[1] for row in rows], window))]
     assert rows_of(result.select("doc_id", spans, "kept_bytes", bystanders())) == ordered(expected)
