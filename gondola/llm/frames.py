@@ -33,11 +33,6 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside an array function Spark would compute it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def spare_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"
@@ -46,7 +41,7 @@ def spare_name() -> str:
 def save(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it from there, releasing the shuffle files that led to it.
 
-    Unlike a checkpoint, the copy is compressed, computed only once, and read column by column.
+    Unlike a checkpoint, the copy is compressed and read column by column.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, purpose)

@@ -6,7 +6,7 @@ comes out, and one sweep downward does the same for the rising ones. The order o
 the names of the stretches between them. Queue entries carry a suffix's position and the length it has in common with
 the entry before it, so the common-prefix array is induced along with the order.
 
-Queues and arrays live in a ``Workspace``, so the memory needed depends on its block size and not on the shard.
+Queues and arrays live in a ``Workspace``, so the memory needed depends on its settings and not on the shard.
 """
 
 from collections.abc import Iterable, Iterator
@@ -74,7 +74,9 @@ def _valleys(codes: np.ndarray, space: Workspace) -> np.ndarray:
     return valleys.finish()
 
 
-def _compared(text: np.ndarray, these: np.ndarray, those: np.ndarray, known: np.ndarray, limits: np.ndarray) -> np.ndarray:
+def _compared(
+    text: np.ndarray, these: np.ndarray, those: np.ndarray, known: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
     """Extend ``known`` common lengths by direct comparison. The unique last symbol ends every match."""
     pending = np.flatnonzero(known < limits)
     while len(pending):
@@ -112,7 +114,9 @@ def _name_stretches(codes: np.ndarray, valleys: np.ndarray, space: Workspace) ->
     return names, order, last_name == len(order) - 1
 
 
-def _induced(symbols: np.ndarray, codes: np.ndarray, valleys: Iterable[Suffixes], cap: int, space: Workspace) -> Suffixes:
+def _induced(
+    symbols: np.ndarray, codes: np.ndarray, valleys: Iterable[Suffixes], cap: int, space: Workspace
+) -> Suffixes:
     """Induce the falling suffixes from the valleys, and then the rising ones from those."""
     tapes = Tape(space.resident, _position_type(codes)), Tape(space.resident, np.uint16)
     for positions, common, was_induced in _sweep(symbols, codes, valleys, cap, space, downward=False):

@@ -69,7 +69,7 @@ def count_keys(docs: DataFrame, is_training: Column, keys_of: KeysOf) -> DataFra
 
 
 def sum_values(docs: DataFrame, valuations: Mapping[str, Valuation], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """Replace ``text`` by a struct per valuation: its ``n_keys``, ``n_known`` with a count, and their ``total`` value."""
+    """Replace ``text`` by a struct per valuation: ``n_keys``, ``n_known`` with a count, and the ``total`` value."""
     context = docs.sparkSession.sparkContext
     heads = {name: (it.keys_of, context.broadcast(_head(it.table, broadcast_keys))) for name, it in valuations.items()}
 

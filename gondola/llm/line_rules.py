@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.frames import WORD, annotate, bind, save, spare_name, split_join, whole_text, words
+from gondola.functions.evaluation import let
+from gondola.llm.frames import WORD, annotate, save, spare_name, split_join, whole_text, words
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = ("first", "second", "third")
@@ -132,4 +133,4 @@ def _without_lines(line_nos: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    return bind(F.split("text", "\n"), rejoined)
+    return let(F.split("text", "\n"), rejoined)

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.llm.frames import annotate, bind, save, split_join, text_key
+from gondola.functions.evaluation import let
+from gondola.llm.frames import annotate, save, split_join, text_key
 
 SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
@@ -66,7 +67,8 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     A span that lies within another leaves no mark of its own.
     """
-    earlier = Window.partitionBy("key").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"), "kind")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
         _spans(docs, bootstrap)
         .withColumn("resume", F.zeroifnull(F.max("end").over(earlier)))
@@ -81,7 +83,7 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
             kept = F.slice(characters, cut["resume"] + 1, F.greatest(cut["start"] - cut["resume"], F.lit(0)))
             return F.concat(F.array_join(kept, ""), F.lit("["), F.upper(cut["kind"]), F.lit("]"))
 
-        head = bind(F.split("text", ""), lambda chars: F.transform(found["cuts"], lambda cut: marked(chars, cut)))
+        head = let(F.split("text", ""), lambda chars: F.transform(found["cuts"], lambda cut: marked(chars, cut)))
         text = F.concat(F.array_join(head, ""), F.substr("text", found["end"] + 1))
         return {"text": F.when(found.isNull(), F.col("text")).otherwise(text)}
 
@@ -112,7 +114,7 @@ def _matches(docs: DataFrame) -> DataFrame:
                 F.left(gaps[place + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
             )
 
-        return bind(
+        return let(
             F.split("text", _FORMS[kind]),
             lambda gaps: F.transform(values, lambda value, place: described(gaps, value, place)),
         )
@@ -174,7 +176,8 @@ def _patterns() -> Column:
 def _discoveries(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The instances that trusted patterns vouch for, from scoring the two sides of the graph in turn."""
     edges = mentions.select("instance", "kind", F.explode("patterns").alias("pattern"))
-    graph = save(edges.groupBy("pattern", "instance").agg(F.bool_or(F.col("kind") != DISCOVERED).alias("is_seed")), "graph")
+    is_seed = F.bool_or(F.col("kind") != DISCOVERED).alias("is_seed")
+    graph = save(edges.groupBy("pattern", "instance").agg(is_seed), "graph")
     # What the seeds give a pattern never changes, so the iterations handle only the edges of the other instances.
     totals = graph.groupBy("pattern").agg(F.count("*").alias("instances"), F.count_if("is_seed").alias("seeds"))
     supportable = totals.where(F.col("instances") > bootstrap.min_support)

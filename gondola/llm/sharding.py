@@ -66,7 +66,7 @@ def _propagate(members: DataFrame, capacities: Sequence[int], max_iterations: in
     for iteration in range(max_iterations + 1):
         room = _room(placed, capacities)
         wishes = save(_wishes(members, placed, [shard for shard, free in enumerate(room) if free]), "wishes")
-        totals = F.count("*").alias("nodes"), F.avg("gain").alias("gain"), F.sum(F.col("cut").cast("double")).alias("cut")
+        totals = F.count("*").alias("nodes"), F.avg("gain").alias("gain"), F.sum("cut").alias("cut")
         flows = wishes.groupBy("shard", "target").agg(*totals).collect()
         cut = sum(flow.cut for flow in flows)
         if least_cut is not None and cut >= least_cut:
@@ -116,7 +116,7 @@ def _wishes(members: DataFrame, placed: DataFrame, open_shards: Sequence[int]) -
         chosen["target"].alias("target"),
         chosen["lot"].alias("lot"),
         (chosen["neighbours"] - F.col("home.neighbours")).alias("gain"),
-        (F.col("degree") - F.col("home.neighbours")).alias("cut"),
+        (F.col("degree") - F.col("home.neighbours")).cast("double").alias("cut"),
     )
 
 

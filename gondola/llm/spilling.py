@@ -57,7 +57,9 @@ class Tape:
         with self._file as file:
             is_on_disk = file.tell() > self._limit
             file.seek(0)
-            return np.asarray(np.memmap(file, self._dtype, "r")) if is_on_disk else np.frombuffer(file.read(), self._dtype)
+            if is_on_disk:
+                return np.asarray(np.memmap(file, self._dtype, "r"))
+            return np.frombuffer(file.read(), self._dtype)
 
 
 class SpillQueue:

@@ -10,9 +10,8 @@ from gondola.llm.arrays import Lists, token_hashes, utf8
 
 _SPACE, _LETTER, _DIGIT, _SYMBOL = range(4)
 # Terms are runs of letters, of digits or of punctuation. Every byte beyond ASCII counts as a letter.
-_CLASS_OF = (
-    dict.fromkeys(string.whitespace, _SPACE) | dict.fromkeys(string.digits, _DIGIT) | dict.fromkeys(string.punctuation, _SYMBOL)
-)
+_MEMBERS = {_SPACE: string.whitespace, _DIGIT: string.digits, _SYMBOL: string.punctuation}
+_CLASS_OF = {character: kind for kind, characters in _MEMBERS.items() for character in characters}
 _TERM_CLASSES = bytes(_CLASS_OF.get(chr(byte), _LETTER) for byte in range(256))
 _MEASURED_BYTES = "\n", " ", string.ascii_uppercase, string.digits, string.punctuation
 

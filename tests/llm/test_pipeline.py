@@ -37,7 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert all(tuple(result.columns) == corpus_pipeline.DOCUMENT_COLUMNS for result in results[:-1])
     good, single, masked, mixed = (rows_of(r.where("doc_id < 303").select("doc_id", "text")) for r in results[:-1])
 
-    assert good == [(n, text) for n, text in enumerate(texts[:303]) if n >= 300 or n % 5 < 3 for _ in range(1 + (n == 5))]
+    assert good == sorted([(5, texts[5]), *((n, text) for n, text in enumerate(texts[:303]) if n >= 300 or n % 5 < 3)])
     assert single == sorted({row for row in good if row[0] not in (300, 301)})
     assert masked == [(n, text.replace("ann@example.org", "[EMAIL]")) for n, text in single]
     assert results[2].where("n_chars != length(text)").isEmpty()
