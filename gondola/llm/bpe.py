@@ -23,6 +23,9 @@ from gondola.llm.arrays import Lists, share, small_batches, utf8
 from gondola.llm.bpe_automaton import TokenAutomaton
 from gondola.llm.frames import spare_name
 
+# Yields parts of the input, each followed by its new columns.
+_Work = Callable[["Codec", Iterator[pa.RecordBatch]], Iterator[tuple]]
+
 _BATCH_BYTES = 1 << 20
 _DECODED_ROWS = 256
 _REMEMBERED, _LONGEST_REMEMBERED = 1 << 19, 32
@@ -31,7 +34,7 @@ _UNSUPPORTED_ADDED = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 class _Memo(dict):
-    """The results of a function for the short strings it has seen lately."""
+    """A function's results for short strings. When full it drops the newest, as frequent ones tend to come first."""
 
     def __init__(self, function: Callable[[str], bytes]) -> None:
         super().__init__()
@@ -41,7 +44,7 @@ class _Memo(dict):
         result = self._function(text)
         if len(text) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED:
-                self.clear()
+                self.popitem()
             self[text] = result
         return result
 
@@ -53,7 +56,8 @@ class Codec:
         source = Path(path).read_text(encoding="utf-8")
         settings, library = json.loads(source), Tokenizer.from_str(source)
         model, added = settings["model"], settings["added_tokens"]
-        options = [*map(model.get, _UNSUPPORTED_MODEL), *(token[name] for token in added for name in _UNSUPPORTED_ADDED)]
+        options = [model.get(name) for name in _UNSUPPORTED_MODEL]
+        options += [token[name] for token in added for name in _UNSUPPORTED_ADDED]
         if model["type"] != "BPE" or library.pre_tokenizer is None or any(options):
             raise ValueError(f"{path} is not a plain byte-pair tokenizer with a pre-tokenizer.")
 
@@ -82,7 +86,7 @@ class Codec:
         return Lists(np.frombuffer(ids, np.int32), offsets[firsts] // 4).to_arrow()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The labels of each row's arcs, joined by the tokenizer's decoder or else by spaces. Unknown ids are skipped."""
+        """The labels of each row's arcs, joined by the tokenizer's decoder or else by spaces."""
         numbers = ids.flatten().fill_null(-1).to_numpy()
         unknown = len(self._labels) - 1
         labels = self._labels.take(np.where((numbers >= 0) & (numbers < unknown), numbers, unknown))
@@ -121,7 +125,7 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
 
 
 def decode(rows: DataFrame, codec: Codec) -> DataFrame:
-    """Add the ``decoded_text`` of each row's ``token_ids``. A null array gives the empty text, and null ids nothing."""
+    """Add the ``decoded_text`` of each row's ``token_ids``. Null arrays, null ids and unknown ids give no text."""
 
     def decoded(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         parts = (batch.slice(at, _DECODED_ROWS) for batch in batches for at in range(0, len(batch), _DECODED_ROWS))
@@ -130,8 +134,8 @@ def decode(rows: DataFrame, codec: Codec) -> DataFrame:
     return _with_columns(rows, codec, decoded, "decoded_text string")
 
 
-def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
-    """Like ``encode``, and in the same pass add ``n_tokens`` and the SHA-256 of the ids and of their decoded text.
+def round_trip(docs: DataFrame, codec: Codec, *, keep_ids: bool = True) -> DataFrame:
+    """Replace ``text`` by ``n_tokens``, the SHA-256 of the ids and of their decoded text, and if wanted ``token_ids``.
 
     The ids are hashed as little-endian 32-bit integers. The digests let two tokenizations be compared cheaply.
     """
@@ -144,18 +148,16 @@ def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
         for batch in small_batches(batches, _BATCH_BYTES):
             ids = codec.encode(batch["text"])
             of_ids = digests(ids.values.to_numpy().astype("<u4").tobytes(), 4 * ids.offsets.to_numpy().astype(np.int64))
-            yield batch, ids, ids.value_lengths().cast(pa.int64()), of_ids, digests(*utf8(codec.decode(ids)))
+            results = ids.value_lengths().cast(pa.int64()), of_ids, digests(*utf8(codec.decode(ids)))
+            yield (batch, *results, ids) if keep_ids else (batch, *results)
 
-    columns = "token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return _with_columns(docs, codec, checked, columns)
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return _with_columns(docs, codec, checked, f"{columns}, token_ids array<int>" if keep_ids else columns, "text")
 
 
-def _with_columns(
-    rows: DataFrame, codec: Codec, work: Callable[[Codec, Iterator[pa.RecordBatch]], Iterator[tuple]], columns: str
-) -> DataFrame:
-    """Add ``columns``. ``work`` yields parts of the input, each followed by its new columns."""
+def _with_columns(rows: DataFrame, codec: Codec, work: _Work, columns: str, *dropped: str) -> DataFrame:
     shared, added = share(rows.sparkSession, codec), StructType.fromDDL(columns)
-    kept = rows.drop(*added.names).schema
+    kept = rows.drop(*added.names, *dropped).schema
     schema, places = StructType([*kept, *added]), list(map(rows.columns.index, kept.names))
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,4 +165,5 @@ def _with_columns(
             yield pa.record_batch([*part.select(places).columns, *results], names=schema.names)
 
     # mapInArrow cannot read a column whose name needs quoting.
-    return rows.toDF(*(name if name.isidentifier() else spare_name() for name in rows.columns)).mapInArrow(extended, schema)
+    plain_names = (name if name.isidentifier() else spare_name() for name in rows.columns)
+    return rows.toDF(*plain_names).mapInArrow(extended, schema)

@@ -42,21 +42,27 @@ class TokenAutomaton:
 
         Each prefix has a single accepted path too, so no position is entered twice.
         """
-        path, starts = [], []
-        start, stop = 0, min(len(word), self._longest)
-        while start < len(word):
-            token = (self._final if stop == len(word) else self._inner).get(word[start:stop])
-            if token is not None and (not path or self._has_arc(path[-1], token)):
-                path.append(token)
-                starts.append(start)
-                start, stop = stop, min(len(word), stop + self._longest)
-            elif stop > start:
-                stop -= 1
-            elif path:
-                path.pop()
-                start, stop = starts.pop(), start - 1
+        inner, columns, length = self._inner.get, self._columns, len(word)
+        path, starts, gaps = [], [], ()
+        start, stop = 0, self._longest
+        while start < length:
+            if stop >= length:
+                token = self._final.get(word[start:])
+                if token is not None and not bisect_right(gaps, columns[token]) & 1:
+                    return [*path, token]
+                stop = length - 1
+            for stop in range(stop, start, -1):
+                token = inner(word[start:stop])
+                if token is not None and not bisect_right(gaps, columns[token]) & 1:
+                    path.append(token)
+                    starts.append((start, gaps))
+                    start, stop, gaps = stop, stop + self._longest, self._gaps_after[token]
+                    break
             else:
-                raise ValueError(f"The vocabulary cannot spell {word!r}.")
+                if not path:
+                    raise ValueError(f"The vocabulary cannot spell {word!r}.")
+                path.pop()
+                stop, (start, gaps) = start - 1, starts.pop()
         return path
 
     def _has_arc(self, previous: int, token: int) -> bool:

@@ -110,7 +110,7 @@ def line_frequency_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document its number of tokens, and digests of their ids and of the text they decode to."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
-    return round_trip(docs, corpus_codec()).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return round_trip(docs, corpus_codec(), keep_ids=False)
 
 
 def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
