@@ -29,8 +29,6 @@ _BATCH_BYTES = 1 << 19
 _CALIBRATION_FOLDS = 5
 # How strongly each view's weights are drawn to zero. Terms have passed a test already, whereas metadata has not.
 _RIDGES = (0.2, 2.0)
-# The least log-likelihood ratio statistic of a term that is not taken for chance.
-_TERM_EVIDENCE = 12.0
 # Without evidence to the contrary a document is taken to be sound.
 _PRIOR_LOG_ODDS = -2.0
 
@@ -192,13 +190,14 @@ def _telling_terms(examples: DataFrame, per_fault: int) -> pd.Index:
     overall = examples.agg(*tallies).first()
     termed = examples.select("text", *FAULTS).mapInArrow(with_terms, "quality double, toxic double, terms array<long>")
     counts = save(termed.withColumn("term", F.explode("terms")).groupBy("term").agg(*tallies), "term-counts")
-    chosen = set()
+    # Among so many terms, chance alone lifts about one to this level.
+    chosen, by_chance = set(), 2 * np.log1p(counts.count())
     for fault in FAULTS:
         (faulty, total), here = map(F.lit, overall[fault]), F.col(fault)
         with_term = log_likelihood(here["faulty"], here["total"])
         without = log_likelihood(faulty - here["faulty"], total - here["total"])
         rated = counts.select("term", (2 * (with_term + without - log_likelihood(faulty, total))).alias("evidence"))
-        best = rated.where(F.col("evidence") >= _TERM_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(per_fault)
+        best = rated.where(F.col("evidence") > by_chance).orderBy(F.desc("evidence"), "term").limit(per_fault)
         chosen.update(row.term for row in best.collect())
     return pd.Index(sorted(chosen), dtype=np.int64)
 
