@@ -4,6 +4,7 @@ Every load is a partition of its own, named after its micro-batch. When a stream
 the partitions that already exist are skipped. Records that are not offers go to ``<bronze>_quarantine``.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,11 +15,13 @@ from pyspark.sql.types import StructType
 
 from gondola.bronze.records import OFFER_SCHEMA, corrupt_records, read_records
 from gondola.bronze.schema_store import schema_from_profile, stored_profile, stored_schema
-from gondola.operators.ordering import number_rows, running_totals, waves
+from gondola.control.load_control import LoadControl
+from gondola.functions import strict_json
+from gondola.operators.ordering import running_totals, waves
 from gondola.sources import files as storage
 from gondola.sources import tables
 from gondola.sources.landing import Landing
-from gondola.streaming.runner import DEFAULT_BYTES_PER_BATCH, drain, require_progress
+from gondola.streaming.runner import drain, require_progress
 
 LOAD_ID = "load_id"
 QUARANTINE_COLUMNS = "file_name string, record_no bigint, reason string, raw_text string"
@@ -29,6 +32,10 @@ _LEDGER_COLUMNS = (
     " offers_so_far bigint"
 )
 _LANDING_ORDER = ("modified_at", "file_name")
+# A load is cached on the executors while its tables are written, so by default its size follows from the cluster's.
+_LOAD_BYTES_PER_CORE = 128 << 20
+
+_log = logging.getLogger(__name__)
 
 
 def quarantine_of(bronze: str) -> str:
@@ -49,12 +56,14 @@ def ingest_offers(
     checkpoint: str,
     *,
     schema: StructType | None = OFFER_SCHEMA,
-    max_bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH,
+    max_bytes_per_batch: int | None = None,
+    control_table: str | None = None,
     after_load: Callable[[str], None] | None = None,
 ) -> None:
     """Load the files that have landed since the last run, then stop.
 
     The first run freezes ``schema`` in the schema store, inferring one if it is None; later runs use the stored one.
+    In ``control_table`` each file whose offers are committed gets one entry, in place of any earlier ones.
     ``after_load`` is told the id of each load once its rows are written and before its progress is recorded.
     """
     target = _Bronze.prepare(spark, landing, bronze, schema_store, checkpoint, schema)
@@ -62,11 +71,11 @@ def ingest_offers(
     def load_batch(files: DataFrame, batch_id: int) -> None:
         load_id = _load_id(batch_id)
         with target.parsed(files) as records:
-            target.add(records, load_id)
+            target.add(records, load_id, control_table)
         if after_load:
             after_load(load_id)
 
-    drain(landing.stream(spark, max_bytes_per_batch), load_batch, "ingest_offers", checkpoint)
+    drain(landing.stream(spark, max_bytes_per_batch or _bytes_per_load(spark)), load_batch, "ingest_offers", checkpoint)
 
 
 def ingest_backlog(
@@ -77,12 +86,14 @@ def ingest_backlog(
     checkpoint: str,
     *,
     schema: StructType | None = OFFER_SCHEMA,
+    max_bytes_per_batch: int | None = None,
+    control_table: str | None = None,
     files_per_load: int = 10_000_000,
 ) -> None:
     """Like ``ingest_offers``, but strictly oldest file first and with a ledger row for each file.
 
     The stream delivers the whole backlog as one batch, because bundles need not be in landing order. The batch is
-    committed as consecutive loads of ``files_per_load`` files.
+    committed in loads, each ending with the file that reaches ``max_bytes_per_batch`` or ``files_per_load``.
     """
     target = _Bronze.prepare(spark, landing, bronze, schema_store, checkpoint, schema)
     ledger = ledger_of(bronze)
@@ -90,12 +101,13 @@ def ingest_backlog(
 
     def load_batch(backlog: DataFrame, batch_id: int) -> None:
         # A batch that is shown again must be cut as it was the first time, whatever is asked for now.
-        size = int(storage.remember(spark, f"{checkpoint}/files_per_load/{batch_id}", lambda: str(files_per_load)))
+        asked = f"{files_per_load} {max_bytes_per_batch or _bytes_per_load(spark)}"
+        limits = storage.remember(spark, f"{checkpoint}/load_limits/{batch_id}", lambda: asked)
         finished = set(tables.partitions(spark, ledger))
-        for part, files in enumerate(_oldest_first(backlog, size)):
+        for part, files in enumerate(_oldest_first(backlog, *map(int, limits.split()))):
             if (load_id := _load_id(batch_id, part)) not in finished:
                 with target.parsed(files) as records:
-                    target.add(records, load_id)
+                    target.add(records, load_id, control_table)
                     tables.add_partition(_ledger_rows(records, ledger), ledger, LOAD_ID, load_id)
 
     drain(landing.stream(spark), load_batch, "ingest_backlog", checkpoint)
@@ -116,6 +128,7 @@ class _Bronze:
     table: str
     schema: StructType
     from_loose_files: bool
+    checkpoint: str
 
     @classmethod
     def prepare(
@@ -127,35 +140,56 @@ class _Bronze:
         tables.create(spark, table, f"{frozen.toDDL()}, {_PROVENANCE_COLUMNS}, {LOAD_ID} string", partition_by=LOAD_ID)
         tables.create(spark, quarantine_of(table), f"{QUARANTINE_COLUMNS}, {LOAD_ID} string", partition_by=LOAD_ID)
         require_progress(spark, table, checkpoint)
-        return cls(table, frozen, not landing.bundled)
+        return cls(table, frozen, not landing.bundled, checkpoint)
 
     @contextmanager
     def parsed(self, files: DataFrame) -> Iterator[DataFrame]:
         """The records of the files, parsed once for all the tables that they go to."""
         # A task that reads loose files may get one huge file, or a few dozen too small to fill a Parquet file.
         records = read_records(files, self.schema, rebalance=self.from_loose_files)
-        records = records.withColumn("_rescued_data", F.to_json("unmatched")).drop("unmatched").persist()
+        rescued = strict_json.object_text(F.col("unmatched"))
+        records = records.withColumn("_rescued_data", rescued).drop("unmatched").persist()
         try:
             yield records
         finally:
             records.unpersist()
 
-    def add(self, records: DataFrame, load_id: str) -> None:
+    def add(self, records: DataFrame, load_id: str, control_table: str | None) -> None:
         offers = records.where(F.col("offer").isNotNull()).select(
             "offer.*", F.col("file_name").alias("datasource"), "processed_time", "_rescued_data"
         )
         tables.add_partition(corrupt_records(records).hint("rebalance"), quarantine_of(self.table), LOAD_ID, load_id)
         tables.add_partition(offers, self.table, LOAD_ID, load_id)
+        if control_table:
+            self._log_files(records, load_id, LoadControl(records.sparkSession, control_table))
+
+    def _log_files(self, records: DataFrame, load_id: str, control: LoadControl) -> None:
+        # A load that is shown again makes the very same requests, which then change nothing.
+        path = f"{self.checkpoint}/first_entry_id/{load_id}"
+        first_id = int(storage.remember(control.spark, path, lambda: str(control.next_entry_id())))
+        loaded = records.groupBy("file_name").agg(F.format_string("loaded %d", F.count("offer")))
+        control.relog(loaded.toDF("tablename", "message"), first_id)
+        if refused := control.refusals().where(F.col("entry_id") >= first_id).count():
+            _log.warning("The entries for %d files of load %s were refused by %s.", refused, load_id, control.table)
+
+
+def _bytes_per_load(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * _LOAD_BYTES_PER_CORE
 
 
 def _load_id(batch_id: int, part: int = 0) -> str:
     return f"b{batch_id:09d}p{part:06d}"
 
 
-def _oldest_first(files: DataFrame, size: int) -> Iterable[DataFrame]:
-    if files.count() <= size:
+def _oldest_first(files: DataFrame, max_files: int, max_bytes: int) -> Iterable[DataFrame]:
+    """Cut by bytes. Each file counts for at least its share of a full load, which limits their number too."""
+    share = max(max_bytes // max_files, 1)
+    weight, size = F.greatest(F.octet_length("body"), F.lit(share)), min(share * max_files, max_bytes)
+    weighed = files.select(*_LANDING_ORDER, weight.alias("weight"))
+    if weighed.agg(F.zeroifnull(F.sum("weight"))).first()[0] <= size:
         return [files]
-    places = number_rows(files.select(*_LANDING_ORDER), _LANDING_ORDER, "place").drop("modified_at")
+    reached = running_totals(weighed, _LANDING_ORDER, {"reach": F.col("weight")})
+    places = reached.select("file_name", (F.col("reach") - F.col("weight") + 1).alias("place"))
     return waves(files.join(places, "file_name"), "place", size)
 
 

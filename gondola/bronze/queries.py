@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.bronze import audit, ingest, records, schema_store
+from gondola.control.load_control import LoadControl
 from gondola.session import scratch_folder
 from gondola.sources import snapshot, tables
-from gondola.sources.lakehouse import BRONZE, Lakehouse
+from gondola.sources.lakehouse import BRONZE, LOAD_CONTROL, Lakehouse
 
 
 def ingest_offers_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,6 +39,14 @@ def ingest_files_in_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.read(spark, ledger).select("file_name", "load_no", "offers", "offers_so_far")
 
 
+def ingest_with_load_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the landed files, logging each in a control table started from the snapshot's requests, and return that."""
+    control = LoadControl(spark, Lakehouse.scratch(spark).table(LOAD_CONTROL))
+    control.apply(snapshot.read(spark, sf_dir, snapshot.LOAD_CONTROL_CALLS))
+    _new_bronze(spark, sf_dir, ingest.ingest_offers, control_table=control.table)
+    return control.entries().drop("entry_id")
+
+
 def infer_offer_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile the fields of all landed offers into a new schema store and return the stored profile."""
     files = snapshot.landing(sf_dir).read(spark)

@@ -4,9 +4,6 @@ A file whose body is one JSON array has a record per element, any other file a r
 records that are JSON objects are offers.
 """
 
-from functools import reduce
-from operator import add, or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 from gondola.functions import strict_json
-from gondola.functions.evaluation import once
+from gondola.functions.evaluation import let, once
 from gondola.functions.times import iso_instant, time_in_file_name
 from gondola.session import is_small_scan
 
@@ -44,31 +41,36 @@ _FILLED_LINE = r"(?dm)^[ \t]*+.+"
 # Files above this size are cut into pieces, which different tasks can parse.
 _LARGE_FILE_BYTES = 1 << 20
 _RECORDS_PER_PIECE = 2000
+# A single object of this size may exceed what a variant can hold, so failing to parse it proves nothing.
+_HUGE_RECORD_BYTES = 16 << 20
 
 
 def read_records(files: DataFrame, schema: StructType = OFFER_SCHEMA, *, rebalance: bool = False) -> DataFrame:
     """One row per record of the files, with its ``record_no`` from 1 and the columns that describe its file.
 
-    A JSON object gives an ``offer``, a struct of the schema, and ``unmatched``, a map of whatever that cannot hold.
+    A JSON object gives an ``offer``, a struct of the schema, and ``unmatched``, the JSON of whatever that cannot hold.
     Any other record gives a ``reason`` and its ``raw_text``. A file without records keeps one row with none of these.
     ``rebalance`` evens out the tasks of a large input too, at the price of shuffling its text.
     """
-    value, strings, offer = F.col("value"), F.col("strings"), F.col("offer")
+    value, strings, offer, unmatched = map(F.col, ("value", "strings", "offer", "unmatched"))
     typed = F.struct(*(_typed(value, strings[column.name], column).alias(column.name) for column in schema))
-    filled_columns = reduce(add, (offer[name].isNotNull().cast("int") for name in schema.names))
+    filled = F.array(*(F.when(offer[name].isNotNull(), name).otherwise("") for name in schema.names))
+    is_overfull = F.size(strings) > F.size("filled")
+    reason = F.when(value.isNotNull(), "not_object").when(_is_huge_object(F.col("line")), "too_large")
     is_corrupt = F.col("record_no").isNotNull() & offer.isNull()
     return (
         _parsed_records(files, rebalance)
         .withColumn("strings", strict_json.string_fields(value))
         .withColumn("offer", F.when(strings.isNotNull(), typed))
-        .withColumn("unmatched", F.when(F.size(strings) > filled_columns, _unmatched(value, offer, schema)))
+        .withColumn("filled", F.array_remove(filled, ""))
+        .withColumn("unmatched", F.when(is_overfull, _unmatched(value, F.col("filled"), schema)))
         .select(
             *_FILE_COLUMNS,
             "record_no",
             "offer",
-            F.when(F.size("unmatched") > 0, F.col("unmatched")).alias("unmatched"),
-            F.when(is_corrupt, F.nvl2(value, F.lit("not_object"), F.lit("not_json"))).alias("reason"),
-            F.when(is_corrupt, F.coalesce("line", F.to_json(value))).alias("raw_text"),
+            F.when(F.size(unmatched) > 0, strict_json.field_texts(F.col("line"), unmatched)).alias("unmatched"),
+            F.when(is_corrupt, reason.otherwise("not_json")).alias("reason"),
+            F.when(is_corrupt, F.col("line")).alias("raw_text"),
         )
     )
 
@@ -95,24 +97,24 @@ def unmatched_fields(records: DataFrame) -> DataFrame:
             "record_no",
             "field_name",
             F.when(has_column, "type_mismatch").otherwise("unknown_field").alias("reason"),
-            F.to_json("value").alias("value_json"),
+            F.col("value").alias("value_json"),
         )
     )
 
 
 def _parsed_records(files: DataFrame, rebalance: bool = False) -> DataFrame:
-    """One row per record, with the ``line`` that it stands on, if any, and its ``value``, if it is JSON."""
+    """One row per record, with its text as ``line`` and its ``value``, if it is JSON."""
     spark, pieces = files.sparkSession, _pieces(files)
     if is_small_scan(files):
         pieces = pieces.repartition(spark.sparkContext.defaultParallelism)
     elif rebalance:
         pieces = pieces.hint("rebalance")
-    records = F.posexplode_outer(F.coalesce("records", _split(spark, F.col("body")))).alias("place", "record")
+    records = F.posexplode_outer(F.coalesce("records", _split(spark, F.col("body")))).alias("place", "line")
     return (
         pieces.withColumn("processed_time", time_in_file_name(F.col("file_name")))
         .select(*_FILE_COLUMNS, "skipped", records)
-        .select(*_FILE_COLUMNS, (F.col("skipped") + F.col("place") + 1).cast("long").alias("record_no"), "record.*")
-        .withColumn("value", once(F.coalesce("element", strict_json.parse(spark, F.col("line")))))
+        .select(*_FILE_COLUMNS, (F.col("skipped") + F.col("place") + 1).cast("long").alias("record_no"), "line")
+        .withColumn("value", once(strict_json.parse(spark, F.col("line"))))
     )
 
 
@@ -130,14 +132,18 @@ def _pieces(files: DataFrame) -> DataFrame:
 
 
 def _split(spark: SparkSession, body: Column) -> Column:
-    """The records of a file, each either a ``line`` of text or an ``element`` of the array."""
+    """The text of each record of a file. An array is cut before anything is parsed, so it may be of any size."""
 
-    def zipped(lines: Column, elements: Column) -> Column:
-        return F.arrays_zip(lines, elements).cast("array<struct<line: string, element: variant>>")
+    def if_all_are_json(elements: Column) -> Column:
+        are_json = F.forall(elements, lambda text: strict_json.parse(spark, text).isNotNull() | _is_huge_object(text))
+        return F.when(are_json, elements)
 
-    elements = strict_json.elements(strict_json.parse_array(spark, body))
     lines = F.regexp_extract_all(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit(_FILLED_LINE), 0)
-    return F.coalesce(zipped(F.array(), elements), zipped(lines, F.array()))
+    return F.coalesce(let(strict_json.members(body, "[", "]"), if_all_are_json), lines)
+
+
+def _is_huge_object(text: Column) -> Column:
+    return (F.octet_length(text) > _HUGE_RECORD_BYTES) & text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
 
 
 def _typed(record: Column, string: Column, column: StructField) -> Column:
@@ -157,11 +163,10 @@ def _typed(record: Column, string: Column, column: StructField) -> Column:
     raise ValueError(f"Column {column.name} has type {column.dataType.simpleString()}, which JSON cannot fill.")
 
 
-def _unmatched(record: Column, offer: Column, schema: StructType) -> Column:
-    """The record's fields that the offer does not hold. A column holds a JSON null as well as a value of its type."""
+def _unmatched(record: Column, filled: Column, schema: StructType) -> Column:
+    """The record's fields that ``filled`` no column. A column holds a JSON null as well as a value of its type."""
 
     def is_unmatched(name: Column, value: Column) -> Column:
-        is_filled = reduce(or_, ((name == column) & offer[column].isNotNull() for column in schema.names))
-        return ~(is_filled | (name.isin(schema.names) & F.is_variant_null(value)))
+        return ~(F.array_contains(filled, name) | (name.isin(schema.names) & F.is_variant_null(value)))
 
     return F.map_filter(strict_json.fields(record), is_unmatched)

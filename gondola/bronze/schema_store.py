@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, MapType, StringType, StructType
 
-from gondola.bronze.records import MIXED, offer_fields
+from gondola.bronze.records import MIXED, OFFER_SCHEMA, offer_fields
 from gondola.functions import strict_json
 from gondola.sources import files as storage
 
-MAX_INFERRED_COLUMNS = 200
-
 _TYPES_BY_KIND = {
     "string": StringType(),
     "boolean": BooleanType(),
@@ -66,19 +64,20 @@ def stored_profile(files: DataFrame, schema_store: str) -> DataFrame:
     return spark.read.parquet(f"{schema_store}/{storage.remember(spark, f'{schema_store}/profile', infer)}")
 
 
-def schema_from_profile(profile: DataFrame, max_columns: int = MAX_INFERRED_COLUMNS) -> StructType:
-    """A column for each of the most common fields. Ingestion rescues the rest, as it does any unknown field.
+def schema_from_profile(profile: DataFrame) -> StructType:
+    """The offer columns, with the types that later jobs rely on, and a column for every other field that was found.
 
-    Table columns ignore case, so of ``price`` and ``Price`` only the more common becomes one.
+    Table columns ignore case, so of ``stock`` and ``Stock`` only the more common becomes one. Ingestion rescues the
+    other, as it does a field whose name no statement can spell: an empty one, or one that reads as a variable.
     """
-    schema, taken = StructType(), set(_BRONZE_OWN_COLUMNS)
-    usable = profile.where(F.col("field_name").rlike(r"^\w+\z"))
-    for field in usable.sort(F.desc("offers"), "field_name").head(max_columns):
-        if field.field_name.lower() not in taken:
+    fields = profile.sort(F.desc("offers"), "field_name").collect()
+    if not fields:
+        raise ValueError("There are no offers to infer a schema from.")
+    schema, taken = StructType(list(OFFER_SCHEMA)), {"", *OFFER_SCHEMA.names, *_BRONZE_OWN_COLUMNS}
+    for field in fields:
+        if field.field_name.lower() not in taken and "${" not in field.field_name:
             taken.add(field.field_name.lower())
             schema.add(field.field_name, _TYPES_BY_KIND[field.data_type], metadata={MIXED: field.is_mixed})
-    if not schema:
-        raise ValueError("There are no offers to infer a schema from.")
     return schema
 
 

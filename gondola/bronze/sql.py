@@ -3,6 +3,8 @@
 DuckDB reads JSON a little more leniently than the jobs do; the fine points of strictness have tests of their own.
 """
 
+from gondola.control.sql import LOGGED_LOADS
+
 LANDED_OFFERS = r"""
 landed AS (
     SELECT file_name,
@@ -53,6 +55,14 @@ GROUP BY file_name, modified_at
 WINDOW landing AS (ORDER BY modified_at, file_name)
 """
 
+LOGGED_FILES = f"""
+WITH {LANDED_OFFERS}
+SELECT tablename, message FROM ({LOGGED_LOADS}) ANTI JOIN landed ON file_name = tablename
+UNION ALL
+SELECT file_name, 'loaded ' || count(offer) FROM landed LEFT JOIN landed_offers USING (file_name)
+WHERE length(file_name) <= 25 GROUP BY file_name
+"""
+
 FIELD_PROFILE = f"""
 WITH {_LANDED_FIELDS},
 typed AS (

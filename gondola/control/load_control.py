@@ -4,12 +4,14 @@ A request has a unique, rising ``entry_id``, a ``call_type`` of log or unlog, a
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.operators.joins import lookup_join
 from gondola.operators.merge import insert_unseen
+from gondola.operators.ordering import number_rows
 from gondola.sources import tables
 from gondola.sources.landing import is_offer_file
 
@@ -18,7 +20,7 @@ LOG, UNLOG = "log", "unlog"
 
 @dataclass(frozen=True)
 class LoadControl:
-    """A load control table. Requests that exceed its length limits are kept in ``<table>_refused``."""
+    """A load control table. Over-long requests are kept in ``<table>_refused``, and un-logs in ``<table>_unlogs``."""
 
     spark: SparkSession
     table: str
@@ -34,6 +36,7 @@ class LoadControl:
         )
         tables.create(self.spark, self.table, columns, comment="Loads that are currently logged")
         tables.create(self.spark, self._refused, "entry_id bigint, tablename string, message string, reason string")
+        tables.create(self.spark, self._unlogs, "entry_id bigint, tablename string")
 
     def entries(self) -> DataFrame:
         """The loads that are logged now."""
@@ -56,15 +59,26 @@ class LoadControl:
         logs = calls.where(F.col("call_type") == LOG).select("entry_id", "tablename", "message", reason.alias("reason"))
         insert_unseen(logs.where(F.col("reason").isNotNull()), self._refused, ["entry_id"])
 
-        stored = self.entries()
+        stored, unlogs = self.entries(), calls.where(F.col("call_type") == UNLOG)
         accepted = logs.where(F.col("reason").isNull()).drop("reason").join(stored, "entry_id", "anti")
-        unlogs = calls.where(F.col("call_type") == UNLOG)
         if unlogs.isEmpty():
-            tables.append(accepted, self.table)
-            return
-        last_unlogs = unlogs.groupBy("tablename").agg(F.max("entry_id").alias("unlog_id"))
-        rows = lookup_join(stored.unionByName(accepted), last_unlogs, "tablename")
-        tables.replace(rows.where("unlog_id IS NULL OR entry_id > unlog_id").drop("unlog_id"), self.table)
+            tables.append(self._surviving(accepted), self.table)
+        else:
+            insert_unseen(_last_per_name(unlogs), self._unlogs, ["entry_id"])
+            tables.replace(self._surviving(stored.unionByName(accepted)), self.table)
+
+    def relog(self, loads: DataFrame, first_entry_id: int) -> None:
+        """Un-log each ``tablename`` of ``loads`` and log it with its ``message``, as requests from this id on."""
+        requests = number_rows(loads, ["tablename"], "place").select(
+            "*", F.posexplode(F.lit([UNLOG, LOG])).alias("step", "call_type")
+        )
+        self.apply(requests.withColumn("entry_id", first_entry_id + 2 * (F.col("place") - 1) + F.col("step")))
+
+    def next_entry_id(self) -> int:
+        """An id above that of every request applied so far."""
+        self.create()
+        kept = (tables.read(self.spark, name).select("entry_id") for name in (self.table, self._refused, self._unlogs))
+        return reduce(DataFrame.union, kept).agg(F.zeroifnull(F.max("entry_id"))).first()[0] + 1
 
     def log(self, tablename: str, message: str | None) -> None:
         """Log one load."""
@@ -75,16 +89,27 @@ class LoadControl:
         self._apply_one(UNLOG, tablename, None)
 
     def _apply_one(self, call_type: str, tablename: str, message: str | None) -> None:
-        self.create()
-        taken = self.entries().select("entry_id").union(self.refusals().select("entry_id"))
-        entry_id = (taken.agg(F.max("entry_id")).first()[0] or 0) + 1
+        request = self.next_entry_id(), call_type, tablename, message
         columns = "entry_id bigint, call_type string, tablename string, message string"
-        self.apply(self.spark.createDataFrame([(entry_id, call_type, tablename, message)], columns).coalesce(1))
+        self.apply(self.spark.createDataFrame([request], columns).coalesce(1))
+
+    def _surviving(self, entries: DataFrame) -> DataFrame:
+        unlogs = _last_per_name(tables.read(self.spark, self._unlogs)).withColumnRenamed("entry_id", "unlog_id")
+        compared = lookup_join(entries, unlogs, "tablename")
+        return compared.where("unlog_id IS NULL OR entry_id > unlog_id").drop("unlog_id")
 
     @property
     def _refused(self) -> str:
         return tables.sibling(self.table, "refused")
 
+    @property
+    def _unlogs(self) -> str:
+        return tables.sibling(self.table, "unlogs")
+
+
+def _last_per_name(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("tablename").agg(F.max("entry_id").alias("entry_id"))
+
 
 def latest_state(calls: DataFrame) -> DataFrame:
     """For each name: its number of requests, the last one, and whether and with which message that left it logged."""

@@ -11,6 +11,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from gondola.functions.evaluation import let
+from gondola.session import REPEATED_JSON_NAMES
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SPACE = " \t\r\n"
+# Everything up to and with the next comma that is neither in a string nor in an object without nesting.
+_UP_TO_COMMA = rf'(?s)\G(?:[^",{{]++|{_STRING}|\{{(?:[^"{{}}\[\]]++|{_STRING})*+\}}|\{{)*+,'
+_NAME = rf"(?s)\A\s*+({_STRING})\s*+:"
+# What a variant may not hold exactly: an exponent, a very long number, or half of a surrogate pair.
+_FRAGILE = r"\d[eE]|[\d.]{38}|\\u[dD][89a-fA-F]"
 # Everything up to the next number or boolean outside a string, and that value.
 _NEXT_SCALAR = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)(-?\d[\d.eE+-]*+|true|false)'
 
@@ -18,10 +28,10 @@ _NEXT_SCALAR = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dtf-]++)*+)(-?\d[\d.eE+-]*+|true
 def parse(spark: SparkSession, text: Column) -> Column:
     """The text as a variant, or null unless it is exactly one JSON value.
 
-    Of repeated field names the last counts. Spark has only a session setting for that, which is switched on here; pass
-    the session that will run the expression, which inside a stream is that of the batch.
+    Of repeated field names the last counts, for which the session must have been through ``session.configure``.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if spark.conf.get(REPEATED_JSON_NAMES) != "true":
+        raise ValueError("Call gondola.session.configure(spark) before parsing JSON.")
     # The variant reader stops after the first value. A seal behind the text shows that nothing else stood in between.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
@@ -39,9 +49,64 @@ def quote_scalars(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_SCALAR, '$1"$2"')
 
 
-def elements(value: Column) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return value.try_cast("array<variant>")
+def members(text: Column, opening: str, closing: str) -> Column:
+    """The texts between the top-level commas of an array or object; null unless its quotes and brackets add up.
+
+    No variant is built, so the text may be of any size. Whether each member is JSON is left to the caller.
+    """
+
+    def depth_change(fragment: Column) -> Column:
+        brackets = F.regexp_replace(fragment, rf'(?s)(?:{_STRING}|[^"{{}}\[\]]++)++', "")
+        return let(brackets, lambda found: F.length(found) - 2 * F.length(F.translate(found, "{[", "")))
+
+    def rejoined(fragments: Column) -> Column:
+        def member(ends: Column, end: Column, place: Column) -> Column:
+            start = F.zeroifnull(F.get(ends, place - 1))
+            joined = F.array_join(F.slice(fragments, start + 1, end - start), "")
+            return let(joined, lambda with_comma: F.left(with_comma, F.length(with_comma) - 1))
+
+        def if_closed(ends: Column) -> Column:
+            is_closed = F.array_max(ends) == F.size(fragments)
+            return F.when(is_closed, F.transform(ends, lambda end, place: member(ends, end, place)))
+
+        depths = _running_sums(F.transform(fragments, depth_change), F.size(fragments))
+        return let(F.array_compact(F.transform(depths, lambda depth, place: F.when(depth == 0, place + 1))), if_closed)
+
+    def cut(inside: Column) -> Column:
+        def if_complete(fragments: Column) -> Column:
+            covered = F.aggregate(fragments, F.lit(0), lambda total, fragment: total + F.octet_length(fragment))
+            return F.when(covered > F.octet_length(inside), rejoined(fragments))
+
+        fragments = F.regexp_extract_all(F.concat(inside, F.lit(",")), F.lit(_UP_TO_COMMA), 0)
+        return F.when(F.btrim(inside, F.lit(_SPACE)) == "", F.array()).otherwise(let(fragments, if_complete))
+
+    def if_enclosed(whole: Column) -> Column:
+        is_enclosed = whole.startswith(opening) & whole.endswith(closing)
+        return F.when(is_enclosed, let(F.substring(whole, 2, F.length(whole) - 2), cut))
+
+    return let(F.btrim(text, F.lit(_SPACE)), if_enclosed)
+
+
+def field_texts(text: Column, chosen: Column) -> Column:
+    """The ``chosen`` fields of the object that was parsed from ``text``, each as JSON of exactly its value.
+
+    Where a variant may have rounded or replaced something, the value is taken from the text as it is written.
+    """
+
+    def as_written(written: Column, name: Column) -> Column:
+        named = F.filter(written, lambda member: string(F.try_parse_json(F.regexp_extract(member, _NAME, 1))) == name)
+        return F.btrim(F.regexp_replace(F.try_element_at(named, F.lit(-1)), _NAME, ""), F.lit(_SPACE))
+
+    return let(
+        F.when(text.rlike(_FRAGILE), members(text, "{", "}")),
+        lambda written: F.transform_values(chosen, lambda name, v: F.coalesce(as_written(written, name), F.to_json(v))),
+    )
+
+
+def object_text(texts: Column) -> Column:
+    """The JSON object for a map from field names to JSON texts."""
+    written = F.transform_values(texts, lambda name, text: F.concat_ws(":", F.to_json(name.cast("variant")), text))
+    return F.concat(F.lit("{"), F.array_join(F.map_values(written), ","), F.lit("}"))
 
 
 def fields(value: Column) -> Column:
@@ -83,3 +148,11 @@ def _is_enclosed(text: Column, opening: str, closing: str) -> Column:
     """Whether the text opens a bracket that nothing before its last byte could close, leaving no room after a value."""
     before_closing = F.substring_index(text, closing, 1)
     return text.startswith(opening) & (F.octet_length(before_closing) == F.octet_length(text) - 1)
+
+
+def _running_sums(numbers: Column, count: Column) -> Column:
+    """The sum up to each of ``count`` numbers, by adding ever more distant partial sums."""
+    steps = F.transform(F.sequence(F.lit(0), F.log2(count).cast("int")), lambda power: F.pow(2, power).cast("int"))
+    return F.aggregate(
+        steps, numbers, lambda sums, step: F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - step)))
+    )

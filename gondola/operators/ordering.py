@@ -80,7 +80,7 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 def waves(numbered: DataFrame, number: str, size: int) -> Iterator[DataFrame]:
     """Cut rows numbered from 1 into consecutive stretches of ``size`` numbers, for work that commits step by step."""
-    last = numbered.count()
+    last = numbered.agg(F.zeroifnull(F.max(number))).first()[0]
     if last > size:
         # In sorted Parquet files each stretch reads only its own row groups.
         folder = scratch_folder(numbered.sparkSession, "waves")

@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Of a JSON object's repeated field names the last counts. Spark has only a session setting for that.
+REPEATED_JSON_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 _LOCAL_SETTINGS = {
+    REPEATED_JSON_NAMES: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,6 +34,11 @@ def local_session(cores: int = 8, settings: dict[str, str] | None = None) -> Spa
     return builder.config("spark.sql.shuffle.partitions", cores).config(map=settings or {}).getOrCreate()
 
 
+def configure(spark: SparkSession) -> None:
+    """Give a session the one setting that the jobs depend on. Opening a lakehouse, snapshot or landing does so."""
+    spark.conf.set(REPEATED_JSON_NAMES, "true")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of the block, give these values to the settings that the session leaves open."""

@@ -12,6 +12,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def _listing(spark: SparkSession, path: str):
+    system, location = _locate(spark, path)
+    return system.listStatus(location) if system.exists(location) else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -20,9 +25,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly under ``path``."""
-    system, location = _locate(spark, path)
-    entries = system.listStatus(location) if system.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return sorted(entry.getPath().getName() for entry in _listing(spark, path) if entry.isDirectory())
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    (system, source), (_, location) = _locate(spark, draft), _locate(spark, path)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(source, location):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -34,12 +45,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file, which appears whole or not at all."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
-    with closing(system.create(draft, False)) as sink:
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as sink:
         sink.write(bytearray(text.encode()))
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    publish(spark, draft, path)
 
 
 def remember(spark: SparkSession, path: str, first_value: Callable[[], str]) -> str:
@@ -47,3 +57,14 @@ def remember(spark: SparkSession, path: str, first_value: Callable[[], str]) ->
     if not exists(spark, path):
         write_text(spark, path, first_value())
     return read_text(spark, path)
+
+
+def add_note(spark: SparkSession, folder: str, text: str) -> None:
+    """Keep a text in a folder, after those that are there."""
+    write_text(spark, f"{folder}/{len(_listing(spark, folder)):012d}.txt", text)
+
+
+def notes(spark: SparkSession, folder: str) -> list[str]:
+    """The texts kept in a folder, the oldest first."""
+    names = sorted(entry.getPath().getName() for entry in _listing(spark, folder))
+    return [read_text(spark, f"{folder}/{name}") for name in names if name.endswith(".txt")]

@@ -1,11 +1,12 @@
 """The names and places of one deployment's tables."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gondola.session import scratch_folder
+from gondola.session import configure, scratch_folder
 from gondola.sources import tables
 from gondola.sources.tables import literal, quoted
 
@@ -19,33 +20,69 @@ FEATURES = "product_features"
 LOAD_CONTROL = "load_control"
 
 
+def _refuse_empty(**settings: str | None) -> None:
+    for setting, value in settings.items():
+        if not value or not value.strip():
+            raise ValueError(f"The {setting} must not be empty.")
+
+
+@dataclass(frozen=True)
+class Layer:
+    """A catalog and a schema in it."""
+
+    catalog: str
+    schema: str
+
+    def __post_init__(self) -> None:
+        _refuse_empty(catalog=self.catalog, schema=self.schema)
+
+    def __str__(self) -> str:
+        return f"{quoted(self.catalog)}.{quoted(self.schema)}"
+
+    def create(self, spark: SparkSession, folder: str) -> None:
+        """Create the schema if it is missing, with its tables in ``folder``."""
+        configure(spark)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self} LOCATION {literal(folder)}")
+
+    def table(self, name: str) -> str:
+        """The three-part name of a table."""
+        return f"{self}.{quoted(name)}"
+
+
 @dataclass(frozen=True)
 class Lakehouse:
-    """A catalog and schema for the tables, and a shared ``root`` folder for checkpoints, schemas and models."""
+    """A catalog and schema for the tables, and a shared ``root`` folder for checkpoints, schemas and models.
+
+    ``placed`` gives single tables, such as ``BRONZE``, another layer and name.
+    """
 
     catalog: str
     schema: str
     root: str
+    placed: Mapping[str, tuple[Layer, str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        for setting, value in vars(self).items():
-            if not value or not value.strip():
-                raise ValueError(f"The {setting} of a lakehouse must not be empty.")
+        _refuse_empty(catalog=self.catalog, schema=self.schema, root=self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
-        """A new, empty lakehouse under the cluster's shared folder."""
+        """A new, empty lakehouse under the cluster's shared folder, for use within this session."""
         lakehouse = cls("spark_catalog", f"gondola_{uuid.uuid4().hex}", scratch_folder(spark, "lakehouse"))
-        lakehouse.create(spark)
+        lakehouse._home.create(spark, lakehouse.folder("tables"))
         return lakehouse
 
     def create(self, spark: SparkSession) -> None:
-        """Create the schema if it is missing, with its tables under ``root``."""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} LOCATION {literal(self.folder('tables'))}")
+        """Create the missing schemas under ``root``. Without a metastore, table definitions are kept there too."""
+        folders = {layer: self.folder(f"tables.{layer.catalog}.{layer.schema}") for layer, _ in self.placed.values()}
+        for layer, folder in {**folders, self._home: self.folder("tables")}.items():
+            layer.create(spark, folder)
+            if layer.catalog == "spark_catalog" and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+                tables.keep_definitions(spark, str(layer), f"{folder}/_definitions")
 
     def table(self, name: str) -> str:
         """The three-part name of a table."""
-        return f"{self._namespace}.{quoted(name)}"
+        layer, name = self.placed.get(name, (self._home, name))
+        return layer.table(name)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A table as it is now."""
@@ -65,5 +102,5 @@ class Lakehouse:
         return self.folder("schemas")
 
     @property
-    def _namespace(self) -> str:
-        return f"{quoted(self.catalog)}.{quoted(self.schema)}"
+    def _home(self) -> Layer:
+        return Layer(self.catalog, self.schema)

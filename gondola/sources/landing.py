@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from gondola.session import configure
+
 FILE_COLUMNS = "file_name string, modified_at timestamp, body string"
 # By default a file stream silently skips a new file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
@@ -29,10 +31,12 @@ class Landing:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All offer files that are there now."""
+        configure(spark)
         return self._load(spark.read)
 
     def stream(self, spark: SparkSession, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The offer files as they land."""
+        configure(spark)
         reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)

@@ -6,6 +6,7 @@ read it; jobs that write do so in a scratch lakehouse started from the snapshot.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gondola.session import configure
 from gondola.sources import tables
 from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES, MODEL_CALLS, SILVER, Lakehouse
 from gondola.sources.landing import FILE_COLUMNS, Landing
@@ -31,6 +32,7 @@ COLUMNS = {
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of the snapshot."""
+    configure(spark)
     return spark.read.schema(COLUMNS[name]).parquet(f"{sf_dir}/{name}.parquet")
 
 

@@ -3,6 +3,9 @@
 Rows are replaced by writing a new folder and then pointing the catalog at it. A job that dies half way therefore
 leaves the old rows in place, and a running reader keeps the files it started with. Nothing is removed here:
 ``superseded_folders`` tells what a retention job may delete. Each table is meant to have one writer at a time.
+
+Spark's in-memory catalog ends with its process. Where ``keep_definitions`` was called, the statements that define
+tables are therefore also kept as files, and the next process runs them again.
 """
 
 import re
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 from gondola.sources import files
 
 _HOME = "gondola.home"
+_DEFINITIONS = "spark.gondola.definitions"
 
 
 def quoted(identifier: str) -> str:
@@ -34,14 +38,43 @@ def sibling(table: str, suffix: str) -> str:
     return f"{table[:-1]}_{suffix}`" if table.endswith("`") else f"{table}_{suffix}"
 
 
+def keep_definitions(spark: SparkSession, schema: str, folder: str) -> None:
+    """Define the tables of a schema as ``folder`` says, and note every later change of a definition there."""
+    setting = f"{_DEFINITIONS}.{schema}"
+    if spark.conf.get(setting, None) is None:
+        for statement in files.notes(spark, folder):
+            spark.sql(statement)
+        spark.conf.set(setting, folder)
+
+
 def create(
     spark: SparkSession, table: str, columns: StructType | str, *, partition_by: str | None = None, comment: str = ""
 ) -> None:
     """Create the table if it is missing. ``columns`` is a schema or a SQL column list."""
+    if spark.catalog.tableExists(table):
+        return
     if isinstance(columns, StructType):
         columns = columns.toNullable().toDDL()
     partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning} COMMENT {literal(comment)}")
+    statement = f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} COMMENT {literal(comment)}"
+    spark.sql(statement)
+    if folder := _definitions_folder(spark, table):
+        files.add_note(spark, folder, f"{statement} LOCATION {literal(location(spark, table))}")
+
+
+def define_view(spark: SparkSession, view: str, query: str) -> None:
+    """Create a view, or give it another query and leave its properties."""
+    _define(spark, view, f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
+
+
+def is_view(spark: SparkSession, table: str) -> bool:
+    """Whether the name is that of a view."""
+    return spark.catalog.getTable(table).tableType == "VIEW"
+
+
+def rename(spark: SparkSession, table: str, new_name: str) -> None:
+    """Give a table another name in its schema."""
+    _define(spark, table, f"ALTER TABLE {table} RENAME TO {new_name.removeprefix('spark_catalog.')}")
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:
@@ -58,7 +91,7 @@ def properties(spark: SparkSession, table: str) -> dict[str, str]:
 def set_properties(spark: SparkSession, table: str, values: Mapping[str, str]) -> None:
     """Store properties with the table, keeping the others."""
     pairs = ", ".join(f"{literal(name)} = {literal(value)}" for name, value in values.items())
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
+    _define(spark, table, f"ALTER {'VIEW' if is_view(spark, table) else 'TABLE'} {table} SET TBLPROPERTIES ({pairs})")
 
 
 def fixed_property(spark: SparkSession, table: str, name: str, first_value: str) -> str:
@@ -80,9 +113,8 @@ def conform(rows: DataFrame, columns: StructType) -> DataFrame:
     if unknown:
         raise ValueError(f"The table has no column for {', '.join(unknown.names)}.")
     missing = _columns_outside(columns, rows.schema)
-    return rows.select(
-        [F.lit(None).cast(c.dataType).alias(c.name) if c.name in missing.names else quoted(c.name) for c in columns]
-    )
+    values = {name: F.lit(None) if name in missing.names else F.col(quoted(name)) for name in columns.names}
+    return rows.select([values[column.name].cast(column.dataType).alias(column.name) for column in columns])
 
 
 def append(rows: DataFrame, table: str, *, evolve: bool = False) -> None:
@@ -91,7 +123,7 @@ def append(rows: DataFrame, table: str, *, evolve: bool = False) -> None:
     columns = spark.table(table).schema
     added = _columns_outside(rows.schema, columns)
     if evolve and added:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")
+        _define(spark, table, f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")
         columns = spark.table(table).schema
     conform(rows, columns).write.insertInto(table)
 
@@ -99,14 +131,20 @@ def append(rows: DataFrame, table: str, *, evolve: bool = False) -> None:
 def add_partition(rows: DataFrame, table: str, partition_by: str, value: str) -> None:
     """Add the rows as a new partition, unless the table has it already. Calling again after a crash is safe.
 
-    The catalog learns of a partition only when all its files are written, so an unknown one holds at most the remains
-    of a failed attempt at this same write.
+    Streams list the table's folder instead of asking the catalog. So the rows are written elsewhere and moved in whole,
+    and a partition that a crash left moved but unregistered is registered as it is, never written a second time.
     """
     spark = rows.sparkSession
     partition = _partition(partition_by, value)
-    if not spark.sql(f"SHOW PARTITIONS {table} {partition}").collect():
-        rows = conform(rows, spark.table(table).drop(partition_by).schema)
-        spark.sql(f"INSERT OVERWRITE {table} {partition} SELECT * FROM {{rows}}", rows=rows)
+    if spark.sql(f"SHOW PARTITIONS {table} {partition}").collect():
+        return
+    home = location(spark, table)
+    folder = f"{home}/{partition_by}={value}"
+    if not files.exists(spark, folder):
+        draft = f"{home}.drafts/{uuid.uuid4().hex}"
+        conform(rows, spark.table(table).drop(partition_by).schema).write.parquet(draft)
+        files.publish(spark, draft, folder)
+    _define(spark, table, f"ALTER TABLE {table} ADD {partition}")
 
 
 def replace(rows: DataFrame, table: str) -> None:
@@ -114,7 +152,7 @@ def replace(rows: DataFrame, table: str) -> None:
     spark = rows.sparkSession
     folder = _new_version(spark, table)
     conform(rows, spark.table(table).schema).write.parquet(folder)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(folder)}")
+    _define(spark, table, f"ALTER TABLE {table} SET LOCATION {literal(folder)}")
 
 
 def empty(spark: SparkSession, table: str) -> None:
@@ -135,13 +173,13 @@ def replace_partitions(rows: DataFrame, table: str, partition_by: str) -> None:
     additions = []
     for name in files.subfolders(spark, folder):
         value = name.partition("=")[2]
-        partition, location = _partition(partition_by, value), literal(f"{folder}/{name}")
+        partition, place = _partition(partition_by, value), literal(f"{folder}/{name}")
         if value in known:
-            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {location}")
+            _define(spark, table, f"ALTER TABLE {table} {partition} SET LOCATION {place}")
         else:
-            additions.append(f"{partition} LOCATION {location}")
+            additions.append(f"{partition} LOCATION {place}")
     if additions:
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(additions)}")
+        _define(spark, table, f"ALTER TABLE {table} ADD {' '.join(additions)}")
 
 
 def superseded_folders(spark: SparkSession, table: str) -> list[str]:
@@ -152,23 +190,34 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     versions = [f"{home}.versions/{name}" for name in files.subfolders(spark, f"{home}.versions")]
     partition_by = next((column.name for column in spark.catalog.listColumns(table) if column.isPartition), None)
     if partition_by is None:
-        return sorted({home, *versions} - {_location(spark, table)})
+        return sorted({home, *versions} - {location(spark, table)})
     written = {f"{version}/{name}" for version in versions for name in files.subfolders(spark, version)}
-    used = {_location(spark, f"{table} {_partition(partition_by, value)}") for value in partitions(spark, table)}
+    used = {location(spark, f"{table} {_partition(partition_by, value)}") for value in partitions(spark, table)}
     return sorted(written - used)
 
 
-def _partition(partition_by: str, value: str) -> str:
-    return f"PARTITION ({quoted(partition_by)} = {literal(value)})"
-
-
-def _location(spark: SparkSession, table_or_partition: str) -> str:
+def location(spark: SparkSession, table_or_partition: str) -> str:
     """Its folder. A column may be called Location too, so only the details below the columns are searched."""
     described = spark.sql(f"DESCRIBE EXTENDED {table_or_partition}").collect()
     details = dropwhile(lambda row: not row.col_name.startswith("# Detailed"), described)
     return next(row.data_type for row in details if row.col_name == "Location")
 
 
+def _define(spark: SparkSession, table: str, statement: str) -> None:
+    spark.sql(statement)
+    if folder := _definitions_folder(spark, table):
+        files.add_note(spark, folder, statement)
+
+
+def _definitions_folder(spark: SparkSession, table: str) -> str | None:
+    schema = ".".join(re.findall(r"(?:`[^`]*`)+|[^.`]+", table)[:-1])
+    return spark.conf.get(f"{_DEFINITIONS}.{schema}", None)
+
+
+def _partition(partition_by: str, value: str) -> str:
+    return f"PARTITION ({quoted(partition_by)} = {literal(value)})"
+
+
 def _columns_outside(columns: StructType, others: StructType) -> StructType:
     names = {name.lower() for name in others.names}
     return StructType([column for column in columns if column.name.lower() not in names])
@@ -178,6 +227,6 @@ def _new_version(spark: SparkSession, table: str) -> str:
     """An unused folder beside the one in which the table was created."""
     home = properties(spark, table).get(_HOME)
     if home is None:
-        home = _location(spark, table)
+        home = location(spark, table)
         set_properties(spark, table, {_HOME: home})
     return f"{home}.versions/{uuid.uuid4().hex}"

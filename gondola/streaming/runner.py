@@ -38,10 +38,15 @@ class LostProgressError(RuntimeError):
     """A table holds rows of a stream whose checkpoint is gone, and reading the input again would count it twice."""
 
 
-def stream_table(spark: SparkSession, table: str, max_bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH) -> DataFrame:
-    """The rows appended to a table, as a stream. Rows purged from the table are neither an error nor an event."""
+def stream_table(
+    spark: SparkSession, table: str, max_bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH, *, skip_purged: bool = False
+) -> DataFrame:
+    """The rows appended to a table, as a stream. Purging rows that it has read is neither an error nor an event.
+
+    A file that vanishes while its batch is open stops the stream, unless ``skip_purged`` allows the loss.
+    """
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.option("ignoreMissingFiles", True).table(table)
+    return reader.option("ignoreMissingFiles", skip_purged).table(table)
 
 
 def drain(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], name: str, checkpoint: str) -> None:

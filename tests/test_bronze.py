@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gondola.bronze import ingest, queries, records, schema_store
+from gondola.control.load_control import LoadControl
 from gondola.sources import tables
 from gondola.sources.landing import Landing
 from gondola.streaming.runner import LostProgressError
@@ -59,6 +60,7 @@ def tricky(tmp_path_factory):
         '{"product": "first", "product": "last", "price": "x", "price": 1.10}',
         '{"product": "a", "product": null, "store": ""}',
         '{"price": NaN}',
+        '{"a": [1, {"b": [2, 3], "c": "],"}, []], "d": {"e": {"f": 1, "g": 2}}, "h": "\\\\"}',
         '{"price": 1,}',
         '{"price": 01}',
         '{"price": 1} {"price": 2}',
@@ -234,16 +236,18 @@ def test_an_inferred_schema_holds_every_kind_of_value(site):
     site.run(schema=None)
     assert site.rows("price", "shelf", "fresh", "tags", "promo", "datasource", "_rescued_data") == [
         (1.0, "3", True, ["a"], [("leve", "3")], "a.json", '{"datasource":"own"}'),
-        (2.5, "B1", None, None, None, "a.json", '{"Price":9,"odd name":null}'),
+        (2.5, "B1", None, None, None, "a.json", '{"Price":9}'),
     ]
 
 
 def test_the_inferred_columns_are_filled_by_all_their_values(spark, sample):
     offers = [record for _, _, record in plain_records(sample) if isinstance(record, dict)]
+    mistyped = [misfits(offer).keys() & {*records.OFFER_SCHEMA.names, "Price"} for offer in offers]
     values = Counter(name for offer in offers for name, value in offer.items() if value is not None)
+    values -= Counter(name for names in mistyped for name in names)
     filled = {name: count for name, _, count in rows_of(queries.ingest_with_inferred_schema(spark, sample))}
     assert filled["datasource"] == len(offers)
-    assert filled["_rescued_data"] == values.pop("Price")
+    assert filled["_rescued_data"] == sum(map(bool, mistyped))
     assert {name: filled[name] for name in values} == values
 
 
@@ -276,3 +280,65 @@ def test_a_backlog_is_committed_oldest_first_even_across_a_crash(site, monkeypat
         (6, "z.json", 1, 9),
     ]
     assert len(site.rows("product")) == 9
+
+
+def test_an_array_beyond_the_size_of_a_variant_loads_every_offer(spark):
+    offer = json.dumps({"product": "x" * 10_500, "price": 1})
+    body = F.concat(F.lit("["), F.repeat(F.lit(f"{offer},"), F.col("id").cast("int")), F.lit('{"price": 2}]'))
+    files = spark.range(13_000, 13_001).selectExpr("id", "'a.json' file_name", "timestamp(0) modified_at")
+    read = records.read_records(files.withColumn("body", body))
+    assert 13_000 * len(offer) > 128 << 20
+    assert rows_of(read.select("record_no", "offer.price")) == [(n, 1 + (n > 13_000)) for n in range(1, 13_002)]
+
+
+def test_damaged_arrays_are_cut_as_a_strict_reader_would(spark):
+    # Made-up bodies: nested arrays with a character inserted, changed or removed here and there.
+    dice, bodies = random.Random(12), set()
+    seeds = ['[{"a": [1, {"b": "],\\""}], "c": {"d": 1, "e": {}}},\n [2, []], "x,{", null, {"f": 1, "g": 2}] ', "[ ]"]
+    while len(bodies) < 1500:
+        body = dice.choice(seeds)
+        for _ in range(dice.randrange(3)):
+            place = dice.randrange(len(body) + 1)
+            body = body[:place] + dice.choice(["", *'{}[],"\\ \n1']) + body[place + dice.randrange(2) :]
+        bodies.add(body)
+    read = records.read_records(frame(spark, [(body, None, body) for body in bodies], "offer_files"))
+    expected = [
+        (body, number, None if isinstance(record, dict) else "not_json" if record is plain.NOT_JSON else "not_object")
+        for body in bodies
+        for number, record in enumerate(plain.file_records(body), 1)
+    ]
+    assert rows_of(read.dropna(subset="record_no").select("file_name", "record_no", "reason")) == ordered(expected)
+
+
+def test_values_that_a_variant_would_alter_are_rescued_as_written(site):
+    odd = '"huge": 0, "hu\\u0067e": 1e400, "long": ' + "7" * 43 + ', "half \\"": ["\\ud83d", {"a": 1, "b": 2}]'
+    site.land("a.json", f'[{{"product": "a", {odd}}}]')
+    site.run()
+    assert [json.loads(rescued) for (rescued,) in site.rows("_rescued_data")] == [json.loads(f"{{{odd}}}")]
+
+
+def test_every_field_gets_a_column_whatever_their_number_and_names(site):
+    extras = {"preço": 1, "unit-price": 2, "a.b `c`": 3} | {f"extra_{number}": number for number in range(205)}
+    site.land("a.json", {**extras, "product": "a"}, extras)
+    site.run(schema=None)
+    columns = "product", "_rescued_data", *map(tables.quoted, extras)
+    assert site.rows(*columns) == [(product, None, *extras.values()) for product in (None, "a")]
+
+
+def test_a_backlog_is_cut_by_bytes(site):
+    for number, size in enumerate((3000, 3000, 100, 100)):
+        site.land(f"{number}.json", {"product": "x" * size}, modified=100 + number)
+    site.run(ingest.ingest_backlog, max_bytes_per_batch=5000)
+    assert [load_id[-1] for _, load_id in site.rows("datasource", ingest.LOAD_ID)] == list("0011")
+
+
+def test_each_file_is_logged_once_after_its_offers_also_across_a_crash(site):
+    control = LoadControl(site.spark, site.lakehouse.table("control"))
+    site.land("a.json", {"product": "a"}, {"product": "a"})
+    site.land(f"{'x' * 30}.json", {"product": "b"})
+    with pytest.raises(StreamingQueryException, match="staged crash"):
+        site.run(control_table=control.table, after_load=crashing(print, 1))
+    site.run(control_table=control.table)
+    assert site.rows("product") == [("a",), ("a",), ("b",)]
+    assert rows_of(control.entries().drop("entry_id")) == [("a.json", "loaded 2")]
+    assert rows_of(control.refusals().select("message", "reason")) == [("loaded 1", "name_too_long")]

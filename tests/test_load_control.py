@@ -22,6 +22,12 @@ def test_log_unlog_and_log_again(control):
     assert rows_of(control.refusals().select("message", "reason")) == [("too long", "name_too_long")]
 
 
+def test_the_ids_of_deleted_entries_are_not_used_again(control):
+    control.log("offers", "first")
+    control.unlog("offers")
+    assert control.next_entry_id() == 3
+
+
 def test_logging_alone_does_not_rewrite_the_table(spark, control):
     control.log("offers", "first")
     control.log("offers", "second")
@@ -31,7 +37,7 @@ def test_logging_alone_does_not_rewrite_the_table(spark, control):
 
 def test_requests_may_come_in_lots_and_be_repeated(spark, control, awkward):
     calls = snapshot.read(spark, awkward, snapshot.LOAD_CONTROL_CALLS)
-    for lot in ("entry_id < 200", "entry_id >= 200", "entry_id >= 200"):
+    for lot in ("entry_id < 200", "entry_id >= 200", "entry_id >= 200", "entry_id < 200"):
         control.apply(calls.where(lot))
     assert_matches_sql(control.entries(), awkward, sql.LOGGED_LOADS)
     too_long = calls.where("call_type = 'log' AND (length(tablename) > 25 OR length(message) > 255)")

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from gondola.operators.change_log import ChangeLog
 from gondola.operators.merge import insert_unseen, upsert
 from gondola.session import default_settings, shared_folder
 from gondola.sources import files, tables
@@ -112,3 +113,14 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="lost"):
         tables.replace(failing, table)
     assert rows_of(tables.read(spark, table)) == [(0,), (1,), (2,)]
+
+
+def test_a_change_log_adds_each_batch_once_and_is_compacted(spark, table):
+    log = ChangeLog(spark, table, ["key"], {"value": "sum(value)"}, keep_if="value > 0", compact_after=2)
+    log.create(COLUMNS)
+    assert rows_of(log.read()) == []
+    batches = [[("a", 1, 0), (None, 1, 0)], [("a", 2, None), ("b", 5, 1)], [("b", -5, 2)], [(None, 1, 3)]]
+    for batch_id in (0, 1, 1, 2, 2, 3):
+        log.change(frame(spark, batches[batch_id], COLUMNS), batch_id)
+    assert rows_of(log.read()) == [(None, 2, 3), ("a", 3, None)]
+    assert log.in_use() == [6, 7]
