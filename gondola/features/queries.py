@@ -1,11 +1,16 @@
 """The feature jobs and reports, run on a snapshot folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.features import table
+from gondola.gold.prices import price_sightings, store_price_features
 from gondola.sources import snapshot
-from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES
+from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES, Lakehouse
+
+NEWER_PERIOD_START = datetime(2024, 3, 1, tzinfo=UTC)
 
 _LOOKED_UP = ("has_features", "marca", "tamanho", "produto_base", "categoria", "comestivel")
 
@@ -19,11 +24,22 @@ def register_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_features_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the classified table into the published features and return the result."""
-    lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(CLASSIFIED,), writable=(FEATURES,))
+    lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(CLASSIFIED, FEATURES))
     table.publish_features(spark, lakehouse)
     return lakehouse.read(spark, FEATURES)
 
 
+def publish_store_price_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Register the price features of the older offers by store and product, then publish those of the newer ones."""
+    name = Lakehouse.scratch(spark).table("store_price_features")
+    sightings = price_sightings(snapshot.read(spark, sf_dir, BRONZE))
+    is_newer = F.col("scraped_at") >= NEWER_PERIOD_START
+    older, newer = (store_price_features(sightings.where(period)) for period in (~is_newer, is_newer))
+    table.register_table(name, ["store", "product"], older, "What each store asks for each product")
+    table.publish_rows(name, newer)
+    return spark.table(name)
+
+
 def feature_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids that keep the classified table from being a feature table as it is."""
     return table.key_violations(snapshot.read(spark, sf_dir, CLASSIFIED))

@@ -38,3 +38,12 @@ SELECT product, store, scraped_at, price, md5(product) AS id, f.id IS NOT NULL A
        marca, tamanho, produto_base, categoria, comestivel
 FROM offers_bronze LEFT JOIN product_features f ON f.id = md5(product)
 """
+
+STORE_PRICE_FEATURES = """
+SELECT store, product, count(*) AS offers, min(price) AS min_price, avg(price) AS mean_price, max(price) AS max_price,
+       max(scraped_at) AS last_seen_at
+FROM offers_bronze
+WHERE store IS NOT NULL AND product IS NOT NULL AND scraped_at IS NOT NULL AND isfinite(price) AND price > 0
+GROUP BY store, product, scraped_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY store, product ORDER BY last_seen_at DESC) = 1
+"""

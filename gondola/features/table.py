@@ -1,23 +1,30 @@
-"""Registering, publishing and looking up a table of features with a primary key."""
+"""Registering, publishing and looking up a table of features with a primary key.
 
+A feature table is a view on a change log, so publishing writes only the rows that differ.
+"""
+
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.keys import content_key
+from gondola.operators.change_log import ChangeLog
 from gondola.operators.dedup import first_per_key
 from gondola.operators.joins import lookup_join
-from gondola.operators.merge import upsert
 from gondola.session import materialize
 from gondola.sources import tables
 from gondola.sources.lakehouse import CLASSIFIED, FEATURES, Lakehouse
-from gondola.sources.schemas import ANSWER_FIELDS, FEATURE_COLUMNS
+from gondola.sources.schemas import ANSWER_FIELDS
 
 PRIMARY_KEY = "id"
 DESCRIPTION = "Attributes of each classified product, keyed by the MD5 of its text"
 TAGS = {"team": "analytics"}
 
+# The table property that tells from which classified files, and how, the rows were last made.
+_MADE_FROM = "gondola.madeFrom"
+
 
 class PrimaryKeyError(ValueError):
     """Rows that are about to be published have a null or repeated key."""
@@ -46,31 +53,64 @@ def key_violations(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_checked_key(rows: DataFrame) -> DataFrame:
-    """The rows, fixed as they were when their id was found unique and never null."""
-    rows = materialize(rows)
-    if examples := key_violations(rows.select(PRIMARY_KEY)).select(PRIMARY_KEY).head(5):
-        raise PrimaryKeyError(f"Null or repeated ids, for example {[row[0] for row in examples]}.")
+def with_checked_key(rows: DataFrame, primary_key: Sequence[str] = (PRIMARY_KEY,)) -> DataFrame:
+    """The rows, once their key has been found unique and free of nulls. Only the key columns are read for that."""
+    key = F.struct(*primary_key)
+    has_null = F.array_contains(F.array(*(F.col("key")[name].isNull() for name in primary_key)), True)
+    if examples := rows.groupBy(key.alias("key")).count().where(has_null | (F.col("count") > 1)).head(5):
+        raise PrimaryKeyError(f"Null or repeated keys, for example {[tuple(row.key) for row in examples]}.")
     return rows
 
 
+def register_table(
+    table: str, primary_key: Sequence[str], rows: DataFrame, description: str, tags: Mapping[str, str] = TAGS
+) -> None:
+    """Create a feature table of these rows, or replace its rows, and record its key, description and tags."""
+    features = ChangeLog(rows.sparkSession, table, primary_key)
+    features.create(with_checked_key(rows, primary_key).schema)
+    features.replace(rows)
+    tables.set_properties(rows.sparkSession, table, {**_metadata(primary_key, description, tags), _MADE_FROM: ""})
+
+
+def publish_rows(table: str, rows: DataFrame) -> None:
+    """Merge rows into a feature table by its recorded key: known keys are replaced and new ones inserted."""
+    spark = rows.sparkSession
+    features = ChangeLog(spark, table, tables.properties(spark, table)["primary_key"].split(","))
+    published = features.read()
+    rows = with_checked_key(tables.conform(rows, published.schema), features.keys)
+    differing = materialize(rows.subtract(published))
+    if not differing.isEmpty():
+        tables.set_properties(spark, table, {_MADE_FROM: ""})
+        features.change(differing)
+
+
 def register_features(
     spark: SparkSession, lakehouse: Lakehouse, description: str = DESCRIPTION, tags: Mapping[str, str] = TAGS
 ) -> None:
-    """Create or replace the feature table from the classified table, recording its key, description and tags."""
-    table = lakehouse.table(FEATURES)
-    rows = with_checked_key(feature_rows(lakehouse.read(spark, CLASSIFIED)))
-    tables.create(spark, table, FEATURE_COLUMNS)
-    tables.replace(rows, table)
-    tagged = {f"tag.{name}": value for name, value in tags.items()}
-    tables.set_properties(spark, table, {"comment": description, "primary_key": PRIMARY_KEY, **tagged})
+    """Create or replace the product features from the classified table. If that is unchanged, no rows are written."""
+    table, classified = lakehouse.table(FEATURES), lakehouse.read(spark, CLASSIFIED)
+    source = f"registered {_files_digest(classified)}"
+    if _made_from(spark, table) != source:
+        register_table(table, [PRIMARY_KEY], feature_rows(classified), description, tags)
+    tables.set_properties(spark, table, {**_metadata([PRIMARY_KEY], description, tags), _MADE_FROM: source})
 
 
 def publish_features(spark: SparkSession, lakehouse: Lakehouse) -> None:
-    """Merge the classified table into the feature table: known ids are updated, new ones inserted, the rest kept."""
-    rows = with_checked_key(feature_rows(lakehouse.read(spark, CLASSIFIED)))
-    tables.create(spark, lakehouse.table(FEATURES), FEATURE_COLUMNS, comment=DESCRIPTION)
-    upsert(rows, lakehouse.table(FEATURES), [PRIMARY_KEY])
+    """Merge the classified table into the product features, unless it is as it was when they were last made."""
+    table, classified = lakehouse.table(FEATURES), lakehouse.read(spark, CLASSIFIED)
+    digest = _files_digest(classified)
+    if not _made_from(spark, table).endswith(digest):
+        publish_answers(feature_rows(classified), table)
+        tables.set_properties(spark, table, {_MADE_FROM: f"published {digest}"})
+
+
+def publish_answers(rows: DataFrame, table: str) -> None:
+    """Merge classified rows into the product features, which are first set up if they are missing or a plain table."""
+    spark = rows.sparkSession
+    ChangeLog(spark, table, [PRIMARY_KEY]).create(rows.select(PRIMARY_KEY, *ANSWER_FIELDS).schema)
+    if "primary_key" not in tables.properties(spark, table):
+        tables.set_properties(spark, table, _metadata([PRIMARY_KEY], DESCRIPTION, TAGS))
+    publish_rows(table, rows)
 
 
 def publish_preview(classified: DataFrame, published: DataFrame) -> DataFrame:
@@ -98,3 +138,17 @@ def attach_features(
     """Add to rows with a ``product`` its ``id`` and the given feature columns. See ``lookup_join`` for the options."""
     keyed = rows.withColumn(PRIMARY_KEY, content_key("product"))
     return lookup_join(keyed, features.select(PRIMARY_KEY, *columns), PRIMARY_KEY, how, rescan=rescan)
+
+
+def _metadata(primary_key: Sequence[str], description: str, tags: Mapping[str, str]) -> dict[str, str]:
+    tagged = {f"tag.{name}": value for name, value in tags.items()}
+    return {"comment": description, "primary_key": ",".join(primary_key), **tagged}
+
+
+def _files_digest(table: DataFrame) -> str:
+    """Changes whenever the table does, since its files are never changed in place."""
+    return hashlib.sha256("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
+
+
+def _made_from(spark: SparkSession, table: str) -> str:
+    return tables.properties(spark, table).get(_MADE_FROM, "") if spark.catalog.tableExists(table) else ""

@@ -34,6 +34,17 @@ def latest_prices(sightings: DataFrame, keys: Sequence[str] = ("store", "product
     )
 
 
+def store_price_features(sightings: DataFrame) -> DataFrame:
+    """Per store and product: the number of price sightings, their lowest, mean and highest price, and the last one."""
+    return sightings.groupBy("store", "product").agg(
+        F.count("*").alias("offers"),
+        F.min("price").alias("min_price"),
+        F.avg("price").alias("mean_price"),
+        F.max("price").alias("max_price"),
+        F.max("scraped_at").alias("last_seen_at"),
+    )
+
+
 def cheapest_per_unit(offers: DataFrame, features: DataFrame, top: int = 3) -> DataFrame:
     """Per store and base product, the ``top`` cheapest products per kilogram, litre or unit, at their latest prices."""
     sized = features.select("id", "produto_base", F.inline(F.array(package_size("tamanho")))).dropna()

@@ -1,4 +1,4 @@
-"""The stream that inserts unseen bronze products into silver.
+"""The stream that inserts the unseen keys of a bronze table into a silver table.
 
 The stream keeps no state: the silver table itself is the memory of what was seen. State would grow for ever and vanish
 with the checkpoint, whereas this way a replayed batch or a lost checkpoint only costs time.
@@ -19,38 +19,52 @@ from gondola.streaming.runner import DEFAULT_BYTES_PER_BATCH, drain, stream_tabl
 _PROGRESS = "gondola.progress"
 
 
-def merge_into_silver(
+def merge_table(
     spark: SparkSession,
-    lakehouse: Lakehouse,
+    source: str,
+    target: str,
+    checkpoint: str,
+    key_fields: Sequence[str],
+    carried_fields: Sequence[str] = (),
     *,
     reset: bool = False,
-    key_fields: Sequence[str] = ("product",),
-    carried_fields: Sequence[str] = (),
     stamp: Mapping[str, Column] | None = None,
     max_bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH,
 ) -> None:
-    """Insert each key that bronze has gained since the last run and silver lacks, then stop.
+    """Insert each key that ``source`` has gained since the last run and ``target`` lacks, then stop.
 
-    ``reset`` first empties silver and forgets all progress, so that it is rebuilt from the whole of bronze.
-    ``carried_fields`` are taken from the first offer, ordered by these fields, of the batch that brings the key.
-    ``stamp`` adds audit columns, such as a run number, to the inserted rows.
+    A missing target is created with the key and carried fields. ``carried_fields`` are taken from the first row,
+    ordered by these fields, of the batch that brings the key. ``reset`` first empties the target and forgets all
+    progress, so that it is rebuilt from the whole source. ``stamp`` adds audit columns to the inserted rows.
     """
-    silver = lakehouse.table(SILVER)
-    offers = without_control_columns(stream_table(spark, lakehouse.table(BRONZE), max_bytes_per_batch))
-    products = offers.select(*key_fields, *carried_fields)
-    tables.create(spark, silver, products.schema, comment="The distinct products of the bronze offers")
+    rows = without_control_columns(stream_table(spark, source, max_bytes_per_batch, skip_purged=True))
+    selected = rows.select(*key_fields, *carried_fields)
+    tables.create(spark, target, selected.schema, comment=f"One row per {', '.join(key_fields)} of {source}")
     if reset:
         # In this order a crash in between causes a harmless replay, not an empty table that seems up to date.
-        forget_progress(spark, lakehouse)
-        tables.empty(spark, silver)
+        _start_anew(spark, target)
+        tables.empty(spark, target)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        insert_unseen(first_per_key(batch, key_fields).withColumns(dict(stamp or {})), silver, key_fields)
+        insert_unseen(first_per_key(batch, key_fields).withColumns(dict(stamp or {})), target, key_fields)
 
-    progress = tables.fixed_property(spark, silver, _PROGRESS, uuid.uuid4().hex)
-    drain(products, merge_batch, "merge_into_silver", f"{lakehouse.checkpoint(SILVER)}/{progress}")
+    progress = tables.fixed_property(spark, target, _PROGRESS, uuid.uuid4().hex)
+    drain(selected, merge_batch, "merge_into_silver", f"{checkpoint}/{progress}")
+
+
+def merge_into_silver(
+    spark: SparkSession, lakehouse: Lakehouse, *, key_fields: Sequence[str] = ("product",), **options
+) -> None:
+    """Merge a lakehouse's offers into its products. ``options`` are those of ``merge_table``."""
+    bronze, silver = lakehouse.table(BRONZE), lakehouse.table(SILVER)
+    merge_table(spark, bronze, silver, lakehouse.checkpoint(SILVER), key_fields, **options)
 
 
 def forget_progress(spark: SparkSession, lakehouse: Lakehouse) -> None:
-    """Make the next run read all of bronze again, by giving it a checkpoint folder of its own."""
-    tables.set_properties(spark, lakehouse.table(SILVER), {_PROGRESS: uuid.uuid4().hex})
+    """Make the next run read all of bronze again."""
+    _start_anew(spark, lakehouse.table(SILVER))
+
+
+def _start_anew(spark: SparkSession, target: str) -> None:
+    """Give the next run a checkpoint folder of its own."""
+    tables.set_properties(spark, target, {_PROGRESS: uuid.uuid4().hex})

@@ -48,16 +48,16 @@ def distinct_product_estimates(offers: DataFrame, precision_bits: int = 14) -> D
     The offers are read once into a theta sketch per store and month, and the totals are unions of those. Counts below
     ``2 ** precision_bits`` are exact; at the default, larger ones have a standard error of 0.8%.
     """
-    return (
+    cells = (
         offers.where("store IS NOT NULL AND product IS NOT NULL AND scraped_at IS NOT NULL")
         .groupBy("store", utc_month("scraped_at").alias("month_start"))
         .agg(F.count("*").alias("offers"), F.theta_sketch_agg(F.xxhash64("product"), precision_bits).alias("sketch"))
-        .cube("store", "month_start")
-        .agg(
-            F.sum("offers").alias("offers"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", precision_bits)).alias("approx_products"),
-        )
     )
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", precision_bits))
+    totals = F.zeroifnull(F.sum("offers")).alias("offers"), F.zeroifnull(estimate).alias("approx_products")
+    parts = cells.groupingSets([["store", "month_start"], ["store"], ["month_start"]], "store", "month_start")
+    # A cube would have no overall row when there are no offers.
+    return parts.agg(*totals).unionByName(cells.agg(*totals), allowMissingColumns=True)
 
 
 def hot_products(offers: DataFrame, share: float = 0.0015) -> DataFrame:

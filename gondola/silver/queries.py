@@ -1,5 +1,7 @@
 """The silver jobs and reports, run on a snapshot folder."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,16 @@ from gondola.functions.keys import register_content_key
 from gondola.operators.sketches import BloomFilter
 from gondola.session import scratch_folder
 from gondola.silver import products
-from gondola.silver.merge import merge_into_silver
+from gondola.silver.merge import merge_into_silver, merge_table
 from gondola.sources import snapshot, tables
-from gondola.sources.lakehouse import BRONZE, SILVER
+from gondola.sources.lakehouse import BRONZE, MODEL_CALLS, SILVER, Lakehouse
+
+# For each silver table its source, its key fields and its further fields.
+CONFIGURED_TABLES = {
+    "store_products": (BRONZE, ("store", "product"), ()),
+    "store_departments": (BRONZE, ("store", "department"), ()),
+    "calls": (MODEL_CALLS, ("call_id",), ("called_at", "finish_reason")),
+}
 
 
 def merge_bronze_into_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,6 +29,16 @@ def merge_bronze_into_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     return silver.select("product", F.col("inserted_at").isNotNull().alias("inserted"))
 
 
+def merge_configured_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill three tables of a silver schema from two of a bronze schema with the same job, and return all their rows."""
+    bronze = snapshot.open_lakehouse(spark, sf_dir, read_only=(BRONZE, MODEL_CALLS))
+    silver = Lakehouse.scratch(spark)
+    for name, (source, *fields) in CONFIGURED_TABLES.items():
+        merge_table(spark, bronze.table(source), silver.table(name), silver.checkpoint(name), *fields)
+    merged = (silver.read(spark, name).select(F.lit(name).alias("target_table"), "*") for name in CONFIGURED_TABLES)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), merged)
+
+
 def silver_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring silver up to date, then reset it and rebuild it from bronze alone."""
     lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(BRONZE,), writable=(SILVER,))

@@ -24,3 +24,9 @@ QUALIFY row_number() OVER (
 """
 
 CONTENT_KEYS = "SELECT DISTINCT product, md5(product) AS id FROM offers_bronze"
+
+CONFIGURED_TARGETS = """
+(SELECT DISTINCT 'store_products' AS target_table, store, product FROM offers_bronze)
+UNION ALL BY NAME (SELECT DISTINCT 'store_departments' AS target_table, store, department FROM offers_bronze)
+UNION ALL BY NAME (SELECT DISTINCT 'calls' AS target_table, call_id, called_at, finish_reason FROM model_calls)
+"""

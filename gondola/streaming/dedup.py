@@ -2,16 +2,21 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.times import utc_day
+from gondola.functions.times import time_in_file_name, utc_day
 from gondola.operators.dedup import thin_out_repeats
+from gondola.operators.joins import unseen_in
 from gondola.operators.merge import insert_unseen
 from gondola.silver.products import without_control_columns
 from gondola.sources import tables
-from gondola.streaming.runner import drain, drain_with_state
+from gondola.streaming.runner import drain, drain_with_state, require_progress
+
+_BATCH_ID = "batch_id"
+_TALLY_COLUMNS = "offers bigint, kept bigint, repeated bigint, late bigint, clock timestamp"
 
 _log = logging.getLogger(__name__)
 
@@ -40,28 +45,49 @@ def keep_distinct_offers(
     table: str,
     checkpoint: str,
     *,
-    allowed_lateness: str = "30 days",
+    allowed_lateness: timedelta = timedelta(days=30),
     keys: Sequence[str] = ("store", "product", "scraped_at", "price"),
 ) -> int:
-    """Append each offer once, forgetting it when the stream has moved ``allowed_lateness`` past its ``scraped_at``.
+    """Append each offer once, forgetting a batch when the stream's clock has moved ``allowed_lateness`` past it.
+
+    The clock is the latest ``scraped_at`` that its file's own time bears out, so a stray date makes nothing late. A
+    batch is compared only with the batches still remembered, which bounds the work on an endless stream. Offers without
+    a time, or with a stray one, are remembered as long as their batch.
 
-    State stays bounded on an endless stream. The price is that an offer which arrives later still cannot be told from
-    a repeat and is dropped; the number of those is logged and returned. Offers without a believable time are never
-    late and cannot make others late, but are remembered only briefly.
+    An offer older than the memory cannot be told from a repeat. It goes to ``<table>_late``, where Spark's own
+    watermark would drop it, and the number of those is returned. ``<table>_batches`` accounts for every row.
     """
-    is_believable = F.expr("unix_seconds(scraped_at) > 0 AND scraped_at < current_timestamp() + INTERVAL 1 DAY")
-    distinct = (
-        thin_out_repeats(without_control_columns(offers), keys)
-        .withColumn("event_time", F.when(is_believable, F.col("scraped_at")))
-        .withWatermark("event_time", allowed_lateness)
-        .dropDuplicatesWithinWatermark(list(keys))
-        .drop("event_time")
-    )
-    query = drain_with_state(distinct, table, "distinct_offers", checkpoint)
-    too_late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if too_late:
-        _log.warning("%d offers came more than %s late and did not reach %s.", too_late, allowed_lateness, table)
-    return too_late
+    spark, lateness = offers.sparkSession, allowed_lateness // timedelta(microseconds=1)
+    late_table, tallies = tables.sibling(table, "late"), tables.sibling(table, "batches")
+    for name, rows in ((table, without_control_columns(offers)), (late_table, offers)):
+        tables.create(spark, name, rows.withColumn(_BATCH_ID, F.lit(0).cast("long")).schema, partition_by=_BATCH_ID)
+    tables.create(spark, tallies, f"{_TALLY_COLUMNS}, {_BATCH_ID} bigint", partition_by=_BATCH_ID)
+    require_progress(spark, table, checkpoint)
+    late_counts = []
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        clock, remembered = _memory(tables.read(batch.sparkSession, tallies), batch_id, lateness)
+        is_late = F.coalesce(F.unix_micros("scraped_at") < F.lit(clock).cast("long") - lateness, F.lit(False))
+        firsts = without_control_columns(batch.where(~is_late)).dropDuplicates(list(keys))
+        if remembered:
+            recent = tables.read(batch.sparkSession, table).where(F.col(_BATCH_ID).isin(remembered))
+            firsts = unseen_in(recent, firsts, keys)
+        tables.add_partition(firsts, table, _BATCH_ID, str(batch_id))
+
+        moved_on = F.greatest(F.unix_micros(F.max(_confirmed_time(batch))), F.lit(clock))
+        total, late, clock = batch.agg(F.count("*"), F.count_if(is_late), moved_on).first()
+        if late:
+            tables.add_partition(batch.where(is_late), late_table, _BATCH_ID, str(batch_id))
+            _log.warning("%d offers came more than %s late and went to %s.", late, allowed_lateness, late_table)
+        kept = tables.read(batch.sparkSession, table).where(F.col(_BATCH_ID) == batch_id).count()
+        tally = {"offers": total, "kept": kept, "repeated": total - late - kept, "late": late}
+        tally["clock"] = F.timestamp_micros(F.lit(clock).cast("long"))
+        row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in tally.items()))
+        tables.add_partition(row, tallies, _BATCH_ID, str(batch_id))
+        late_counts.append(late)
+
+    drain(offers, append_unseen, "distinct_offers", checkpoint)
+    return sum(late_counts)
 
 
 def keep_distinct_keys(offers: DataFrame, table: str, checkpoint: str, keys: Sequence[str] = ("product",)) -> None:
@@ -71,3 +97,19 @@ def keep_distinct_keys(offers: DataFrame, table: str, checkpoint: str, keys: Seq
     """
     distinct = thin_out_repeats(offers.select(*keys), keys).dropDuplicates()
     drain_with_state(distinct, table, "distinct_keys", checkpoint)
+
+
+def _confirmed_time(offers: DataFrame) -> Column:
+    """``scraped_at``, unless it is over a day ahead of the arrival or, without one, of the time in the file's name."""
+    file_time = F.col("arrived_at") if "arrived_at" in offers.columns else time_in_file_name(F.col("datasource"))
+    day_before = F.unix_seconds("scraped_at") - timedelta(days=1).total_seconds()
+    return F.when((day_before < F.unix_seconds(file_time)) & (day_before < F.unix_timestamp()), F.col("scraped_at"))
+
+
+def _memory(tallies: DataFrame, batch_id: int, lateness: int) -> tuple[int | None, list[int]]:
+    """The clock before a batch, in microseconds, and the earlier batches that are still remembered by then."""
+    earlier = tallies.where(F.col(_BATCH_ID) < batch_id).select(_BATCH_ID, F.unix_micros("clock").alias("clock"))
+    started, clock = earlier.agg(F.min("clock"), F.max("clock")).first()
+    if clock is not None:
+        earlier = earlier.where(F.coalesce("clock", F.lit(started)) >= clock - lateness)
+    return clock, [row[_BATCH_ID] for row in earlier.collect()]

@@ -1,46 +1,36 @@
 """Summary tables that follow the stream of offers.
 
-Each micro-batch is reduced to one row per key and merged into the partitions it touches. The table is the only state,
-so late rows count like any other and no key is held in memory between batches.
+Each micro-batch is reduced to one row per key. Tables keyed by time merge it into the few weeks it touches. Tables
+keyed by product, of which any batch touches every part, append it to a change log. The table is the only state, so
+late rows count like any other and no key is held in memory between batches.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.classification.pending import classified_products
 from gondola.features.table import attach_features
-from gondola.functions.keys import hash_bucket
 from gondola.functions.times import is_in_utc_weeks, utc_day, utc_week
 from gondola.gold.prices import latest_prices, price_sightings, write_weekly_prices
+from gondola.operators.change_log import ChangeLog
 from gondola.operators.joins import without_keys_of
 from gondola.operators.merge import Combine, upsert
 from gondola.sources import tables
 from gondola.sources.schemas import EDIBLE
 from gondola.streaming.runner import drain, require_progress, stream_table
 
-# Bookkeeping columns of the live tables: the partition of a row, and the last batch that was added to it.
+# Bookkeeping columns of the daily counts: the partition of a row, and the last batch that was added to it.
 PART, BATCH_ID = "part", "batch_id"
 
-_BUCKETS = "gondola.buckets"
 
-
-def keep_current_prices(offers: DataFrame, table: str, checkpoint: str, *, buckets: int = 8) -> None:
-    """Keep the latest price of each product in each store. Stores are spread over ``buckets`` partitions."""
-    spark = offers.sparkSession
-    columns = f"store string, product string, scraped_at timestamp, price double, {PART} int"
-    tables.create(spark, table, columns, partition_by=PART)
-    part = hash_bucket(int(tables.fixed_property(spark, table, _BUCKETS, str(buckets))), "store")
-
-    def newest(*sightings: DataFrame) -> DataFrame:
-        return latest_prices(reduce(DataFrame.unionByName, sightings)).withColumn(PART, part)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        upsert(newest(batch), table, ["store", "product"], partition_by=PART, combine=newest)
-
-    drain(price_sightings(offers), merge, "current_prices", checkpoint)
+def keep_current_prices(offers: DataFrame, table: str, checkpoint: str) -> None:
+    """Keep the latest price of each product in each store; of two at the same time, the lower."""
+    latest = {"scraped_at": "max(scraped_at)", "price": "max_by(price, struct(scraped_at, -price))"}
+    prices, sightings = ChangeLog(offers.sparkSession, table, ["store", "product"], latest), price_sightings(offers)
+    prices.create(sightings.schema)
+    drain(sightings, lambda batch, _: prices.change(latest_prices(batch)), "current_prices", checkpoint)
 
 
 def keep_daily_category_counts(offers: DataFrame, features: DataFrame, table: str, checkpoint: str) -> None:
@@ -64,21 +54,16 @@ def keep_daily_category_counts(offers: DataFrame, features: DataFrame, table: st
     drain(timed.select(utc_day("scraped_at").alias("offer_day"), "store", "product"), merge, "daily_counts", checkpoint)
 
 
-def keep_pending_queue(
-    offers: DataFrame, classified: DataFrame, table: str, checkpoint: str, *, buckets: int = 8
-) -> None:
+def keep_pending_queue(offers: DataFrame, classified: DataFrame, table: str, checkpoint: str) -> None:
     """Keep each unclassified product's number of offers and its first and last sighting.
 
-    A product that was classified since an earlier run leaves the queue when its partition is next rewritten.
+    A product that was classified since an earlier run leaves the queue with the next batch.
     """
-    spark = offers.sparkSession
-    columns = "product string, offers bigint, first_seen_at timestamp, last_seen_at timestamp"
-    tables.create(spark, table, f"{columns}, {BATCH_ID} bigint, {PART} int", partition_by=PART)
-    require_progress(spark, table, checkpoint)
-    part = hash_bucket(int(tables.fixed_property(spark, table, _BUCKETS, str(buckets))), "product")
-
-    def still_pending(products: DataFrame) -> DataFrame:
-        return without_keys_of(products, classified_products(classified), ["product"], null_safe=False)
+    totals = {"offers": "sum(offers)", "first_seen_at": "min(first_seen_at)", "last_seen_at": "max(last_seen_at)"}
+    queue = ChangeLog(offers.sparkSession, table, ["product"], totals, keep_if="offers > 0")
+    queue.create("product string, offers bigint, first_seen_at timestamp, last_seen_at timestamp")
+    require_progress(offers.sparkSession, table, checkpoint)
+    settled = classified_products(classified)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         offered = batch.groupBy("product").agg(
@@ -86,13 +71,9 @@ def keep_pending_queue(
             F.min("scraped_at").alias("first_seen_at"),
             F.max("scraped_at").alias("last_seen_at"),
         )
-        arrivals = still_pending(offered).withColumns({BATCH_ID: F.lit(batch_id).cast("long"), PART: part})
-        add_up = _add_once(["product"], {"offers": F.sum, "first_seen_at": F.min, "last_seen_at": F.max}, batch_id)
-
-        def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-            return add_up(still_pending(stored), rows)
-
-        upsert(arrivals, table, ["product"], partition_by=PART, combine=combine)
+        arrivals = without_keys_of(offered, settled, ["product"], null_safe=False)
+        departures = queue.read().join(settled, "product").withColumn("offers", -F.col("offers"))
+        queue.change(arrivals.unionByName(departures), batch_id)
 
     sightings = offers.where(F.col("product").isNotNull()).select("product", "scraped_at")
     drain(sightings, merge, "pending_queue", checkpoint)

@@ -1,10 +1,17 @@
 import pytest
 
 from gondola.features import sql
-from gondola.features.table import PrimaryKeyError, publish_features, register_features, with_checked_key
+from gondola.features.table import (
+    PrimaryKeyError,
+    publish_features,
+    publish_rows,
+    register_features,
+    register_table,
+    with_checked_key,
+)
 from gondola.sources import snapshot, tables
 from gondola.sources.lakehouse import CLASSIFIED, FEATURES
-from tests.support import assert_matches_sql, frame
+from tests.support import assert_matches_sql, frame, rows_of
 
 
 def test_registering_twice_leaves_one_described_and_tagged_table(spark, awkward):
@@ -28,3 +35,28 @@ def test_publishing_twice_equals_publishing_once(spark, awkward):
 def test_rows_with_a_broken_key_are_refused(spark, ids):
     with pytest.raises(PrimaryKeyError):
         with_checked_key(frame(spark, zip(ids), "id string"))
+
+
+def test_publishing_first_records_the_key_and_the_tags(spark, awkward):
+    lakehouse = snapshot.open_lakehouse(spark, awkward, read_only=(CLASSIFIED,))
+    publish_features(spark, lakehouse)
+    recorded = tables.properties(spark, lakehouse.table(FEATURES))
+    assert recorded.items() >= {"primary_key": "id", "tag.team": "analytics"}.items()
+
+
+def test_a_table_with_a_chosen_key_takes_only_the_rows_that_differ(spark, lakehouse):
+    def rows(*values):
+        return frame(spark, values, "store string, product string, price double")
+
+    table = lakehouse.table("prices")
+    with pytest.raises(PrimaryKeyError):
+        register_table(table, ["store", "product"], rows(("s", None, 1.0)), "Prices")
+    assert not spark.catalog.tableExists(table)
+
+    register_table(table, ["store", "product"], rows(("s", "a", 1.0), ("s", "b", 2.0), ("t", "a", 3.0)), "Prices")
+    for _ in range(2):
+        publish_rows(table, rows(("s", "a", 1.0), ("s", "b", None), ("t", "b", 4.0)))
+    assert rows_of(tables.read(spark, table)) == [("s", "a", 1.0), ("s", "b", None), ("t", "a", 3.0), ("t", "b", 4.0)]
+    assert tables.read(spark, tables.sibling(table, "log")).count() == 5
+    assert spark.catalog.getTable(table).description == "Prices"
+    assert tables.properties(spark, table).items() >= {"primary_key": "store,product", "tag.team": "analytics"}.items()

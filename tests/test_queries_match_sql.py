@@ -25,6 +25,7 @@ from tests.support import assert_matches_sql
 STATEMENTS = {
     bronze.ingest_offers_to_bronze: bronze_sql.TYPED_OFFERS,
     bronze.ingest_files_in_order: bronze_sql.FILE_LEDGER,
+    bronze.ingest_with_load_log: bronze_sql.LOGGED_FILES,
     bronze.infer_offer_schema: bronze_sql.FIELD_PROFILE,
     bronze.rescue_unmatched_fields: bronze_sql.UNMATCHED_FIELDS,
     bronze.quarantine_corrupt_records: bronze_sql.CORRUPT_RECORDS,
@@ -34,6 +35,7 @@ STATEMENTS = {
     bronze.schema_drift_report: bronze_sql.SCHEMA_DRIFT,
     bronze.recover_rescued_prices: bronze_sql.RESCUED_PRICES,
     silver.merge_bronze_into_silver: silver_sql.MERGED_SILVER,
+    silver.merge_configured_tables: silver_sql.CONFIGURED_TARGETS,
     silver.silver_full_refresh: silver_sql.DISTINCT_PRODUCTS,
     silver.append_evolving_schema: silver_sql.WIDENED_SILVER,
     silver.drop_control_columns: silver_sql.OFFERS_WITHOUT_CONTROL_COLUMNS,
@@ -55,6 +57,7 @@ STATEMENTS = {
     classification.classify_with_retries: classification_sql.RETRY_OUTCOMES,
     features.register_feature_table: features_sql.FEATURE_ROWS,
     features.publish_features_merge: features_sql.PUBLISHED_FEATURES,
+    features.publish_store_price_features: features_sql.STORE_PRICE_FEATURES,
     features.feature_key_violations: features_sql.KEY_VIOLATIONS,
     features.feature_publish_diff: features_sql.PUBLISH_PREVIEW,
     features.feature_lookup: features_sql.OFFERS_WITH_FEATURES,

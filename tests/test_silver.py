@@ -126,3 +126,7 @@ def test_the_screen_reports_only_new_products_and_misses_few(spark, sf_dir):
     reported = dict(rows_of(queries.approx_unseen_products(spark, sf_dir)))
     assert reported.items() <= new.items()
     assert len(reported) >= 0.98 * len(new)
+
+
+def test_estimates_without_offers_still_have_their_overall_row(spark):
+    assert rows_of(products.distinct_product_estimates(frame(spark, [], BRONZE))) == [(None, None, 0, 0)]

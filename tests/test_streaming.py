@@ -1,5 +1,6 @@
 """Streams must end with the same table however their input is cut, resumed or replayed."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -104,7 +105,7 @@ def test_counts_refuse_a_lost_checkpoint(spark, feed, target, awkward):
 def test_a_product_leaves_the_queue_once_it_is_classified(spark, feed, target):
     for classified in ([], [("a",)]):
         feed.add([("a",), ("b",)])
-        live_tables.keep_pending_queue(feed.stream(), frame(spark, classified, CLASSIFIED), *target, buckets=1)
+        live_tables.keep_pending_queue(feed.stream(), frame(spark, classified, CLASSIFIED), *target)
     assert rows_of(tables.read(spark, target[0]).select("product", "offers")) == [("b", 2)]
 
 
@@ -123,11 +124,16 @@ def test_weekly_prices_are_recomputed_for_just_the_weeks_with_new_offers(spark,
     assert after[1] == before[1]
 
 
-def test_the_number_of_buckets_stays_as_first_chosen(spark, feed, target):
-    for day, buckets in ((1, 2), (2, 7)):
-        feed.add(("a", day, store, None, at(f"2024-05-0{day}")) for store in "wxyz")
-        live_tables.keep_current_prices(feed.stream(), *target, buckets=buckets)
-    assert rows_of(tables.read(spark, target[0]).select("store", "price")) == [(store, 2.0) for store in "wxyz"]
+@pytest.mark.parametrize("job", [live_tables.keep_current_prices, live_tables.keep_pending_queue])
+def test_a_small_batch_leaves_the_old_files_in_place(spark, feed, target, job):
+    def run(day, numbers):
+        feed.add((f"p{number}", day, f"s{number}", None, at(f"2024-05-0{day}")) for number in numbers)
+        job(feed.stream(), *[frame(spark, [], CLASSIFIED)] * (job is live_tables.keep_pending_queue), *target)
+        return set(tables.read(spark, target[0]).inputFiles())
+
+    assert run(1, range(1000)) < run(2, range(0, 1000, 50))
+    assert tables.read(spark, tables.sibling(target[0], "log")).count() == 1020
+    assert tables.read(spark, target[0]).count() == 1000
 
 
 def test_the_state_store_remembers_products_across_runs(spark, feed, target, awkward):
@@ -143,11 +149,24 @@ def test_bounded_dedup_keeps_each_distinct_offer(spark, sf_dir):
     assert_matches_sql(kept, sf_dir, "SELECT DISTINCT product, price, store, scraped_at FROM offers_bronze")
 
 
-def test_bounded_dedup_remembers_within_the_lateness_and_counts_what_comes_later(spark, feed, target):
+def test_bounded_dedup_sets_late_offers_aside_and_accounts_for_every_row(spark, feed, target):
     def run(*days):
-        feed.add({"product": "a", "scraped_at": at(f"2024-05-{day:02}")} for day in days)
-        return dedup.keep_distinct_offers(feed.stream(), *target, allowed_lateness="5 days")
-
-    assert [run(1, 1, 4), run(1, 2, 20), run(20, 17, 3)] == [0, 0, 1]
-    kept = rows_of(tables.read(spark, target[0]).select("scraped_at"))
-    assert [instant.day for (instant,) in kept] == [1, 2, 4, 17, 20]
+        times = (day and at("2024-04-30") + timedelta(days=day) for day in days)
+        feed.add({"product": "a", "scraped_at": time, "datasource": "a1-20240521-000000.json"} for time in times)
+        return dedup.keep_distinct_offers(feed.stream(), *target, allowed_lateness=timedelta(days=5))
+
+    def days_in(table):
+        times = rows_of(tables.read(spark, table).select("scraped_at"))
+        return [time and (time - at("2024-04-30")).days for (time,) in times]
+
+    stray = 365
+    assert [run(1, 1, 4, None, stray), run(1, 2, 20, None, stray), run(20, 17, 3, None)] == [0, 0, 1]
+    # By the third run the first batch is forgotten, and with it the offer without a time.
+    assert days_in(target[0]) == [None, None, 1, 2, 4, 17, 20, stray]
+    assert days_in(tables.sibling(target[0], "late")) == [3]
+    tallies = tables.read(spark, tables.sibling(target[0], "batches"))
+    assert rows_of(tallies.select("batch_id", "offers", "kept", "repeated", "late")) == [
+        (0, 5, 4, 1, 0),
+        (1, 5, 2, 3, 0),
+        (2, 4, 2, 1, 1),
+    ]
