@@ -1,8 +1,9 @@
 """The tables that record a classification: raw calls, accepted answers, rejects and abandoned products."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.classification import answers
@@ -11,14 +12,11 @@ from gondola.classification.retries import GAVE_UP
 from gondola.classification.salvage import with_salvage
 from gondola.operators.joins import unseen_in
 from gondola.operators.merge import insert_unseen
-from gondola.session import spread
-from gondola.sources import tables
+from gondola.session import materialize, spread
+from gondola.sources import files, tables
 from gondola.sources.lakehouse import ABANDONED, CLASSIFIED, MODEL_CALLS, REJECTS, Lakehouse
 from gondola.sources.schemas import CLASSIFIED_COLUMNS, MODEL_CALL_COLUMNS
 
-# The highest call whose answers and rejects have been written. Later runs need not parse it, or any before it, again.
-_FILED_UP_TO = "gondola.filedUpToCall"
-
 
 @dataclass(frozen=True)
 class AnswerBook:
@@ -56,33 +54,38 @@ class AnswerBook:
 
     def calls_after(self, call_id: int | None) -> DataFrame:
         """The stored calls above ``call_id``."""
-        calls = spread(self.read(MODEL_CALLS).where(_is_after(call_id)).select("call_id", "products", "response"))
-        return with_salvage(calls) if self.salvage else calls
+        calls = self.read(MODEL_CALLS)
+        return self._readable(calls if call_id is None else calls.where(F.col("call_id") > call_id))
+
+    def unfiled_calls(self) -> DataFrame:
+        """The stored calls whose answers and rejects have not been written yet."""
+        return self._calls_in(self._unfiled_files())
 
-    def file_stored_calls(self) -> int | None:
-        """Append the new answers and the rejects of all calls that are not filed yet. Returns the last call."""
-        calls_table, last = self.lakehouse.table(MODEL_CALLS), self.last_call_id()
-        mark = tables.properties(self.spark, calls_table).get(_FILED_UP_TO)
-        filed = None if mark is None else int(mark)
-        if last is not None and last != filed:
-            accepted = answers.accepted_answers(self.calls_after(filed)).drop("call_id")
-            insert_unseen(accepted, self.lakehouse.table(CLASSIFIED), ["item"])
-            self.file_rejects(filed)
-            tables.set_properties(self.spark, calls_table, {_FILED_UP_TO: str(last)})
-        return last
-
-    def file_rejects(self, after: int | None = None) -> None:
-        """Note the products that the calls above ``after`` failed to classify, unless that was done already."""
-        keys = ["call_id", "product"]
-        noted = self.read(REJECTS).where(_is_after(after)).select(*keys)
-        rejected = answers.rejected_products(self.calls_after(after))
-        tables.append(rejected.join(noted, keys, "anti"), self.lakehouse.table(REJECTS))
+    def file_stored_calls(self) -> None:
+        """Append the new answers and the rejects of all calls that are not filed yet, parsing each response once."""
+        if unfiled := self._unfiled_files():
+            calls = materialize(answers.with_records(self._calls_in(unfiled)))
+            insert_unseen(answers.accepted_answers(calls).drop("call_id"), self.lakehouse.table(CLASSIFIED), ["item"])
+            self.file_rejects(calls)
+            files.add_note(self.spark, self.lakehouse.checkpoint(MODEL_CALLS), "\n".join(unfiled))
+
+    def file_rejects(self, calls: DataFrame) -> None:
+        """Note the products that the calls failed to classify, unless that was done already."""
+        insert_unseen(answers.rejected_products(calls), self.lakehouse.table(REJECTS), ["call_id", "product"])
 
     def abandon(self, outcomes: DataFrame) -> None:
         """Note the products that were given up on, so that later runs do not pay for them again."""
         given_up = outcomes.where(F.col("outcome") == GAVE_UP).select("product", "attempts")
         insert_unseen(given_up, self.lakehouse.table(ABANDONED), ["product"])
 
+    def _unfiled_files(self) -> list[str]:
+        """Progress is kept by file and not by id, since a call may be stored after one with a higher id."""
+        notes = files.notes(self.spark, self.lakehouse.checkpoint(MODEL_CALLS))
+        return sorted(set(self.read(MODEL_CALLS).inputFiles()).difference(*map(str.splitlines, notes)))
+
+    def _calls_in(self, stored_files: list[str]) -> DataFrame:
+        return self._readable(self.spark.read.schema(MODEL_CALL_COLUMNS).parquet(*map(unquote, stored_files)))
 
-def _is_after(call_id: int | None) -> Column:
-    return F.lit(True) if call_id is None else F.col("call_id") > call_id
+    def _readable(self, calls: DataFrame) -> DataFrame:
+        calls = spread(calls.select("call_id", "products", "response"))
+        return with_salvage(calls) if self.salvage else calls

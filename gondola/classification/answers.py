@@ -112,8 +112,12 @@ def rejected_products(calls: DataFrame) -> DataFrame:
     return _per_product(distinct_calls(_with_echoes(calls).where(F.size(unanswered) > 0)), unanswered)
 
 
-def _parsed(calls: DataFrame) -> DataFrame:
-    return calls.withColumn("parsed", strict_json.parse(calls.sparkSession, F.col("response")))
+def with_records(calls: DataFrame) -> DataFrame:
+    """Add the parsed ``records`` of each response. The other functions parse only calls that lack them."""
+    if "records" in calls.columns:
+        return calls
+    parsed = calls.withColumn("parsed", strict_json.parse(calls.sparkSession, F.col("response")))
+    return parsed.withColumn("records", once(_records(F.col("parsed")))).drop("parsed")
 
 
 def _records(parsed: Column) -> Column:
@@ -124,10 +128,9 @@ def _records(parsed: Column) -> Column:
 
 def _numbered_records(calls: DataFrame) -> DataFrame:
     """One row per ``record``, with its ``record_no`` from 1 and whether its item ``was_asked``."""
-    records = F.posexplode(_records(F.col("parsed"))).alias("position", "record")
     return (
-        _parsed(calls)
-        .select("call_id", "products", records)
+        with_records(calls)
+        .select("call_id", "products", F.posexplode("records").alias("position", "record"))
         .select(
             "call_id",
             (F.col("position") + 1).alias("record_no"),
@@ -144,8 +147,7 @@ def _with_echoes(calls: DataFrame) -> DataFrame:
         return F.transform("records", lambda record: F.when(is_counted(record), record["item"]))
 
     echoes = F.struct(items(F.isnotnull).alias("echoed"), items(is_valid).alias("answered"))
-    with_records = _parsed(calls).withColumn("records", _records(F.col("parsed")))
-    return with_records.withColumn("echoes", once(echoes)).select("call_id", "products", "response", "echoes.*")
+    return with_records(calls).withColumn("echoes", once(echoes)).select("call_id", "products", "response", "echoes.*")
 
 
 def _per_product(calls: DataFrame, products: Column) -> DataFrame:

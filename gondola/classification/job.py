@@ -1,17 +1,20 @@
 """The classification job: pending products go to a classifier, and its valid answers to the classified table.
 
 Calls cost money and cannot be repeated with the same result, so raw responses are stored before anything reads them.
-A run that was stopped is finished from those stored responses. If an executor is lost, the calls of its running tasks
-are made again, but each product still gets only one row.
+A run that was stopped is finished from those stored responses, and a classifier that raises ends the run only after all
+finished calls are stored. If an executor is lost, the calls of its running tasks are made again, but each product still
+gets only one row.
 """
 
+import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,14 +23,25 @@ from pyspark.sql.types import StructType
 from gondola.classification import answers, batches
 from gondola.classification.answer_book import AnswerBook
 from gondola.classification.classifiers import Classifier, Request
+from gondola.classification.pending import distinct_products, without_valid_answer
 from gondola.classification.retries import ask_until_settled
 from gondola.classification.reuse import answers_of_other_spellings
+from gondola.features.table import publish_answers
+from gondola.operators.merge import upsert
 from gondola.operators.ordering import waves
+from gondola.session import materialize
 from gondola.sources import tables
-from gondola.sources.lakehouse import CLASSIFIED, MODEL_CALLS, SILVER, Lakehouse
+from gondola.sources.lakehouse import CLASSIFIED, FEATURES, MODEL_CALLS, REJECTS, SILVER, Lakehouse
 from gondola.sources.schemas import MODEL_CALL_COLUMNS
 from gondola.streaming.runner import DEFAULT_BYTES_PER_BATCH, drain, stream_table
 
+# By default a commit follows after so many calls one after the other, however many are in flight.
+_CALLS_IN_A_ROW = 256
+
+
+class ClassifierError(RuntimeError):
+    """The classifier raised. The responses that it gave before are stored, and the next run goes on from them."""
+
 
 @dataclass(frozen=True)
 class ClassificationJob:
@@ -41,6 +55,7 @@ class ClassificationJob:
             Without it they stay pending for the next run.
         calls_in_flight: The most calls at a time, by default one per core. With more, a task waits for several at once.
         calls_per_commit: The batches between two commits, and so the most that the death of the application can waste.
+            By default a few hundred for each call in flight.
     """
 
     lakehouse: Lakehouse
@@ -53,7 +68,7 @@ class ClassificationJob:
     reuse_spellings: bool = False
     max_attempts: int | None = None
     calls_in_flight: int | None = None
-    calls_per_commit: int = 1_000_000
+    calls_per_commit: int | None = None
 
     def __post_init__(self) -> None:
         for name in ("batch_size", "max_tokens", "max_attempts", "calls_in_flight", "calls_per_commit"):
@@ -65,16 +80,45 @@ class ClassificationJob:
         self.classify(self.lakehouse.read(spark, SILVER))
 
     def follow_silver(self, spark: SparkSession, max_bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH) -> None:
-        """Classify the products that have arrived in silver since the last such run, then stop."""
-        arrivals = stream_table(spark, self.lakehouse.table(SILVER), max_bytes_per_batch).select("product")
-        checkpoint = self.lakehouse.checkpoint(CLASSIFIED)
+        """Classify the products that have arrived in silver since the last such run, then stop.
+
+        The stream shows a product only once, so those whose earlier calls failed are asked about again first.
+        """
+        book, silver = AnswerBook(spark, self.lakehouse, self.salvage), self.lakehouse.table(SILVER)
+        book.create_tables()
+        if not book.read(REJECTS).isEmpty():
+            self.classify(distinct_products(book.read(SILVER)).join(book.unsettled(book.read(REJECTS)), "product"))
+        # A reset moves silver to a new folder, which a stream can only read from the start.
+        version = hashlib.sha256(tables.location(spark, silver).encode()).hexdigest()
+        checkpoint = f"{self.lakehouse.checkpoint(CLASSIFIED)}/{version}"
+        arrivals = stream_table(spark, silver, max_bytes_per_batch).select("product")
         drain(arrivals, lambda batch, _: self.classify(batch), "classify_arrivals", checkpoint)
 
+    def reclassify_invalid(self, spark: SparkSession) -> None:
+        """Ask again about the silver products whose classified rows are all invalid, and so never become pending.
+
+        A valid new answer is published and then replaces the old rows. In that order a stopped run is finished by the
+        next one, from the stored responses.
+        """
+        book = AnswerBook(spark, self.lakehouse, self.salvage)
+        book.create_tables()
+        invalid = materialize(without_valid_answer(book.read(SILVER), book.read(CLASSIFIED)).select("product"))
+
+        def new_answers() -> DataFrame:
+            return answers.accepted_answers(book.unfiled_calls()).drop("call_id").join(invalid.toDF("item"), "item")
+
+        self._store_calls(invalid.subtract(new_answers().select("item")), book.last_call_id())
+        repaired = materialize(new_answers())
+        if not repaired.isEmpty():
+            publish_answers(repaired, self.lakehouse.table(FEATURES))
+            upsert(repaired, self.lakehouse.table(CLASSIFIED), ["item"])
+        book.file_stored_calls()
+
     def classify(self, products: DataFrame) -> None:
         """Classify those of the products that neither the table nor a stored response answers."""
         book = AnswerBook(products.sparkSession, self.lakehouse, self.salvage)
         book.create_tables()
-        last_call_id = book.file_stored_calls()
+        book.file_stored_calls()
         if self.reuse_spellings:
             reused = answers_of_other_spellings(book.unsettled(products), book.read(CLASSIFIED))
             tables.append(reused, self.lakehouse.table(CLASSIFIED))
@@ -89,7 +133,7 @@ class ClassificationJob:
         if self.max_attempts:
             book.abandon(ask_until_settled(pending, ask, self.max_attempts))
         else:
-            self._store_calls(pending, last_call_id)
+            self._store_calls(pending, book.last_call_id())
         book.file_stored_calls()
 
     def _store_calls(self, products: DataFrame, last_call_id: int | None) -> None:
@@ -97,7 +141,9 @@ class ClassificationJob:
         in_flight = self.calls_in_flight or cores
         calls_per_task = math.ceil(in_flight / cores)
         assigned = batches.assign_batches(products, self.batch_size)
-        for wave in waves(assigned, "row_no", self.calls_per_commit * self.batch_size):
+        errors = products.sparkSession.sparkContext.accumulator((), AddingAccumulatorParam(()))
+        calls_per_commit = self.calls_per_commit or in_flight * _CALLS_IN_A_ROW
+        for wave in waves(assigned, "row_no", calls_per_commit * self.batch_size):
             shared_out = wave.repartition(in_flight // calls_per_task, "batch_no")
             pieces = batches.gather_batches(shared_out).withColumn("piece_no", F.lit(1))
             if self.split_to_fit:
@@ -106,26 +152,39 @@ class ClassificationJob:
             call_id = F.col("batch_no") * self.batch_size + F.col("piece_no") + (last_call_id or 0)
             prompt = batches.prompt(batches.json_payload("products"), self.instruction)
             requests = pieces.select(call_id.alias("call_id"), "products", prompt.alias("prompt"))
-            calls = make_calls(requests, self.classifier, self.max_tokens, calls_per_task)
+            calls = make_calls(requests, self.classifier, self.max_tokens, lambda e: errors.add((e,)), calls_per_task)
             tables.append(calls, self.lakehouse.table(MODEL_CALLS))
+            if errors.value:
+                raise ClassifierError(errors.value[0])
 
 
-def make_calls(requests: DataFrame, classifier: Classifier, max_tokens: int, calls_per_task: int = 1) -> DataFrame:
+def make_calls(
+    requests: DataFrame, classifier: Classifier, max_tokens: int, report: Callable[[str], None], calls_per_task: int = 1
+) -> DataFrame:
     """Call the classifier once per row of ``call_id``, ``products`` and ``prompt``, ``calls_per_task`` at a time.
 
+    A task whose classifier raises makes no further call, returns those that it finished, and ``report``s the error.
     Every action on the result makes the calls anew: write it once, and read what was written.
     """
     columns = StructType.fromDDL(MODEL_CALL_COLUMNS)
     arrow_columns = to_arrow_schema(columns)
 
-    def call(request: dict) -> dict:
-        called_at = datetime.now(UTC)
-        completion = classifier(Request(request["prompt"], request["products"], max_tokens))
-        return {**request, "called_at": called_at, **vars(completion)}
-
     def call_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        errors = []
+
+        def call(request: dict) -> dict | None:
+            called_at = datetime.now(UTC)
+            try:
+                completion = None if errors else classifier(Request(request["prompt"], request["products"], max_tokens))
+            except Exception as error:
+                errors.append(error)
+                return None
+            return completion and {**request, "called_at": called_at, **vars(completion)}
+
         with ThreadPoolExecutor(calls_per_task) as pool:
             for chunk in chunks:
-                yield pa.RecordBatch.from_pylist(list(pool.map(call, chunk.to_pylist())), arrow_columns)
+                yield pa.RecordBatch.from_pylist(list(filter(None, pool.map(call, chunk.to_pylist()))), arrow_columns)
+        if errors:
+            report(repr(errors[0]))
 
     return requests.mapInArrow(call_all, columns)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gondola.classification.answers import is_valid
 from gondola.classification.batches import BATCH_SIZE, MAX_TOKENS, batches_for
 from gondola.operators.joins import without_keys_of
 
@@ -22,6 +23,14 @@ def unclassified(silver: DataFrame, classified: DataFrame) -> DataFrame:
     return without_keys_of(distinct_products(silver), classified_products(classified), ["product"], null_safe=False)
 
 
+def without_valid_answer(silver: DataFrame, classified: DataFrame) -> DataFrame:
+    """The distinct products that have classified rows, but no valid one, with their number of ``answers``."""
+    judged = classified.groupBy(F.col("item").alias("product")).agg(
+        F.count("*").alias("answers"), F.count_if(is_valid(F.struct(*classified.columns))).alias("valid")
+    )
+    return judged.where(F.col("valid") == 0).drop("valid").join(distinct_products(silver), "product")
+
+
 def classification_status(silver: DataFrame, classified: DataFrame) -> DataFrame:
     """Each distinct product with its number of answers, and their category if they agree on one."""
     answers = classified.groupBy(F.col("item").alias("product")).agg(

@@ -8,10 +8,11 @@ from gondola.classification.answer_book import AnswerBook
 from gondola.classification.classifiers import keyword_classifier
 from gondola.classification.job import ClassificationJob
 from gondola.classification.salvage import salvaged_calls
+from gondola.functions.keys import content_key
 from gondola.operators.joins import lookup_join
 from gondola.session import spread
 from gondola.sources import snapshot
-from gondola.sources.lakehouse import CLASSIFIED, MODEL_CALLS, REJECTS, SILVER, Lakehouse
+from gondola.sources.lakehouse import CLASSIFIED, FEATURES, MODEL_CALLS, REJECTS, SILVER, Lakehouse
 
 
 def pending_products(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def classification_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the rejects table for the stored calls and return it without the raw responses."""
     book = AnswerBook(spark, snapshot.open_lakehouse(spark, sf_dir, read_only=(MODEL_CALLS,)))
     book.create_tables()
-    book.file_rejects()
+    book.file_rejects(book.unfiled_calls())
     return book.read(REJECTS).drop("response")
 
 
@@ -126,6 +127,21 @@ def classify_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def reclassify_invalid_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replace the answers of the products that have no valid one, and tell for each what is published now."""
+    lakehouse = snapshot.open_lakehouse(spark, sf_dir, read_only=(SILVER, FEATURES), writable=(CLASSIFIED,))
+    ClassificationJob(lakehouse, keyword_classifier).reclassify_invalid(spark)
+    silver, classified, features = (snapshot.read(spark, sf_dir, name) for name in (SILVER, CLASSIFIED, FEATURES))
+    return (
+        pending.without_valid_answer(silver, classified)
+        .select(content_key("product").alias("id"), F.col("answers").alias("replaced_rows"))
+        .join(features.select("id", F.lit(True).alias("was_published")), "id", "left")
+        .join(lakehouse.read(spark, FEATURES), "id")
+        .select("item", "id", "replaced_rows", "was_published", "categoria", "comestivel")
+        .fillna(False, "was_published")
+    )
+
+
 def classify_with_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the stored calls with three attempts per product, note those given up on and return all outcomes."""
     book = AnswerBook(spark, Lakehouse.scratch(spark))

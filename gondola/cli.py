@@ -9,12 +9,10 @@ from pyspark.sql import SparkSession
 from gondola.classification import batches
 from gondola.classification.classifiers import keyword_classifier
 from gondola.classification.hosted import NAME_SETTING, URL_SETTING, HostedModel
-from gondola.plans.full_run import FURTHER_JOBS, JOBS, run_jobs
-from gondola.sources.lakehouse import Lakehouse
+from gondola.plans.full_run import FURTHER_JOBS, JOBS, REPAIR_JOB, needs_classifier, run_jobs
+from gondola.sources.lakehouse import Lakehouse, Layer
 from gondola.sources.landing import Landing
 
-_log = logging.getLogger(__name__)
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the jobs and print one line for each. The exit status is 1 if any of them failed."""
@@ -22,25 +20,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName("gondola").getOrCreate()
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and options.catalog == "spark_catalog":
-        _log.warning("This session's catalog is kept in memory, so the next run will not find the tables of this one.")
     classifier = keyword_classifier if options.offline else HostedModel.from_session(spark)
-    if classifier is None and "classify" in options.jobs:
+    if classifier is None and needs_classifier(options.jobs):
         parser.error(f"set {URL_SETTING} and {NAME_SETTING}, or pass --offline")
     try:
         reports = run_jobs(
             spark,
-            Lakehouse(options.catalog, options.schema, options.root),
+            Lakehouse(options.catalog, options.schema, options.root, dict(options.table)),
             Landing(options.landing, options.bundled) if options.landing else None,
             classifier,
             only=options.jobs,
             infer_schema=options.infer_schema,
             oldest_first=options.oldest_first,
+            log_loads=options.log_loads,
+            max_bytes_per_load=options.max_bytes_per_load,
             reset_silver=options.reset_silver,
             batch_size=options.batch_size,
             max_tokens=options.max_tokens,
             max_attempts=options.max_attempts,
             calls_in_flight=options.calls_in_flight,
+            calls_per_commit=options.calls_per_commit,
             reuse_spellings=options.reuse_spellings,
             split_to_fit=True,
             salvage=True,
@@ -51,17 +50,34 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(any(report.error for report in reports))
 
 
+def table_place(text: str) -> tuple[str, tuple[Layer, str]]:
+    """The usual name of a table with its layer and name, from ``NAME=CATALOG.SCHEMA.TABLE``."""
+    name, _, place = text.partition("=")
+    catalog, schema, table = place.split(".")
+    return name, (Layer(catalog, schema), table)
+
+
 def _parser() -> argparse.ArgumentParser:
-    jobs = f"The chain is {', '.join(JOBS)}. Further jobs: {', '.join(FURTHER_JOBS)}."
+    jobs = f"The chain is {', '.join(JOBS)}. Further jobs: {', '.join((REPAIR_JOB, *FURTHER_JOBS))}."
     parser = argparse.ArgumentParser(prog="gondola", description=__doc__, epilog=jobs)
     parser.add_argument("--catalog", default="spark_catalog")
     parser.add_argument("--schema", required=True)
     parser.add_argument("--root", required=True, help="shared folder for tables, checkpoints and the schema store")
+    parser.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=table_place,
+        metavar="NAME=CATALOG.SCHEMA.TABLE",
+        help="keep a table, such as offers_bronze, elsewhere or under another name",
+    )
     parser.add_argument("--landing", help="folder in which the JSON files land")
     parser.add_argument("--bundled", action="store_true", help="the landing folder holds Parquet bundles of files")
     parser.add_argument("--jobs", nargs="+", default=JOBS, metavar="JOB", help="default: the chain")
     parser.add_argument("--infer-schema", action="store_true", help="on the first run, infer the columns of bronze")
     parser.add_argument("--oldest-first", action="store_true", help="load files in landing order and keep a ledger")
+    parser.add_argument("--log-loads", action="store_true", help="note each loaded file in the load control table")
+    parser.add_argument("--max-bytes-per-load", type=int, help="landed bytes per commit; default 128 MiB per core")
     parser.add_argument("--reset-silver", action="store_true", help="rebuild silver from all of bronze")
     parser.add_argument("--offline", action="store_true", help="classify by keywords instead of a hosted model")
     parser.add_argument("--reuse-spellings", action="store_true", help="do not ask about other spellings of an item")
@@ -69,4 +85,5 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--max-tokens", type=int, default=batches.MAX_TOKENS, help="output limit of a model call")
     parser.add_argument("--max-attempts", type=int, help="give up on a product after this many failed answers")
     parser.add_argument("--calls-in-flight", type=int, help="most model calls at a time; default one per core")
+    parser.add_argument("--calls-per-commit", type=int, help="model calls between two commits of their responses")
     return parser

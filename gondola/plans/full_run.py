@@ -15,12 +15,14 @@ from gondola.classification.job import ClassificationJob
 from gondola.features.table import publish_features, register_features
 from gondola.plans.derived_tables import DERIVED_TABLES
 from gondola.silver.merge import merge_into_silver
-from gondola.sources.lakehouse import BRONZE, Lakehouse
+from gondola.sources.lakehouse import BRONZE, LOAD_CONTROL, Lakehouse
 from gondola.sources.landing import Landing
 
 JOBS = ("ingest", "silver", "classify", "features")
 # These run only on request. Publishing merges into the feature table, where the job "features" replaces it.
 FURTHER_JOBS = ("publish", *DERIVED_TABLES)
+# This one, too, runs only on request. It asks the model again about the products that have no valid answer.
+REPAIR_JOB = "reclassify"
 
 _log = logging.getLogger(__name__)
 
@@ -47,31 +49,40 @@ def run_jobs(
     only: Collection[str] = JOBS,
     infer_schema: bool = False,
     oldest_first: bool = False,
+    log_loads: bool = False,
+    max_bytes_per_load: int | None = None,
     reset_silver: bool = False,
     **classification_options,
 ) -> list[JobReport]:
     """Run the jobs in order and report on each. ``classification_options`` are those of ``ClassificationJob``.
 
     With ``infer_schema`` the first run takes the columns of bronze from the landed files. With ``oldest_first`` files
-    are committed in the order of their landing and noted in a ledger.
+    are committed in the order of their landing and noted in a ledger. With ``log_loads`` each gets an entry in the
+    load control table. A load holds about ``max_bytes_per_load`` of landed files, by default 128 MiB for each core.
 
     A failed job does not hold up the later ones: each works on whatever the one before has committed, now or earlier,
     and the next run catches up. When nothing has landed, a run changes no rows.
     """
-    if unknown := set(only) - {*JOBS, *FURTHER_JOBS}:
+    if unknown := set(only) - {*JOBS, REPAIR_JOB, *FURTHER_JOBS}:
         raise ValueError(f"There is no job called {', '.join(sorted(unknown))}.")
     if landing is None and "ingest" in only:
         raise ValueError("The ingest job needs a landing folder.")
-    if classifier is None and "classify" in only:
-        raise ValueError("The classify job needs a classifier.")
+    if classifier is None and needs_classifier(only):
+        raise ValueError("Classifying needs a classifier.")
     lakehouse.create(spark)
     bronze, checkpoint = lakehouse.table(BRONZE), lakehouse.checkpoint(BRONZE)
-    ingest = partial(ingest_backlog if oldest_first else ingest_offers, schema=None if infer_schema else OFFER_SCHEMA)
+    ingest = partial(
+        ingest_backlog if oldest_first else ingest_offers,
+        schema=None if infer_schema else OFFER_SCHEMA,
+        max_bytes_per_batch=max_bytes_per_load,
+        control_table=lakehouse.table(LOAD_CONTROL) if log_loads else None,
+    )
     classification = ClassificationJob(lakehouse, classifier, **classification_options)
     jobs = {
         "ingest": lambda: ingest(spark, landing, bronze, lakehouse.schema_store, checkpoint),
         "silver": lambda: merge_into_silver(spark, lakehouse, reset=reset_silver),
         "classify": lambda: classification.run(spark),
+        REPAIR_JOB: lambda: classification.reclassify_invalid(spark),
         "features": lambda: register_features(spark, lakehouse),
         "publish": lambda: publish_features(spark, lakehouse),
         **{name: partial(refresh, spark, lakehouse, name) for name, refresh in DERIVED_TABLES.items()},
@@ -79,6 +90,11 @@ def run_jobs(
     return [_report(name, job) for name, job in jobs.items() if name in only]
 
 
+def needs_classifier(jobs: Collection[str]) -> bool:
+    """Whether any of the jobs calls the model."""
+    return "classify" in jobs or REPAIR_JOB in jobs
+
+
 def raise_failures(reports: list[JobReport]) -> None:
     """Raise the errors of all failed jobs together, if there are any."""
     if failed := [report for report in reports if report.error]:

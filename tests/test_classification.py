@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import time
 from collections import Counter
 
@@ -13,11 +14,11 @@ from pyspark import TaskContext
 from gondola.classification import answers, batches, queries
 from gondola.classification.answer_book import AnswerBook
 from gondola.classification.classifiers import FAILED_CALL, Completion, Request, keyword_classifier
-from gondola.classification.job import ClassificationJob
+from gondola.classification.job import ClassificationJob, ClassifierError
 from gondola.classification.pending import distinct_products
 from gondola.classification.salvage import find_records
-from gondola.sources import tables
-from gondola.sources.lakehouse import ABANDONED, CLASSIFIED, MODEL_CALLS, REJECTS, SILVER
+from gondola.sources import files, tables
+from gondola.sources.lakehouse import ABANDONED, CLASSIFIED, FEATURES, MODEL_CALLS, REJECTS, SILVER
 from gondola.sources.schemas import ANSWER_FIELDS, CATEGORIES, EDIBILITY
 from tests import plain
 from tests.awkward_rows import PRODUCTS, answer
@@ -143,7 +144,7 @@ def test_tasks_that_are_lost_half_way_leave_one_call_and_one_row_per_product(spa
 
     def dying(request):
         if answered_in_task and TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("staged loss of a task")
+            os._exit(1)
         answered_in_task.append(request)
         return Completion(keyword_classifier(request).response, prompt_tokens=TaskContext.get().attemptNumber())
 
@@ -159,7 +160,7 @@ def test_filing_the_same_calls_again_adds_nothing(spark, lakehouse, book, monkey
     call = {"call_id": 1, "products": ["a", "b"], "response": json.dumps(answer("a"))}
     tables.append(frame(spark, [call, call], MODEL_CALLS), lakehouse.table(MODEL_CALLS))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(tables, "set_properties", crashing(tables.set_properties, 1))
+        patch.setattr(files, "add_note", crashing(files.add_note, 1))
         book.file_stored_calls()
     book.file_stored_calls()
     assert classified_items(book) == ["a"]
@@ -221,6 +222,78 @@ def test_the_stream_asks_once_about_a_product_that_arrives_repeatedly(spark, lak
     assert classified_items(book) == list("abcd")
 
 
+def test_a_classifier_that_raises_on_its_last_call_loses_no_response(spark, lakehouse, book, add_to_silver, tmp_path):
+    def expiring(request):
+        if "p199" in request.products:
+            raise PermissionError("token expired")
+        (tmp_path / request.products[0]).touch()
+        return keyword_classifier(request)
+
+    products = [f"p{number:03}" for number in range(200)]
+    add_to_silver(products)
+    with pytest.raises(ClassifierError, match="token expired"):
+        ClassificationJob(lakehouse, expiring).run(spark)
+    assert book.read(MODEL_CALLS).count() == len(list(tmp_path.iterdir())) > 0
+    ClassificationJob(lakehouse, keyword_classifier).run(spark)
+    assert times_asked(book) == Counter(products)
+
+
+def test_a_call_stored_late_under_a_lower_id_is_filed(spark, lakehouse, book):
+    book.create_tables()
+    for call_id, product in ((5, "a"), (3, "b")):
+        call = {"call_id": call_id, "products": [product], "response": json.dumps(answer(product))}
+        tables.append(frame(spark, [call], MODEL_CALLS), lakehouse.table(MODEL_CALLS))
+        book.file_stored_calls()
+    assert classified_items(book) == ["a", "b"]
+    assert book.unfiled_calls().isEmpty()
+
+
+def test_the_stream_catches_up_after_an_outage_and_runs_on_after_a_reset(spark, lakehouse, book, add_to_silver):
+    add_to_silver("ab")
+    ClassificationJob(lakehouse, lambda _: FAILED_CALL).follow_silver(spark)
+    ClassificationJob(lakehouse, keyword_classifier).follow_silver(spark)
+    assert classified_items(book) == ["a", "b"]
+    tables.empty(spark, lakehouse.table(SILVER))
+    add_to_silver("abc")
+    ClassificationJob(lakehouse, keyword_classifier).follow_silver(spark)
+    assert classified_items(book) == ["a", "b", "c"]
+    assert times_asked(book) == {"a": 2, "b": 2, "c": 1}
+
+
+def test_invalid_answers_are_replaced_only_by_valid_ones_also_across_a_crash(
+    spark, lakehouse, book, add_to_silver, monkeypatch
+):
+    def picky(request):
+        return keyword_classifier(Request("", [product for product in request.products if product != "stuck"], 0))
+
+    book.create_tables()
+    add_to_silver(["broken", "fine", "stuck"])
+    stored = [answer(item, categoria="comida") for item in ("broken", "broken", "fine", "stuck", "gone")]
+    tables.append(frame(spark, [*stored, answer("fine")], CLASSIFIED), lakehouse.table(CLASSIFIED))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="staged crash"):
+        patch.setattr(tables, "replace", crashing(tables.replace, 1))
+        ClassificationJob(lakehouse, picky).reclassify_invalid(spark)
+    ClassificationJob(lakehouse, picky).reclassify_invalid(spark)
+    assert times_asked(book) == {"broken": 1, "stuck": 2}
+    assert classified_items(book) == ["broken", "fine", "fine", "gone", "stuck"]
+    assert rows_of(book.read(FEATURES)) == [(plain.md5("broken"), *keyword_answer("broken").values())]
+
+
+def test_every_product_without_a_valid_answer_is_republished(spark, sf_dir):
+    def is_valid(row):
+        has_labels = row["categoria"] in CATEGORIES and row["comestivel"] in EDIBILITY
+        return has_labels and None not in map(row.get, ANSWER_FIELDS)
+
+    classified, published = stored_rows(sf_dir, CLASSIFIED), {row["id"] for row in stored_rows(sf_dir, FEATURES)}
+    counts = Counter(row["item"] for row in classified)
+    expected = [
+        (item, key, counts[item], key in published, *map(keyword_answer(item).get, ("categoria", "comestivel")))
+        for item in plain.pending(stored_rows(sf_dir, SILVER), list(filter(is_valid, classified)))
+        if counts[item] and (key := plain.md5(item))
+    ]
+    assert rows_of(queries.reclassify_invalid_answers(spark, sf_dir)) == ordered(expected)
+
+
 def test_a_job_refuses_sizes_below_one(lakehouse):
     with pytest.raises(ValueError, match="batch_size"):
         ClassificationJob(lakehouse, keyword_classifier, batch_size=0)

@@ -1,21 +1,25 @@
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 from gondola import cli
 from gondola.bronze.ingest import import_history, ledger_of
+from gondola.bronze.records import OFFER_SCHEMA
 from gondola.classification.classifiers import keyword_classifier
 from gondola.gold.sql import LATEST_PRICES
 from gondola.monitoring.sql import CATALOGUE_GROWTH
 from gondola.plans import queries
 from gondola.plans.derived_tables import DERIVED_TABLES
 from gondola.plans.full_run import FURTHER_JOBS, JOBS, raise_failures, run_jobs
-from gondola.sources import snapshot, tables
+from gondola.sources import files, snapshot, tables
 from gondola.sources.lakehouse import BRONZE, CLASSIFIED, FEATURES, MODEL_CALLS, SILVER
 from gondola.sources.landing import Landing
 from gondola.sources.schemas import CATEGORIES
 from tests import plain
-from tests.support import assert_matches_sql, ordered, rows_of, stored_rows
+from tests.support import assert_matches_sql, data_folder, ordered, rows_of, stored_rows
 
 
 @pytest.fixture
@@ -48,10 +52,10 @@ def test_a_second_run_changes_no_table(spark, lakehouse, landing):
     def run():
         raise_failures(run_jobs(spark, lakehouse, landing, keyword_classifier))
         names = (BRONZE, SILVER, MODEL_CALLS, CLASSIFIED, FEATURES)
-        return [rows_of(tables.read(spark, lakehouse.table(name))) for name in names]
+        return [(rows_of(table), set(table.inputFiles())) for table in (lakehouse.read(spark, name) for name in names)]
 
     first = run()
-    assert list(map(len, first)) == [2, 2, 1, 2, 2]
+    assert [len(rows) for rows, _ in first] == [2, 2, 1, 2, 2]
     assert run() == first
 
 
@@ -75,10 +79,54 @@ def test_every_further_job_fills_its_table(spark, awkward):
     assert rows_of(predicted.select("item")) == ordered(zip(pending))
 
     raise_failures(run_jobs(spark, lakehouse, None, None, only=["current_prices", "catalogue_growth"]))
-    assert_matches_sql(lakehouse.read(spark, "current_prices").drop("part"), awkward, LATEST_PRICES)
+    assert_matches_sql(lakehouse.read(spark, "current_prices"), awkward, LATEST_PRICES)
     assert_matches_sql(lakehouse.read(spark, "catalogue_growth"), awkward, CATALOGUE_GROWTH)
 
 
+def test_the_jobs_on_bronze_run_after_its_schema_was_inferred(spark, lakehouse):
+    landing = snapshot.landing(data_folder("sf0.001"))
+    on_bronze = "daily_offers distinct_offers current_prices price_outliers price_history file_quality catalogue_growth"
+    jobs = [*JOBS, *on_bronze.split()]
+    raise_failures(run_jobs(spark, lakehouse, landing, keyword_classifier, only=jobs, infer_schema=True))
+    assert not lakehouse.read(spark, "current_prices").isEmpty()
+
+
+@pytest.mark.parametrize("moved_in", [False, True], ids=["before the load is moved in", "before it is registered"])
+def test_followers_count_a_crashed_load_once(spark, lakehouse, landing, monkeypatch, moved_in):
+    def crash_on_bronze(session, draft, path, publish=files.publish):
+        is_load = f"{BRONZE}/load_id=" in path
+        if moved_in or not is_load:
+            publish(session, draft, path)
+        if is_load:
+            raise RuntimeError("staged crash")
+
+    followers = ["daily_category_offers", "pending_queue"]
+    Path(landing.folder, "b.json").write_text('{"product": "Suco 1L", "scraped_at": "2024-05-01T00:00:00Z"}')
+    for name in (CLASSIFIED, FEATURES):
+        tables.create(spark, lakehouse.table(name), snapshot.COLUMNS[name])
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "publish", crash_on_bronze)
+        reports = run_jobs(spark, lakehouse, landing, None, only=["ingest", *followers])
+    assert [report.job for report in reports if report.error] == ["ingest"]
+    raise_failures(run_jobs(spark, lakehouse, landing, None, only=["ingest", *followers]))
+    counted = [lakehouse.read(spark, name).groupBy().sum("offers").first()[0] for name in followers]
+    assert counted == [1, lakehouse.read(spark, BRONZE).count()] == [1, 3]
+
+
+def test_a_second_process_resumes_from_what_lies_under_the_root(spark, landing, tmp_path_factory):
+    root = tmp_path_factory.mktemp("lake")
+    arguments = f"--schema resumed --root {root} --landing {landing.folder} --offline".split()
+    arguments += ["--table", f"{BRONZE}=spark_catalog.resumed_raw.scraped"]
+    script = "import sys; from gondola import cli, session; session.local_session(2, %r); sys.exit(cli.main())"
+    options = {"spark.driver.extraJavaOptions": spark.conf.get("spark.driver.extraJavaOptions")}
+    subprocess.run([sys.executable, "-c", script % options, *arguments], check=True, cwd=Path(__file__).parents[1])
+
+    Path(landing.folder, "b.json").write_text('{"product": "Suco 1L"}\n{"product": "Arroz 5kg"}')
+    assert cli.main(arguments) == 0
+    counts = {"resumed_raw.scraped": 4, f"resumed.{SILVER}": 3, f"resumed.{MODEL_CALLS}": 2, f"resumed.{FEATURES}": 3}
+    assert {table: tables.read(spark, table).count() for table in counts} == counts
+
+
 def test_the_command_line_runs_the_chain(spark, lakehouse, landing, capsys):
     places = ["--schema", lakehouse.schema, "--root", lakehouse.root, "--landing", landing.folder]
     assert cli.main([*places, "--offline"]) == 0
@@ -90,7 +138,7 @@ def test_the_command_line_runs_the_chain(spark, lakehouse, landing, capsys):
 def test_the_command_line_can_infer_the_schema_and_keep_a_ledger(spark, lakehouse, landing):
     places = ["--schema", lakehouse.schema, "--root", lakehouse.root, "--landing", landing.folder]
     assert cli.main([*places, "--jobs", "ingest", "--infer-schema", "--oldest-first"]) == 0
-    assert lakehouse.read(spark, BRONZE).columns[:2] == ["product", "datasource"]
+    assert lakehouse.read(spark, BRONZE).columns[:6] == [*OFFER_SCHEMA.names, "datasource"]
     assert rows_of(tables.read(spark, ledger_of(lakehouse.table(BRONZE))).select("load_no", "offers")) == [(1, 2)]
 
 
