@@ -24,8 +24,6 @@ _LINKING_WORD = r"\b(de|da|do|em|para|com) "
 _LINK = "_"
 # A word is read as a damaged form of a kind only if the kind opens this many times more descriptions.
 _DAMAGE_RATIO = 5
-# A longer run of letters is no word that anyone mistypes, and is recognised only as it is.
-_LONGEST_WORD = 50
 
 
 def cluster_substitutes(silver: DataFrame, min_products: int = 3) -> DataFrame:
@@ -40,7 +38,7 @@ def cluster_substitutes(silver: DataFrame, min_products: int = 3) -> DataFrame:
     )
     spellings = materialize(_spellings(_kinds(mentions, vocabulary, min_products)))
     named = materialize(
-        lookup_join(mentions, spellings, "word", "inner", rescan=True)
+        lookup_join(mentions.withColumn("spelling", F.xxhash64("word")), spellings, "spelling", "inner", rescan=True)
         .groupBy("text_id")
         .agg(F.min(F.struct("place", "kind", "next_word")).alias("first"))
         .select("text_id", "first.kind", "first.next_word")
@@ -85,16 +83,22 @@ def _kinds(mentions: DataFrame, vocabulary: DataFrame, min_products: int) -> Dat
 
 
 def _spellings(kinds: DataFrame) -> DataFrame:
-    """For each ``word`` that may stand for a kind, the likeliest ``kind``."""
+    """For each ``spelling`` that may stand for a kind, the likeliest ``kind``.
+
+    Spellings are hashed, so the forms of a very long word take no more room than those of many short ones.
+    """
     kind, length = F.col("kind"), F.length("kind")
-    shortened = F.transform(F.sequence(F.lit(1), length), lambda at: F.overlay(kind, F.lit(""), at, F.lit(1)))
-    gets_damaged = length.between(STEM_LENGTH + 1, _LONGEST_WORD)
-    damaged = F.when(gets_damaged, F.array_append(shortened, kind.substr(1, STEM_LENGTH))).otherwise(F.array())
-    likelihood = F.col("opens") * F.when(F.col("word") == kind, _DAMAGE_RATIO).otherwise(1)
+    shortened = F.transform(F.sequence(F.lit(1), length), lambda at: F.xxhash64(F.overlay(kind, F.lit(""), at, 1)))
+    stem, whole = F.xxhash64(kind.substr(1, STEM_LENGTH)), F.xxhash64(kind)
+    damaged = F.when(length > STEM_LENGTH, F.array_append(shortened, stem)).otherwise(F.array())
+    likelihood = F.col("opens") * F.when(F.col("spelling") == F.col("whole"), _DAMAGE_RATIO).otherwise(1)
     return (
-        kinds.withColumn("word", F.explode(F.array_append(damaged, kind)))
-        .groupBy("word")
-        .agg(F.max(F.struct(likelihood, "kind"))["kind"].alias("kind"))
+        kinds.select("opens", whole.alias("whole"), F.array_append(damaged, whole).alias("forms"))
+        .withColumn("spelling", F.explode("forms"))
+        .groupBy("spelling")
+        .agg(F.max(F.struct(likelihood, "whole"))["whole"].alias("whole"))
+        .join(kinds.select("kind", whole.alias("whole")), "whole")
+        .drop("whole")
     )
 
 

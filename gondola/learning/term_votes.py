@@ -7,7 +7,7 @@ are whole numbers, which makes predictions independent of partitioning.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.learning.examples import terms
@@ -16,22 +16,24 @@ from gondola.session import materialize
 
 FULL_VOTE = 1_000_000
 
-_LABELS_PER_TERM = 3
 # Every text has this term, so that one without any known term gets the most common label.
 _ANY_TEXT = 0
 
 
 def term_counts(mentions: DataFrame) -> DataFrame:
-    """For each ``term`` its leading labels, with its mentions under that ``label`` (``count``) and in ``total``."""
+    """For each ``term`` and ``label`` the mentions under that label (``count``) and in ``total``.
+
+    Pairs whose vote rounds to nothing, even with one mention of another label left out, are omitted. That changes no
+    sum, and by the shape of ``vote_weight`` it leaves at most 31 labels of a term.
+    """
     counts = materialize(mentions.groupBy("term", "label").count())
-    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("count"), "label"))
-    leading = counts.withColumn("place", place).where(F.col("place") <= _LABELS_PER_TERM).drop("place")
-    return leading.join(counts.groupBy("term").agg(F.sum("count").alias("total")), "term")
+    totalled = counts.join(counts.groupBy("term").agg(F.sum("count").alias("total")), "term")
+    return totalled.where(vote_weight(F.col("count"), F.col("total") - 1) > 0)
 
 
 def vote_weight(count: Column, total: Column) -> Column:
     """Near a full vote for a term seen often and with one label only; little for a rare or an ambiguous term."""
-    return F.ceil(F.pow(count / (total + 1), 4) * FULL_VOTE)
+    return F.floor(F.pow(count / (total + 1), 4) * FULL_VOTE)
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,10 @@ class TermVotes:
     def train(cls, examples: DataFrame, folder: str) -> "TermVotes":
         """Learn from ``item`` and ``label`` and save the model to a new folder."""
         weight = vote_weight(F.col("count"), F.col("total"))
-        counts = term_counts(_mentions(examples, "label"))
-        counts.select("term", "label", weight.alias("weight")).write.parquet(folder)
+        counts = term_counts(examples.select("label", F.explode(terms("item")).alias("term")))
+        commonest = examples.groupBy("label").count().sort(F.desc("count"), "label").limit(1)
+        fallback = commonest.select(F.lit(_ANY_TEXT), "label", F.lit(1))
+        counts.select("term", "label", weight.alias("weight")).union(fallback).write.parquet(folder)
         return cls.load(examples.sparkSession, folder)
 
     @classmethod
@@ -57,7 +61,7 @@ class TermVotes:
         """Add to rows with an ``item`` the ``predicted`` label."""
         numbered = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
         winners = (
-            lookup_join(_mentions(numbered, "text_id"), self.votes, "term", "inner")
+            lookup_join(_mentions(numbered), self.votes, "term", "inner")
             .groupBy("text_id", "label")
             .agg(F.sum("weight").alias("votes"))
             .groupBy("text_id")
@@ -66,5 +70,6 @@ class TermVotes:
         return numbered.join(winners, "text_id", "left").drop("text_id")
 
 
-def _mentions(texts: DataFrame, carried: str) -> DataFrame:
-    return texts.select(carried, F.explode(F.array_append(terms("item"), F.lit(_ANY_TEXT).cast("long"))).alias("term"))
+def _mentions(texts: DataFrame) -> DataFrame:
+    all_terms = F.array_append(terms("item"), F.lit(_ANY_TEXT).cast("long"))
+    return texts.select("text_id", F.explode(all_terms).alias("term"))

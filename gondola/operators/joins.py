@@ -17,6 +17,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _HOT_SHARE = 1e-4
 _HOT_ROWS = 10_000
 _SAMPLE_FRACTION = 0.01
+_SALT = "_salt"
 
 
 def lookup_join(
@@ -24,18 +25,19 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with one row, or a fixed few, per key. ``how`` is left, inner, semi or anti.
 
-    A lookup that is measured to be small is broadcast. A large one is joined by shuffle, except for the hot keys: their
-    few lookup rows are broadcast, so their facts stay in the tasks that read them. That takes three passes over the
-    facts, which are therefore materialized first unless ``rescan`` says that they are a cheap scan.
+    A lookup that is measured to be small is broadcast. A large one is joined by one shuffle, in which the hot keys are
+    salted: their few lookup rows are repeated, and their facts are parted by the task that read them. Finding those
+    keys takes a pass over the facts, which are therefore materialized unless ``rescan`` says they are a cheap scan.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     if not rescan:
         facts = materialize(facts)
-    is_hot = has_hot_key(facts, keys)
-    hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return facts.where(~is_hot).join(lookup, keys, how).unionByName(hot)
+    is_hot, salts = has_hot_key(facts, keys), int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = facts.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

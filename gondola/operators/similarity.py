@@ -27,7 +27,7 @@ _MAX_SUBSETS_OF_ONE_SIZE = 1024
 _MAX_WORDS_FOR_SUBSETS = 16
 # Large overlaps are rounded down to powers of this number, and sets meet only within such a class.
 _OVERLAP_CLASS_RATIO = 1.05
-_CANDIDATES_PER_SHARD = 1000
+_SETS_PER_SHARD = 1000
 _ROUNDING_SLACK = 1e-9
 # Enough for the row ids of 33 million partitions.
 _ID_BITS = 58
@@ -119,18 +119,11 @@ def _matches_by_prefixes(sets: DataFrame, threshold: float, min_overlap: int) ->
         .select(*bucket, "words_left", "smallest.size", "smallest.set_id")
     )
 
-    # A crowded bucket is cut into shards of candidates, and its queries visit each, so that no task gets all its work.
-    shards = representatives.groupBy(*bucket).agg(F.ceil(F.count("*") / _CANDIDATES_PER_SHARD).alias("shards"))
-    asked = lookup_join(prefixes.where("is_query"), shards, bucket, "inner", rescan=True).select(
-        *bucket, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "set_id", "size", "words_left"
-    )
-    offered = lookup_join(representatives, shards, bucket, "inner", rescan=True).select(
-        *bucket,
-        F.pmod(F.xxhash64("set_id"), "shards").alias("shard"),
-        *(F.col(name).alias(f"match_{name}") for name in ("set_id", "size", "words_left")),
-    )
+    asked, offered = _on_a_grid(prefixes.where("is_query"), representatives, bucket)
+    cell, described = [*bucket, "query_shard", "candidate_shard"], ("set_id", "size", "words_left")
     pairs = (
-        asked.join(offered, [*bucket, "shard"])
+        asked.select(*cell, *described)
+        .join(offered.select(*cell, *(F.col(name).alias(f"match_{name}") for name in described)), cell)
         .where(_similarity(F.least("words_left", "match_words_left")) >= threshold)
         .select("set_id", "match_set_id")
         .distinct()
@@ -145,6 +138,26 @@ def _matches_by_prefixes(sets: DataFrame, threshold: float, min_overlap: int) ->
     )
 
 
+def _on_a_grid(queries: DataFrame, candidates: DataFrame, bucket: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Cut both sides of each bucket into shards, and give a row to every cell in which its shard meets another.
+
+    A cell holds one shard of each side, so however crowded a bucket is on either side, no task gets all its work.
+    """
+
+    def shard_counts(sets: DataFrame, side: str) -> DataFrame:
+        return sets.groupBy(*bucket).agg(F.ceil(F.count("*") / _SETS_PER_SHARD).alias(f"{side}_shards"))
+
+    def placed(sets: DataFrame, side: str, other: str) -> DataFrame:
+        return (
+            lookup_join(sets, shards, bucket, "inner", rescan=True)
+            .withColumn(f"{side}_shard", F.pmod(F.xxhash64("set_id"), f"{side}_shards"))
+            .withColumn(f"{other}_shard", F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)))
+        )
+
+    shards = materialize(shard_counts(queries, "query").join(shard_counts(candidates, "candidate"), bucket))
+    return placed(queries, "query", "candidate"), placed(candidates, "candidate", "query")
+
+
 def _prefixes(sets: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
     """For each set and class of overlap, the words that could be the rarest one it shares with a match.
 

@@ -1,20 +1,21 @@
 """Compact summaries of a column."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.operators.joins import fits_broadcast
+from gondola.session import materialize
 
 # With these, about one absent value in a thousand passes for present.
 _FILTER_BITS_PER_VALUE = 24
 _BITS_SET_PER_VALUE = 7
 
-# Frequent-item summaries are merged in one task, so their number must not grow with the input.
-_MAX_SUMMARIES = 1000
-
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -61,12 +62,31 @@ class BloomFilter:
 def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values that hold more than ``share`` of the non-null rows, each with its exact ``count``.
 
-    A first pass keeps ``1 / share`` candidates in a Misra-Gries summary, which cannot miss such a value. The second
-    counts only those, and all other rows as one group.
+    In a first pass each task keeps a Misra-Gries summary, whose counts are short by less than half that share of its
+    rows. Added up by value, the summaries cannot miss such a value and name at most ``2 / share`` candidates. The
+    second pass counts only those, and all other rows as one group.
     """
-    values = rows.select(column).dropna()
-    summary = values.coalesce(_MAX_SUMMARIES).stat.freqItems([column], share)
-    candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
+    values, counters = rows.select(column).dropna(), int(2 / share) + 1
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The counters that survive, and the number of rows under a null value."""
+        summaries, seen = [], 0
+        for batch in batches:
+            seen += len(batch)
+            counted = pa.table(batch[0].value_counts().flatten(), ["value", "count"])
+            merged = pa.concat_tables([*summaries, counted]).group_by("value", use_threads=False)
+            merged = merged.aggregate([("count", "sum")])
+            counts = merged["count_sum"].to_numpy()
+            cut = np.sort(counts)[-counters - 1] if len(counts) > counters else 0
+            summaries = [pa.table({"value": merged["value"], "count": counts - cut}).filter(counts > cut)]
+        for summary in summaries:
+            yield from summary.to_batches()
+            yield pa.record_batch({"value": [None], "count": [seen]}, schema=summary.schema)
+
+    summaries = values.mapInArrow(summarize, f"value {values.dtypes[0][1]}, count long")
+    bounds = materialize(summaries.groupBy("value").agg(F.sum("count").alias("count")))
+    least = bounds.where(F.col("value").isNull()).select(F.max("count") * share / 2).scalar()
+    candidates = bounds.where(F.col("count") > least).select(F.col("value").alias("candidate"))
     marked = values.join(F.broadcast(candidates), F.col(column) == F.col("candidate"), "left")
     counts = marked.groupBy("candidate").count()
     tally = counts.agg(F.sum("count").alias("total"), F.collect_list(F.struct("candidate", "count")).alias("counts"))

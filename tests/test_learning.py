@@ -146,3 +146,18 @@ def test_clusters_cut_across_brands_and_flavours(spark):
     expected |= {"Iogu. Lua Uva": "iogurte", "Iogrte Mar": "iogurte", "Vassoura": None, "": None}
     clusters = cluster_substitutes(frame(spark, zip(expected), SILVER))
     assert dict(rows_of(clusters.drop("cluster_size"))) == expected
+
+
+def test_a_label_gets_the_votes_of_terms_under_which_it_is_only_fourth(spark, tmp_path):
+    words = ["alfa", "beta", "gama", "zeta"]
+    examples = [(word, f"{word} {place}") for word in words for place in range(3) for _ in range(5)]
+    examples += [(word, "everywhere") for word in words for _ in range(4)]
+    model = TermVotes.train(frame(spark, examples, "item string, label string"), str(tmp_path / "model"))
+    texts = frame(spark, [(f"new {' '.join(words)}",), ("unknown",)], "item string")
+    assert rows_of(model.predict(texts).select("predicted")) == [("everywhere",)] * 2
+
+
+def test_a_very_long_kind_is_recognised_with_a_letter_missing(spark):
+    kind = "".join(random.Random(1).choices("abcdefgh", k=80))
+    products = [f"{kind} {brand}" for brand in ("sol", "lua", "mar")] + [f"{kind[:40]}{kind[41:]} rio"]
+    assert rows_of(cluster_substitutes(frame(spark, zip(products), SILVER)).select("cluster")) == [(kind,)] * 4

@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from gondola.operators import joins
+from gondola.operators import joins, similarity
 from gondola.operators.components import connected_components
 from gondola.operators.dedup import first_per_key, thin_out_repeats
 from gondola.operators.ordering import exact_medians, number_rows, running_totals, waves
@@ -46,10 +46,12 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, either_join, how):
 
 def test_hot_keys_of_a_large_lookup_join_do_not_meet_in_one_task(spark, skewed):
     lookup = spark.range(5000).select(F.col("id").alias("key"), F.lit("x").alias("value"))
-    with settings(spark, NO_BROADCAST):
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "32"}):
         assert len(joins.hot_key_hashes(skewed, ["key"])) == 2
         assert largest_task_share(skewed.join(lookup, "key", "left")) > 1 / 3
-        assert largest_task_share(joins.lookup_join(skewed, lookup, "key", rescan=True)) < 1 / 6
+        salted = joins.lookup_join(skewed, lookup, "key", rescan=True)
+        assert largest_task_share(salted) < 1 / 6
+        assert plan_of(salted).count("Join") == plan_of(salted).count("Range (0, 120000") == 1
 
 
 def test_few_rows_are_checked_against_a_large_table_without_shuffling_it(spark, skewed):
@@ -190,3 +192,16 @@ def test_heavy_hitters_are_exact(spark):
     rows = frame(spark, [(value,) for value in [*sorted(values), *[None] * 9000]], "value string")
     expected = [(value, count) for value, count in Counter(values).items() if count > 0.01 * len(values)]
     assert rows_of(heavy_hitters(rows, "value", 0.01)) == ordered(expected)
+
+
+def test_heavy_hitters_leave_the_scan_as_wide_as_it_is(spark, skewed, monkeypatch):
+    monkeypatch.setattr(type(skewed), "coalesce", None)
+    assert rows_of(heavy_hitters(skewed, "key", 0.3).select("key")) == [(7,)]
+    assert rows_of(heavy_hitters(skewed.limit(0), "key", 0.3)) == []
+
+
+def test_a_crowded_bucket_is_sharded_on_both_sides(spark):
+    queries, candidates = (spark.range(count).selectExpr("id set_id", "'w' word") for count in (5000, 1500))
+    for side in similarity._on_a_grid(queries, candidates, ["word"]):
+        cells = rows_of(side.groupBy("query_shard", "candidate_shard").count())
+        assert len(cells) == 5 * 2 and max(count for _, _, count in cells) < 1200
