@@ -7,9 +7,9 @@ are let through as the capacities allow. Documents without links then fill the r
 Neighbours are counted per group and shard, so a group of any size costs at most one tally per shard and no pairs.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -89,7 +89,8 @@ def _wishes(members: DataFrame, placed: DataFrame, open_shards: Sequence[int]) -
     """For each node the ``target`` it asks for, the neighbours it would ``gain`` there, and its links now ``cut``.
 
     A node counts itself for its own shard, and ties go by a lot that all members of a group draw alike. So two
-    neighbours agree on where to meet instead of trading places. A shard with room is preferred to a full one.
+    neighbours agree on where to meet instead of trading places. A shard with room is preferred to a full one, and
+    neighbours that are scattered over full shards pick one with room by their lot.
     """
     seated = members.select("node", "group").join(placed, "node")
     tallies = seated.groupBy("group", F.col("shard").alias("target")).count()
@@ -103,14 +104,19 @@ def _wishes(members: DataFrame, placed: DataFrame, open_shards: Sequence[int]) -
             F.min(F.xxhash64("group", "target")).alias("lot"),
         )
     )
-    bid = F.struct((F.col("neighbours") + is_home.cast("int")).alias("pull"), "lot", "target", "neighbours")
+    pull, is_open = F.col("neighbours") + is_home.cast("int"), F.col("target").isin(open_shards)
+    bid = F.struct(pull.alias("pull"), is_open.alias("is_open"), "lot", "target", "neighbours")
     bids = pulls.groupBy("node", "draw", "shard").agg(
         F.max(F.when(is_home, bid)).alias("home"),
-        F.max(F.when(F.col("target").isin(open_shards), bid)).alias("best_open"),
+        F.max(F.when(is_open, bid)).alias("best_open"),
         F.max(bid).alias("best"),
         F.sum("neighbours").alias("degree"),
     )
     chosen = F.when(F.col("best_open") > F.col("home"), F.col("best_open")).otherwise(F.col("best"))
+    if open_shards:
+        refuge = F.lit(list(open_shards))[F.pmod("best.lot", F.lit(len(open_shards))).cast("int")]
+        is_stranded = F.col("best_open").isNull() & (F.col("home.neighbours") == 0)
+        chosen = F.when(is_stranded, F.col("home").withField("target", refuge)).otherwise(chosen)
     return bids.select(
         *("node", "draw", "shard"),
         chosen["target"].alias("target"),
@@ -121,11 +127,10 @@ def _wishes(members: DataFrame, placed: DataFrame, open_shards: Sequence[int]) -
 
 
 def _quotas(demands: Sequence[Row], room: Sequence[int]) -> Counter:
-    """How many nodes may go from shard to shard: opposite wishes cancel, and free room goes to the best gains."""
-    wanted = Counter({(flow.shard, flow.target): flow.nodes for flow in demands})
-    quotas = Counter({(shard, target): min(nodes, wanted[target, shard]) for (shard, target), nodes in wanted.items()})
-    room = list(room)
-    for flow in sorted(demands, key=lambda flow: (-flow.gain, flow.shard, flow.target)):
+    """How many nodes may go from shard to shard: wishes that form a ring, and then those for which there is room."""
+    best_first = sorted(demands, key=lambda flow: (-flow.gain, flow.shard, flow.target))
+    quotas, room = _rings(best_first), list(room)
+    for flow in best_first:
         extra = min(flow.nodes - quotas[flow.shard, flow.target], room[flow.target])
         quotas[flow.shard, flow.target] += extra
         room[flow.target] -= extra
@@ -133,6 +138,31 @@ def _quotas(demands: Sequence[Row], room: Sequence[int]) -> Counter:
     return quotas
 
 
+def _rings(best_first: Sequence[Row]) -> Counter:
+    """The moves that leave every shard as full as it is, found by following the best open wish out of each shard."""
+    wanted, quotas = defaultdict(dict), Counter()
+    for flow in reversed(best_first):
+        wanted[flow.shard][flow.target] = flow.nodes
+    for path in ([shard] for shard in list(wanted)):
+        while path:
+            if not wanted[path[-1]]:
+                path.pop()
+                if path:
+                    wanted[path[-1]].popitem()
+            elif (target := next(reversed(wanted[path[-1]]))) not in path:
+                path.append(target)
+            else:
+                ring = list(pairwise([*path[path.index(target) :], target]))
+                nodes = min(wanted[shard][onward] for shard, onward in ring)
+                for shard, onward in ring:
+                    quotas[shard, onward] += nodes
+                    wanted[shard][onward] -= nodes
+                    if not wanted[shard][onward]:
+                        del wanted[shard][onward]
+                del path[path.index(target) + 1 :]
+    return quotas
+
+
 def _moved(wishes: DataFrame, demands: Sequence[Row], quotas: Counter) -> DataFrame:
     """The placement after the moves. Where a quota is short, the nodes with the highest gains go."""
     route = F.col("shard") * MAX_SHARDS + F.col("target")
