@@ -103,13 +103,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     merged = F.min("categories").alias("categories"), *(F.avg(fault).alias(fault) for fault in FAULTS)
     examples = pages.join(sample, "doc_id").groupBy("text").agg(*merged).withColumn("draw", F.xxhash64("text"))
     examples = save(examples.withColumn("calibrates", F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) == 0), "examples")
-    vocabulary = _telling_terms(examples.where(~F.col("calibrates")), training.terms_per_fault)
+    terms = _telling_terms(examples.where(~F.col("calibrates")), training.terms_per_fault)
+    vocabulary = pd.Index(sorted(set().union(*terms.values())), dtype=np.int64)
 
     labelled = _described(examples, vocabulary).toArrow().sort_by("draw")
     unlabelled = pages.join(sample, "doc_id", "anti").select(F.xxhash64("text").alias("draw"), "text", "categories")
     pool = save(_described(unlabelled, vocabulary).distinct(), "views")
-    blank = views.describe(pa.array([""]), pa.array([[0]]), vocabulary)
-    learners = {fault: _Learner(labelled, fault, [view.shape[1] for view in blank]) for fault in FAULTS}
+    learners = {fault: _Learner(labelled, fault, views.masks(vocabulary, terms[fault])) for fault in FAULTS}
 
     handed_over = dict.fromkeys(VIEWS, 0)
     for exchange in range(training.exchanges):
@@ -123,22 +123,22 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
 
 
 class _Learner:
-    """The training rows and the current weights of both views for one fault."""
+    """The training rows and the current weights of both views for one fault, which sees the bits in ``masks``."""
 
-    def __init__(self, labelled: pa.Table, fault: str, widths: list[int]) -> None:
-        self._widths = widths
+    def __init__(self, labelled: pa.Table, fault: str, masks: Sequence[np.ndarray]) -> None:
+        self._masks = masks
         rows = labelled.filter(labelled[fault].is_valid())
         targets, calibrates = rows[fault].to_numpy(), rows["calibrates"].to_numpy()
-        described = [_bytes(rows[name], width) for name, width in zip(VIEWS, widths)]
+        described = [_bytes(rows[name], len(mask)) for name, mask in zip(VIEWS, masks)]
         self._kept_aside = [view[calibrates] for view in described], targets[calibrates]
         self._rows = [(view[~calibrates], targets[~calibrates]) for view in described]
         self._base_log_odds = np.log((targets.sum() + 1) / ((1 - targets).sum() + np.exp(-_PRIOR_LOG_ODDS)))
-        self.weights = [self._fitted(view, *rows) for view, rows in enumerate(self._rows)]
+        self.weights = [self._fitted(view, *rows, start=None) for view, rows in enumerate(self._rows)]
 
     def learn_from(self, teacher: int, lessons: pa.Table) -> None:
         """Retrain the other view with the pseudo-labels of ``teacher``, which replace its earlier ones."""
         pupil = 1 - teacher
-        new = _bytes(lessons[VIEWS[pupil]], self._widths[pupil]), lessons["label"].to_numpy()
+        new = _bytes(lessons[VIEWS[pupil]], len(self._masks[pupil])), lessons["label"].to_numpy()
         rows = map(np.concatenate, zip(self._rows[pupil], new))
         self.weights[pupil] = self._fitted(pupil, *rows, start=self.weights[pupil])
 
@@ -156,9 +156,10 @@ class _Learner:
         blend = _fit_logistic(_opinions(described, by_view), targets, prior=self.uncalibrated().blend, ridge=5.0)
         return FaultModel(tuple(by_view), blend)
 
-    def _fitted(self, view: int, packed: np.ndarray, targets: np.ndarray, start: np.ndarray | None = None):
-        prior = np.append(np.zeros(8 * self._widths[view]), _PRIOR_LOG_ODDS)
-        return _fit_logistic(np.unpackbits(packed, axis=1), targets, prior, _RIDGES[view], start)
+    def _fitted(self, view: int, packed: np.ndarray, targets: np.ndarray, start: np.ndarray | None) -> np.ndarray:
+        features = np.unpackbits(packed & self._masks[view], axis=1)
+        prior = np.append(np.zeros(features.shape[1]), _PRIOR_LOG_ODDS)
+        return _fit_logistic(features, targets, prior, _RIDGES[view], start)
 
 
 def _hashed(categories: Sequence[str]) -> Column:
@@ -174,7 +175,7 @@ def _label_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return save(thinned.orderBy(F.xxhash64("doc_id")).limit(limit), "label-sample")
 
 
-def _telling_terms(examples: DataFrame, per_fault: int) -> pd.Index:
+def _telling_terms(examples: DataFrame, per_fault: int) -> dict[str, set[int]]:
     """For each fault the terms whose presence says most about it, by the log-likelihood ratio test."""
 
     def with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,15 +192,15 @@ def _telling_terms(examples: DataFrame, per_fault: int) -> pd.Index:
     termed = examples.select("text", *FAULTS).mapInArrow(with_terms, "quality double, toxic double, terms array<long>")
     counts = save(termed.withColumn("term", F.explode("terms")).groupBy("term").agg(*tallies), "term-counts")
     # Among so many terms, chance alone lifts about one to this level.
-    chosen, by_chance = set(), 2 * np.log1p(counts.count())
+    chosen, by_chance = {}, 2 * np.log1p(counts.count())
     for fault in FAULTS:
         (faulty, total), here = map(F.lit, overall[fault]), F.col(fault)
         with_term = log_likelihood(here["faulty"], here["total"])
         without = log_likelihood(faulty - here["faulty"], total - here["total"])
         rated = counts.select("term", (2 * (with_term + without - log_likelihood(faulty, total))).alias("evidence"))
         best = rated.where(F.col("evidence") > by_chance).orderBy(F.desc("evidence"), "term").limit(per_fault)
-        chosen.update(row.term for row in best.collect())
-    return pd.Index(sorted(chosen), dtype=np.int64)
+        chosen[fault] = {row.term for row in best.collect()}
+    return chosen
 
 
 def _described(pages: DataFrame, vocabulary: pd.Index) -> DataFrame:

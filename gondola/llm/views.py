@@ -17,6 +17,7 @@ _MEASURED_BYTES = "\n", " ", string.ascii_uppercase, string.digits, string.punct
 
 _LEVELS = 16
 _CATEGORY_BITS = 64
+_METADATA_BITS = _CATEGORY_BITS + _LEVELS * (len(_MEASURED_BYTES) + 2)
 
 
 def terms(texts: pa.Array) -> Lists:
@@ -39,12 +40,17 @@ def describe(texts: pa.Array, categories: pa.ListArray, vocabulary: pd.Index) ->
 
     levels = _layout_levels(texts, found)
     hashed = categories.flatten().to_numpy().reshape(len(texts), -1) % _CATEGORY_BITS
-    metadata = np.zeros((len(texts), _CATEGORY_BITS + _LEVELS * levels.shape[1]), bool)
+    metadata = np.zeros((len(texts), _METADATA_BITS), bool)
     columns = np.hstack((hashed, _CATEGORY_BITS + _LEVELS * np.arange(levels.shape[1]) + levels))
     np.put_along_axis(metadata, columns, True, axis=1)
     return np.packbits(content, axis=1), np.packbits(metadata, axis=1)
 
 
+def masks(vocabulary: pd.Index, chosen: set[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of both views that remain if only the ``chosen`` terms of the vocabulary count."""
+    return np.packbits(np.append(vocabulary.isin(chosen), False)), np.packbits(np.ones(_METADATA_BITS, bool))
+
+
 def _layout_levels(texts: pa.Array, found: Lists) -> np.ndarray:
     """The length, the shares of some kinds of bytes, and the share of terms that repeat the one before, in steps."""
     data, offsets = utf8(texts)
