@@ -5,17 +5,17 @@ settle most occurrences where the text is read. The others are joined. The split
 it leaves no hot key in the join.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.arrays import Lists, opens_run, small_batches
+from gondola.llm.arrays import ODD_MULTIPLIER, Lists, opens_run, share, small_batches
 from gondola.llm.frames import annotate, save, with_row_ids
 
 # Gives the keys of each text in order, as 64-bit integers from 0 to below 2**62.
@@ -23,7 +23,7 @@ KeysOf = Callable[[pa.Array], Lists]
 
 BROADCAST_KEYS = 1 << 19
 _BATCH_BYTES = 1 << 18
-_TALLY_ENTRIES = 1 << 21
+_TALLY_ENTRIES, _TALLY_STRIPES = 1 << 21, 64
 
 
 @dataclass(frozen=True)
@@ -34,51 +34,121 @@ class Valuation:
     table: DataFrame
 
 
-def count_keys(docs: DataFrame, is_training: Column, keys_of: KeysOf) -> DataFrame:
-    """Each ``key`` with its ``count`` in the training texts and its ``frequency`` in all."""
-
-    def added_up(parts: list[np.ndarray]) -> np.ndarray:
-        entries = np.concatenate(parts)
-        entries = entries.take(entries[:, 0].argsort(kind="stable"), axis=0)
-        firsts = np.flatnonzero(opens_run(entries[:, 0]))
-        return np.column_stack((entries[firsts, 0], np.add.reduceat(entries[:, 1], firsts)))
-
-    def reported(tally: np.ndarray) -> pa.RecordBatch:
-        marked, counts = tally.T
-        firsts = np.flatnonzero(opens_run(marked >> 1))
-        trained, seen = (np.add.reduceat(amounts, firsts) for amounts in (counts * (marked & 1), counts))
-        return pa.record_batch({"key": marked[firsts] >> 1, "count": trained, "frequency": seen})
-
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+class _Tally:
+    """Counts of keys within a task, kept as sorted parts of ``(2 * key + is_training, count)``.
+
+    Parts are merged one stripe of keys at a time, which keeps every array small enough for the cache.
+    """
+
+    def __init__(self) -> None:
+        self._parts: list[np.ndarray] = []
+
+    def add(self, marked: np.ndarray) -> bool:
+        """Count marked keys, and tell whether the tally is full."""
+        marked.sort()
+        firsts = np.flatnonzero(opens_run(marked))
+        self._parts.append(np.stack((marked[firsts], np.diff(firsts, append=len(marked)))))
+        if self._entries() <= _TALLY_ENTRIES:
+            return False
+        self._parts = list(self._merged())
+        return self._entries() > _TALLY_ENTRIES // 2
+
+    def drain(self) -> Iterator[dict[str, np.ndarray]]:
+        """Empty the tally into columns of ``key``, ``count`` and ``frequency``."""
+        for marked, counts in self._merged():
+            firsts = np.flatnonzero(opens_run(marked >> 1))
+            trained, seen = (np.add.reduceat(amounts, firsts) for amounts in (counts * (marked & 1), counts))
+            yield {"key": marked[firsts] >> 1, "count": trained, "frequency": seen}
+        self._parts = []
+
+    def _entries(self) -> int:
+        return sum(part.shape[1] for part in self._parts)
+
+    def _merged(self) -> Iterator[np.ndarray]:
+        if not self._parts:
+            return
+        marks = np.sort(np.concatenate([part[0, ::_TALLY_STRIPES] for part in self._parts]))
+        borders = marks[:: len(marks) // _TALLY_STRIPES + 1]
+        cuts = [pairwise([0, *part[0].searchsorted(borders).tolist(), None]) for part in self._parts]
+        for stripe in zip(*cuts):
+            marked, counts = np.hstack([part[:, start:stop] for part, (start, stop) in zip(self._parts, stripe)])
+            order = marked.argsort()
+            firsts = np.flatnonzero(opens_run(marked[order]))
+            yield np.stack((marked[order[firsts]], np.add.reduceat(counts[order], firsts)))
+
+
+class _Head:
+    """The most frequent keys, those first that are looked up most, in a hash table with two slots to try per key.
+
+    A key that finds both taken is left to the join, like any key that is not here.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, is_known: np.ndarray) -> None:
+        self._keys, self._values = np.append(keys, -1), np.append(values, 0.0)
+        self._is_known = np.append(is_known, False)
+        self._bits = len(keys).bit_length() + 2
+        self._places = np.full(1 << self._bits, -1, np.int32)
+        waiting = np.arange(len(keys))
+        for attempt in (0, 1):
+            slots, firsts = np.unique(self._slots(keys[waiting], attempt), return_index=True)
+            is_free = self._places[slots] < 0
+            self._places[slots[is_free]] = waiting[firsts[is_free]]
+            waiting = np.delete(waiting, firsts[is_free])
+
+    def sums(self, keys: Lists) -> pa.StructArray:
+        """For each row its number of keys, the known ones and the total among those that are here, and the rest."""
+        places = self._places.take(self._slots(keys.values, 0)).astype(np.intp)
+        missed = np.flatnonzero(self._keys.take(places) != keys.values)
+        places[missed] = self._places.take(self._slots(keys.values[missed], 1))
+        missed = missed[self._keys[places[missed]] != keys.values[missed]]
+        places[missed] = -1
+        n_known = Lists(self._is_known.take(places), keys.offsets).sums()
+        total = Lists(self._values.take(places), keys.offsets).sums(np.float64)
+        columns = keys.sizes(), n_known, total, Lists(keys.values[missed], missed.searchsorted(keys.offsets)).to_arrow()
+        return pa.StructArray.from_arrays(columns, names=("n_keys", "n_known", "total", "rest"))
+
+    def _slots(self, keys: np.ndarray, attempt: int) -> np.ndarray:
+        slots = keys.view(np.uint64) * (ODD_MULTIPLIER << np.uint64(attempt * self._bits))
+        slots >>= np.uint64(64 - self._bits)
+        return slots.view(np.int64)
+
+
+def count_keys(docs: DataFrame, is_training: Column, kinds: Sequence[KeysOf]) -> list[DataFrame]:
+    """For each kind, every ``key`` with its ``count`` in the training texts and its ``frequency`` in all."""
+
+    def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def drained(kind: int) -> Iterator[pa.RecordBatch]:
+            for part in tallies[kind].drain():
+                yield pa.record_batch({**part, "kind": np.full(len(part["key"]), kind)})
+
+        tallies = [_Tally() for _ in kinds]
         for batch in small_batches(batches, _BATCH_BYTES):
-            keys = keys_of(batch["text"])
-            marked = np.sort(keys.values << 1 | np.repeat(batch["trains"].to_numpy(False), keys.sizes()))
-            firsts = np.flatnonzero(opens_run(marked))
-            parts.append(np.column_stack((marked[firsts], np.diff(firsts, append=len(marked)))))
-            if sum(map(len, parts)) > _TALLY_ENTRIES:
-                parts = [added_up(parts)]
-                if len(parts[0]) > _TALLY_ENTRIES // 2:
-                    yield reported(parts.pop())
-        if parts:
-            yield reported(added_up(parts))
+            for kind, keys_of in enumerate(kinds):
+                keys = keys_of(batch["text"])
+                if tallies[kind].add(keys.values << 1 | np.repeat(np.asarray(batch["trains"]), keys.sizes())):
+                    yield from drained(kind)
+        for kind in range(len(kinds)):
+            yield from drained(kind)
 
     texts = docs.select("text", F.coalesce(is_training, F.lit(False)).alias("trains"))
-    partial_counts = texts.mapInArrow(tallies, "key long, count long, frequency long")
-    return save(partial_counts.groupBy("key").agg(*(F.sum(n).alias(n) for n in ("count", "frequency"))), "counts")
+    # Tasks have added up their keys already, so Spark is kept from trying that again before the shuffle.
+    partial_counts = texts.mapInArrow(tallied, "key long, count long, frequency long, kind long").repartition("key")
+    totals = (F.sum(name).alias(name) for name in ("count", "frequency"))
+    counts = save(partial_counts.groupBy("key", "kind").agg(*totals), "counts")
+    return [counts.where(F.col("kind") == kind).drop("kind") for kind in range(len(kinds))]
 
 
 def sum_values(docs: DataFrame, valuations: Mapping[str, Valuation], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """Replace ``text`` by a struct per valuation: ``n_keys``, ``n_known`` with a count, and the ``total`` value."""
-    context = docs.sparkSession.sparkContext
-    heads = {name: (it.keys_of, context.broadcast(_head(it.table, broadcast_keys))) for name, it in valuations.items()}
+    spark = docs.sparkSession
+    heads = {name: (it.keys_of, share(spark, _head(it.table, broadcast_keys))) for name, it in valuations.items()}
 
     def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            result = batch
+        for batch in batches:
+            parts = [part["text"] for part in small_batches([batch], _BATCH_BYTES // 2)]
             for name, (keys_of, head) in heads.items():
-                result = result.append_column(name, _head_sums(keys_of(batch["text"]), *head.value))
-            yield result.drop_columns("text")
+                batch = batch.append_column(name, pa.concat_arrays([head.value.sums(keys_of(part)) for part in parts]))
+            yield batch.drop_columns("text")
 
     sums = (f"{name} struct<n_keys: long, n_known: long, total: double, rest: array<long>>" for name in valuations)
     partial_sums, row_id = with_row_ids(
@@ -92,24 +162,16 @@ def sum_values(docs: DataFrame, valuations: Mapping[str, Valuation], broadcast_k
     return rows.drop(row_id)
 
 
-def _head(table: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-    """At most ``limit`` of the most frequent keys, their values and whether they are known, each with a last zero."""
+def _head(table: DataFrame, limit: int) -> _Head:
+    """At most ``limit`` of the most frequent keys, chosen from a histogram instead of a sort."""
     band = F.floor(8 * F.log2("frequency"))
     bands, taken = [], 0
     for number, size in sorted(table.groupBy(band).count().collect(), reverse=True):
         taken += size
         if taken <= limit:
             bands.append(number)
-    head = table.where(band.isin(bands)).select("key", "value", (F.col("count") > 0).alias("is_known")).toArrow()
-    keys, values, is_known = (column.to_numpy() for column in head.columns)
-    return pd.Index(keys), np.append(values, 0.0), np.append(is_known, False)
-
-
-def _head_sums(keys: Lists, index: pd.Index, values: np.ndarray, is_known: np.ndarray) -> pa.StructArray:
-    places = index.get_indexer(keys.values)
-    n_known, total = Lists(is_known[places], keys.offsets).sums(), Lists(values[places], keys.offsets).sums(np.float64)
-    columns = keys.sizes(), n_known, total, keys.where(places < 0).to_arrow()
-    return pa.StructArray.from_arrays(columns, names=("n_keys", "n_known", "total", "rest"))
+    head = table.where(band.isin(bands)).toArrow().sort_by([("frequency", "descending"), ("key", "ascending")])
+    return _Head(head["key"].to_numpy(), head["value"].to_numpy(), head["count"].to_numpy() > 0)
 
 
 def _completed(name: str, rest: Column) -> dict[str, Column]:

@@ -9,19 +9,20 @@ distinct n-gram of the corpus its code length, and a text's length is the sum ov
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.llm.arrays import Lists, token_hashes, utf8
+from gondola.llm.arrays import Lists, eight_bytes_at, token_hashes, utf8
 from gondola.llm.frames import save, split_join
 from gondola.llm.keyed_sums import BROADCAST_KEYS, Valuation, count_keys, sum_values
 
-# The symbols are the bytes and a border, which ends a text and fills the context before its start.
-_BORDER, _ALPHABET, _SYMBOL_BITS = 256, 257, 9
-_MAX_ORDER = 5
+# The symbols are bytes. One that UTF-8 never uses ends a text, and fills the context before its start.
+_BORDER, _ALPHABET, _SYMBOL_BITS = b"\xff", 256, 8
+_MAX_ORDER = 6
 _PSEUDO_COUNT = 0.5
 
 
@@ -41,7 +42,7 @@ def score_texts(
         raise ValueError(f"order must be between 1 and {_MAX_ORDER}.")
     rows = docs.select("doc_id", (~F.coalesce(is_training, F.lit(False))).alias("held_out"), "text")
     grams_of = partial(_grams, order=order)
-    tokens, grams = (count_keys(rows, ~F.col("held_out"), keys_of) for keys_of in (_tokens, grams_of))
+    tokens, grams = count_keys(rows, ~F.col("held_out"), (_tokens, grams_of))
 
     train_tokens, n_distinct = tokens.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0)).first()
     unigram = F.log10((F.col("count") + _PSEUDO_COUNT) / (train_tokens + _PSEUDO_COUNT * (n_distinct + 1)))
@@ -70,13 +71,12 @@ def _tokens(texts: pa.Array) -> Lists:
 def _grams(texts: pa.Array, order: int) -> Lists:
     """Each symbol of each text and the ``order`` before it, packed into one number with the newest lowest."""
     data, offsets = utf8(texts)
-    padded = np.insert(np.frombuffer(data, np.uint8).astype(np.uint16), np.repeat(offsets, order), _BORDER)
-    grams = padded[:-order].astype(np.int64)
-    for shift in range(1, order + 1):
-        grams <<= _SYMBOL_BITS
-        grams |= padded[shift : shift + len(grams)]
-    ends = offsets[1:] + order * np.arange(len(texts))
-    return Lists(np.delete(grams, (ends[:, None] + np.arange(1, order)).ravel()), offsets + np.arange(len(offsets)))
+    parts = [b"", *(data[start:stop] for start, stop in pairwise(offsets.tolist())), b""]
+    windows = eight_bytes_at((_BORDER * order).join(parts)).view(">u8")
+    starts = (offsets + order * np.arange(len(offsets))).tolist()
+    grams = np.concatenate([windows[start : stop - order + 1] for start, stop in pairwise(starts)], dtype=np.uint64)
+    grams >>= np.uint64(64 - _SYMBOL_BITS * (order + 1))
+    return Lists(grams.view(np.int64), offsets + np.arange(len(offsets)))
 
 
 def _node(gram: Column, depth: Column) -> Column:

@@ -12,7 +12,7 @@ from gondola.llm.lm_scoring import score_texts
 from tests.llm.corpus import documents, lowered, prose, with_odd_rows, words_of
 from tests.support import assert_same_rows, rows_of, stored_rows
 
-BORDER = 256
+BORDER = 255
 
 
 def steps_of(text, order):
@@ -91,4 +91,4 @@ def test_the_model_predicts_held_out_texts_of_the_sample_better_than_a_compresso
 @pytest.mark.parametrize("rows", [[], [(1, "ab")]], ids=["no rows", "no training rows"])
 def test_without_training_all_symbols_are_equally_likely(spark, rows):
     scores = score_texts(documents(spark, rows), F.lit(False))
-    assert_same_rows(rows_of(scores.select("train_tokens", "score")), [(0, -3 * math.log10(257))] * len(rows))
+    assert_same_rows(rows_of(scores.select("train_tokens", "score")), [(0, -3 * math.log10(BORDER + 1))] * len(rows))
