@@ -21,6 +21,8 @@ Suffixes = tuple[np.ndarray, np.ndarray]
 
 _COMMON_BITS = 16
 MAX_COMMON = (1 << _COMMON_BITS) - 1
+# A step of at most this many entries follows their runs of equal symbols this far back at once.
+_RUN_REACH = 128
 
 
 def suffix_array(symbols: np.ndarray, cap: int, space: Workspace) -> Suffixes:
@@ -181,6 +183,11 @@ def _sweep(
         found = codes[positions].astype(np.int64)
         return top - found if downward else found
 
+    def targets_of(positions: np.ndarray) -> np.ndarray:
+        """The bucket into which each suffix induces the one before it, or ``top`` if it does not."""
+        found = buckets_of(positions - 1)
+        return np.where(found & 1, top, found)
+
     queue, n_seeds = SpillQueue(space), 0
     for positions, common in seeds:
         keys = np.sort(buckets_of(positions) << time_bits | np.arange(len(positions)))
@@ -191,24 +198,42 @@ def _sweep(
     now, count = 1, 1
     while len((entries := queue.peek(2 * count + 64))[0]):
         buckets, positions = entries[0] >> time_bits, entries[1] >> _COMMON_BITS
-        targets = buckets_of(positions - 1)
-        targets = np.where(targets & 1, top, targets)
+        targets = targets_of(positions)
         count = 1 + np.count_nonzero(buckets[1:] <= np.minimum.accumulate(targets[:-1]))
         queue.pop(count)
-        buckets, positions, common = buckets[:count], positions[:count], entries[1][:count] & MAX_COMMON
-
-        sources = np.flatnonzero(targets[:count] != top)
+        empties_a_bucket = count < min(len(buckets), _RUN_REACH) and buckets[0] == buckets[count - 1] < buckets[count]
+        buckets, positions, targets = buckets[:count], positions[:count], targets[:count]
+        common = entries[1][:count] & MAX_COMMON
+        if empties_a_bucket and buckets[0] in targets:
+            positions, common = _with_runs(symbols, positions, common, cap)
+            buckets, targets = buckets_of(positions), targets_of(positions)
+
+        sources = np.flatnonzero(targets != top)
         keys = np.sort(targets[sources] << time_bits | sources)
         sources = keys & time_mask
         values = (positions[sources] - 1) % len(codes) << _COMMON_BITS
         if cap:
             lengths.mend_seams(buckets, positions, common)
             values |= lengths.induce(now, common, sources, keys >> time_bits)
-        queue.push(keys + now, values)
-        now += count
+        # The suffixes of runs come first among those induced, and have had their turn in this step.
+        queue.push(keys[len(positions) - count :] + now, values[len(positions) - count :])
+        now += len(positions)
         yield positions, common, buckets & 1 == 0
 
 
+def _with_runs(symbols: np.ndarray, positions: np.ndarray, common: np.ndarray, cap: int) -> Suffixes:
+    """The last entries of a bucket, followed by those that they induce into it one after the other.
+
+    Through the queue, a run of equal symbols would take one step per symbol.
+    """
+    grid = positions - np.arange(_RUN_REACH)[:, None]
+    in_run = np.logical_and.accumulate(symbols[np.maximum(grid, -1)] == symbols[positions[0]])
+    extended, known = grid[in_run], np.minimum(np.nonzero(in_run)[0][len(positions) :], cap)
+    added, before = extended[len(positions) :], extended[len(positions) - 1 : -1]
+    shared = _compared(symbols, added, before, known, np.full_like(known, cap))
+    return extended, np.concatenate((common, shared))
+
+
 class _CommonLengths:
     """What a sweep must remember to induce common lengths.
 

@@ -34,14 +34,14 @@ def removals(texts, window):
 
 
 @given(
-    st.lists(st.integers(1, 3) | st.just(257), max_size=60),
+    st.lists(st.tuples(st.integers(1, 3) | st.just(257), st.sampled_from([1, 1, 1, 2, 7, 150])), max_size=30),
     st.integers(1, 4),
     st.sampled_from([1, 5, 400]),
     st.sampled_from([3, 16, 1000]),
 )
 @settings(deadline=None, database=None, derandomize=True)
-def test_suffixes_and_common_lengths_equal_those_from_sorting(symbols, repeats, cap, block):
-    text = [*symbols * repeats, 0]
+def test_suffixes_and_common_lengths_equal_those_from_sorting(runs, repeats, cap, block):
+    text = [symbol for symbol, length in runs for _ in range(length)] * repeats + [0]
     order, common = suffix_array(np.array(text, np.uint16), cap, Workspace(block, block))
     suffixes = sorted(text[at:] for at in range(len(text)))
     assert order.tolist() == [len(text) - len(suffix) for suffix in suffixes]
