@@ -33,7 +33,7 @@ _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 400, *, shard_bytes: int = 4 << 20, space: Workspace = Workspace()
+    docs: DataFrame, window: int = 400, *, shard_bytes: int = 2 << 20, space: Workspace = Workspace()
 ) -> DataFrame:
     """Add ``removed``, the maximal byte spans covered by repeated windows, and ``kept_bytes``, all the rest.
 
@@ -50,8 +50,7 @@ def remove_repeated_passages(
     placed = _repeats(stretches, window, shard_bytes, space).join(stretches.select("digest", "key", "first"), "digest")
     covered = placed.select("key", *((F.col("first") + F.col(name)).alias(name) for name in ("start", "end")))
     spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    removals = save(_joined_up(covered, ["key"]).groupBy("key").agg(spans), "removals")
-    return annotate(docs, text_key(), removals, _without_spans)
+    return annotate(docs, text_key(), _joined_up(covered, ["key"]).groupBy("key").agg(spans), _without_spans)
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
