@@ -7,6 +7,8 @@ Every variant can be cast to a string, but only a JSON string can be cast to byt
 nothing else therefore cast to ``binary`` first.
 """
 
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -18,6 +20,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SPACE = " \t\r\n"
 # Everything up to and with the next comma that is neither in a string nor in an object without nesting.
 _UP_TO_COMMA = rf'(?s)\G(?:[^",{{]++|{_STRING}|\{{(?:[^"{{}}\[\]]++|{_STRING})*+\}}|\{{)*+,'
+_BEFORE_COMMA = rf"(?s)\A[{_SPACE}]*+(.*[^{_SPACE}])?[{_SPACE}]*+,\z"
 _NAME = rf"(?s)\A\s*+({_STRING})\s*+:"
 # What a variant may not hold exactly: an exponent, a very long number, or half of a surrogate pair.
 _FRAGILE = r"\d[eE]|[\d.]{38}|\\u[dD][89a-fA-F]"
@@ -62,8 +65,7 @@ def members(text: Column, opening: str, closing: str) -> Column:
     def rejoined(fragments: Column) -> Column:
         def member(ends: Column, end: Column, place: Column) -> Column:
             start = F.zeroifnull(F.get(ends, place - 1))
-            joined = F.array_join(F.slice(fragments, start + 1, end - start), "")
-            return let(joined, lambda with_comma: F.left(with_comma, F.length(with_comma) - 1))
+            return F.regexp_extract(F.array_join(F.slice(fragments, start + 1, end - start), ""), _BEFORE_COMMA, 1)
 
         def if_closed(ends: Column) -> Column:
             is_closed = F.array_max(ends) == F.size(fragments)
@@ -78,13 +80,10 @@ def members(text: Column, opening: str, closing: str) -> Column:
             return F.when(covered > F.octet_length(inside), rejoined(fragments))
 
         fragments = F.regexp_extract_all(F.concat(inside, F.lit(",")), F.lit(_UP_TO_COMMA), 0)
-        return F.when(F.btrim(inside, F.lit(_SPACE)) == "", F.array()).otherwise(let(fragments, if_complete))
-
-    def if_enclosed(whole: Column) -> Column:
-        is_enclosed = whole.startswith(opening) & whole.endswith(closing)
-        return F.when(is_enclosed, let(F.substring(whole, 2, F.length(whole) - 2), cut))
+        return F.when(~inside.rlike(f"[^{_SPACE}]"), F.array()).otherwise(let(fragments, if_complete))
 
-    return let(F.btrim(text, F.lit(_SPACE)), if_enclosed)
+    enclosed = rf"(?s)\A[{_SPACE}]*+{re.escape(opening)}(.*){re.escape(closing)}[{_SPACE}]*+\z"
+    return F.when(text.rlike(enclosed), let(F.regexp_extract(text, enclosed, 1), cut))
 
 
 def field_texts(text: Column, chosen: Column) -> Column:
