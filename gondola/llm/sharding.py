@@ -52,7 +52,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def _memberships(nodes: DataFrame) -> DataFrame:
     """A row for each node in each group that has further members."""
-    named = nodes.select("node", "draw", F.explode(F.array_distinct(F.array_compact("groups"))).alias("group"))
+    group = F.explode(F.array_distinct(F.array_compact("groups"))).alias("group")
+    named = nodes.select("node", "draw", (F.size("groups") > 1).alias("has_others"), group)
     members = named.withColumn("group", F.xxhash64("group"))
     shared = members.groupBy("group").count().where(F.col("count") > 1)
     return save(split_join(members, shared, "group", "semi"), "members")
@@ -62,9 +63,8 @@ def _propagate(members: DataFrame, capacities: Sequence[int], max_iterations: in
     """The ``shard`` of each linked node, in the placement with the fewest cut links that the iterations reach."""
     dealt = number_rows(members.select("node", "draw").distinct(), ["draw", "node"], "place")
     placed = dealt.select("node", "draw", ((F.col("place") - 1) % len(capacities)).cast("int").alias("shard"))
-    best, least_cut = placed, None
+    best, least_cut, room = placed, None, _room(placed, capacities)
     for iteration in range(max_iterations + 1):
-        room = _room(placed, capacities)
         wishes = save(_wishes(members, placed, [shard for shard, free in enumerate(room) if free]), "wishes")
         totals = F.count("*").alias("nodes"), F.avg("gain").alias("gain"), F.sum("cut").alias("cut")
         flows = wishes.groupBy("shard", "target").agg(*totals).collect()
@@ -73,7 +73,7 @@ def _propagate(members: DataFrame, capacities: Sequence[int], max_iterations: in
             break
         best, least_cut = wishes.select("node", "draw", "shard"), cut
         demands = [flow for flow in flows if flow.shard != flow.target]
-        quotas = _quotas(demands, room)
+        quotas, room = _quotas(demands, room)
         if iteration == max_iterations or not quotas.total():
             break
         placed = _moved(wishes, demands, quotas)
@@ -92,16 +92,15 @@ def _wishes(members: DataFrame, placed: DataFrame, open_shards: Sequence[int]) -
     neighbours agree on where to meet instead of trading places. A shard with room is preferred to a full one, and
     neighbours that are scattered over full shards pick one with room by their lot.
     """
-    seated = members.select("node", "group").join(placed, "node")
-    tallies = seated.groupBy("group", F.col("shard").alias("target")).count()
     is_home = F.col("target") == F.col("shard")
     pulls = (
-        seated.join(tallies, "group")
+        _choices(members.drop("draw").join(placed, "node"), open_shards)
         .repartition("node")
         .groupBy("node", "draw", "shard", "target")
         .agg(
             F.sum(F.col("count") - is_home.cast("int")).alias("neighbours"),
             F.min(F.xxhash64("group", "target")).alias("lot"),
+            F.sum(F.when(is_home, F.col("size") - 1)).alias("degree"),
         )
     )
     pull, is_open = F.col("neighbours") + is_home.cast("int"), F.col("target").isin(open_shards)
@@ -110,7 +109,7 @@ def _wishes(members: DataFrame, placed: DataFrame, open_shards: Sequence[int]) -
         F.max(F.when(is_home, bid)).alias("home"),
         F.max(F.when(is_open, bid)).alias("best_open"),
         F.max(bid).alias("best"),
-        F.sum("neighbours").alias("degree"),
+        F.sum("degree").alias("degree"),
     )
     chosen = F.when(F.col("best_open") > F.col("home"), F.col("best_open")).otherwise(F.col("best"))
     if open_shards:
@@ -126,8 +125,30 @@ def _wishes(members: DataFrame, placed: DataFrame, open_shards: Sequence[int]) -
     )
 
 
-def _quotas(demands: Sequence[Row], room: Sequence[int]) -> Counter:
-    """How many nodes may go from shard to shard: wishes that form a ring, and then those for which there is room."""
+def _choices(seated: DataFrame, open_shards: Sequence[int]) -> DataFrame:
+    """Each member with its group's ``size``, and the ``count`` of members in each ``target`` worth considering.
+
+    A node with a single group can only want its own shard, the group's best or its best open one. Leaving out the
+    others changes no choice, and spares a large group a row for every member and shard.
+    """
+    is_open = F.col("target").isin(open_shards)
+    rank = F.struct("count", is_open, F.xxhash64("group", "target"), "target")
+    tallies = seated.groupBy("group", F.col("shard").alias("target")).count()
+    groups = tallies.groupBy("group").agg(
+        F.collect_list(F.struct("target", "count")).alias("tallies"),
+        F.array(F.max(rank)["target"], F.max(F.when(is_open, rank))["target"]).alias("leading"),
+        F.sum("count").alias("size"),
+    )
+
+    def matters(tally: Column) -> Column:
+        return F.col("has_others") | (tally["target"] == F.col("shard")) | F.array_contains("leading", tally["target"])
+
+    joined = split_join(seated, groups, "group")
+    return joined.select("node", "draw", "shard", "group", "size", F.inline(F.filter("tallies", matters)))
+
+
+def _quotas(demands: Sequence[Row], room: Sequence[int]) -> tuple[Counter, list[int]]:
+    """How many nodes may go from shard to shard, in rings and then into free room, and the room left after."""
     best_first = sorted(demands, key=lambda flow: (-flow.gain, flow.shard, flow.target))
     quotas, room = _rings(best_first), list(room)
     for flow in best_first:
@@ -135,7 +156,7 @@ def _quotas(demands: Sequence[Row], room: Sequence[int]) -> Counter:
         quotas[flow.shard, flow.target] += extra
         room[flow.target] -= extra
         room[flow.shard] += extra
-    return quotas
+    return quotas, room
 
 
 def _rings(best_first: Sequence[Row]) -> Counter:
