@@ -24,17 +24,28 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return firsts.select(*keys, *(F.col(f"first.value_{at}").alias(n) for at, n in enumerate(carried, len(order_by))))
 
 
-def thin_out_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the repeats of a key that lie in the same Arrow batch, without a shuffle.
+def thin_out_repeats(rows: DataFrame, keys: Sequence[str], held_bytes: int = 16 << 20) -> DataFrame:
+    """Drop the repeats of a key within each task, without a shuffle. A task remembers about ``held_bytes`` at a time.
 
     Deduplication in a stream has no map-side step of its own, and would send every copy of a hot key to one task.
     """
     keys = list(keys)
 
+    def firsts(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        numbered = table.select(keys).append_column("_row", pa.array(np.arange(table.num_rows)))
+        places = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        return table.take(places["_row_min"]).to_batches()
+
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+        held, size = [], 0
+        for thinned in (part for batch in batches for part in firsts([batch])):
+            held.append(thinned)
+            size += thinned.nbytes
+            if size >= held_bytes:
+                yield from firsts(held)
+                held, size = [], 0
+        if held:
+            yield from firsts(held)
 
     return rows.mapInArrow(thin_out, rows.schema)

@@ -91,6 +91,15 @@ def test_thinning_keeps_every_key_and_few_copies_of_a_hot_one(skewed):
     assert max(thinned.values()) < 50
 
 
+def test_thinning_remembers_keys_across_the_batches_of_a_task_until_it_is_full(spark):
+    rows = spark.range(3000, numPartitions=2).selectExpr("if(id % 3 = 0, null, string(id)) key")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        roomy = Counter(rows_of(thin_out_repeats(rows, ["key"])))
+        tight = Counter(rows_of(thin_out_repeats(rows, ["key"], held_bytes=2000)))
+    assert set(roomy) == set(tight) == set(rows_of(rows))
+    assert 2 == roomy[(None,)] < tight[(None,)] < 20
+
+
 def test_running_totals_carry_over_between_ranges(spark):
     dice = random.Random(2)
     rows = [(dice.choice([None, None, "hot", "hot", "hot", f"g{n % 40}"]), n, dice.randrange(5)) for n in range(900)]
