@@ -231,11 +231,18 @@ def _probe_plans(postings: DataFrame, similarity: Similarity) -> DataFrame:
 def _links(
     left: pa.Table, right: pa.Table, is_open: np.ndarray, similarity: Similarity, order: np.ndarray
 ) -> np.ndarray:
-    """Match the chosen prefixes on the left with the longest on the right, and verify the pairs that pass."""
-    probes, indexed = (_shingle_sets(side["text"].combine_chunks(), similarity.width, order) for side in (left, right))
+    """Match the chosen prefixes on the left with the longest on the right, and verify the pairs that pass.
+
+    Two sets agree at most as far as their sizes do, which rules out most chance neighbours before a text is read.
+    """
+    sizes = left["n_shingles"].to_numpy()[:, None], right["n_shingles"].to_numpy()
+    is_linked = is_open & (left["lives"].to_numpy()[:, None] | right["lives"].to_numpy())
+    is_linked &= 100 * np.minimum(*sizes) >= similarity.percent * np.maximum(*sizes)
+    if not is_linked.any():
+        return is_linked
+    probes, indexed = _paired_sets(left, right, is_linked, similarity.width, order)
     matches, most_matches = left["matches"].to_numpy(), [similarity.max_matches] * len(right)
     prefixes = _cut(probes, matches.tolist(), similarity), _cut(indexed, most_matches, similarity)
-    is_linked = is_open & (left["lives"].to_numpy()[:, None] | right["lives"].to_numpy())
     is_linked &= overlaps(*prefixes) >= matches[:, None]
     rows, columns = np.flatnonzero(is_linked.any(axis=1)), np.flatnonzero(is_linked.any(axis=0))
     if len(rows):
@@ -244,3 +251,16 @@ def _links(
         union = these.sizes()[:, None] + those.sizes() - shared
         is_linked[np.ix_(rows, columns)] &= 100 * shared >= similarity.percent * union
     return is_linked
+
+
+def _paired_sets(
+    left: pa.Table, right: pa.Table, is_paired: np.ndarray, width: int, order: np.ndarray
+) -> Iterator[list[np.ndarray]]:
+    """The shingle sets of each side, left empty for a text in no pair. A text on both sides is shingled once."""
+    sets, no_shingles = {}, np.empty(0, np.uint64)
+    for side, is_needed in ((left, is_paired.any(axis=1)), (right, is_paired.any(axis=0))):
+        keys = side["key"].to_pylist()
+        if new := [row for row in np.flatnonzero(is_needed) if keys[row] not in sets]:
+            texts = side["text"].take(new).combine_chunks()
+            sets.update(zip((keys[row] for row in new), _shingle_sets(texts, width, order)))
+        yield [sets.get(key, no_shingles) for key in keys]

@@ -80,6 +80,23 @@ def test_a_prefix_grows_until_it_would_take_in_a_long_list(spark):
     assert rows_of(plans.select("set", "matches")) == [(1, 4), (2, 3)]
 
 
+def test_a_tile_shingles_once_and_only_the_texts_whose_sizes_allow_a_link(monkeypatch):
+    sizes = [8, 10, 13, 40]
+    texts = [" ".join(f"w{number}" for number in range(size)) for size in sizes]
+    keys = [bytes([size]) for size in sizes]
+    tile = pa.table({"key": keys, "text": texts, "n_shingles": sizes, "matches": [1] * 4, "lives": [True] * 4})
+    shingled, shingle_sets = [], jaccard_join._shingle_sets
+
+    def recorded(batch, *options):
+        shingled.extend(batch.to_pylist())
+        return shingle_sets(batch, *options)
+
+    monkeypatch.setattr(jaccard_join, "_shingle_sets", recorded)
+    is_linked = jaccard_join._links(tile, tile, ~np.tri(4, dtype=bool), Similarity(1, 80), None)
+    assert np.argwhere(is_linked).tolist() == [[0, 1]]
+    assert shingled == texts[:2]
+
+
 def test_tiles_are_small_cover_every_pair_once_and_join_up_a_long_chain(spark):
     def are_neighbours(left, right, is_open):
         assert len(left) < 100 and len(right) < 100
