@@ -118,9 +118,10 @@ def _routes(pieces: DataFrame) -> DataFrame:
 
 
 def _joined_up(ranges: DataFrame, within: list[str]) -> DataFrame:
-    """Unite the ranges that touch or overlap. None may lie inside another."""
-    in_order = Window.partitionBy(*within).orderBy("start")
-    opens = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
+    """Unite the ranges that touch, overlap or lie inside one another."""
+    in_order = Window.partitionBy(*within).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > reach, F.lit(True))
     numbered = ranges.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
     return numbered.groupBy(*within, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 

@@ -91,6 +91,18 @@ def test_exactly_the_bytes_in_repeated_windows_are_removed(spark, window, shard_
     assert rows_of(result.select("doc_id", spans, "kept_bytes", bystanders())) == ordered(expected)
 
 
+def test_long_near_copies_that_overflow_a_shard_lose_exactly_their_repeated_bytes(spark):
+    dice = random.Random(3)
+    original = prose(dice, 1500)
+    texts = [edited(dice, original, 4) for _ in range(24)]
+    texts += texts[:5]
+    result = remove_repeated_passages(documents(spark, enumerate(texts)), shard_bytes=30_000)
+    spans = F.transform("removed", lambda span: F.array(span["start"], span["end"]))
+    found = rows_of(result.select("doc_id", spans, "kept_bytes"))
+    expected = ordered((n, *removal) for n, removal in enumerate(removals(texts, 400)))
+    assert [row[0] for row, right in zip(found, expected, strict=True) if row != right] == []
+
+
 def test_the_query_digests_what_is_left_of_the_sample(spark):
     folder = data_folder("sf0.001")
     docs = stored_rows(folder, "documents")
