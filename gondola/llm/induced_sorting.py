@@ -13,7 +13,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from gondola.llm.arrays import opens_run
 from gondola.llm.spilling import SpillQueue, Tape, Workspace
 
 # Positions of suffixes in some order, and for each the length it has in common with the one before it.
@@ -31,8 +30,7 @@ def suffix_array(symbols: np.ndarray, cap: int, space: Workspace) -> Suffixes:
         return np.zeros(1, np.int64), np.zeros(1, np.uint16)
     codes = _codes(symbols, space)
     valleys = _valleys(codes, space)
-    fits = len(codes) <= space.resident
-    names, order, are_distinct = _sort_stretches(codes, valleys) if fits else _induce_names(codes, valleys, space)
+    names, order, are_distinct = _induce_names(codes, valleys, space)
     if are_distinct:
         shared_names = space.zeros(len(order), np.uint16)
     else:
@@ -90,38 +88,11 @@ def _compared(
     return known
 
 
-def _sort_stretches(codes: np.ndarray, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+def _induce_names(codes: np.ndarray, valleys: np.ndarray, space: Workspace) -> tuple[np.ndarray, np.ndarray, bool]:
     """The rank of each stretch from valley to valley, the stretches in order, and whether no two are equal.
 
-    They are sorted by as many codes as fit into a key, and those still tied by the next ones.
+    Inducing from valleys sorted by their first symbol alone sorts the stretches.
     """
-
-    def run_starts(keys: np.ndarray) -> np.ndarray:
-        return np.maximum.accumulate(np.arange(len(keys), dtype=valleys.dtype) * opens_run(keys))
-
-    ends, bits, depth = np.append(valleys[1:], valleys[-1]), int(codes.max()).bit_length(), 0
-    order, n_smaller = np.empty_like(valleys), np.zeros_like(valleys)
-    tied = np.arange(len(valleys), dtype=valleys.dtype)
-    while len(tied):
-        keys, firsts, lasts = n_smaller[tied].astype(np.int64), valleys[tied], ends[tied]
-        for _ in range((63 - int(keys.max()).bit_length()) // bits):
-            keys <<= bits
-            keys |= codes[np.minimum(firsts + depth, lasts)]
-            depth += 1
-        tied = tied[keys.argsort()]
-        keys.sort()
-        shift, starts = n_smaller[tied] - run_starts(n_smaller[tied]), run_starts(keys)
-        order[shift + np.arange(len(tied))], n_smaller[tied] = tied, shift + starts
-        is_alone = opens_run(keys) & opens_run(keys[::-1])[::-1]
-        tied = np.sort(tied[~is_alone])
-        tied = tied[valleys[tied] + depth <= ends[tied]]
-    is_first = np.zeros(len(valleys), bool)
-    is_first[n_smaller] = True
-    return np.cumsum(is_first, dtype=valleys.dtype)[n_smaller] - 1, order, bool(is_first.all())
-
-
-def _induce_names(codes: np.ndarray, valleys: np.ndarray, space: Workspace) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The same beyond memory. Inducing from valleys sorted by their first symbol alone sorts the stretches."""
     number_at = space.zeros(len(codes), np.min_scalar_type(len(valleys)))
     for block in space.blocks(len(valleys)):
         number_at[valleys[block]] = np.arange(block.start, block.stop) + 1

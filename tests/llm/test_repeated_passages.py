@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gondola.llm import queries
+from gondola.llm import induced_sorting, queries
 from gondola.llm.induced_sorting import suffix_array
 from gondola.llm.repeated_passages import remove_repeated_passages
 from gondola.llm.spilling import SpillQueue, Workspace
@@ -60,6 +60,20 @@ def test_a_shard_is_sorted_in_less_memory_than_a_table_of_its_positions_takes():
     assert heads == sorted(set(heads))
 
 
+def test_levels_that_fit_in_memory_are_named_by_induction_too(monkeypatch):
+    named, induce_names = [], induced_sorting._induce_names
+
+    def noting(codes, valleys, space):
+        named.append(len(codes))
+        return induce_names(codes, valleys, space)
+
+    monkeypatch.setattr(induced_sorting, "_induce_names", noting)
+    text = [*b"mississippi" * 20, 0]
+    order, _ = suffix_array(np.array(text, np.uint16), 400, Workspace())
+    assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
+    assert len(named) > 1 and named[0] == len(text)
+
+
 def test_the_queue_agrees_with_a_heap_while_it_spills_and_merges():
     dice, queue, heap = random.Random(1), SpillQueue(Workspace(8)), []
     unused = dice.sample(range(10**6), 4000)
