@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, drop near duplicates, mask personal data, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Results are written to the
-shared folder between stages, so none is computed twice.
+shared folder between stages, so none is computed twice. The mix alone goes straight on to the tokenizer, which keeps
+its order, whereas Spark reads saved files back in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often, from never to three times, as a mix with source weights 5, 2, 1 takes it."""
+    """Give the documents in the order of a mix with source weights 5, 2, 1, each from never to three times."""
     sized = docs.select(*DOCUMENT_COLUMNS, word_count(whole_text()).alias("size"))
     return plan_mix(sized, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE)).documents().select(*DOCUMENT_COLUMNS)
 
@@ -59,7 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in turn, starting from the ``documents`` of the folder."""
     docs = read(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
+    *earlier, (_, mix), (_, last) = STAGES
     for name, stage in earlier:
         docs = save(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    return last(spark, mix(spark, docs, sf_dir), sf_dir)

@@ -34,20 +34,35 @@ class Mix:
     _row_id: str
 
     def usage(self) -> DataFrame:
-        """The input with ``source_size``, its source's ``target``, and the tokens ``taken``, repeats counted."""
-        taken = self.schedule.groupBy("key").agg(F.sum("n_tokens").alias("taken"))
-        rows = annotate(self._rows, F.col(self._row_id), taken, lambda found: {"taken": F.zeroifnull(found["taken"])})
+        """The input with ``source_size``, its source's ``target``, and the tokens ``taken``, repeats counted.
+
+        ``first_slot`` is the slot in which the mix first reads the document, and null if it never does.
+        """
+        used = self.schedule.groupBy("key").agg(F.sum("n_tokens").alias("taken"), F.min("slot").alias("first_slot"))
+        rows = annotate(
+            self._rows,
+            F.col(self._row_id),
+            used,
+            lambda found: {"taken": F.zeroifnull(found["taken"]), "first_slot": found["first_slot"]},
+        )
         sources = self._sources.select(F.col("stream").alias("key"), "source_size", "target")
         return annotate(
             rows, _stream(), sources, lambda found: {name: found[name] for name in ("source_size", "target")}
         ).drop(self._row_id)
 
     def documents(self) -> DataFrame:
-        """Each input row as often as the mix takes it. Where a source ends within a document, half of it counts."""
-        copies = spare_name()
-        counts = self.schedule.groupBy("key").agg(F.round(F.sum("n_tokens") / F.max("size")).cast("int").alias("n"))
-        counted = annotate(self._rows, F.col(self._row_id), counts, lambda found: {copies: found["n"]})
-        return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(copies, self._row_id)
+        """Each input row as often as the mix takes it, in the order in which the schedule begins to read the copies.
+
+        Where a source ends within a document, that copy is given if at least half of it is taken.
+        """
+        place = spare_name()
+        copies = self.schedule.groupBy("key", "epoch").agg(
+            F.min(F.struct("slot", "source", "block", "offset")).alias("place"),
+            (2 * F.sum("n_tokens") >= F.max("size")).alias("is_given"),
+        )
+        places = copies.where("is_given").groupBy("key").agg(F.collect_list("place").alias("places"))
+        placed = annotate(self._rows, F.col(self._row_id), places, lambda found: {place: found["places"]})
+        return placed.withColumn(place, F.explode(place)).orderBy(place).drop(place, self._row_id)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -119,7 +119,7 @@ def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document the words that a mix of the corpus's own size takes from it, with sources weighing 5, 2, 1."""
+    """Per document the words taken and its first slot in a mix of the corpus's size, with sources weighing 5, 2, 1."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "source", word_count(whole_text()).alias("size"))
     mix = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHT_CYCLE))
-    return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")

@@ -79,6 +79,19 @@ def test_every_stretch_of_the_schedule_has_full_blocks_in_the_target_proportions
     assert given == pytest.approx({source: 100_000 * share for source, share in shares.items()}, abs=50)
 
 
+def test_the_schedule_decides_the_order_of_the_documents_and_their_first_slots(spark):
+    docs = frame(spark, [(n, "abcd"[n % 4], 10 + n % 90) for n in range(200)], COLUMNS)
+    mix = plan_mix(docs, frame(spark, [("a", 0.6), ("b", 0.3), ("c", 0.1)], WEIGHTS), block_tokens=100)
+    parts = mix.schedule.select("slot", "source", "block", "offset", "doc_id", "epoch", "size", "n_tokens")
+    taken, first_slots = Counter(), {}
+    for slot, _, _, _, doc_id, epoch, size, n_tokens in rows_of(parts):
+        taken[doc_id, epoch, size] += n_tokens
+        first_slots.setdefault(doc_id, slot)
+    expected = [doc_id for (doc_id, _, size), count in taken.items() if 2 * count >= size]
+    assert [row.doc_id for row in mix.documents().collect()] == expected
+    assert rows_of(mix.usage().select("doc_id", "first_slot")) == [(n, first_slots.get(n)) for n in range(200)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)]], ids=["no rows", "no tokens"])
 def test_nothing_to_mix(spark, rows):
     docs = documents(spark, rows, columns=COLUMNS)

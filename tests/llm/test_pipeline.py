@@ -46,6 +46,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert results[4].where("n_tokens != size(token_ids) OR n_tokens = 0").isEmpty()
 
 
+def test_the_token_ids_come_in_the_order_of_the_mix(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    dice, shares = random.Random(2), {"a": 5 / 8, "b": 2 / 8, "c": 1 / 8}
+    folder = write_corpus(tmp_path, [(n, prose(dice, 2048), "abc"[n // 32]) for n in range(96)], [])
+    so_far = Counter()
+    for row in corpus_pipeline.run(spark, folder).select("source").collect():
+        so_far[row.source] += 1
+        assert all(abs(so_far[name] - share * so_far.total()) < 2.5 for name, share in shares.items())
+    assert so_far == {"a": 60, "b": 24, "c": 12}
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))) == []
 
