@@ -4,31 +4,34 @@ For each fault, low quality and toxicity, there is a logistic model on the conte
 In every exchange both go over all unlabelled documents, and each is retrained with documents that the other is sure of.
 In the end each view is calibrated on labelled rows that were kept aside, and the two are weighed together.
 
-Models are fitted on a bounded number of fixed-width rows; choosing terms, pseudo-labelling and scoring are Spark jobs.
+The content view has all terms of a text, so a term can earn its weight from labels and from pseudo-labels alike.
+Models are fitted on a bounded number of rows; describing, pseudo-labelling and scoring are Spark jobs.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm import views
-from gondola.llm.arrays import Lists, distinct, portions, small_batches, utf8
+from gondola.llm.arrays import Lists, portions, small_batches, utf8
 from gondola.llm.frames import save, spare_name
+from gondola.llm.term_weights import TermWeights, fit_term_weights, sigmoid
 
 # The label columns, each with the value that marks a fault.
 FAULTS = {"quality": 0, "toxic": 1}
 VIEWS = ("content", "metadata")
+# Some documents in both views, and the weights for both.
+Described = tuple[Lists, np.ndarray]
+Weights = tuple[TermWeights, np.ndarray]
 
 _BATCH_BYTES = 1 << 19
 _CALIBRATION_FOLDS = 5
-# How strongly each view's weights are drawn to zero. Terms have passed a test already, whereas metadata has not.
-_RIDGES = (0.2, 2.0)
+# How strongly each view's weights are drawn to zero. Terms are also held back by a lasso, whereas metadata is not.
+_CONTENT_RIDGE, _METADATA_RIDGE = 0.2, 2.0
 # Without evidence to the contrary a document is taken to be sound.
 _PRIOR_LOG_ODDS = -2.0
 
@@ -45,7 +48,6 @@ class Training:
     exchanges: int = 3
     pseudo_labels: int = 1_000
     confidence: float = 0.95
-    terms_per_fault: int = 128
     categories: tuple[str, ...] = ("source", "lang")
 
 
@@ -53,12 +55,12 @@ class Training:
 class FaultModel:
     """The calibrated weights of each view for one fault, and the weights that ``blend`` their log-odds."""
 
-    by_view: tuple[np.ndarray, ...]
+    by_view: Weights
     blend: np.ndarray
 
-    def probabilities(self, described: Sequence[np.ndarray]) -> np.ndarray:
+    def probabilities(self, described: Described) -> np.ndarray:
         """The probability of the fault in each document."""
-        return _sigmoid(_log_odds(_opinions(described, self.by_view), self.blend))
+        return sigmoid(_log_odds(_opinions(described, self.by_view), self.blend))
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,6 @@ class QualityModel:
     """A trained classifier. ``pseudo_labels`` tells how many each view handed over last."""
 
     categories: tuple[str, ...]
-    vocabulary: pd.Index
     faults: dict[str, FaultModel]
     pseudo_labels: dict[str, int]
 
@@ -80,7 +81,7 @@ class QualityModel:
         def faults(texts: pa.Array, categories: pa.Array) -> pa.Array:
             found = np.empty((len(FAULTS), len(texts)))
             for rows in portions(texts, _BATCH_BYTES):
-                described = views.describe(texts[rows], categories[rows], self.vocabulary)
+                described = views.describe(texts[rows], categories[rows])
                 found[:, rows] = [self.faults[fault].probabilities(described) for fault in FAULTS]
             return pa.StructArray.from_arrays(list(found), names=list(FAULTS))
 
@@ -102,14 +103,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     sample = F.broadcast(_label_sample(docs, labels, training.max_labelled))
     merged = F.min("categories").alias("categories"), *(F.avg(fault).alias(fault) for fault in FAULTS)
     examples = pages.join(sample, "doc_id").groupBy("text").agg(*merged).withColumn("draw", F.xxhash64("text"))
-    examples = save(examples.withColumn("calibrates", F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) == 0), "examples")
-    terms = _telling_terms(examples.where(~F.col("calibrates")), training.terms_per_fault)
-    vocabulary = pd.Index(sorted(set().union(*terms.values())), dtype=np.int64)
+    examples = examples.withColumn("calibrates", F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) == 0)
 
-    labelled = _described(examples, vocabulary).toArrow().sort_by("draw")
+    labelled = _described(examples).toArrow().sort_by("draw")
     unlabelled = pages.join(sample, "doc_id", "anti").select(F.xxhash64("text").alias("draw"), "text", "categories")
-    pool = save(_described(unlabelled, vocabulary).distinct(), "views")
-    learners = {fault: _Learner(labelled, fault, views.masks(vocabulary, terms[fault])) for fault in FAULTS}
+    pool = save(_described(unlabelled), "views")
+    learners = {fault: _Learner(labelled, fault) for fault in FAULTS}
 
     handed_over = dict.fromkeys(VIEWS, 0)
     for exchange in range(training.exchanges):
@@ -119,47 +118,52 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
             learners[fault].learn_from(teacher, taught)
         handed_over = {name: sum(len(lessons[fault, view]) for fault in FAULTS) for view, name in enumerate(VIEWS)}
     models = {fault: learner.calibrated() for fault, learner in learners.items()}
-    return QualityModel(training.categories, vocabulary, models, handed_over)
+    return QualityModel(training.categories, models, handed_over)
 
 
 class _Learner:
-    """The training rows and the current weights of both views for one fault, which sees the bits in ``masks``."""
+    """The training rows and the current weights of both views for one fault."""
 
-    def __init__(self, labelled: pa.Table, fault: str, masks: Sequence[np.ndarray]) -> None:
-        self._masks = masks
+    def __init__(self, labelled: pa.Table, fault: str) -> None:
         rows = labelled.filter(labelled[fault].is_valid())
         targets, calibrates = rows[fault].to_numpy(), rows["calibrates"].to_numpy()
-        described = [_bytes(rows[name], len(mask)) for name, mask in zip(VIEWS, masks)]
-        self._kept_aside = [view[calibrates] for view in described], targets[calibrates]
-        self._rows = [(view[~calibrates], targets[~calibrates]) for view in described]
+        rows = pa.table({"content": rows["content"], "metadata": rows["metadata"], "label": rows[fault]})
+        self._kept_aside, self._rows = rows.filter(calibrates), rows.filter(~calibrates)
         self._base_log_odds = np.log((targets.sum() + 1) / ((1 - targets).sum() + np.exp(-_PRIOR_LOG_ODDS)))
-        self.weights = [self._fitted(view, *rows, start=None) for view, rows in enumerate(self._rows)]
+        self._content, self._metadata = _fit_content(self._rows), _fit_metadata(self._rows)
 
     def learn_from(self, teacher: int, lessons: pa.Table) -> None:
         """Retrain the other view with the pseudo-labels of ``teacher``, which replace its earlier ones."""
-        pupil = 1 - teacher
-        new = _bytes(lessons[VIEWS[pupil]], len(self._masks[pupil])), lessons["label"].to_numpy()
-        rows = map(np.concatenate, zip(self._rows[pupil], new))
-        self.weights[pupil] = self._fitted(pupil, *rows, start=self.weights[pupil])
+        rows = pa.concat_tables([self._rows, lessons.select(self._rows.column_names).cast(self._rows.schema)])
+        if VIEWS[teacher] == "metadata":
+            self._content = _fit_content(rows, self._content)
+        else:
+            self._metadata = _fit_metadata(rows, self._metadata)
 
     def uncalibrated(self) -> FaultModel:
         """The views as they are, blended by the rule for independent evidence."""
-        return FaultModel(tuple(self.weights), np.array([1.0, 1.0, -self._base_log_odds]))
+        return FaultModel((self._content, self._metadata), np.array([1.0, 1.0, -self._base_log_odds]))
 
     def calibrated(self) -> FaultModel:
         """The views rescaled, and their blend refitted, on the rows kept aside."""
-        described, targets = self._kept_aside
-        by_view = []
-        for weights, opinions in zip(self.weights, _opinions(described, self.weights).T):
-            slope, shift = _fit_logistic(opinions[:, None], targets, prior=np.array([1.0, 0.0]), ridge=5.0)
-            by_view.append(np.append(slope * weights[:-1], slope * weights[-1] + shift))
-        blend = _fit_logistic(_opinions(described, by_view), targets, prior=self.uncalibrated().blend, ridge=5.0)
-        return FaultModel(tuple(by_view), blend)
+        described, targets, raw = _unpacked(self._kept_aside), self._kept_aside["label"].to_numpy(), self.uncalibrated()
+        of_content, (slope, shift) = (
+            _fit_logistic(opinions[:, None], targets, prior=np.array([1.0, 0.0]), ridge=5.0)
+            for opinions in _opinions(described, raw.by_view).T
+        )
+        metadata = np.append(slope * self._metadata[:-1], slope * self._metadata[-1] + shift)
+        by_view = self._content.rescaled(*of_content), metadata
+        return FaultModel(by_view, _fit_logistic(_opinions(described, by_view), targets, prior=raw.blend, ridge=5.0))
 
-    def _fitted(self, view: int, packed: np.ndarray, targets: np.ndarray, start: np.ndarray | None) -> np.ndarray:
-        features = np.unpackbits(packed & self._masks[view], axis=1)
-        prior = np.append(np.zeros(features.shape[1]), _PRIOR_LOG_ODDS)
-        return _fit_logistic(features, targets, prior, _RIDGES[view], start)
+
+def _fit_content(rows: pa.Table, start: TermWeights | None = None) -> TermWeights:
+    return fit_term_weights(_unpacked(rows)[0], rows["label"].to_numpy(), _PRIOR_LOG_ODDS, _CONTENT_RIDGE, start)
+
+
+def _fit_metadata(rows: pa.Table, start: np.ndarray | None = None) -> np.ndarray:
+    features = np.unpackbits(_unpacked(rows)[1], axis=1)
+    prior = np.append(np.zeros(features.shape[1]), _PRIOR_LOG_ODDS)
+    return _fit_logistic(features, rows["label"].to_numpy(), prior, _METADATA_RIDGE, start)
 
 
 def _hashed(categories: Sequence[str]) -> Column:
@@ -175,42 +179,15 @@ def _label_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return save(thinned.orderBy(F.xxhash64("doc_id")).limit(limit), "label-sample")
 
 
-def _telling_terms(examples: DataFrame, per_fault: int) -> dict[str, set[int]]:
-    """For each fault the terms whose presence says most about it, by the log-likelihood ratio test."""
-
-    def with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            hashes, offsets = views.terms(batch["text"])
-            sets = Lists.of([distinct(hashes[start:stop]) for start, stop in pairwise(offsets)])
-            yield batch.drop_columns("text").append_column("terms", sets.to_arrow())
-
-    def log_likelihood(faulty: Column, total: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0.0) for part in (faulty, total - faulty))
-
-    tallies = [F.struct(F.zeroifnull(F.sum(n)).alias("faulty"), F.count(n).alias("total")).alias(n) for n in FAULTS]
-    overall = examples.agg(*tallies).first()
-    termed = examples.select("text", *FAULTS).mapInArrow(with_terms, "quality double, toxic double, terms array<long>")
-    counts = save(termed.withColumn("term", F.explode("terms")).groupBy("term").agg(*tallies), "term-counts")
-    # Among so many terms, chance alone lifts about one to this level.
-    chosen, by_chance = {}, 2 * np.log1p(counts.count())
-    for fault in FAULTS:
-        (faulty, total), here = map(F.lit, overall[fault]), F.col(fault)
-        with_term = log_likelihood(here["faulty"], here["total"])
-        without = log_likelihood(faulty - here["faulty"], total - here["total"])
-        rated = counts.select("term", (2 * (with_term + without - log_likelihood(faulty, total))).alias("evidence"))
-        best = rated.where(F.col("evidence") > by_chance).orderBy(F.desc("evidence"), "term").limit(per_fault)
-        chosen[fault] = {row.term for row in best.collect()}
-    return chosen
-
-
-def _described(pages: DataFrame, vocabulary: pd.Index) -> DataFrame:
+def _described(pages: DataFrame) -> DataFrame:
     """The rows with their two views in place of ``text`` and ``categories``."""
     kept = pages.drop("text", "categories").schema
 
     def with_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
-            described = views.describe(batch["text"], batch["categories"], vocabulary)
-            packed = [pa.array(map(bytes, view), pa.binary()) for view in described]
+            content, metadata = views.describe(batch["text"], batch["categories"])
+            described = np.split(content.values, content.offsets[1:-1]), metadata
+            packed = [pa.array([row.tobytes() for row in view], pa.binary()) for view in described]
             yield pa.record_batch([*batch.select(kept.names).columns, *packed], names=[*kept.names, *VIEWS])
 
     return pages.mapInArrow(with_views, f"{kept.toDDL()}, content binary, metadata binary")
@@ -226,45 +203,46 @@ def _confident_labels(
     """
     judges = [(fault, view) for fault in models for view in range(len(VIEWS))]
     margin = np.log(confidence / (1 - confidence))
+    # The draw stands for the text, so the terms are fetched only for the documents that are handed over.
+    keys = ["draw", "metadata"]
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            described, verdicts = [_bytes(batch[name], len(batch[name][0].as_py())) for name in VIEWS], []
+        for batch in (whole[rows] for whole in batches for rows in portions(whole["content"], _BATCH_BYTES)):
+            described, verdicts = _unpacked(batch), []
             for model in models.values():
                 opinions = _opinions(described, model.by_view)
                 joint = _log_odds(opinions, model.blend)[:, None]
                 is_faulty, is_sound = np.minimum(opinions, joint) >= margin, np.maximum(opinions, joint) <= -margin
                 verdicts.append(np.select([is_faulty, is_sound], [1, 0], -1))
-            yield batch.append_column("labels", Lists.of_rows(np.hstack(verdicts)).to_arrow())
+            yield batch.select(keys).append_column("labels", Lists.of_rows(np.hstack(verdicts)).to_arrow())
 
-    opinions = save(pool.mapInArrow(judged, f"{pool.schema.toDDL()}, labels array<long>"), "opinions")
-    sure = opinions.select("draw", *VIEWS, F.posexplode("labels").alias("judge", "label")).where(F.col("label") >= 0)
+    opinions = save(pool.mapInArrow(judged, "draw long, metadata binary, labels array<long>").distinct(), "opinions")
+    sure = opinions.select(*keys, F.posexplode("labels").alias("judge", "label")).where(F.col("label") >= 0)
     counts = dict(sure.groupBy("judge").count().collect())
     rates = F.lit([wanted / counts.get(judge, 1) for judge in range(len(judges))])
-    drawn = sure.where(F.xxhash64("judge", "draw", *VIEWS) / 2.0**64 + 0.5 < rates[F.col("judge")])
-    lessons = drawn.toArrow().sort_by("draw")
+    drawn = sure.where(F.xxhash64("judge", *keys) / 2.0**64 + 0.5 < rates[F.col("judge")])
+    lessons = pool.join(F.broadcast(drawn), keys).distinct().toArrow().sort_by([(key, "ascending") for key in keys])
     return {judge: lessons.filter(lessons["judge"].to_numpy() == number) for number, judge in enumerate(judges)}
 
 
-def _bytes(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Binary values of one length as the rows of a matrix."""
-    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return np.frombuffer(utf8(values)[0] if len(values) else b"", np.uint8).reshape(len(values), width)
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> Described:
+    """Both views, read from their binary columns."""
+    columns = (rows[name].combine_chunks() if isinstance(rows, pa.Table) else rows[name] for name in VIEWS)
+    (terms, offsets), (bits, _) = (utf8(column) if len(rows) else (b"", np.zeros(1, np.int64)) for column in columns)
+    metadata = np.frombuffer(bits, np.uint8).reshape(len(rows), views.METADATA_BYTES)
+    return Lists(np.frombuffer(terms, np.uint32), offsets // 4), metadata
 
 
-def _opinions(described: Sequence[np.ndarray], by_view: Sequence[np.ndarray]) -> np.ndarray:
+def _opinions(described: Described, by_view: Weights) -> np.ndarray:
     """The log-odds that each view gives each document."""
-    return np.column_stack([_log_odds(np.unpackbits(view, axis=1), w) for view, w in zip(described, by_view)])
+    (terms, bits), (content, metadata) = described, by_view
+    return np.column_stack([content.log_odds(terms), _log_odds(np.unpackbits(bits, axis=1), metadata)])
 
 
 def _log_odds(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", features, weights[:-1]) + weights[-1]
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 def _fit_logistic(
     features: np.ndarray, targets: np.ndarray, prior: np.ndarray, ridge: float, start: np.ndarray | None = None
 ) -> np.ndarray:
@@ -279,7 +257,7 @@ def _fit_logistic(
         gradient, curvature = ridge * (weights - prior), ridge * np.eye(len(prior))
         for first in range(0, len(targets), rows):
             block = np.pad(features[first : first + rows].astype(float), ((0, 0), (0, 1)), constant_values=1)
-            chances = _sigmoid(block @ weights)
+            chances = sigmoid(block @ weights)
             gradient += block.T @ (chances - targets[first : first + rows])
             block *= np.sqrt(chances * (1 - chances))[:, None]
             curvature += block.T @ block

@@ -1,12 +1,11 @@
-"""Two separate descriptions of a document, each a row of bits: what its text says, and what kind of page it is."""
+"""Two separate descriptions of a document: what its text says, and what kind of page it is."""
 
 import string
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from gondola.llm.arrays import Lists, token_hashes, utf8
+from gondola.llm.arrays import Lists, distinct, eight_bytes_at, opens_run, scramble, token_hashes, utf8
 
 _SPACE, _LETTER, _DIGIT, _SYMBOL = range(4)
 # Terms are runs of letters, of digits or of punctuation. Every byte beyond ASCII counts as a letter.
@@ -14,10 +13,13 @@ _MEMBERS = {_SPACE: string.whitespace, _DIGIT: string.digits, _SYMBOL: string.pu
 _CLASS_OF = {character: kind for kind, characters in _MEMBERS.items() for character in characters}
 _TERM_CLASSES = bytes(_CLASS_OF.get(chr(byte), _LETTER) for byte in range(256))
 _MEASURED_BYTES = "\n", " ", string.ascii_uppercase, string.digits, string.punctuation
+# Forms of a word share their first bytes, so what is learned of one form carries over to those not seen yet.
+_STEM_BYTES = (3, 5, 7)
 
 _LEVELS = 16
 _CATEGORY_BITS = 64
 _METADATA_BITS = _CATEGORY_BITS + _LEVELS * (len(_MEASURED_BYTES) + 2)
+METADATA_BYTES = -(-_METADATA_BITS // 8)
 
 
 def terms(texts: pa.Array) -> Lists:
@@ -26,29 +28,39 @@ def terms(texts: pa.Array) -> Lists:
     return Lists(hashes.view(np.int64), offsets)
 
 
-def describe(texts: pa.Array, categories: pa.ListArray, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The content view and the metadata view of each document, packed into bytes.
+def describe(texts: pa.Array, categories: pa.ListArray) -> tuple[Lists, np.ndarray]:
+    """The content view and the metadata view of each document.
 
-    The content view tells which terms of the vocabulary occur. The metadata view knows no term: it has the hashed
-    ``categories``, such as source and language, and the size and layout of the page.
+    The content view is the set of all its terms and their stems, as 32-bit hashes. The metadata view, a row of packed
+    bits, knows no term: it has the hashed ``categories``, such as source and language, and the page's size and layout.
     """
     found = terms(texts)
-    places = vocabulary.get_indexer(found.values)
-    known = Lists(places, found.offsets).where(places >= 0)
-    content = np.zeros((len(texts), len(vocabulary) + 1), bool)
-    content[known.owners(), known.values] = True
+    parts = found, *_stems(texts)
+    pairs = distinct(np.concatenate([part.owners() << 32 | part.values & 0xFFFFFFFF for part in parts]))
+    content = Lists(pairs.astype(np.uint32), pairs.searchsorted(np.arange(len(texts) + 1) << 32))
 
     levels = _layout_levels(texts, found)
     hashed = categories.flatten().to_numpy().reshape(len(texts), -1) % _CATEGORY_BITS
     metadata = np.zeros((len(texts), _METADATA_BITS), bool)
     columns = np.hstack((hashed, _CATEGORY_BITS + _LEVELS * np.arange(levels.shape[1]) + levels))
     np.put_along_axis(metadata, columns, True, axis=1)
-    return np.packbits(content, axis=1), np.packbits(metadata, axis=1)
+    return content, np.packbits(metadata, axis=1)
 
 
-def masks(vocabulary: pd.Index, chosen: set[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The bits of both views that remain if only the ``chosen`` terms of the vocabulary count."""
-    return np.packbits(np.append(vocabulary.isin(chosen), False)), np.packbits(np.ones(_METADATA_BITS, bool))
+def _stems(texts: pa.Array) -> list[Lists]:
+    """For each length of stem, the hashed first bytes of the terms that are at least so long."""
+    data, offsets = utf8(texts)
+    kinds = np.frombuffer(data.translate(_TERM_CLASSES) + b"\0", np.uint8)
+    is_cut = opens_run(kinds)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    lengths = np.diff(cuts) * (kinds[cuts[:-1]] != _SPACE)
+    chunks, stems = eight_bytes_at(data.lower()), []
+    for size in _STEM_BYTES:
+        starts = cuts[:-1][lengths >= size]
+        hashes = scramble(chunks[starts] << np.uint64(64 - 8 * size) | np.uint64(size))
+        stems.append(Lists(hashes.view(np.int64), starts.searchsorted(offsets)))
+    return stems
 
 
 def _layout_levels(texts: pa.Array, found: Lists) -> np.ndarray:

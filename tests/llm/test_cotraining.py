@@ -22,6 +22,24 @@ def test_labels_that_were_held_out_are_predicted(spark, sample):
     assert min(model.pseudo_labels.values()) > 0
 
 
+def test_held_out_insults_are_found_in_every_language_though_their_forms_are_rare(spark):
+    dice = random.Random(3)
+    stems = {"de": "dummkopf", "es": "tontaco", "fr": "crétin"}
+
+    def page(number):
+        lang, is_toxic = [*stems, "en", "en"][number % 5], number // 5 % 6 == 0
+        insult = stems[lang] + "".join(dice.choices("aeinrst", k=4)) if lang in stems else "idiot"
+        return number, f"{prose(dice, 40)} {insult if is_toxic else prose(dice, 1)}", "forum", lang, int(is_toxic)
+
+    pages = frame(spark, map(page, range(900)), "doc_id long, text string, source string, lang string, toxic int")
+    labels = pages.where("doc_id < 450").select("doc_id", F.lit(1).alias("quality"), "toxic")
+    held_out = train_quality_model(pages, labels).score(pages).where("doc_id >= 450")
+    flagged = rows_of(held_out.groupBy("toxic", "lang").agg(F.avg((F.col("toxic_score") > 0.5).cast("int"))))
+    recall = {lang: share for toxic, lang, share in flagged if toxic}
+    assert len(recall) == 4 and min(recall.values()) > 0.9, recall
+    assert max(share for toxic, _, share in flagged if not toxic) < 0.02
+
+
 def test_the_content_view_teaches_the_metadata_view_about_a_source_without_labels(spark):
     dice = random.Random(1)
 
