@@ -1,6 +1,7 @@
 """The junk and the insults here are made up for the tests."""
 
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,19 @@ def test_odd_rows_and_labels_are_scored_from_a_bounded_sample(spark):
     assert all(verdicts[text] == ("$" not in text and "idiot" not in text) for _, text, _ in rows[:601])
 
 
+def test_the_process_that_trains_takes_less_memory_than_the_labelled_texts(spark):
+    dice = random.Random(4)
+    filler = prose(dice, 6000)
+    rows = [(n, f"{filler} {n} {'casino' if n % 2 else 'garden'}") for n in range(300)]
+    docs, labels = documents(spark, rows), frame(spark, [(n, 1 - n % 2, 0) for n in range(250)], LABELS)
+    tracemalloc.start()
+    model = train_quality_model(docs, labels, Training(exchanges=1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250 * len(filler)
+    assert rows_of(model.score(docs).select("doc_id", "kept")) == [(n, n % 2 == 0) for n in range(300)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text"), (2, None)]], ids=["no rows", "no labels"])
 def test_without_labels_everything_is_kept(spark, rows):
     docs = documents(spark, rows)
