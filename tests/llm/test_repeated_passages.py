@@ -117,6 +117,31 @@ def test_long_near_copies_that_overflow_a_shard_lose_exactly_their_repeated_byte
     assert [row[0] for row, right in zip(found, expected, strict=True) if row != right] == []
 
 
+@pytest.mark.parametrize("family", ["common passage", "long near copies"])
+def test_a_family_larger_than_a_shard_does_not_cost_a_row_per_window(spark, monkeypatch, family):
+    dice = random.Random(4)
+    if family == "common passage":
+        passage, shard_bytes = prose(dice, 50), 20_000
+        texts = [f"{prose(dice, 30)} {passage} {prose(dice, 30)}" for _ in range(300)]
+        texts += [text[start : start + 410] for start, text in zip(range(90, 190, 5), texts)]
+    else:
+        original, shard_bytes = prose(dice, 30_000), 100_000
+        texts = [edited(dice, original, 3) for _ in range(3)]
+    docs, steps = documents(spark, enumerate(texts)), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def noting(*arguments):
+        steps.append(map_in_arrow(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", noting)
+    result = remove_repeated_passages(docs, shard_bytes=shard_bytes)
+    spans = F.transform("removed", lambda span: F.array(span["start"], span["end"]))
+    found = rows_of(result.select("doc_id", spans, "kept_bytes"))
+    assert [row[0] for row, right in zip(found, removals(texts, 400), strict=True) if row[1:] != right] == []
+    assert sum(step.count() for step in steps) < sum(len(text.encode()) - 399 for text in texts) / 4
+
+
 def test_the_query_digests_what_is_left_of_the_sample(spark):
     folder = data_folder("sf0.001")
     docs = stored_rows(folder, "documents")
