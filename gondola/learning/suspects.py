@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gondola.curation.labels import repaired_category, repaired_edibility
 from gondola.functions.text import fold
+from gondola.learning.ballots import ballots
 from gondola.learning.examples import terms
 from gondola.learning.term_votes import FULL_VOTE, term_counts, vote_weight
-from gondola.operators.joins import lookup_join
 from gondola.operators.ordering import number_rows
 from gondola.session import materialize, spread
 
@@ -21,7 +21,7 @@ def suspect_labels(classified: DataFrame, min_suspicion: float = 0.5) -> DataFra
     """
     claims = materialize(
         _claims(spread(classified))
-        .withColumn("terms", terms("item"))
+        .withColumn("terms", F.transform(terms("item"), lambda term: F.xxhash64("field_name", term)))
         .withColumn("claim_id", F.monotonically_increasing_id())
     )
     suspects = materialize(claims.drop("terms").join(_verdicts(claims, min_suspicion), "claim_id"))
@@ -43,12 +43,11 @@ def _claims(classified: DataFrame) -> DataFrame:
 
 def _verdicts(claims: DataFrame, min_suspicion: float) -> DataFrame:
     """For each suspect claim, the label ``suggested`` by its terms and the ``suspicion`` that this casts on it."""
-    mentions = claims.select("claim_id", "label", "field_name", F.explode("terms").alias("term"))
-    mentions = mentions.select("claim_id", "label", F.xxhash64("field_name", "term").alias("term"))
+    mentions = claims.select("label", F.explode("terms").alias("term"))
     witnesses = materialize(term_counts(mentions).where(F.col("total") > 1).withColumnRenamed("label", "suggested"))
     is_own = F.col("suggested") == F.col("label")
     return (
-        lookup_join(mentions, witnesses, "term", "inner", rescan=True)
+        ballots(claims.select("claim_id", "label", "terms"), witnesses, "claim_id")
         .groupBy("claim_id", "suggested", is_own.alias("is_own"))
         .agg(F.sum(vote_weight(F.col("count") - is_own.cast("int"), F.col("total") - 1)).alias("votes"))
         .groupBy("claim_id")
