@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola.learning.ballots import ballots
 from gondola.learning.examples import terms
-from gondola.operators.joins import lookup_join
 from gondola.session import materialize
 
 FULL_VOTE = 1_000_000
@@ -59,17 +59,13 @@ class TermVotes:
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add to rows with an ``item`` the ``predicted`` label."""
-        numbered = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
+        all_terms = F.array_append(terms("item"), F.lit(_ANY_TEXT).cast("long"))
+        numbered = materialize(texts.withColumns({"text_id": F.monotonically_increasing_id(), "_terms": all_terms}))
         winners = (
-            lookup_join(_mentions(numbered), self.votes, "term", "inner")
+            ballots(numbered.select("text_id", F.col("_terms").alias("terms")), self.votes, "text_id")
             .groupBy("text_id", "label")
             .agg(F.sum("weight").alias("votes"))
             .groupBy("text_id")
             .agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("predicted"))
         )
-        return numbered.join(winners, "text_id", "left").drop("text_id")
-
-
-def _mentions(texts: DataFrame) -> DataFrame:
-    all_terms = F.array_append(terms("item"), F.lit(_ANY_TEXT).cast("long"))
-    return texts.select("text_id", F.explode(all_terms).alias("term"))
+        return numbered.join(winners, "text_id", "left").drop("text_id", "_terms")

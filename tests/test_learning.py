@@ -1,11 +1,12 @@
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from gondola.learning import queries
+from gondola.learning import ballots, queries
 from gondola.learning.brands import BrandTagger, brand_examples
 from gondola.learning.examples import undisputed
 from gondola.learning.naive_bayes import CategoryModel, EdibilityModel
@@ -16,7 +17,7 @@ from gondola.sources import snapshot
 from gondola.sources.lakehouse import CLASSIFIED, SILVER
 from gondola.sources.schemas import CATEGORIES, EDIBILITY
 from tests import plain
-from tests.support import frame, ordered, rows_of, stored_rows
+from tests.support import frame, ordered, plan_of, rows_of, stored_rows
 
 LEARNED = {
     queries.learn_category: ("categoria", CATEGORIES),
@@ -157,6 +158,16 @@ def test_a_label_gets_the_votes_of_terms_under_which_it_is_only_fourth(spark, tm
     assert rows_of(model.predict(texts).select("predicted")) == [("everywhere",)] * 2
 
 
+def test_more_texts_are_predicted_in_more_tasks_that_each_add_up_their_own_votes(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ballots, "_MENTIONS_PER_TASK", 40)
+    examples = frame(spark, [("suco", "Suco"), ("sabão", "Sabão")], "item string, label string")
+    model = TermVotes.train(examples, str(tmp_path / "model"))
+    predicted = model.predict(frame(spark, [("suco",), ("novo",)] * 65 + [(None,)], "item string"))
+    assert re.search(r"Exchange hashpartitioning\(text_id#\d+L, 13\)", plan_of(predicted))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*label", plan_of(predicted))
+    assert Counter(rows_of(predicted)) == {("suco", "Suco"): 65, ("novo", "Sabão"): 65, (None, None): 1}
+
+
 def test_a_very_long_kind_is_recognised_with_a_letter_missing(spark):
     kind = "".join(random.Random(1).choices("abcdefgh", k=80))
     products = [f"{kind} {brand}" for brand in ("sol", "lua", "mar")] + [f"{kind[:40]}{kind[41:]} rio"]
