@@ -2,12 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from gondola.functions import strict_json
 from gondola.functions.prices import is_usable_price, price_from_text
-from gondola.operators.joins import lookup_join
+from gondola.operators.joins import has_hot_key, lookup_join
 from gondola.operators.ordering import number_rows
-from gondola.session import materialize
+from gondola.session import materialize, task_count
+
+_OFFERS_PER_TASK = 500_000
+_ROW_HASH = "_row_hash"
 
 
 def landing_delays(ledger: DataFrame) -> DataFrame:
@@ -47,8 +51,7 @@ def quality_by_file(offers: DataFrame) -> DataFrame:
         "rescued_rows": F.col("_rescued_data").isNotNull(),
     }
     return (
-        offers.groupBy(*offers.columns)
-        .agg(F.count("*").alias("copies"))
+        _distinct_offers(offers)
         .groupBy("datasource")
         .agg(
             F.sum(copies).alias("offers"),
@@ -83,5 +86,23 @@ def rescued_prices(offers: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_offers(offers: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``.
+
+    Most rows are unique, so grouping them where they are read would hold a whole file split in memory for nothing. They
+    are first dealt to tasks of bounded size. Only the few rows with very many copies are counted where they are read.
+    """
+    # Nested columns may hold maps, which Spark can group by but not hash.
+    flat = [column.name for column in offers.schema if isinstance(column.dataType, AtomicType)]
+    hashed = offers.withColumn(_ROW_HASH, F.xxhash64(*flat))
+    is_hot = has_hot_key(hashed, [_ROW_HASH])
+    tasks = task_count(offers.sparkSession, offers.count(), _OFFERS_PER_TASK)
+    hot, others = (
+        rows.groupBy(*hashed.columns).agg(F.count("*").alias("copies"))
+        for rows in (hashed.where(is_hot), hashed.where(~is_hot).repartition(tasks, _ROW_HASH))
+    )
+    return hot.union(others).drop(_ROW_HASH)
+
+
 def _rescued_fields(offers: DataFrame) -> Column:
     return strict_json.fields(strict_json.parse(offers.sparkSession, F.col("_rescued_data")))
