@@ -190,7 +190,7 @@ def _oldest_first(files: DataFrame, max_files: int, max_bytes: int) -> Iterable[
         return [files]
     reached = running_totals(weighed, _LANDING_ORDER, {"reach": F.col("weight")})
     places = reached.select("file_name", (F.col("reach") - F.col("weight") + 1).alias("place"))
-    return waves(files.join(places, "file_name"), "place", size)
+    return waves(files.join(places, "file_name").sort("place"), "place", size)
 
 
 def _ledger_rows(records: DataFrame, ledger: str) -> DataFrame:

@@ -122,7 +122,8 @@ class ClassificationJob:
         if self.reuse_spellings:
             reused = answers_of_other_spellings(book.unsettled(products), book.read(CLASSIFIED))
             tables.append(reused, self.lakehouse.table(CLASSIFIED))
-        pending = book.unsettled(products)
+        # Numbering sorts the products, and a sort computes its input twice: first to choose its ranges.
+        pending = materialize(book.unsettled(products))
 
         def ask(unsettled: DataFrame, _: int) -> DataFrame:
             before = book.last_call_id()

@@ -13,7 +13,7 @@ from gondola.functions.keys import content_key
 from gondola.operators.change_log import ChangeLog
 from gondola.operators.dedup import first_per_key
 from gondola.operators.joins import lookup_join
-from gondola.session import materialize
+from gondola.session import kept_on_disk, materialize
 from gondola.sources import tables
 from gondola.sources.lakehouse import CLASSIFIED, FEATURES, Lakehouse
 from gondola.sources.schemas import ANSWER_FIELDS
@@ -57,7 +57,9 @@ def with_checked_key(rows: DataFrame, primary_key: Sequence[str] = (PRIMARY_KEY,
     """The rows, once their key has been found unique and free of nulls. Only the key columns are read for that."""
     key = F.struct(*primary_key)
     has_null = F.array_contains(F.array(*(F.col("key")[name].isNull() for name in primary_key)), True)
-    if examples := rows.groupBy(key.alias("key")).count().where(has_null | (F.col("count") > 1)).head(5):
+    broken = rows.groupBy(key.alias("key")).count().where(has_null | (F.col("count") > 1))
+    # Without an order, Spark would search a few partitions at a time, each time in a job of its own.
+    if examples := broken.orderBy(F.desc("count")).head(5):
         raise PrimaryKeyError(f"Null or repeated keys, for example {[tuple(row.key) for row in examples]}.")
     return rows
 
@@ -67,8 +69,9 @@ def register_table(
 ) -> None:
     """Create a feature table of these rows, or replace its rows, and record its key, description and tags."""
     features = ChangeLog(rows.sparkSession, table, primary_key)
-    features.create(with_checked_key(rows, primary_key).schema)
-    features.replace(rows)
+    with kept_on_disk(rows):
+        features.create(with_checked_key(rows, primary_key).schema)
+        features.replace(rows)
     tables.set_properties(rows.sparkSession, table, {**_metadata(primary_key, description, tags), _MADE_FROM: ""})
 
 

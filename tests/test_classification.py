@@ -22,7 +22,7 @@ from gondola.sources.lakehouse import ABANDONED, CLASSIFIED, FEATURES, MODEL_CAL
 from gondola.sources.schemas import ANSWER_FIELDS, CATEGORIES, EDIBILITY
 from tests import plain
 from tests.awkward_rows import PRODUCTS, answer
-from tests.support import crashing, frame, ordered, rows_of, stored_rows
+from tests.support import crashing, frame, ordered, plan_of, rows_of, stored_rows
 
 
 @pytest.fixture
@@ -67,6 +67,20 @@ def test_calls_are_full_batches_and_a_second_run_makes_none(spark, lakehouse, bo
     assert sum((products for _, products in calls), []) == classified_items(book) == sorted(PRODUCTS[:23])
 
 
+def test_pending_products_are_found_before_they_are_sorted(spark, lakehouse, book, add_to_silver, monkeypatch):
+    plans = []
+
+    def noting_the_plan(products, batch_size, assign=batches.assign_batches):
+        plans.append(plan_of(products))
+        return assign(products, batch_size)
+
+    monkeypatch.setattr(batches, "assign_batches", noting_the_plan)
+    add_to_silver(["Suco 1L", "Suco 1L", "", None])
+    ClassificationJob(lakehouse, keyword_classifier).run(spark)
+    assert classified_items(book) == ["", "Suco 1L"]
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_the_classifier_gets_the_filled_prompt_and_the_limit(spark, lakehouse, book, add_to_silver):
     def echo(request):
         return Completion(request.prompt, "stop", request.max_tokens)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark import StorageLevel
 
 from gondola.features import sql
 from gondola.features.table import (
@@ -37,6 +38,32 @@ def test_rows_with_a_broken_key_are_refused(spark, ids):
         with_checked_key(frame(spark, zip(ids), "id string"))
 
 
+def test_registering_computes_the_rows_once_for_the_key_check_and_the_write(spark, lakehouse):
+    computed = spark.sparkContext.accumulator(0)
+    numbers = spark.sparkContext.range(50).map(lambda number: computed.add(1) or (number,))
+    rows = spark.createDataFrame(numbers, "id long")
+    register_table(lakehouse.table("numbers"), ["id"], rows, "Numbers")
+    assert computed.value == lakehouse.read(spark, "numbers").count() == 50
+    assert rows.storageLevel == StorageLevel.NONE
+
+
+@pytest.mark.parametrize("ids, example", [(["a", "b", "a"], "'a'"), (["a", None], "None")])
+def test_a_refused_registration_names_the_key_and_leaves_the_old_rows(spark, lakehouse, ids, example):
+    table, rows = lakehouse.table("letters"), frame(spark, zip(ids), "id string")
+    register_table(table, ["id"], frame(spark, [("old",)], "id string"), "Letters")
+    with pytest.raises(PrimaryKeyError, match=rf"\[\({example},\)\]"):
+        register_table(table, ["id"], rows, "Letters")
+    assert rows_of(tables.read(spark, table)) == [("old",)]
+    assert rows.storageLevel == StorageLevel.NONE
+
+
+def test_registering_leaves_the_cache_of_its_caller(spark, lakehouse):
+    rows = spark.range(3).persist(StorageLevel.MEMORY_ONLY)
+    register_table(lakehouse.table("numbers"), ["id"], rows, "Numbers")
+    assert rows.storageLevel == StorageLevel.MEMORY_ONLY
+    rows.unpersist()
+
+
 def test_publishing_first_records_the_key_and_the_tags(spark, awkward):
     lakehouse = snapshot.open_lakehouse(spark, awkward, read_only=(CLASSIFIED,))
     publish_features(spark, lakehouse)

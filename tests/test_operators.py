@@ -125,6 +125,19 @@ def test_waves_cover_the_numbered_rows_in_order(spark, count):
     assert stretches == [list(range(start, min(start + 10, count))) for start in range(0, count, 10)]
 
 
+def test_a_wave_shares_no_file_with_another(spark):
+    stretches = waves(number_rows(spark.range(100), ["id"], "place"), "place", 10)
+    readers = Counter(file for wave in stretches for file in set(rows_of(wave.select(F.input_file_name()))))
+    assert set(readers.values()) == {1}
+
+
+def test_waves_keep_gaps_and_repeats_and_leave_out_rows_without_a_number(spark):
+    size = 1 << 40
+    rows = [(3 * size, "last"), (size, None), (None, "unnumbered"), (1, "first"), (size, None), (0, "too low")]
+    stretches = waves(frame(spark, rows, "place long, tag string"), "place", size)
+    assert list(map(rows_of, stretches)) == [[(1, "first"), (size, None), (size, None)], [], [(3 * size, "last")]]
+
+
 def test_exact_medians(spark):
     dice = random.Random(3)
     values = {f"k{size}": [float(dice.randrange(6)) for _ in range(size)] for size in range(1, 30)}
