consensus_labels: shuffle each answer once

Symptom: Settling labels by majority shuffled about ten times the size of the classified table.
Evidence: Each answer was split into six ballots that all carried the item text, and the ballots were shuffled twice. 235,389 answers became 1,334,220 and then 978,257 shuffled rows, 115 MB written and read.
Fix: Answers are shuffled once by item as whole rows, then split and counted along one sort. Hot items keep the count per value, so their votes do not meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 232 -> 226 s, shuffle 1.21 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.11 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 302 -> 36 MB; at 6 GB of input CPU 772 -> 444 s, shuffle 7.50 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.63 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 638 -> 84 MB; with hot keys, at 1 GB of input CPU 256 -> 245 s, shuffle 1.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.10 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 302 -> 36 MB.

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.functions.text import fold
+from gondola.operators.joins import has_hot_key
 from gondola.sources.schemas import ATTRIBUTES, DRINK, EDIBLE, FOOD, NON_FOOD, NOT_EDIBLE
 
 # The folded spellings that are understood as each label.
@@ -23,21 +24,15 @@ _EDIBILITY_SPELLINGS = {"sim": EDIBLE, "true": EDIBLE, "nao": NOT_EDIBLE, "false
 def majority_labels(classified: DataFrame) -> DataFrame:
     """One row per item, each attribute decided on its own by the most frequent value, ties going to the smallest.
 
-    Votes are counted per value before they are compared, so an item's answers are never held together.
+    The answers of ordinary items are shuffled once, as whole rows, and counted where they arrive. Those of a hot item
+    would be too many for one task, so its votes are counted per value before they are compared.
     """
-    ballots = classified.select("item", F.posexplode(F.array(*ATTRIBUTES)).alias("attribute", "value"))
-    standing = F.when(F.col("value").isNotNull(), F.struct(-F.col("count"), "value"))
-    is_about = [F.col("attribute") == at for at in range(len(ATTRIBUTES))]
-    return (
-        ballots.groupBy("item", "attribute", "value")
-        .count()
-        .groupBy("item")
-        .agg(
-            *(F.min(F.when(about, standing))["value"].alias(name) for name, about in zip(ATTRIBUTES, is_about)),
-            F.sum(F.when(is_about[0], F.col("count"))).alias("answers"),
-            (F.greatest(*(F.count(F.when(about, F.col("value"))) for about in is_about)) > 1).alias("is_disputed"),
-        )
-    )
+    is_hot = has_hot_key(classified, ["item"])
+    # Given no number, Spark would merge tasks by the size of the rows, which then multiply into ballots.
+    tasks = int(classified.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordinary = _tally_by_sorting(_ballots(classified.where(~is_hot).repartition(tasks, "item")))
+    hot = _ballots(classified.where(is_hot)).groupBy("item", "attribute", "value").count()
+    return _winners(ordinary).union(_winners(hot))
 
 
 def repaired_category(categoria: Column | str = "categoria") -> Column:
@@ -64,5 +59,27 @@ def repair_labels(classified: DataFrame) -> DataFrame:
     )
 
 
+def _ballots(classified: DataFrame) -> DataFrame:
+    """One row per answer and ``attribute``, which is given by its place in ``ATTRIBUTES``."""
+    return classified.select("item", F.posexplode(F.array(*ATTRIBUTES)).alias("attribute", "value"))
+
+
+def _tally_by_sorting(ballots: DataFrame) -> DataFrame:
+    """Each distinct ballot with its ``count``. Finding the winners takes a sort anyway, so no hash table is needed."""
+    equal = Window.partitionBy("item", "attribute", "value").orderBy("value")
+    counted = ballots.withColumns({"count": F.count("*").over(equal), "copy_no": F.row_number().over(equal)})
+    return counted.where(F.col("copy_no") == 1).drop("copy_no")
+
+
+def _winners(tally: DataFrame) -> DataFrame:
+    standing = F.when(F.col("value").isNotNull(), F.struct(-F.col("count"), "value"))
+    is_about = [F.col("attribute") == at for at in range(len(ATTRIBUTES))]
+    return tally.groupBy("item").agg(
+        *(F.min(F.when(about, standing))["value"].alias(name) for name, about in zip(ATTRIBUTES, is_about)),
+        F.sum(F.when(is_about[0], F.col("count"))).alias("answers"),
+        (F.greatest(*(F.count(F.when(about, F.col("value"))) for about in is_about)) > 1).alias("is_disputed"),
+    )
+
+
 def _respell(label: Column | str, spellings: Mapping[str, str]) -> Column:
     return F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))[fold(label)]

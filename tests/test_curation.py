@@ -1,7 +1,40 @@
-from gondola.curation import known_terms, queries, variants
+import re
+
+import pytest
+
+from gondola.curation import known_terms, labels, queries, sql, variants
+from gondola.sources import snapshot
 from gondola.sources.lakehouse import CLASSIFIED, SILVER
 from tests import plain
-from tests.support import frame, ordered, rows_of, stored_rows
+from tests.support import assert_matches_sql, frame, ordered, plan_of, rows_of, stored_rows, write_snapshot
+
+
+def test_answers_are_shuffled_once_before_they_are_split_into_ballots(spark, sample):
+    settled = queries.consensus_labels(spark, sample)
+    settled.collect()
+    final_plan = plan_of(settled).partition("Initial Plan")[0]
+    assert re.findall(r"\b(Exchange|Generate|Sort|HashAggregate)\b", final_plan) == ["Sort", "Generate", "Exchange"]
+
+
+def test_repeats_vote_and_ties_go_to_the_smallest_value_but_never_to_null(spark):
+    answers = [("a", "z", "é", None), ("a", "z", "é", None), ("a", "b", "Z", None), ("a", None, "Z", "1kg")]
+    answers += [(None, ""), (None, "x"), ("", None), ("agreed", "x"), ("agreed", "x"), ("agreed", None)]
+    assert rows_of(labels.majority_labels(frame(spark, answers, CLASSIFIED))) == [
+        (None, "", None, None, None, None, None, 2, True),
+        ("", None, None, None, None, None, None, 1, False),
+        ("a", "z", "Z", "1kg", None, None, None, 4, True),
+        ("agreed", "x", None, None, None, None, None, 3, False),
+    ]
+    assert rows_of(labels.majority_labels(frame(spark, [], CLASSIFIED))) == []
+
+
+@pytest.mark.parametrize("hot_item", ["hot", None])
+def test_the_votes_of_a_hot_item_are_shared_out_by_value(spark, tmp_path, hot_item):
+    answers = [("hot" if n % 2 else f"item {n % 500}", f"nome {n % 9001}", f"marca {n % 7}") for n in range(40_000)]
+    sf_dir = write_snapshot(tmp_path, products_classified=answers)
+    settled = labels.majority_labels(snapshot.read(spark, sf_dir, CLASSIFIED).replace("hot", hot_item, "item"))
+    assert re.search(r"Exchange hashpartitioning\(item#\d+, attribute#\d+, value#", plan_of(settled))
+    assert_matches_sql(settled.fillna("hot", "item"), sf_dir, sql.MAJORITY_LABELS)
 
 
 def test_nearest_items_equal_comparing_everything(spark, sf_dir):
